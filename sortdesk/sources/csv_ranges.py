@@ -1,0 +1,71 @@
+"""Cut large CSV files into byte ranges of whole records, so that no file rests on one task.
+
+Quoted text holds line ends of its own, which is why Spark reads such files unsplit. But a line
+feed ends a record exactly if an even number of quotes precedes it. So every block of a file is
+scanned under both assumptions, and a running count of quotes then picks the right one (Ge et
+al., "Speculative Distributed CSV Data Parsing for Big Data Analytics", 2019).
+"""
+
+import codecs
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from sortdesk.sources import storage
+
+_QUOTE, _LF, _CR = b'"\n\r'
+_SCANNED = "file_name string, path string, size bigint, start bigint, quotes bigint, firsts array<bigint>, counts array<bigint>"
+
+
+def _scan_block(path: str, start: int, length: int) -> dict:
+    """A block's quotes, and where and how many records open in it if it starts outside or inside quotes."""
+    data = np.frombuffer(storage.read_bytes(path, start, length + 5) + b"\n\n", np.uint8)
+    quotes = np.flatnonzero(data[:length] == _QUOTE)
+    openings = np.flatnonzero(data[: min(length, len(data) - 2)] == _LF) + 1
+    if start == 0:
+        openings = np.append(3 if data[:3].tobytes() == codecs.BOM_UTF8 else 0, openings)
+    blank = (data[openings] == _LF) | (data[openings] == _CR) & (data[openings + 1] == _LF)
+    openings = openings[~blank]
+    parity = np.searchsorted(quotes, openings) % 2
+    cases = [openings[parity == inside_quotes] + start for inside_quotes in (0, 1)]
+    return {
+        "quotes": len(quotes),
+        "firsts": [int(case[0]) if len(case) else -1 for case in cases],
+        "counts": [len(case) for case in cases],
+    }
+
+
+def record_ranges(files: DataFrame, block_bytes: int, tasks: int) -> DataFrame:
+    """For ``file_name``, ``path`` and ``size``: ranges of about ``block_bytes`` that hold whole records.
+
+    Each has ``start``, ``length``, its number of ``rows`` and the ``rows_before`` it; a header
+    counts as a row and a blank line does not.
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in batch.to_pylist():
+                yield pa.RecordBatch.from_pylist([block | _scan_block(block["path"], block["start"], block_bytes)])
+
+    blocks = files.selectExpr("file_name", "path", "size", f"explode(sequence(0L, size - 1, {block_bytes}L)) AS start")
+    # These windows span one small row per block of a file.
+    in_file = Window.partitionBy("path").orderBy("start")
+    case = F.pmod(F.sum("quotes").over(in_file) - F.col("quotes"), 2).cast("int")
+    return (
+        blocks.repartition(tasks)
+        .mapInArrow(scan, _SCANNED)
+        .withColumns({"first": F.get("firsts", case), "rows": F.get("counts", case)})
+        .where("rows > 0")
+        .select(
+            "file_name",
+            "path",
+            "first",
+            (F.coalesce(F.lead("first").over(in_file), "size") - F.col("first")).alias("length"),
+            "rows",
+            (F.sum("rows").over(in_file) - F.col("rows")).alias("rows_before"),
+        )
+        .withColumnRenamed("first", "start")
+    )
