@@ -28,8 +28,12 @@ LINK = (
     rf"(?:https?://)?[-a-zA-Z0-9.]{{2,256}}\.[a-z]{{2,4}}(?![{WORD}])"
     r"(?:/[-a-zA-Z0-9@:%_+.~#?&/=]*)?"
 )
+# A word's first "www." host with the white space around it. Group 1 is what precedes it in the word.
 WEB_HOSTS = {
-    prefix: rf"(?:(?<!{SPACE}){SPACE}++)?{prefix}\.{NON_SPACE}*\.[A-Za-z]{{2,5}}{SPACE}*"
+    prefix: (
+        rf"(?:(?<!{SPACE}){SPACE}++|(?<!{NON_SPACE})(?>({NON_SPACE}*?)(?={prefix}\.)))"
+        rf"{prefix}\.{NON_SPACE}*\.[A-Za-z]{{2,5}}{SPACE}*"
+    )
     for prefix in ("www", "WWW")
 }
 # Every host name and link holds this; it is far cheaper to look for than they are.
@@ -55,7 +59,7 @@ PHONE_NUMBER = rf"{DIGIT}{{3}}{_GAP}{DIGIT}{{3}}{_GAP}{DIGIT}{{4}}"
 LONG_DISTANCE_NUMBER = rf"{DIGIT}{_GAP}{PHONE_NUMBER}"
 
 # What other rules leave behind: free-standing dashes, dots and plus signs; two lone characters.
-STRAY_MARKS = r" (?:(?:- )++|\.++|(?:\+ )++| ) "
+STRAY_MARKS = r" (?:-(?<!- - -) (?:- )*+|\.++|\+(?<!\+ \+ \+) (?:\+ )*+| ) "
 LONE_CHARACTERS = r" [^\n] [^\n] "
 
 # Punctuation that can be kept when the rest is removed.

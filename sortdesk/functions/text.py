@@ -93,7 +93,7 @@ def strip_emails(text: Column, *, stop_at_space: bool = False) -> Column:
 def strip_links(text: Column) -> Column:
     """Replace links and ``www.`` hosts by a space."""
     text = _replace_if_matches(text, P.DOMAIN_ENDING, P.LINK, " ")
-    hosts = [(prefix, pattern, " ") for prefix, pattern in P.WEB_HOSTS.items()]
+    hosts = [(prefix, pattern, "$1 ") for prefix, pattern in P.WEB_HOSTS.items()]
     return _for_each_phrase(text, hosts, _rewrite_if_holds, max_nested=0)
 
 

@@ -33,7 +33,7 @@ def _scan_block(path: str, start: int, length: int) -> dict:
     cases = [openings[parity == inside_quotes] + start for inside_quotes in (0, 1)]
     return {
         "quotes": len(quotes),
-        "firsts": [int(case[0]) if len(case) else -1 for case in cases],
+        "firsts": [int(case[0]) if len(case) else start for case in cases],
         "counts": [len(case) for case in cases],
     }
 
@@ -42,7 +42,7 @@ def record_ranges(files: DataFrame, block_bytes: int, tasks: int) -> DataFrame:
     """For ``file_name``, ``path`` and ``size``: ranges of about ``block_bytes`` that hold whole records.
 
     Each has ``start``, ``length``, its number of ``rows`` and the ``rows_before`` it; a header
-    counts as a row and a blank line does not.
+    counts as a row and a blank line does not. Every file has at least one range.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,7 +58,8 @@ def record_ranges(files: DataFrame, block_bytes: int, tasks: int) -> DataFrame:
         blocks.repartition(tasks)
         .mapInArrow(scan, _SCANNED)
         .withColumns({"first": F.get("firsts", case), "rows": F.get("counts", case)})
-        .where("rows > 0")
+        .withColumn("file_rows", F.sum("rows").over(Window.partitionBy("path")))
+        .where("rows > 0 OR file_rows = 0 AND start = 0")
         .select(
             "file_name",
             "path",

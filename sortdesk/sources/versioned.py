@@ -72,10 +72,10 @@ class VersionedTable:
     def superseded(self) -> list[str]:
         """The folders of replaced or abandoned writes. Ask only while no write is running."""
         current = {f"{self.folder}/{path}" for path in self._head()["parts"].values()}
-        versions = []
-        for entry in storage.list_folder(self.folder):
-            versions += [entry] if entry.name.startswith("version=") else storage.list_folder(entry.path)
-        return [entry.path for entry in versions if entry.name.startswith("version=") and entry.path not in current]
+        folders = [entry for entry in storage.list_folder(self.folder) if entry.size is None]
+        parts = [entry for entry in folders if not entry.name.startswith("version=")]
+        folders += (entry for part in parts for entry in storage.list_folder(part.path))
+        return [entry.path for entry in folders if entry.name.startswith("version=") and entry.path not in current]
 
     def _head(self) -> dict:
         commit = storage.read_latest(f"{self.folder}/_commits")

@@ -26,7 +26,7 @@ class ExportIngest:
 
     def start(self, every: str | None = None, files_per_batch: int = runner.FILES_PER_BATCH) -> StreamingQuery:
         """Start, or resume, watching. The stream carries names only; tasks read the content."""
-        files = self._spark.readStream.load(self._inbox, "binaryFile", _FILE_SCHEMA, maxFilesPerTrigger=files_per_batch)
+        files = runner.file_stream(self._spark, self._inbox, "binaryFile", _FILE_SCHEMA, files_per_batch)
         return runner.start(files.select("path", "length"), self.store_batch, self._progress, every)
 
     def store_batch(self, files: DataFrame, label: str) -> None:

@@ -50,6 +50,11 @@ def start(
         return writer.trigger(**trigger).start(outputMode=output_mode, checkpointLocation=progress_folder)
 
 
+def file_stream(spark: SparkSession, folder: str, file_format: str, schema: str, files_per_batch: int) -> DataFrame:
+    """The files that arrive in a folder, however old: by default Spark would skip those a week behind."""
+    return spark.readStream.load(folder, file_format, schema, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def parquet_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return file_stream(spark, folder, "parquet", schema, files_per_batch)
