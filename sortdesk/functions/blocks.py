@@ -35,7 +35,7 @@ def is_flagged(line: Column) -> Column:
 def split_blocks(body: Column) -> Column:
     """A body as an array of blocks, each an array of lines. Empty pieces stay."""
     return F.transform(
-        F.split(body, "\n\n|\r\n"),
+        F.split(body, r"[\n\r]\n"),
         lambda block: F.split(F.replace(block, F.lit("\r"), F.lit("\n")), "\n"),
     )
 

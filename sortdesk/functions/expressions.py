@@ -18,6 +18,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
+def choose(condition: Column, if_true: Column, otherwise: Column) -> Column:
+    """SQL's ``if``."""
+    return F.when(condition, if_true).otherwise(otherwise)
+
+
 def constant(value: list, spark_type: str) -> Column:
     """A nested list as one plan literal, rather than as one expression per element."""
     return F.from_json(F.lit(json.dumps(value)), spark_type)

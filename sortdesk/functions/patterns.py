@@ -15,9 +15,9 @@ SPACE_CHARACTERS = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 NON_ASCII = r"[^\x00-\x7f]+"
 
-# Stars, slashes, runs of hyphens and hyphens beside white space.
-DELIMITER = rf"[*/]|-(?:-+|{SPACE})|{SPACE}-"
-DELIMITER_OR_LINE_FEED = rf"[\n*/]|-(?:-+|{SPACE})|{SPACE}-"
+# Runs of hyphens, and hyphens beside white space.
+SEPARATING_HYPHEN = f"--+|{SPACE}-|-{SPACE}"
+SEPARATING_HYPHEN_WITHIN_LINE = rf"--+|(?!\n){SPACE}-|-{SPACE}"
 
 # A host name with what follows it: all further words, or only the rest of its own word.
 _HOST = rf"(?:https?://|(?<![a-z{DIGIT}.-]))[a-z{DIGIT}.-]+\.[a-z.]{{2,6}}"
@@ -28,16 +28,15 @@ LINK = (
     rf"(?:https?://)?[-a-zA-Z0-9.]{{2,256}}\.[a-z]{{2,4}}(?![{WORD}])"
     r"(?:/[-a-zA-Z0-9@:%_+.~#?&/=]*)?"
 )
-# A word's first "www." host with the white space around it. Group 1 is what precedes it in the word.
+# A word's first "www." host with the white space around it. Group 1 is what precedes it in the word;
+# it encloses the atomic group because Java would keep a capture from within after a failed attempt.
 WEB_HOSTS = {
     prefix: (
-        rf"(?:(?<!{SPACE}){SPACE}++|(?<!{NON_SPACE})(?>({NON_SPACE}*?)(?={prefix}\.)))"
+        rf"(?:(?<!{SPACE}){SPACE}++|(?<!{NON_SPACE})((?>{NON_SPACE}*?(?={prefix}\.))))"
         rf"{prefix}\.{NON_SPACE}*\.[A-Za-z]{{2,5}}{SPACE}*"
     )
     for prefix in ("www", "WWW")
 }
-# Every host name and link holds this; it is far cheaper to look for than they are.
-DOMAIN_ENDING = r"\.[a-z.]{2}"
 
 # Canadian postal codes, written together, in two halves or letter by letter.
 POSTAL_CODE = (
@@ -51,17 +50,25 @@ BRACKETS_WITHIN_LINE = r"\[[^\n\]]*+\]|(\[[^\n]*+)"
 
 # What mail systems and signatures add to a message.
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9][0-9]?)"
+_HEADER_NAMES = "from|sent|to|cc|bcc|subject|importance"
 _GAP = r"[ ().-]*+"
 IP_ADDRESS = r"\.".join([_OCTET] * 4)
-HEADER_LINE = r"(?<![^\n])(?:from|sent|to|cc|bcc|subject|importance):[^\n]*"
+HEADER_LINE = rf"(?<![^\n])(?:{_HEADER_NAMES}):[^\n]*"
 EMAIL_ADDRESS = r"(?:\G|(?<![a-z0-9_.+-]))[a-z0-9_.+-]++@[a-z0-9-]++\.[a-z0-9.-]+"
 PHONE_NUMBER = rf"{DIGIT}{{3}}{_GAP}{DIGIT}{{3}}{_GAP}{DIGIT}{{4}}"
 LONG_DISTANCE_NUMBER = rf"{DIGIT}{_GAP}{PHONE_NUMBER}"
 
 # What other rules leave behind: free-standing dashes, dots and plus signs; two lone characters.
-STRAY_MARKS = r" (?:-(?<!- - -) (?:- )*+|\.++|\+(?<!\+ \+ \+) (?:\+ )*+| ) "
+STRAY_MARKS = r" (?=[-.+ ])(?:-(?<!- - -) (?:- )*+|\.++|\+(?<!\+ \+ \+) (?:\+ )*+| ) "
 LONE_CHARACTERS = r" [^\n] [^\n] "
 
+# Parts of the patterns above that start with a rare character, and so are far cheaper to look for.
+HYPHEN_CLUE = f"-(?:-|{SPACE}|(?<={SPACE}-))"
+DOMAIN_CLUE = r"\.[a-z.]{2}"
+POSTAL_CODE_CLUE = rf"\d ?\p{{Alpha}}(?:{SPACE}*+|-)\d"
+IP_ADDRESS_CLUE = r"\.\d{1,3}\.\d"
+HEADER_CLUE = f":(?<=(?:{_HEADER_NAMES}):)"
+
 # Punctuation that can be kept when the rest is removed.
 SENTENCE_MARKS = "!'?,.:()"
 WORD_MARKS = "!'"

@@ -3,14 +3,9 @@
 Arguments of type ``str`` name array columns of three numbers.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sortdesk.functions.expressions import constant
-from sortdesk.models.weights import PairwiseSvm
-
 
 def first_max(values: str) -> Column:
     """The index of the greatest value; the lowest on a tie."""
@@ -32,23 +27,6 @@ def cross_entropy(scores: str, actual: str) -> Column:
     return F.expr(f"ln({' + '.join(_shifted_exponentials(scores))}) + array_max({scores}) - {scores}[{actual}]")
 
 
-def pair_margins(features: str, models: Sequence[PairwiseSvm], which: Column | int = 0) -> Column:
-    """The margins of the class pairs 01, 02 and 12 under ``models[which]``.
-
-    ``features`` names an array as wide as the models.
-    """
-    pairs = constant(
-        [[{"w": w, "b": b} for w, b in zip(model.weights.tolist(), model.bias.tolist())] for model in models],
-        "array<array<struct<w: array<double>, b: double>>>",
-    )
-    return F.transform(
-        F.get(pairs, which),
-        lambda pair: F.aggregate(
-            F.zip_with(features, pair["w"], lambda x, w: x * w), pair["b"], lambda total, term: total + term
-        ),
-    )
-
-
 def _votes(margins: str) -> list[str]:
     won01, won02, won12 = (f"int({margins}[{pair}] > 0)" for pair in range(3))
     return [f"{won01} + {won02}", f"1 - {won01} + {won12}", f"2 - {won02} - {won12}"]

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sortdesk.functions import patterns as P
-from sortdesk.functions.expressions import constant, let
+from sortdesk.functions.expressions import choose, constant, let
 from sortdesk.functions.phrases import SitePhrases
 
 # Longer lists are folded over at run time; nesting them would overflow the analyzer's stack.
@@ -42,15 +42,12 @@ def _replace_if_holds(text: Column, clue: str, pattern: str, replacement: str) -
 
 
 def _rewrite_if_holds(text: Column, clue: Column, pattern: Column, replacement: Column) -> Column:
-    return F.when(F.contains(text, clue), F.regexp_replace(text, pattern, replacement)).otherwise(text)
+    return choose(F.contains(text, clue), F.regexp_replace(text, pattern, replacement), text)
 
 
 def _replace_if_matches(text: Column, clue: str, pattern: str, replacement: str) -> Column:
     """Run a costly pattern only on texts in which the cheap pattern ``clue`` is found."""
-    return let(
-        text,
-        lambda t: F.when(F.rlike(t, F.lit(clue)), F.regexp_replace(t, pattern, replacement)).otherwise(t),
-    )
+    return let(text, lambda t: choose(F.rlike(t, F.lit(clue)), F.regexp_replace(t, pattern, replacement), t))
 
 
 def replace_phrases(text: Column, pairs: Sequence[tuple[str, str]]) -> Column:
@@ -70,7 +67,7 @@ def trim(text: Column) -> Column:
 
 def strip_non_ascii(text: Column) -> Column:
     """Delete every non-ASCII character; accented letters vanish rather than being folded."""
-    return F.regexp_replace(text, P.NON_ASCII, "")
+    return let(text, lambda t: choose(F.length(t) < F.octet_length(t), F.regexp_replace(t, P.NON_ASCII, ""), t))
 
 
 def ascii_lower(text: Column) -> Column:
@@ -80,19 +77,20 @@ def ascii_lower(text: Column) -> Column:
 
 def strip_delimiters(text: Column, *, keep_lines: bool) -> Column:
     """Replace stars, slashes and separating hyphens by a space, and line feeds unless kept."""
-    return F.regexp_replace(text, P.DELIMITER if keep_lines else P.DELIMITER_OR_LINE_FEED, " ")
+    hyphen, marks = (P.SEPARATING_HYPHEN, "*/") if keep_lines else (P.SEPARATING_HYPHEN_WITHIN_LINE, "*/\n")
+    return blank_out(_replace_if_matches(text, P.HYPHEN_CLUE, hyphen, " "), marks)
 
 
 def strip_emails(text: Column, *, stop_at_space: bool = False) -> Column:
     """Delete host names, by default with the words after them; then blank words holding ``@``."""
     host = P.HOST_AND_PATH if stop_at_space else P.HOST_AND_WORDS
-    text = _replace_if_matches(text, P.DOMAIN_ENDING, host, "")
+    text = _replace_if_matches(text, P.DOMAIN_CLUE, host, "")
     return _replace_if_holds(text, "@", P.WORD_WITH_AT_SIGN, " ")
 
 
 def strip_links(text: Column) -> Column:
     """Replace links and ``www.`` hosts by a space."""
-    text = _replace_if_matches(text, P.DOMAIN_ENDING, P.LINK, " ")
+    text = _replace_if_matches(text, P.DOMAIN_CLUE, P.LINK, " ")
     hosts = [(prefix, pattern, "$1 ") for prefix, pattern in P.WEB_HOSTS.items()]
     return _for_each_phrase(text, hosts, _rewrite_if_holds, max_nested=0)
 
@@ -158,7 +156,7 @@ def cut_at_signoff(text: Column) -> Column:
 
 def strip_postal_codes(text: Column) -> Column:
     """Delete postal codes, also inside words."""
-    return F.regexp_replace(text, P.POSTAL_CODE, "")
+    return _replace_if_matches(text, P.POSTAL_CODE_CLUE, P.POSTAL_CODE, "")
 
 
 def strip_locations(text: Column) -> Column:
@@ -181,7 +179,7 @@ def canonical_alert(text: Column, phrases: SitePhrases, *, lower_case: bool = Fa
 
     def reduce_to_alert(so_far: Column, phrase: Column, wording: Column) -> Column:
         found = F.contains(so_far, F.lower(phrase) if lower_case else phrase)
-        return F.when(found, wording).otherwise(so_far)
+        return choose(found, wording, so_far)
 
     return _for_each_phrase(text, phrases.of_kind("alert"), reduce_to_alert, max_nested=0)
 
@@ -204,8 +202,9 @@ def normalize_escalation(text: Column, phrases: SitePhrases) -> Column:
 def strip_mail_artifacts(text: Column, phrases: SitePhrases) -> Column:
     """Lower-case, then delete banners, header lines, addresses, tags and phone numbers."""
     text = replace_phrases(F.lower(text), [(banner, "") for banner, _ in phrases.of_kind("banner")])
-    text = _replace_if_matches(text, r"\.[0-9]", P.IP_ADDRESS, "")
-    clued = [(":", P.HEADER_LINE, ""), ("@", P.EMAIL_ADDRESS, ""), ("[", P.BRACKETS_WITHIN_LINE, "$1")]
+    text = _replace_if_matches(text, P.IP_ADDRESS_CLUE, P.IP_ADDRESS, "")
+    text = _replace_if_matches(text, P.HEADER_CLUE, P.HEADER_LINE, "")
+    clued = [("@", P.EMAIL_ADDRESS, ""), ("[", P.BRACKETS_WITHIN_LINE, "$1")]
     text = _for_each_phrase(text, clued, _rewrite_if_holds, max_nested=0)
     return F.regexp_replace(F.regexp_replace(text, P.LONG_DISTANCE_NUMBER, ""), P.PHONE_NUMBER, "")
 

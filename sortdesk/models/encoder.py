@@ -1,7 +1,7 @@
 """Text encoders: the interface that every job uses, and the mean-of-token-vectors encoder."""
 
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, lru_cache
 from typing import NamedTuple, Protocol, Self
@@ -48,8 +48,8 @@ BOARD_WINDOW = TokenWindow(256, keep_end=False)
 class Encoder(Protocol):
     """Turns a batch of texts into one vector each. Instances are sent to the executors."""
 
-    def embed(self, texts: pa.Array, window: TokenWindow) -> np.ndarray:
-        """A matrix with one row per text; a null text counts as empty."""
+    def embed(self, texts: pa.Array, windows: Sequence[TokenWindow]) -> list[np.ndarray]:
+        """For each window, a matrix with one row per text. A null text counts as empty."""
 
 
 class TokenBatch(NamedTuple):
@@ -114,8 +114,9 @@ class MeanEncoder:
         """The same vocabulary with other, typically fine-tuned, vectors."""
         return replace(self, vectors=vectors)
 
-    def embed(self, texts: pa.Array, window: TokenWindow) -> np.ndarray:
-        return self.tokenize(texts, window).mean_of(self.vectors)
+    def embed(self, texts: pa.Array, windows: Sequence[TokenWindow]) -> list[np.ndarray]:
+        pieces = self.pieces(texts)
+        return [self.frame(pieces, window).mean_of(self.vectors) for window in windows]
 
     def tokenize(self, texts: pa.Array, window: TokenWindow) -> TokenBatch:
         return self.frame(self.pieces(texts), window)

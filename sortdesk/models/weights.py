@@ -1,4 +1,8 @@
-"""Fitted weights: the board network, the pairwise linear models and the bundle of all three."""
+"""Fitted weights: the board network, the pairwise linear models and the bundle of all three.
+
+They are applied with ``einsum``, which gives a row the same bits in any batch. A BLAS product
+does not promise that, and copies of a ticket must score alike.
+"""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, fields
@@ -39,10 +43,7 @@ class BoardHead:
         return {name: values for name, values in vars(self).items() if values is not None}
 
     def scores(self, inputs: np.ndarray) -> np.ndarray:
-        """The three boards' scores for each row of ``inputs``.
-
-        ``einsum`` gives a row the same bits in any batch, which a BLAS product does not promise.
-        """
+        """The three boards' scores for each row of ``inputs``."""
         hidden = np.einsum("ni,ui->nu", inputs, self.hidden_weights) + self.hidden_bias
         hidden -= hidden.mean(axis=1, keepdims=True)
         hidden /= np.sqrt(np.square(hidden).mean(axis=1, keepdims=True) + NORM_EPSILON)
@@ -64,6 +65,10 @@ class PairwiseSvm:
     def to_record(self, prefix: str = "") -> dict[str, np.ndarray]:
         return {prefix + "weights": self.weights, prefix + "bias": self.bias}
 
+    def margins(self, features: np.ndarray) -> np.ndarray:
+        """The margins of :data:`CLASS_PAIRS` for each row of ``features``."""
+        return np.einsum("nf,pf->np", features, self.weights) + self.bias
+
 
 @dataclass(frozen=True, eq=False)
 class Bundle:

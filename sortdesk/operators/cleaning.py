@@ -1,12 +1,12 @@
 """Turn raw tickets into one scrubbed text each.
 
 All of cleaning is row-local but for one step: a block that opens with the name of *any*
-contact in the batch is a signature. The name list grows with the data, so it is joined and
-never collected or force-broadcast.
+contact in the batch is a signature. See :mod:`sortdesk.operators.names` for that step.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 from sortdesk.functions import blocks, labels, stages
 from sortdesk.functions.phrases import SitePhrases
 from sortdesk.functions.text import strip_mail_artifacts
+from sortdesk.operators.names import HELPER_COLUMNS, NameList
 from sortdesk.schema import IDENTITY_COLUMNS, TICKET_COLUMNS, present_columns, require_columns
+from sortdesk.session import spread
 
 
 @dataclass(frozen=True)
 class Cleaner:
-    """The cleaning rules of one desk: its phrases, and the standard or the corrected rule set."""
+    """The cleaning rules of one desk: its phrases, and the standard or the corrected rule set.
+
+    The large expressions are built once per instance, which a stream saves on every batch.
+    """
 
     phrases: SitePhrases = SitePhrases()
     corrected: bool = False
@@ -33,6 +38,7 @@ class Cleaner:
         names = tickets.select(*within, self.own_name().alias("name"))
         return names.where("name IS NOT NULL").distinct()
 
+    @cached_property
     def body_blocks(self) -> Column:
         """A ticket's pre-cleaned description as blocks of lines."""
         description = F.col("initial_description")
@@ -40,69 +46,48 @@ class Cleaner:
             description = strip_mail_artifacts(description, self.phrases)
         return blocks.split_blocks(stages.preclean_body(description, corrected=self.corrected))
 
-    def head_hashes(self, except_name: Column | None = None) -> Column:
-        """Hashes of the distinct block heads that would be dropped if they were listed names."""
-        heads = blocks.open_heads(self.body_blocks())
-        if except_name is not None:
-            heads = F.array_except(heads, F.array(except_name))
-        return F.array_distinct(F.transform(heads, lambda head: F.xxhash64(head)))
+    def open_heads(self) -> Column:
+        """The heads of a ticket's blocks that would be dropped if they were listed names."""
+        return blocks.open_heads(self.body_blocks)
 
-    def with_body(
-        self, tickets: DataFrame, names: DataFrame | None = None, within: Sequence[str] = ()
-    ) -> DataFrame:
+    def with_body(self, tickets: DataFrame, names: NameList | None = None, within: Sequence[str] = ()) -> DataFrame:
         """Add ``body``: the description without its greeting, header and signature blocks.
 
         ``names`` is a fixed name list. Without it the tickets' own contacts are the list,
         separately for each value of the non-null ``within`` columns.
-
-        Only 8-byte hashes of block heads meet the name list. Most signatures carry the ticket's
-        own contact, which needs no join, so few matches have to find their way back. Each ticket
-        then compares its heads with the matched names themselves, which makes hash collisions
-        harmless and a unique key unnecessary.
         """
         own_name = self.own_name() if names is None else None
-        if names is None:
-            names = self.contact_names(tickets, within)
-        # Identity columns spread the copies of one text over all tasks.
-        spreading = [*present_columns(tickets, IDENTITY_COLUMNS), *within]
-        keyed = tickets.withColumn("_ticket", F.xxhash64("initial_description", *spreading))
-        matches = (
-            keyed.select("_ticket", *within, F.explode(self.head_hashes(own_name)).alias("_head"))
-            .join(names.withColumn("_head", F.xxhash64("name")), [*within, "_head"])
-            .groupBy("_ticket")
-            .agg(F.collect_set("name").alias("_names"))
-        )
-
-        def is_name(head: Column) -> Column:
-            known = F.coalesce("_names", F.array())
-            return F.array_contains(known if own_name is None else F.array_append(known, own_name), head)
-
-        body = blocks.message_text(self.body_blocks(), is_name)
-        return keyed.join(matches, "_ticket", "left").withColumn("body", body).drop("_ticket", "_names")
+        names = names or NameList(self.contact_names(tickets, within), tuple(within))
+        matched, is_name = names.match(tickets, self.open_heads, own_name)
+        return matched.withColumn("body", blocks.message_text(self.body_blocks, is_name)).drop(*HELPER_COLUMNS)
+
+    @cached_property
+    def _description(self) -> Column:
+        return stages.clean_message(F.col("body"), self.phrases, corrected=self.corrected)
 
     def with_description(
-        self, tickets: DataFrame, names: DataFrame | None = None, within: Sequence[str] = ()
+        self, tickets: DataFrame, names: NameList | None = None, within: Sequence[str] = ()
     ) -> DataFrame:
         """Add ``description``: the fully cleaned body. See :meth:`with_body` for the arguments."""
-        description = stages.clean_message(F.col("body"), self.phrases, corrected=self.corrected)
-        return self.with_body(tickets, names, within).withColumn("description", description).drop("body")
+        return self.with_body(tickets, names, within).withColumn("description", self._description).drop("body")
 
     def summary(self) -> Column:
         """A ticket's cleaned subject line."""
         columns = map(F.col, ("summary", "contact_name", "company_name"))
         return stages.clean_summary(*columns, corrected=self.corrected)
 
+    @cached_property
     def combined_text(self) -> Column:
         """The final text of a ticket that went through :meth:`with_description`."""
         joined = F.concat(self.summary(), F.lit(". "), "description", F.lit("."))
         return stages.final_scrub(joined, self.phrases, corrected=self.corrected)
 
     def with_text(
-        self, tickets: DataFrame, names: DataFrame | None = None, within: Sequence[str] = ()
+        self, tickets: DataFrame, names: NameList | None = None, within: Sequence[str] = ()
     ) -> DataFrame:
         """Add ``combined_text``, which the models read. See :meth:`with_body` for the arguments."""
         described = self.with_description(tickets, names, within)
-        return described.withColumn("combined_text", self.combined_text()).drop("description")
+        return described.withColumn("combined_text", self.combined_text).drop("description")
 
     def clean(self, tickets: DataFrame) -> DataFrame:
         """The model-ready table: identity, text, shifted labels and flags; one row per ticket."""
@@ -131,7 +116,8 @@ def body_lines(tickets: DataFrame) -> DataFrame:
     identity = present_columns(tickets, IDENTITY_COLUMNS)
     line = F.col("line")
     return (
-        tickets.select(*identity, F.posexplode(Cleaner().body_blocks()).alias("block_no", "lines"))
+        spread(tickets)
+        .select(*identity, F.posexplode(Cleaner().body_blocks).alias("block_no", "lines"))
         .select(*identity, "block_no", F.posexplode("lines").alias("line_no", "line"))
         .withColumns({"is_greeting": blocks.is_greeting(line), "is_flagged": blocks.is_flagged(line)})
     )
@@ -141,16 +127,14 @@ def named_blocks(tickets: DataFrame) -> DataFrame:
     """One row per block that opens with the name of any contact in the batch."""
     cleaner = Cleaner()
     identity = present_columns(tickets, IDENTITY_COLUMNS)
-    names = cleaner.contact_names(tickets)
-    heads = tickets.select(
-        *identity,
-        cleaner.own_name().alias("own_name"),
-        F.posexplode(F.transform(cleaner.body_blocks(), blocks.block_head)).alias("block_no", "name"),
-    )
-    # Most heads are whole sentences, too long to be a name; they need not be shuffled.
-    longest = names.select(F.max(F.octet_length("name"))).scalar()
+
+    def all_heads() -> Column:
+        return F.transform(cleaner.body_blocks, blocks.block_head)
+
+    matched, is_name = NameList(cleaner.contact_names(tickets)).match(tickets, all_heads, cleaner.own_name())
+    names = F.transform(all_heads(), lambda head: F.when(is_name(head), head))
     return (
-        heads.where(F.octet_length("name") <= longest)
-        .join(names, "name", "left_semi")
+        matched.select(*identity, cleaner.own_name().alias("own_name"), F.posexplode(names).alias("block_no", "name"))
+        .where("name IS NOT NULL")
         .selectExpr(*identity, "block_no", "name", "name = own_name AS own_contact")
     )

@@ -1,6 +1,6 @@
 """Tokens and embeddings of a text column, computed on Arrow batches without a shuffle."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,35 +9,43 @@ from pyspark.sql import functions as F
 
 from sortdesk.models.arrays import to_lists
 from sortdesk.models.encoder import Encoder, MeanEncoder, TokenBatch, TokenWindow
+from sortdesk.session import spread
 
 
-def map_batches(values: Column | str, result_type: str, function: Callable[[pa.Array], pa.Array]) -> Column:
-    """Apply a pure function to a column, one Arrow batch at a time.
+def map_batches(function: Callable[..., pa.Array], result_type: str, *columns: Column | str) -> Column:
+    """Apply a pure function to columns, one Arrow batch at a time.
 
     It is declared non-deterministic only to keep the optimizer from copying it, together with
     the whole cleaning expression beneath it, into every place that reads its result.
     """
 
     @F.arrow_udf(result_type)
-    def per_batch(batch: pa.Array) -> pa.Array:
-        return function(batch)
+    def per_batch(*batches: pa.Array) -> pa.Array:
+        return function(*batches)
 
-    return per_batch.asNondeterministic()(values)
+    return per_batch.asNondeterministic()(*columns)
+
+
+def embeddings(text: Column | str, encoder: Encoder, windows: Sequence[TokenWindow]) -> Column:
+    """A text's vector for each window, from one reading of the text."""
+    return map_batches(
+        lambda texts: to_lists(np.stack(encoder.embed(texts, windows), axis=1)), "array<array<double>>", text
+    )
 
 
 def embedding(text: Column | str, encoder: Encoder, window: TokenWindow = TokenWindow()) -> Column:
     """A text's vector as ``array<double>``."""
-    return map_batches(text, "array<double>", lambda texts: to_lists(encoder.embed(texts, window)))
+    return F.get(embeddings(text, encoder, [window]), 0)
 
 
 def vocabulary_rows(text: Column | str, encoder: MeanEncoder, window: TokenWindow) -> Column:
     """A text's unpadded tokens as row numbers of the encoder's vectors, for fine-tuning them."""
-    return map_batches(text, "array<int>", lambda texts: encoder.tokenize(texts, window).to_arrow())
+    return map_batches(lambda texts: encoder.tokenize(texts, window).to_arrow(), "array<int>", text)
 
 
 def token_count(text: Column | str, encoder: MeanEncoder) -> Column:
     """The number of tokens of a whole text, ``[CLS]`` and ``[SEP]`` included."""
-    return map_batches(text, "int", lambda texts: pa.array(encoder.pieces(texts).lengths + 2))
+    return map_batches(lambda texts: pa.array(encoder.pieces(texts).lengths + 2), "int", text)
 
 
 def with_token_ids(rows: DataFrame, text: Column, encoder: MeanEncoder, window: TokenWindow) -> DataFrame:
@@ -52,13 +60,13 @@ def with_token_ids(rows: DataFrame, text: Column, encoder: MeanEncoder, window:
     def padding(value: Column) -> Column:
         return F.array_repeat(value, window.limit - F.size("_tokens.ids"))
 
-    tokens = map_batches(text, "struct<ids: array<bigint>, clipped: boolean>", unpadded_ids)
+    tokens = map_batches(unpadded_ids, "struct<ids: array<bigint>, clipped: boolean>", text)
     padded = {
         "input_ids": F.concat("_tokens.ids", padding(F.lit(encoder.padding_id).cast("bigint"))),
         "attention_mask": F.concat(F.array_repeat(F.lit(1), F.size("_tokens.ids")), padding(F.lit(0))),
         "was_clipped": F.col("_tokens.clipped"),
     }
-    return rows.withColumn("_tokens", tokens).withColumns(padded).drop("_tokens")
+    return spread(rows).withColumn("_tokens", tokens).withColumns(padded).drop("_tokens")
 
 
 def with_counted_embedding(rows: DataFrame, text: Column, encoder: MeanEncoder, window: TokenWindow) -> DataFrame:
@@ -69,5 +77,5 @@ def with_counted_embedding(rows: DataFrame, text: Column, encoder: MeanEncoder,
         columns = [tokens.lengths.astype(np.int32), to_lists(tokens.mean_of(encoder.vectors))]
         return pa.StructArray.from_arrays(columns, ["n_tokens", "embedding"])
 
-    embedded = map_batches(text, "struct<n_tokens: int, embedding: array<double>>", count_and_embed)
-    return rows.withColumn("_embedded", embedded).select("*", "_embedded.*").drop("_embedded")
+    embedded = map_batches(count_and_embed, "struct<n_tokens: int, embedding: array<double>>", text)
+    return spread(rows).withColumn("_embedded", embedded).select("*", "_embedded.*").drop("_embedded")

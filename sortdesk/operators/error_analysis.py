@@ -51,10 +51,10 @@ def monthly_accuracy(results: DataFrame) -> DataFrame:
 
 
 def relabelling(messages: DataFrame, encoder: Encoder, bundles: Mapping[str, Bundle], baseline: str) -> DataFrame:
-    """How every other bundle would relabel cleaned, distinct messages against the ``baseline``.
+    """How every other bundle would relabel cleaned messages against the ``baseline``.
 
     Gives confusion matrices whose ``actual`` is the baseline's label. Only labels are shuffled,
-    and a message's group holds one entry per bundle.
+    and however often a message was delivered, its group holds one entry per bundle.
     """
     if baseline not in bundles:
         raise InputError(f"no model is saved under the name {baseline!r}")
@@ -62,7 +62,7 @@ def relabelling(messages: DataFrame, encoder: Encoder, bundles: Mapping[str, Bun
     is_baseline = F.col("model_name") == baseline
     side_by_side = scored.groupBy("message_id").agg(
         *(F.max(F.when(is_baseline, F.col(f"predicted_{target}"))).alias(target) for target in TARGETS),
-        F.collect_list(F.when(~is_baseline, F.struct("model_name", *PREDICTED))).alias("others"),
+        F.collect_set(F.when(~is_baseline, F.struct("model_name", *PREDICTED))).alias("others"),
     )
     tallies = metrics.tally_targets(side_by_side.select(*TARGETS, F.inline("others")), "model_name")
     return metrics.confusion_matrix(tallies, "model_name")

@@ -32,10 +32,13 @@ def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
 
 
 def priority_queues(scored: DataFrame) -> DataFrame:
-    """Number each predicted board's messages from 1: highest severity, highest impact, oldest first."""
+    """Number each predicted board's messages from 1: highest severity, highest impact, oldest first.
+
+    Redeliveries of a message take one place.
+    """
     columns = ["message_id", "ticketnbr", "board_predicted", "severity_predicted", "impact_predicted"]
     ranked = with_position(
-        checkpoint(scored.select(*columns, "date_entered")),
+        checkpoint(scored.select(*columns, "date_entered").distinct()),
         "board_predicted",
         F.desc("severity_predicted"),
         F.desc("impact_predicted"),

@@ -5,7 +5,8 @@ Both come back as plain conditions on ``row_id``, so the tickets themselves are
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,10 +14,13 @@ from pyspark.sql import functions as F
 
 from sortdesk.operators.ranking import with_position
 from sortdesk.schema import CLASSES, TARGETS, TEST, TRAIN
+from sortdesk.session import collect_small
 
 TRAIN_SHARE, SPLIT_SEED = 0.8, 1
 VALIDATION_SHARE, VALIDATION_SEED = 0.1, 42
 
+MAX_STRATA = 1_000
+
 _HISTOGRAM_BITS = 10
 # A range of draws with no more rows than this is sorted outright.
 _SORTABLE_ROWS = 20_000
@@ -53,11 +57,15 @@ def draw_exactly(rows: DataFrame, size: Callable[[int], int], seed: int, sortabl
     return draw <= candidates.orderBy("draw").offset(wanted - 1).first().draw
 
 
-def with_subset(rows: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
-    """Add ``subset``: ``Train`` for exactly ``floor(train_share * n)`` rows, else ``Test``."""
+def drawn_subset(rows: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SPLIT_SEED) -> Column:
+    """``Train`` for exactly ``floor(train_share * n)`` of the rows, else ``Test``."""
     share = _exact_share(train_share)
-    is_train = draw_exactly(rows, lambda n: math.floor(share * n), seed)
-    return rows.withColumn("subset", F.when(is_train, TRAIN).otherwise(TEST))
+    return F.when(draw_exactly(rows, lambda n: math.floor(share * n), seed), TRAIN).otherwise(TEST)
+
+
+def with_subset(rows: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
+    """Add the :func:`drawn_subset` as ``subset``."""
+    return rows.withColumn("subset", drawn_subset(rows, train_share, seed))
 
 
 def is_held_out(rows: DataFrame, share: float = VALIDATION_SHARE, seed: int = VALIDATION_SEED) -> Column:
@@ -89,43 +97,56 @@ def class_weights(rows: DataFrame, targets: Sequence[str] = TARGETS) -> DataFram
     )
 
 
-def stratified_folds(
-    rows: DataFrame, targets: Sequence[str], fold_counts: Sequence[int], within: Sequence[str] = ()
-) -> DataFrame:
-    """Per row and target with a known label, its ``fold_<k>`` for each ``k`` of ``fold_counts``.
+class StratifiedFolds:
+    """Folds that keep each target's class shares, without shuffling.
 
     The classes are lined up by their first ``row_id`` and their places dealt out to the folds in
     turn, which fixes how many rows of a class each fold gets. The class's rows then fill these
-    quotas in ``row_id`` order. Each value of the non-null ``within`` columns has folds of its own.
+    quotas in ``row_id`` order. ``population`` is a SQL expression with a few integer values, each
+    of which gets folds of its own.
     """
-    population, stratum = [*within, "target"], [*within, "target", "label"]
-    ranked = with_position(known_labels(rows, targets, "row_id", *within), *stratum, "row_id")
-    lined_up = Window.partitionBy(*population).orderBy("first_row")
-    classes = (
-        ranked.groupBy(*stratum)
-        .agg(F.count("*").alias("size"), F.min("row_id").alias("first_row"), F.min("position").alias("front"))
-        .withColumn("last_place", F.sum("size").over(lined_up))
-    )
-
-    def fold(k: int) -> str:
-        def dealt_up_to_fold(places: str) -> str:
-            return f"(({places}) div {k} * (f + 1) + least(pmod({places}, {k}), f + 1))"
 
-        filled = f"{dealt_up_to_fold('last_place')} - {dealt_up_to_fold('last_place - size')}"
-        return f"size(filter(sequence(0, {k - 1}), f -> {filled} <= position - front)) AS fold_{k}"
-
-    return ranked.join(classes, stratum).selectExpr("row_id", *stratum, *map(fold, fold_counts))
-
-
-def fold_columns(rows: DataFrame, targets: Sequence[str], k: int, population: str) -> dict[str, Column]:
-    """Per target, an expression on ``rows`` for their :func:`stratified_folds`.
-
-    ``population`` names a small integer column; each of its values has folds of its own. Within
-    a class a fold is a range of ``row_id``, so ``3 * k`` boundaries describe a population.
-    """
-    folds = stratified_folds(rows, targets, [k], [population])
-    starts = folds.groupBy("target", population, "label", f"fold_{k}").agg(F.min("row_id")).collect()
-    cases = {target: "WHEN false THEN 0" for target in targets}
-    for target, group, label, fold, first_row in sorted(starts, reverse=True):
-        cases[target] += f" WHEN {population} = {group} AND {target} = {label} AND row_id >= {first_row} THEN {fold}"
-    return {target: F.expr(f"CASE {cases[target]} END") for target in targets}
+    def __init__(self, rows: DataFrame, targets: Sequence[str], population: str = "0") -> None:
+        self._targets, self._population = targets, population
+        stratum = ["population", "target", "label"]
+        labels = known_labels(rows.withColumn("population", F.expr(population)), targets, "row_id", "population")
+        self._ranked = with_position(labels, *stratum, "row_id")
+        classes = self._ranked.groupBy(*stratum).agg(
+            F.min("row_id").alias("first_row"), F.min("position").alias("front"), F.count("*").alias("size")
+        )
+        self._classes = collect_small(classes, MAX_STRATA, "the list of classes").sort_by("first_row").to_pylist()
+
+    def assignments(self, *fold_counts: int) -> DataFrame:
+        """``row_id``, ``target``, ``label`` and ``fold_<k>`` for every label that is a class."""
+
+        def fold(k: int) -> str:
+            fronts = sorted(self._fronts(k).items(), reverse=True)
+            return _first_that_holds((f"position >= {front}", number) for front, number in fronts) + f" AS fold_{k}"
+
+        return self._ranked.selectExpr("row_id", "target", "label", *map(fold, fold_counts))
+
+    def columns(self, k: int) -> dict[str, Column]:
+        """Per target, the fold as an expression on the original rows; null where the label is no class."""
+        fronts, cases = self._fronts(k), {target: [] for target in self._targets}
+        first_rows = self._ranked.where(F.col("position").isin(list(fronts))).collect()
+        for row in sorted(first_rows, key=lambda row: -row.position):
+            stratum = f"{self._population} = {row.population} AND {row.target} = {row.label}"
+            cases[row.target].append((f"{stratum} AND row_id >= {row.row_id}", fronts[row.position]))
+        return {target: F.expr(_first_that_holds(cases[target])) for target in self._targets}
+
+    def _fronts(self, k: int) -> dict[int, int]:
+        """The fold that begins at each position where one does."""
+        fronts, places_dealt = {}, Counter()
+        for stratum in self._classes:
+            line, position = (stratum["population"], stratum["target"]), stratum["front"]
+            for fold in range(k):
+                if quota := len(range((fold - places_dealt[line]) % k, stratum["size"], k)):
+                    fronts[position] = fold
+                    position += quota
+            places_dealt[line] += stratum["size"]
+        return fronts
+
+
+def _first_that_holds(cases: Iterable[tuple[str, int]]) -> str:
+    branches = " ".join(f"WHEN {condition} THEN {value}" for condition, value in cases)
+    return f"CASE {branches} END" if branches else "int(NULL)"

@@ -1,7 +1,7 @@
 """Apply the cascade to cleaned tickets: board first, then severity and impact given that board.
 
-Text crosses into Python once, for the encoder and the board network. Features, margins, votes
-and probabilities are Spark expressions. Nothing here shuffles.
+Text crosses into Python once, for the encoder and the models' matrix products. Labels, votes and
+probabilities are Spark expressions. Nothing here shuffles a ticket.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,34 +12,54 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sortdesk.functions import labels, scores
-from sortdesk.models.arrays import to_lists
+from sortdesk.models.arrays import to_lists, to_matrix
 from sortdesk.models.descent import input_vectors
 from sortdesk.models.encoder import BOARD_WINDOW, Encoder, TokenWindow
 from sortdesk.models.weights import CLASS_PAIRS, BoardHead, Bundle, PairwiseSvm
-from sortdesk.operators.encoding import embedding, map_batches
-from sortdesk.schema import LEVEL_TARGETS, TARGETS
+from sortdesk.operators.encoding import map_batches
+from sortdesk.schema import LEVEL_TARGETS, TARGETS, InputError
 
 PREDICTION_COLUMNS = tuple(f"{target}_{part}" for target in TARGETS for part in ("predicted", "probability"))
 
 
-def board_scores(text: str, encoder: Encoder, heads: Sequence[BoardHead]) -> Column:
-    """For each head, the three boards' scores. Heads on the frozen encoder share one embedding."""
+def _encode(
+    texts: pa.Array, encoder: Encoder, heads: Sequence[BoardHead], token_limits: Sequence[int] = ()
+) -> tuple[list[np.ndarray], dict[int, np.ndarray]]:
+    """Each head's board scores, and the text vectors by token limit, with no embedding made twice."""
+    limits = sorted(set(token_limits))
+    frozen, *vectors = encoder.embed(texts, [BOARD_WINDOW, *map(TokenWindow, limits)])
 
-    def score(texts: pa.Array) -> pa.Array:
-        frozen = encoder.embed(texts, BOARD_WINDOW) if any(h.token_vectors is None for h in heads) else None
+    def inputs(head: BoardHead) -> np.ndarray:
+        tuned = head.token_vectors
+        return frozen if tuned is None else encoder.with_vectors(tuned).embed(texts, [BOARD_WINDOW])[0]
 
-        def inputs(head: BoardHead) -> np.ndarray:
-            tuned = head.token_vectors
-            return frozen if tuned is None else encoder.with_vectors(tuned).embed(texts, BOARD_WINDOW)
+    return [head.scores(inputs(head)) for head in heads], dict(zip(limits, vectors))
 
-        return to_lists(np.stack([head.scores(inputs(head)) for head in heads], axis=1))
 
-    return map_batches(text, "array<array<double>>", score)
+def board_scores(encoder: Encoder, heads: Sequence[BoardHead]) -> Column:
+    """For each head, the three boards' scores of ``combined_text``."""
+    return map_batches(
+        lambda texts: to_lists(np.stack(_encode(texts, encoder, heads)[0], axis=1)),
+        "array<array<double>>",
+        "combined_text",
+    )
+
+
+def board_scores_of_input(head: BoardHead) -> Column:
+    """The three boards' scores of ``board_input``, a text as it was encoded for training."""
+    return map_batches(lambda batch: to_lists(head.scores(input_vectors(head, batch))), "array<double>", "board_input")
+
 
+def pair_margins(features: str, models: Sequence[PairwiseSvm], which: Column | int = 0) -> Column:
+    """The margins of the class pairs 01, 02 and 12 under ``models[which]``."""
 
-def board_scores_of_input(board_input: str, head: BoardHead) -> Column:
-    """The three boards' scores for texts that were already encoded for training."""
-    return map_batches(board_input, "array<double>", lambda batch: to_lists(head.scores(input_vectors(head, batch))))
+    def margins(lists: pa.Array, numbers: pa.Array) -> pa.Array:
+        rows, chosen, result = to_matrix(lists), numbers.to_numpy(), np.empty((len(lists), len(CLASS_PAIRS)))
+        for number in np.unique(chosen):
+            result[chosen == number] = models[number].margins(rows[chosen == number])
+        return to_lists(result)
+
+    return map_batches(margins, "array<double>", features, F.lit(which))
 
 
 def with_board(rows: DataFrame, three_scores: Column) -> DataFrame:
@@ -52,66 +72,80 @@ def with_board(rows: DataFrame, three_scores: Column) -> DataFrame:
     return scored.withColumn("board_probability", F.array_max("board_probabilities"))
 
 
-def level_features(text_vector: str) -> Column:
+def with_votes(rows: DataFrame, margins: Mapping[str, Column]) -> DataFrame:
+    """Add per target its ``_margins`` and the ``_predicted`` class and ``_probabilities`` that follow.
+
+    The greatest of those, ``_probability``, need not be that of the predicted class if the vote is tied.
+    """
+    return (
+        rows.withColumns({f"{t}_margins": margins[t] for t in margins})
+        .withColumns(
+            {f"{t}_predicted": scores.voted_class(f"{t}_margins") for t in margins}
+            | {f"{t}_probabilities": scores.vote_scores(f"{t}_margins") for t in margins}
+        )
+        .withColumns({f"{t}_probabilities": scores.softmax(f"{t}_probabilities") for t in margins})
+        .withColumns({f"{t}_probability": F.array_max(f"{t}_probabilities") for t in margins})
+    )
+
+
+def with_levels(rows: DataFrame, models: Mapping[str, PairwiseSvm]) -> DataFrame:
+    """Judge ``features`` by each target's model; see :func:`with_votes` for the columns."""
+    return with_votes(rows, {target: pair_margins("features", [model]) for target, model in models.items()})
+
+
+def level_features(text_vector: Column | str) -> Column:
     """What severity and impact are judged on: the text vector, source flags and predicted board."""
     flags = [*labels.source_flags().values(), *labels.board_flags("board_predicted").values()]
     return F.concat(text_vector, F.array(*flags).cast("array<double>"))
 
 
-def with_features(tickets: DataFrame, encoder: Encoder, bundle: Bundle) -> DataFrame:
-    """Add the board columns and ``features`` to tickets with ``combined_text`` and ``source``."""
-    encoded = tickets.withColumns(
-        {
-            "_heads": board_scores("combined_text", encoder, [bundle.board]),
-            "_vector": embedding("combined_text", encoder, TokenWindow(bundle.token_limit)),
-        }
-    )
-    routed = with_board(encoded, F.get("_heads", 0))
-    return routed.withColumn("features", level_features("_vector")).drop("_heads", "_vector")
+def with_features(tickets: DataFrame, encoder: Encoder, head: BoardHead, **token_limits: int) -> DataFrame:
+    """Add the board columns to cleaned tickets, and :func:`level_features` for each named token limit."""
 
+    def encode(texts: pa.Array) -> pa.Array:
+        (board,), vectors = _encode(texts, encoder, [head], list(token_limits.values()))
+        columns = [board, np.stack([vectors[limit] for limit in token_limits.values()], axis=1)]
+        return pa.StructArray.from_arrays(list(map(to_lists, columns)), ["board", "vectors"])
 
-def with_levels(rows: DataFrame, models: Mapping[str, Sequence[PairwiseSvm]], which: Column | int = 0) -> DataFrame:
-    """Judge ``features`` by each target's model number ``which``.
+    encoded = map_batches(encode, "struct<board: array<double>, vectors: array<array<double>>>", "combined_text")
+    features = {name: level_features(F.get("_encoded.vectors", number)) for number, name in enumerate(token_limits)}
+    routed = with_board(tickets.withColumn("_encoded", encoded), F.col("_encoded.board"))
+    return routed.withColumns(features).drop("_encoded")
 
-    Adds per target ``_margins``, ``_predicted``, ``_probabilities`` and the greatest of these,
-    ``_probability``, which on a tied vote need not be that of the predicted class.
-    """
-    return (
-        rows.withColumns({f"{t}_margins": scores.pair_margins("features", models[t], which) for t in models})
-        .withColumns(
-            {f"{t}_predicted": scores.voted_class(f"{t}_margins") for t in models}
-            | {f"{t}_probabilities": scores.vote_scores(f"{t}_margins") for t in models}
-        )
-        .withColumns({f"{t}_probabilities": scores.softmax(f"{t}_probabilities") for t in models})
-        .withColumns({f"{t}_probability": F.array_max(f"{t}_probabilities") for t in models})
-    )
 
+def _cascade_outputs(encoder: Encoder, bundles: Sequence[Bundle]) -> Column:
+    """For each bundle: the board scores, the severity margins and the impact margins."""
+
+    def run(texts: pa.Array, source_flags: pa.Array) -> pa.Array:
+        boards, vectors = _encode(texts, encoder, [b.board for b in bundles], [b.token_limit for b in bundles])
+        outputs = np.empty((len(texts), len(bundles), len(TARGETS), 3))
+        for number, (bundle, board) in enumerate(zip(bundles, boards)):
+            board_flags = np.eye(3)[board.argmax(axis=1)]
+            features = np.hstack([vectors[bundle.token_limit], to_matrix(source_flags), board_flags])
+            per_target = [board, bundle.severity.margins(features), bundle.impact.margins(features)]
+            outputs[:, number] = np.stack(per_target, axis=1)
+        return to_lists(outputs)
+
+    return map_batches(run, "array<array<array<double>>>", "combined_text", F.array(*labels.source_flags().values()))
 
-def _level_models(bundles: Sequence[Bundle]) -> dict[str, list[PairwiseSvm]]:
-    return {target: [getattr(bundle, target) for bundle in bundles] for target in LEVEL_TARGETS}
+
+def _interpret_outputs(rows: DataFrame) -> DataFrame:
+    margins = {target: F.get("_outputs", TARGETS.index(target)) for target in LEVEL_TARGETS}
+    return with_votes(with_board(rows, F.get("_outputs", 0)), margins).drop("_outputs")
 
 
 def score(tickets: DataFrame, encoder: Encoder, bundle: Bundle) -> DataFrame:
-    """Add :data:`PREDICTION_COLUMNS`, and the steps that lead to them, to cleaned tickets."""
-    return with_levels(with_features(tickets, encoder, bundle), _level_models([bundle]))
+    """Add :data:`PREDICTION_COLUMNS`, with margins and all probabilities, to cleaned tickets."""
+    return _interpret_outputs(tickets.withColumn("_outputs", F.get(_cascade_outputs(encoder, [bundle]), 0)))
 
 
 def score_with_each(tickets: DataFrame, encoder: Encoder, bundles: Mapping[str, Bundle]) -> DataFrame:
     """Like :func:`score`, with one row per ticket and ``model_name``. Each text is encoded once."""
-    ordered = list(bundles.values())
-    vectors = {
-        f"_vector_{limit}": embedding("combined_text", encoder, TokenWindow(limit))
-        for limit in {bundle.token_limit for bundle in ordered}
-    }
-    heads = board_scores("combined_text", encoder, [bundle.board for bundle in ordered])
-    number = F.col("_bundle")
-    per_bundle = (
-        tickets.withColumns({"_heads": heads, **vectors})
-        .select("*", F.posexplode(F.lit(list(bundles))).alias("_bundle", "model_name"))
-        .withColumn("_vector", F.get(F.array(*(f"_vector_{b.token_limit}" for b in ordered)), number))
-    )
-    routed = with_board(per_bundle, F.get("_heads", number)).withColumn("features", level_features("_vector"))
-    return with_levels(routed, _level_models(ordered), number).drop("_heads", "_bundle", "_vector", *vectors)
+    if len({bundle.corrected_rules for bundle in bundles.values()}) != 1:
+        raise InputError("scoring side by side needs at least one bundle, and the same cleaning rules for all")
+    by_name = F.map_from_arrays(F.lit(list(bundles)), "_by_bundle")
+    outputs = tickets.withColumn("_by_bundle", _cascade_outputs(encoder, list(bundles.values())))
+    return _interpret_outputs(outputs.select("*", F.explode(by_name).alias("model_name", "_outputs")).drop("_by_bundle"))
 
 
 def margin_columns(target: str) -> list[Column]:
@@ -137,7 +171,7 @@ def compare_checkpoints(tickets: DataFrame, encoder: Encoder, heads: Mapping[int
     """
     labelled = tickets.withColumn("actual", labels.class_index("board", "board")).where("actual IS NOT NULL")
     per_epoch = (
-        labelled.select("actual", board_scores("combined_text", encoder, list(heads.values())).alias("heads"))
+        labelled.select("actual", board_scores(encoder, list(heads.values())).alias("heads"))
         .select("actual", F.posexplode("heads").alias("number", "scores"))
         .groupBy(F.get(F.lit(list(heads)), "number").cast("bigint").alias("epoch"))
         .agg(

@@ -9,6 +9,7 @@ from sortdesk.models.encoder import MeanEncoder
 from sortdesk.operators.cleaning import Cleaner
 from sortdesk.operators.encoding import token_count
 from sortdesk.schema import SOURCES
+from sortdesk.session import spread
 
 TOKEN_LIMITS = (100, 256, 512)
 PERCENTILES = (50, 90, 99)
@@ -33,35 +34,18 @@ def text_profile(clean_tickets: DataFrame) -> DataFrame:
 
 def cleaning_loss(tickets: DataFrame, phrases: SitePhrases) -> DataFrame:
     """Per source: how much text cleaning removes, and how often the corrected rules differ."""
-    standard = Cleaner(phrases)
-    corrected = Cleaner(phrases, corrected=True).with_text(tickets)
-    # The two versions meet as digests, so no cleaned text is shuffled.
-    digest = F.unhex(F.sha2("combined_text", 256))
-    measured = (
-        standard.with_description(tickets)
-        .withColumn("combined_text", standard.combined_text())
-        .select(
-            "row_id",
-            "source",
-            F.expr("nvl(length(summary), 0) + nvl(length(initial_description), 0) AS raw_chars"),
-            F.expr("length(combined_text) AS clean_chars"),
-            F.expr("initial_description RLIKE '[A-Za-z]' AND description NOT RLIKE '[A-Za-z]' AS body_lost"),
-            F.expr("combined_text = 'renewal' AS fallback"),
-            digest.alias("digest"),
-        )
-    )
-    return (
-        measured.join(corrected.select("row_id", digest.alias("corrected_digest")), "row_id")
-        .groupBy("source")
-        .agg(
-            F.count("*").alias("n"),
-            F.sum("raw_chars").alias("raw_chars"),
-            F.sum("clean_chars").alias("clean_chars"),
-            F.count_if("body_lost").alias("n_body_lost"),
-            F.count_if("fallback").alias("n_fallback"),
-            F.expr("count_if(digest != corrected_digest) AS n_changed_by_correction"),
-        )
+    standard, corrected = Cleaner(phrases), Cleaner(phrases, corrected=True)
+    both = standard.with_description(corrected.with_text(tickets).withColumnRenamed("combined_text", "corrected_text"))
+    measured = both.withColumn("combined_text", standard.combined_text).selectExpr(
+        "source",
+        "nvl(length(summary), 0) + nvl(length(initial_description), 0) AS raw_chars",
+        "length(combined_text) AS clean_chars",
+        "if(initial_description RLIKE '[A-Za-z]' AND description NOT RLIKE '[A-Za-z]', 1, 0) AS n_body_lost",
+        "if(combined_text = 'renewal', 1, 0) AS n_fallback",
+        "if(combined_text != corrected_text, 1, 0) AS n_changed_by_correction",
     )
+    totals = (F.sum(name).alias(name) for name in measured.columns[1:])
+    return measured.groupBy("source").agg(F.count("*").alias("n"), *totals)
 
 
 def phrase_usage(tickets: DataFrame, phrase_table: DataFrame) -> DataFrame:
@@ -73,7 +57,8 @@ def phrase_usage(tickets: DataFrame, phrase_table: DataFrame) -> DataFrame:
     )
     removed = "octet_length(text) - octet_length(replace(text, phrase.text))"
     usage = (
-        tickets.select("company_name", F.lower(raw_text(". ")).alias("text"))
+        spread(tickets)
+        .select("company_name", F.lower(raw_text(". ")).alias("text"))
         .select("*", F.explode(F.filter(phrases, lambda phrase: F.contains("text", phrase["text"]))).alias("phrase"))
         .groupBy(F.col("phrase.id").alias("phrase_id"))
         .agg(

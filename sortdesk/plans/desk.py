@@ -25,6 +25,8 @@ class Desk:
 
     def with_rules(self, *, corrected: bool) -> Self:
         """The same desk under the corrected, or the standard, cleaning rules."""
+        if corrected == self.cleaner.corrected:
+            return self
         return replace(self, cleaner=replace(self.cleaner, corrected=corrected))
 
     def path(self, name: str) -> str:

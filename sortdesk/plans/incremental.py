@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortdesk.operators.cleaning import Cleaner
+from sortdesk.operators.names import NameList, head_hashes
 from sortdesk.session import checkpoint
 from sortdesk.sources.versioned import KeyedTable, VersionedTable
 
-_BOOKKEEPING = ("head_hashes", "first_digest")
-
 
 class CleanTicketTable:
     """All tickets loaded so far, cleaned with all of their contacts as the name list."""
@@ -26,7 +25,7 @@ class CleanTicketTable:
     def read(self) -> DataFrame:
         """The loaded columns, ``combined_text`` and whether a later load has ``revised`` that text."""
         revised = F.sha2("combined_text", 256) != F.col("first_digest")
-        return self._tickets.read().withColumn("revised", revised).drop(*_BOOKKEEPING)
+        return self._tickets.read().withColumn("revised", revised).drop("head_hashes", "first_digest")
 
     def apply(self, load: DataFrame, load_name: str) -> None:
         """Merge a load by ``row_id``. A load that was applied before, wholly or in part, does no harm.
@@ -39,16 +38,19 @@ class CleanTicketTable:
         if self._names.exists():
             known = self._names.read()
             new_names = checkpoint(new_names.join(known, "name", "left_anti"))
-            names = known.unionByName(new_names)
+            names = NameList(known.unionByName(new_names))
         else:
             names = None
 
-        due = load.withColumns({"head_hashes": self._cleaner.head_hashes(), "first_digest": F.lit(None).cast("string")})
+        due = load.withColumn("first_digest", F.lit(None).cast("string"))
         if self._tickets.exists():
             due = due.unionByName(self._affected_by(new_names).join(load.select("row_id"), "row_id", "left_anti"))
         cleaned = self._cleaner.with_text(due, names)
-        first_digest = F.coalesce("first_digest", F.sha2("combined_text", 256))
-        self._tickets.merge(cleaned.withColumn("first_digest", first_digest), label=load_name)
+        bookkeeping = {
+            "head_hashes": head_hashes(self._cleaner.open_heads()),
+            "first_digest": F.coalesce("first_digest", F.sha2("combined_text", 256)),
+        }
+        self._tickets.merge(cleaned.withColumns(bookkeeping), label=load_name)
         self._names.append(new_names, label=load_name)
 
     def _affected_by(self, new_names: DataFrame) -> DataFrame:
@@ -56,4 +58,4 @@ class CleanTicketTable:
         stored = self._tickets.read()
         heads = stored.select("row_id", F.explode("head_hashes").alias("head"))
         hits = heads.join(new_names.select(F.xxhash64("name").alias("head")), "head", "left_semi")
-        return checkpoint(stored.drop("combined_text").join(hits, "row_id", "left_semi"))
+        return checkpoint(stored.drop("combined_text", "head_hashes").join(hits, "row_id", "left_semi"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from sortdesk.models.encoder import Encoder
 from sortdesk.models.weights import Bundle
 from sortdesk.operators.cleaning import Cleaner
+from sortdesk.operators.names import NameList
 from sortdesk.operators.scoring import PREDICTION_COLUMNS, score
 from sortdesk.plans.desk import Desk
 from sortdesk.schema import IDENTITY_COLUMNS, present_columns
@@ -22,7 +23,7 @@ class Predictor:
     cleaner: Cleaner
     encoder: Encoder
     bundle: Bundle
-    names: DataFrame | None = None
+    names: NameList | None = None
 
     @classmethod
     def load(cls, desk: Desk, model_name: str) -> Self:
@@ -31,7 +32,7 @@ class Predictor:
 
     def with_contacts_of(self, tickets: DataFrame) -> Self:
         """Fix the name list, so that a ticket's prediction no longer depends on its batch."""
-        return replace(self, names=checkpoint(self.cleaner.contact_names(tickets)))
+        return replace(self, names=NameList(checkpoint(self.cleaner.contact_names(tickets))))
 
     def __call__(self, tickets: DataFrame, *keep: str) -> DataFrame:
         """The ``keep`` columns of every ticket, and its three labels with their probabilities."""

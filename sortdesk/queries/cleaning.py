@@ -8,6 +8,7 @@ from sortdesk.functions.labels import class_index
 from sortdesk.functions.text import first_words, words
 from sortdesk.operators import cleaning, text_audits
 from sortdesk.operators.cleaning import Cleaner
+from sortdesk.operators.names import NameList
 from sortdesk.plans.incremental import CleanTicketTable
 from sortdesk.plans.quarantine import quarantine
 from sortdesk.plans.training import BOARD_WORD_LIMIT
@@ -21,35 +22,35 @@ PREVIEW_ROWS = 5
 
 def classify_body_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of every body, marked as greeting and as header or signature line."""
-    return cleaning.body_lines(Tables(spark, data_dir).texts())
+    return cleaning.body_lines(Tables(spark, data_dir).read("tickets"))
 
 
 def match_contact_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blocks that open with any contact's name and so count as signatures."""
-    return cleaning.named_blocks(Tables(spark, data_dir).texts())
+    return cleaning.named_blocks(Tables(spark, data_dir).read("tickets"))
 
 
 def extract_body(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each body's message, without its greeting, header and signature blocks."""
-    return Cleaner().with_body(Tables(spark, data_dir).texts()).select("row_id", "body")
+    return Cleaner().with_body(Tables(spark, data_dir).read("tickets")).select("row_id", "body")
 
 
 def clean_description(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each body's message, scrubbed and cut at its sign-off."""
     tables = Tables(spark, data_dir)
-    return tables.cleaner.with_description(tables.texts()).select("row_id", "description")
+    return tables.cleaner.with_description(tables.read("tickets")).select("row_id", "description")
 
 
 def clean_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model-ready table: one scrubbed text, shifted labels and one-hot source and board."""
     tables = Tables(spark, data_dir)
-    return tables.cleaner.clean(tables.texts())
+    return tables.cleaner.clean(tables.read("tickets"))
 
 
 def clean_tickets_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text and severity flags under the corrected rules, which keep more of each message."""
     tables = Tables(spark, data_dir)
-    clean = Cleaner(tables.phrases, corrected=True).clean(tables.texts())
+    clean = Cleaner(tables.phrases, corrected=True).clean(tables.read("tickets"))
     return clean.select("row_id", "combined_text", "low_vs_medhigh", "lowmed_vs_high")
 
 
@@ -62,7 +63,8 @@ def preview_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five tickets beside their text as cleaned with the whole table's name list."""
     tables = Tables(spark, data_dir)
     tickets = tables.read("tickets")
-    cleaned = tables.cleaner.with_text(tickets.orderBy("row_id").limit(PREVIEW_ROWS), tables.cleaner.contact_names(tickets))
+    names = NameList(tables.cleaner.contact_names(tickets))
+    cleaned = tables.cleaner.with_text(tickets.orderBy("row_id").limit(PREVIEW_ROWS), names)
     return cleaned.select("row_id", "summary", "initial_description", "source", "combined_text")
 
 
@@ -92,7 +94,7 @@ def incremental_clean_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the tickets year by year into a stored clean table, and tell which were revised later."""
     tables = Tables(spark, data_dir)
     year = F.coalesce(F.year(utc_date(F.col("date_entered"))), F.lit(0))
-    tickets = tables.texts().select("row_id", year.alias("load_year"), *TEXT_COLUMNS)
+    tickets = tables.read("tickets").select("row_id", year.alias("load_year"), *TEXT_COLUMNS)
     folder = scratch_folder(spark, "clean-tickets")
     for load_year in sorted(tables.read("tickets").select(F.collect_set(year)).first()[0]) or [0]:
         # Every load opens the table anew, as the next run of a scheduled job would.
@@ -109,13 +111,13 @@ def board_severity_text_profile(spark: SparkSession, data_dir: str) -> DataFrame
 def cleaning_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source, how much text cleaning removes and how often the corrected rules differ."""
     tables = Tables(spark, data_dir)
-    return text_audits.cleaning_loss(tables.texts(), tables.phrases)
+    return text_audits.cleaning_loss(tables.read("tickets"), tables.phrases)
 
 
 def site_phrase_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each configured phrase occurs, so that dead ones can be retired."""
     tables = Tables(spark, data_dir)
-    return text_audits.phrase_usage(tables.texts(), tables.read("site_phrases"))
+    return text_audits.phrase_usage(tables.read("tickets"), tables.read("site_phrases"))
 
 
 def approx_name_list_size(spark: SparkSession, data_dir: str) -> DataFrame:

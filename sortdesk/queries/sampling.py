@@ -33,4 +33,4 @@ def validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticket's place in five and in ten folds that keep the class shares of severity and impact."""
-    return sampling.stratified_folds(_labelled(spark, data_dir), LEVEL_TARGETS, [5, 10])
+    return sampling.StratifiedFolds(_labelled(spark, data_dir), LEVEL_TARGETS).assignments(5, 10)

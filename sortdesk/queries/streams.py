@@ -48,5 +48,5 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "ingest")
     job = ExportIngest(spark, f"{folder}/inbox", folder)
     archive = Tables(spark, data_dir).read("ticket_files")
-    replay_files(archive, f"{folder}/inbox", lambda batch_size: job.start(files_per_batch=batch_size))
+    replay_files(archive, f"{folder}/inbox", job.catch_up)
     return job.table.read()

@@ -9,14 +9,25 @@ from sortdesk.functions.phrases import SitePhrases
 from sortdesk.models.encoder import MeanEncoder
 from sortdesk.models.weights import Bundle
 from sortdesk.operators.cleaning import Cleaner
+from sortdesk.operators.scoring import with_features
 from sortdesk.plans.desk import Desk
-from sortdesk.schema import InputError
-from sortdesk.session import scratch_folder, spread
+from sortdesk.schema import RUN_PREDICTION_SCHEMA, InputError
+from sortdesk.session import scratch_folder
 from sortdesk.sources.exports import unpack_files
 from sortdesk.sources.model_store import bundles_from_table
 
 MODEL_IN_USE = "prod"
 
+# Tables of a fixed layout. The others show their own, so that an absent column is noticed.
+_SCHEMAS = {
+    "site_phrases": "phrase_id bigint, kind string, phrase string, replacement string",
+    "encoder_vocab": "token string, token_id bigint, vector array<double>",
+    "past_predictions": RUN_PREDICTION_SCHEMA,
+    "past_probabilities": "row_id bigint, model_name string, target string, pr_0 double, pr_1 double, pr_2 double",
+    "ticket_files": "file_name string, content binary",
+    "dashboard_lines": "line_no bigint, line string",
+}
+
 
 class Tables:
     """Reads ``<folder>/<name>.parquet`` on demand. Nothing is kept between instances."""
@@ -28,24 +39,21 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
-
-    def texts(self, name: str = "tickets") -> DataFrame:
-        """A table of raw tickets, laid out for work on their text."""
-        return spread(self.read(name))
-
-    def distinct_messages(self) -> DataFrame:
-        """The new tickets without redeliveries, which are equal in all columns."""
-        return self.read("new_tickets").distinct()
+        return self.spark.read.load(self.path(name), "parquet", _SCHEMAS.get(name))
 
     def cleaned_tickets(self) -> DataFrame:
         """The labelled tickets with ``combined_text`` and their three shifted labels."""
-        return self.cleaner.with_text(self.texts()).withColumns(actual_labels())
+        return self.cleaner.with_text(self.read("tickets")).withColumns(actual_labels())
+
+    def featured_tickets(self) -> DataFrame:
+        """The cleaned tickets with the board and the ``features`` that the bundle in use gives them."""
+        bundle = self.bundle_in_use
+        return with_features(self.cleaned_tickets(), self.encoder, bundle.board, features=bundle.token_limit)
 
     def export_folder(self) -> str:
         """Lay ``ticket_files`` out as a fresh folder and return its path."""
         folder = scratch_folder(self.spark, "exports")
-        unpack_files(spread(self.read("ticket_files")), folder)
+        unpack_files(self.read("ticket_files"), folder)
         return folder
 
     @cached_property

@@ -7,11 +7,12 @@ from sortdesk.functions import patterns, stages, text
 from sortdesk.operators.cleaning import Cleaner
 from sortdesk.operators.text_audits import raw_text
 from sortdesk.queries.tables import Tables
+from sortdesk.session import spread
 
 
 def _per_ticket(tables: Tables, **columns: Column) -> DataFrame:
     """``row_id`` and the named columns, of which later ones may read earlier ones."""
-    return tables.texts().select("row_id", *(column.alias(name) for name, column in columns.items()))
+    return spread(tables.read("tickets")).select("row_id", *(column.alias(name) for name, column in columns.items()))
 
 
 def _body() -> Column:

@@ -35,7 +35,7 @@ def _train_board(tables: Tables, schedule: Schedule) -> DataFrame:
     rows = _board_rows(tables, schedule)
     run = BoardTraining(tables.spark, scratch_folder(tables.spark, "board"), schedule)
     subset = F.when(cascade.train_board(run, rows, tables.encoder), VALID).otherwise(TRAIN)
-    routed = scoring.with_board(rows, scoring.board_scores_of_input("board_input", run.best_head()))
+    routed = scoring.with_board(rows, scoring.board_scores_of_input(run.best_head()))
     return routed.select("row_id", "board", subset.alias("subset"), "board_predicted", "board_probability")
 
 
@@ -76,15 +76,14 @@ def train_board_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feature_rows(tables: Tables) -> DataFrame:
-    featured = scoring.with_features(tables.cleaned_tickets(), tables.encoder, tables.bundle_in_use)
-    return checkpoint(featured.select("row_id", "severity", "impact", "features"))
+    return checkpoint(tables.featured_tickets().select("row_id", "severity", "impact", "features"))
 
 
 def _train_level(tables: Tables, target: str) -> DataFrame:
     rows = _feature_rows(tables).withColumn("actual", class_index(target, target)).where("actual IS NOT NULL")
     store = ModelStore(tables.spark, scratch_folder(tables.spark, "models"))
     store.save_svm(target, fit_svms(rows, {target: SvmTask(F.col("actual"), LEVEL_COST)})[target].model)
-    return scoring.with_levels(rows, {target: [store.load_svm(target)]}).select(
+    return scoring.with_levels(rows, {target: store.load_svm(target)}).select(
         "row_id",
         "actual",
         *scoring.margin_columns(target),

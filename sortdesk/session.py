@@ -26,6 +26,19 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a ``with`` block. Those that the session has set itself win."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder, reachable from every executor, that ``spark.checkpoint.dir`` names.
 
@@ -63,13 +76,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan out over all cores if it has fewer splits; larger inputs are not shuffled.
+def spread(rows: DataFrame, bytes_per_core: int = 4 << 20) -> DataFrame:
+    """Deal a small input evenly over all cores; a larger one, or one of unknown size, is not shuffled.
 
-    Text rules cost far more per byte than reading does, so a few megabytes are worth it.
+    Spark sizes its splits by the cost of reading, and text rules cost far more per byte than that.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.repartition(cores) if estimated_bytes < cores * bytes_per_core else rows
 
 
 def collect_small(rows: DataFrame, max_rows: int, what: str) -> pa.Table:

@@ -7,7 +7,7 @@ Spark expressions type them and judge the headers.
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from sortdesk.schema import TEXT_COLUMNS, TICKET_COLUMNS, InputError
-from sortdesk.session import checkpoint
+from sortdesk.session import checkpoint, spread
 from sortdesk.sources import storage
 from sortdesk.sources.csv_ranges import record_ranges
 from sortdesk.sources.export_cells import CELL_SCHEMA, CSV, WORKBOOK, read_cells
@@ -76,13 +76,27 @@ def _status() -> Column:
     )
 
 
-def _cells(pieces: DataFrame, tasks: int) -> DataFrame:
-    return pieces.repartition(tasks).mapInArrow(read_cells, from_arrow_schema(CELL_SCHEMA))
+def _listing(spark: SparkSession, files: Collection[storage.Entry]) -> tuple[DataFrame, int]:
+    """The files dealt by size into a fitting number of partitions, and that number.
 
+    A local table would make Spark take all that is read from it to be as small as the names,
+    and broadcast it; a parallelized list is of unknown size.
+    """
+    load = sum(entry.size for entry in files) / TASK_BYTES + len(files) / FILES_PER_TASK
+    tasks = max(math.ceil(load), spark.sparkContext.defaultParallelism)
+    by_size = sorted(files, key=lambda entry: (-entry.size, entry.name))
+    dealt = [tuple(entry) for task in range(tasks) for entry in by_size[task::tasks]]
+    names = spark.sparkContext.parallelize(dealt, tasks)
+    return spark.createDataFrame(names, "file_name string, path string, size bigint"), tasks
+
+
+def _cells(pieces: DataFrame) -> DataFrame:
+    return pieces.mapInArrow(read_cells, from_arrow_schema(CELL_SCHEMA))
 
-def _cells_of_large_files(files: DataFrame, task_bytes: int, tasks: int) -> DataFrame:
+
+def _cells_of_large_files(files: DataFrame, tasks: int, task_bytes: int) -> DataFrame:
     """Read range by range; then, as for a small file, damage anywhere rejects the whole file."""
-    cells = checkpoint(_cells(record_ranges(files, task_bytes, tasks), tasks))
+    cells = checkpoint(_cells(record_ranges(files, task_bytes, tasks).repartition(tasks)))
     verdicts = (
         cells.where("record_no = 0")
         .groupBy(*RECORD_KEY)
@@ -115,21 +129,13 @@ class Exports:
         return cls.of(spark, [e for e in entries if e.size is not None and e.name.endswith(extension)], task_bytes)
 
     @classmethod
-    def of(cls, spark: SparkSession, files: Sequence[storage.Entry], task_bytes: int = TASK_BYTES) -> Self:
+    def of(cls, spark: SparkSession, files: Collection[storage.Entry], task_bytes: int = TASK_BYTES) -> Self:
         """The given files, which have distinct names."""
-
-        def listing(entries: list[storage.Entry]) -> tuple[DataFrame, int]:
-            schema = pa.schema([("file_name", pa.string()), ("path", pa.string()), ("size", pa.int64())])
-            table = pa.Table.from_pylist([dict(zip(schema.names, entry)) for entry in entries], schema)
-            load = sum(entry.size for entry in entries) / TASK_BYTES + len(entries) / FILES_PER_TASK
-            return spark.createDataFrame(table), max(math.ceil(load), spark.sparkContext.defaultParallelism)
-
         large = {entry for entry in files if entry.name.endswith(CSV) and entry.size > task_bytes}
-        small, tasks = listing([entry for entry in files if entry not in large])
-        cells = _cells(small.drop("size"), tasks)
+        small, _ = _listing(spark, set(files) - large)
+        cells = _cells(small.drop("size"))
         if large:
-            split, tasks = listing(sorted(large))
-            cells = cells.unionByName(_cells_of_large_files(split, task_bytes, tasks))
+            cells = cells.unionByName(_cells_of_large_files(*_listing(spark, large), task_bytes))
         typed = {name: _typed(name, kind) for name, kind in TICKET_COLUMNS.items()}
         return cls(cells.withColumns({"status": _status(), **typed}))
 
@@ -191,4 +197,5 @@ def unpack_files(archive: DataFrame, folder: str) -> None:
                 storage.write_bytes(target, name, content.as_py())
             yield batch.select(["file_name"])
 
-    archive.select("file_name", "content").mapInArrow(write, "file_name string").write.save(format="noop", mode="append")
+    written = spread(archive.select("file_name", "content")).mapInArrow(write, "file_name string")
+    written.write.save(format="noop", mode="append")

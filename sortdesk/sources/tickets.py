@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sortdesk.operators.ranking import with_position
 from sortdesk.schema import TEXT_COLUMNS, TICKET_COLUMNS, InputError, require_columns
-from sortdesk.session import checkpoint, spread
+from sortdesk.session import checkpoint
 from sortdesk.sources import storage
 from sortdesk.sources.export_cells import CSV, WORKBOOK
 from sortdesk.sources.exports import PLACEHOLDERS, RECORD_KEY, Exports
@@ -36,7 +36,7 @@ def load_tickets(spark: SparkSession, source: TicketSource, *, for_training: boo
     found = storage.describe(storage.qualify(spark, source))
     is_folder = found is not None and found.size is None
     if source.endswith(PARQUET) or is_folder and _holds_table(found.path):
-        return Loaded(_conform(spread(spark.read.parquet(source)), for_training))
+        return Loaded(_conform(spark.read.parquet(source), for_training))
     if not is_folder and not source.endswith((CSV, WORKBOOK)):
         raise InputError(f"{source} is neither a folder nor a {CSV}, {WORKBOOK} or {PARQUET} file")
 

@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from sortdesk.session import cached
+from sortdesk.session import cached, default_settings
 from sortdesk.sources import storage
 from sortdesk.sources.exports import Exports
 from sortdesk.sources.versioned import VersionedTable
@@ -29,6 +29,13 @@ class ExportIngest:
         files = runner.file_stream(self._spark, self._inbox, "binaryFile", _FILE_SCHEMA, files_per_batch)
         return runner.start(files.select("path", "length"), self.store_batch, self._progress, every)
 
+    def catch_up(self, files_per_batch: int = runner.FILES_PER_BATCH) -> None:
+        """Load the files that have arrived, and return."""
+        # Otherwise every file of a batch gets a task of its own just to look up its size.
+        cores = str(self._spark.sparkContext.defaultParallelism)
+        with default_settings(self._spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+            self.start(files_per_batch=files_per_batch).awaitTermination()
+
     def store_batch(self, files: DataFrame, label: str) -> None:
         """Load a batch of at most ``files_per_batch`` files, unless it was loaded under this label before."""
         cores = self._spark.sparkContext.defaultParallelism

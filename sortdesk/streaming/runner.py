@@ -1,34 +1,21 @@
 """Starting streams with saved progress, and the file sources that they read."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-FILES_PER_BATCH = 10_000
+from sortdesk.session import default_settings
 
+FILES_PER_BATCH = 10_000
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings that a stream copies as it starts. Those that the session has set itself win."""
-    defaults = {
-        # State that grows with the input belongs on disk, not on the executors' heaps.
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # Otherwise every file of a batch gets a task of its own just to look up its size.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+# State that grows with the input belongs on disk, not on the executors' heaps.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start(
@@ -46,7 +33,7 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(lambda batch, number: store_batch(batch, f"batch-{number}"))
-    with _stream_defaults(rows.sparkSession):
+    with default_settings(rows.sparkSession, _STATE_SETTINGS):
         return writer.trigger(**trigger).start(outputMode=output_mode, checkpointLocation=progress_folder)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sortdesk.functions.expressions import utc_date
 from sortdesk.plans.prediction import Predictor
-from sortdesk.session import cached, spread
+from sortdesk.session import cached
 from sortdesk.sources.versioned import KeyedTable, VersionedTable, newest_per_key
 from sortdesk.streaming import runner
 
@@ -43,7 +43,7 @@ class PredictionLog(TicketStream):
         self.table = VersionedTable(spark, f"{folder}/predictions")
 
     def store_batch(self, batch: DataFrame, label: str) -> None:
-        self.table.append(self._predict(spread(batch), "message_id", "ticketnbr"), label)
+        self.table.append(self._predict(batch, "message_id", "ticketnbr"), label)
 
 
 class CurrentPredictions(TicketStream):
@@ -61,7 +61,7 @@ class CurrentPredictions(TicketStream):
 
     def store_batch(self, batch: DataFrame, label: str) -> None:
         self.unnumbered.append(batch.where("ticketnbr IS NULL OR ticketnbr = 0"), label)
-        scored = self._predict(spread(batch.where("ticketnbr != 0")), "ticketnbr", "message_id", "received_at")
+        scored = self._predict(batch.where("ticketnbr != 0"), "ticketnbr", "message_id", "received_at")
         self.table.merge(newest_per_key(scored, "ticketnbr", self._NEWEST_BY), self._NEWEST_BY, label)
 
 

@@ -74,7 +74,7 @@ def test_fold_columns_per_population_with_rare_and_unknown_labels(frame):
     for group in (0, 1):
         members = (row for row in rows if row["group"] == group and row["severity"] in (0, 1, 2))
         expected |= plain.folds({row["row_id"]: row["severity"] for row in members}, 7)
-    fold = sampling.fold_columns(frame(rows), ["severity"], 7, "group")["severity"]
+    fold = sampling.StratifiedFolds(frame(rows), ["severity"], "group").columns(7)["severity"]
     assert_same_rows(frame(rows).select("row_id", fold), expected.items())
 
 
