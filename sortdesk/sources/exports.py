@@ -115,9 +115,13 @@ def _cells_of_large_files(files: DataFrame, tasks: int, task_bytes: int) -> Data
 
 @dataclass(frozen=True)
 class Exports:
-    """The content of some export files. Every method reads them anew unless :meth:`read_once` came first."""
+    """The content of some export files. Every method reads them anew unless :meth:`read_once` came first.
+
+    ``lopsided`` tells that one task reads so large a share that later work on it would lag behind.
+    """
 
     rows: DataFrame
+    lopsided: bool = False
 
     @classmethod
     def at(cls, spark: SparkSession, path: str, extension: str = "", task_bytes: int = TASK_BYTES) -> Self:
@@ -137,11 +141,14 @@ class Exports:
         if large:
             cells = cells.unionByName(_cells_of_large_files(*_listing(spark, large), task_bytes))
         typed = {name: _typed(name, kind) for name, kind in TICKET_COLUMNS.items()}
-        return cls(cells.withColumns({"status": _status(), **typed}))
+        largest_piece = max((task_bytes if entry in large else entry.size for entry in files), default=0)
+        share_of_core = sum(entry.size for entry in files) / spark.sparkContext.defaultParallelism
+        return cls(cells.withColumns({"status": _status(), **typed}), lopsided=largest_piece > share_of_core / 2)
 
     def read_once(self) -> Self:
         """Parse the files now and keep the result in the shared folder."""
-        return type(self)(checkpoint(self.rows))
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return type(self)(checkpoint(self.rows.repartition(cores) if self.lopsided else self.rows))
 
     def report(self) -> DataFrame:
         """One row per file: ``status``, ``absent_columns``, number of ``records`` and any ``damage``."""

@@ -30,17 +30,22 @@ class ExportIngest:
         return runner.start(files.select("path", "length"), self.store_batch, self._progress, every)
 
     def catch_up(self, files_per_batch: int = runner.FILES_PER_BATCH) -> None:
-        """Load the files that have arrived, and return."""
+        """Load the files that have arrived, and return. Both tables then exist, be they empty."""
         # Otherwise every file of a batch gets a task of its own just to look up its size.
         cores = str(self._spark.sparkContext.defaultParallelism)
         with default_settings(self._spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
             self.start(files_per_batch=files_per_batch).awaitTermination()
+        if not self.table.exists():
+            self._load([], label=None)
 
     def store_batch(self, files: DataFrame, label: str) -> None:
         """Load a batch of at most ``files_per_batch`` files, unless it was loaded under this label before."""
         cores = self._spark.sparkContext.defaultParallelism
         entries = [storage.Entry(path.rpartition("/")[2], path, size) for path, size in files.coalesce(cores).collect()]
-        exports = Exports.of(self._spark, entries + self._new_empty_files())
+        self._load(entries + self._new_empty_files(), label)
+
+    def _load(self, files: list[storage.Entry], label: str | None) -> None:
+        exports = Exports.of(self._spark, files)
         with cached(exports.rows):
             self.table.append(exports.tickets(), label)
             self.rejected.append(exports.rejected(), label)

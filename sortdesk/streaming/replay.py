@@ -32,6 +32,5 @@ def replay_files(archive: DataFrame, inbox: str, catch_up: Callable[[int], None]
     for batches, delivery in zip(DELIVERIES, archive.randomSplit(list(DELIVERIES), seed=0)):
         unpack_files(delivery, inbox)
         waiting = len(storage.list_folder(storage.qualify(archive.sparkSession, inbox))) - arrived
-        if waiting:
-            catch_up(min(math.ceil(waiting / batches), FILES_PER_BATCH))
+        catch_up(min(math.ceil(waiting / batches) or 1, FILES_PER_BATCH))
         arrived += waiting

@@ -103,6 +103,12 @@ def test_ingested_files_give_the_batch_rows(spark, any_dir):
     assert_same_rows(streams.stream_ingest_files(spark, any_dir), expected)
 
 
+def test_an_empty_inbox_gives_empty_tables(spark, tmp_path):
+    job = ExportIngest(spark, str(tmp_path), f"{tmp_path}/_job")
+    job.catch_up()
+    assert (job.table.read().count(), job.rejected.read().count()) == (0, 0)
+
+
 def test_each_file_is_loaded_or_rejected_once(spark, tmp_path):
     inbox, good = tmp_path / "in box", csv_file([HEADER, [1], [1]])
     inbox.mkdir()
