@@ -39,7 +39,7 @@ def _desk(spark: SparkSession, args: argparse.Namespace) -> Desk:
 
 
 def _settings(args: argparse.Namespace) -> Settings:
-    return Settings(Schedule(args.epochs, args.tuned_epochs), args.token_limit, args.cost)
+    return Settings(Schedule(args.epochs, args.tuned_epochs), args.token_limit, args.cost, args.resume_folder)
 
 
 def _print_row(summary: DataFrame) -> None:
@@ -99,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     fitting.add_argument("--tuned-epochs", type=int, default=0, help="further epochs that train the token vectors too")
     fitting.add_argument("--token-limit", type=int, default=Settings.token_limit)
     fitting.add_argument("--cost", type=float, default=Settings.cost, help="C of the severity and impact models")
+    fitting.add_argument("--resume-folder", help="keep the epochs here, and go on from them after a stop")
     splitting.add_argument("--train-share", type=float, default=TRAIN_SHARE)
     splitting.add_argument("--history", help="the history's folder, if not the desk's own")
     streaming.add_argument("--output", required=True, help="the folder for the stream's tables and progress")

@@ -72,7 +72,11 @@ class PairwiseSvm:
 
 @dataclass(frozen=True, eq=False)
 class Bundle:
-    """The three models of the cascade, with the settings that scoring has to repeat."""
+    """The three models of the cascade, with the settings that scoring has to repeat.
+
+    ``loss_curve`` has a row of step, training loss and validation loss for each epoch of the board
+    network, if the bundle was trained here.
+    """
 
     board: BoardHead
     severity: PairwiseSvm
@@ -80,6 +84,7 @@ class Bundle:
     token_limit: int = DEFAULT_TOKEN_LIMIT
     corrected_rules: bool = False
     trained_rows: int = 0
+    loss_curve: np.ndarray | None = None
 
     @classmethod
     def from_record(cls, record: Record) -> Self:
@@ -90,6 +95,7 @@ class Bundle:
             token_limit=int(record.get("token_limit", DEFAULT_TOKEN_LIMIT)),
             corrected_rules=bool(record.get("corrected_rules", False)),
             trained_rows=int(record.get("trained_rows", 0)),
+            loss_curve=np.array(record["loss_curve"]) if "loss_curve" in record else None,
         )
 
     def to_record(self) -> Record:
@@ -100,4 +106,5 @@ class Bundle:
             "token_limit": self.token_limit,
             "corrected_rules": self.corrected_rules,
             "trained_rows": self.trained_rows,
+            **({} if self.loss_curve is None else {"loss_curve": self.loss_curve}),
         }

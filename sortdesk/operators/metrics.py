@@ -21,7 +21,8 @@ _CORRECT = "(n_00 + n_11 + n_22)"
 def attach_labels(predictions: DataFrame, tickets: DataFrame, *keep: str, how: str = "left") -> DataFrame:
     """Give predictions their ticket's actual labels, ``ticket_found`` and the ``keep`` columns."""
     labels = (label.alias(target) for target, label in actual_labels().items())
-    return predictions.join(tickets.select("row_id", F.lit(True).alias("_found"), *labels, *keep), "row_id", how).select(
+    labelled = tickets.select("row_id", F.lit(True).alias("_found"), *labels, *keep)
+    return predictions.join(labelled, "row_id", how).select(
         "model_name", "row_id", "subset", F.expr("_found IS NOT NULL AS ticket_found"), *keep, *TARGETS, *PREDICTED
     )
 

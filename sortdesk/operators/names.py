@@ -20,8 +20,6 @@ from sortdesk.session import spread
 MAX_INLINE_SETTING = "spark.sortdesk.maxInlineNames"
 MAX_INLINE_DEFAULT = 500_000
 _NAMES_PER_SLOT = 64
-# Up to this much input, evening out the tasks saves more time than the shuffle takes.
-_SPREAD_BYTES_PER_CORE = 32 << 20
 
 HELPER_COLUMNS = ("_name_key", "_names")
 
@@ -53,7 +51,7 @@ class NameList:
         def is_name(head: Column) -> Column:
             return F.contains(F.get(slots, F.pmod(self._place(head), count)), self._digest(head))
 
-        return spread(tickets, _SPREAD_BYTES_PER_CORE), is_name
+        return spread(tickets), is_name
 
     def _place(self, name: Column | str) -> Column:
         return F.hash(*self.within, name)

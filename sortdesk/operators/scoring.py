@@ -28,6 +28,8 @@ def _encode(
     """Each head's board scores, and the text vectors by token limit, with no embedding made twice."""
     limits = sorted(set(token_limits))
     frozen, *vectors = encoder.embed(texts, [BOARD_WINDOW, *map(TokenWindow, limits)])
+    if any(head.hidden_weights.shape[1] != frozen.shape[1] for head in heads):
+        raise InputError("the model was trained with an encoder of another width")
 
     def inputs(head: BoardHead) -> np.ndarray:
         tuned = head.token_vectors
@@ -143,9 +145,9 @@ def score_with_each(tickets: DataFrame, encoder: Encoder, bundles: Mapping[str,
     """Like :func:`score`, with one row per ticket and ``model_name``. Each text is encoded once."""
     if len({bundle.corrected_rules for bundle in bundles.values()}) != 1:
         raise InputError("scoring side by side needs at least one bundle, and the same cleaning rules for all")
-    by_name = F.map_from_arrays(F.lit(list(bundles)), "_by_bundle")
+    per_bundle = F.explode(F.map_from_arrays(F.lit(list(bundles)), "_by_bundle")).alias("model_name", "_outputs")
     outputs = tickets.withColumn("_by_bundle", _cascade_outputs(encoder, list(bundles.values())))
-    return _interpret_outputs(outputs.select("*", F.explode(by_name).alias("model_name", "_outputs")).drop("_by_bundle"))
+    return _interpret_outputs(outputs.select("*", per_bundle).drop("_by_bundle"))
 
 
 def margin_columns(target: str) -> list[Column]:

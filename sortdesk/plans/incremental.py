@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from sortdesk.operators.cleaning import Cleaner
 from sortdesk.operators.names import NameList, head_hashes
 from sortdesk.session import checkpoint
-from sortdesk.sources.versioned import KeyedTable, VersionedTable
+from sortdesk.sources.keyed import KeyedTable
+from sortdesk.sources.versioned import VersionedTable
 
 
 class CleanTicketTable:

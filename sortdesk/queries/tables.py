@@ -60,7 +60,7 @@ class Tables:
     def phrases(self) -> SitePhrases:
         return SitePhrases.from_table(self.read("site_phrases"))
 
-    @property
+    @cached_property
     def cleaner(self) -> Cleaner:
         return Cleaner(self.phrases)
 

@@ -12,7 +12,9 @@ from sortdesk.session import spread
 
 def _per_ticket(tables: Tables, **columns: Column) -> DataFrame:
     """``row_id`` and the named columns, of which later ones may read earlier ones."""
-    return spread(tables.read("tickets")).select("row_id", *(column.alias(name) for name, column in columns.items()))
+    # Single rules are cheap, so only an input too small to occupy all cores is worth a shuffle.
+    tickets = spread(tables.read("tickets"), bytes_per_core=4 << 20)
+    return tickets.select("row_id", *(column.alias(name) for name, column in columns.items()))
 
 
 def _body() -> Column:
@@ -26,7 +28,8 @@ def preclean_body(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strip_emails_and_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bodies without host names and e-mail addresses, and beside that without links."""
-    return _per_ticket(Tables(spark, data_dir), no_emails=text.strip_emails(_body()), no_links=text.strip_links(_body()))
+    tables = Tables(spark, data_dir)
+    return _per_ticket(tables, no_emails=text.strip_emails(_body()), no_links=text.strip_links(_body()))
 
 
 def strip_form_prompts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,8 @@ def resume_board_training(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_board_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients and objective of the linear board model, one row per pair of boards."""
     tables = Tables(spark, data_dir)
-    rows = checkpoint(_on_known_boards(tables).select("board", embedding("combined_text", tables.encoder).alias("features")))
+    features = embedding("combined_text", tables.encoder).alias("features")
+    rows = checkpoint(_on_known_boards(tables).select("board", features))
     fit = fit_svms(rows, {"board": SvmTask(class_index("board", "board"), BOARD_COST)})["board"]
     pairs = {
         "board_low": pa.array((BOARDS[low] for low, _ in CLASS_PAIRS), pa.int32()),

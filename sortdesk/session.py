@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sortdesk.schema import InputError
 
@@ -15,7 +17,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording a Python call site for every column operator slows plan building sixfold.
+    # Recording a Python call site for every column operator slows down the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -76,7 +78,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(rows: DataFrame, bytes_per_core: int = 4 << 20) -> DataFrame:
+def spread(rows: DataFrame, bytes_per_core: int = 32 << 20) -> DataFrame:
     """Deal a small input evenly over all cores; a larger one, or one of unknown size, is not shuffled.
 
     Spark sizes its splits by the cost of reading, and text rules cost far more per byte than that.
@@ -86,6 +88,11 @@ def spread(rows: DataFrame, bytes_per_core: int = 4 << 20) -> DataFrame:
     return rows.repartition(cores) if estimated_bytes < cores * bytes_per_core else rows
 
 
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows that, unlike an empty Python list, needs no Python worker to read."""
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+
+
 def collect_small(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
     """Fetch a table that must be small, and fail rather than cut it short if it is not."""
     table = rows.limit(max_rows + 1).toArrow()

@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from sortdesk.sources import storage
 
 _QUOTE, _LF, _CR = b'"\n\r'
-_SCANNED = "file_name string, path string, size bigint, start bigint, quotes bigint, firsts array<bigint>, counts array<bigint>"
+_SCANNED = (
+    "file_name string, path string, size bigint, start bigint, "
+    "quotes bigint, firsts array<bigint>, counts array<bigint>"
+)
 
 
 def _scan_block(path: str, start: int, length: int) -> dict:

@@ -8,9 +8,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sortdesk.operators.run_summary import DASHBOARD_COLUMNS, RUN_HISTORY_COLUMNS
 from sortdesk.schema import InputError
+from sortdesk.session import empty_frame
 from sortdesk.sources import storage
 from sortdesk.sources.versioned import VersionedTable
 
@@ -31,6 +33,14 @@ def _ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
+def _history_folder(spark: SparkSession, path: str) -> str:
+    folder = storage.qualify(spark, path)
+    found = storage.describe(folder)
+    if found and found.size is not None:
+        raise InputError(f"a history is a folder; put {path} into one and name that")
+    return folder
+
+
 class RunPredictions:
     """Per-ticket results as CSV with a header, in one ``run=<model_name>`` folder per run."""
 
@@ -49,16 +59,15 @@ class RunHistory:
     """The metrics history: one row of 35 columns per run, with a header in every file."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark, self.folder = spark, storage.qualify(spark, folder)
+        self.spark, self.folder = spark, _history_folder(spark, folder)
+        self._schema = StructType.fromDDL(_ddl(RUN_HISTORY_COLUMNS))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows by column name, creating the history if need be. Absent columns are null."""
         unknown = sorted(set(rows.columns) - set(RUN_HISTORY_COLUMNS))
         if unknown:
             raise InputError(f"the metrics history has no column {', '.join(unknown)}")
-        aligned = rows.selectExpr(
-            *(f"cast({name if name in rows.columns else 'NULL'} AS {kind}) AS {name}" for name, kind in RUN_HISTORY_COLUMNS.items())
-        )
+        aligned = empty_frame(self.spark, self._schema).unionByName(rows, allowMissingColumns=True).to(self._schema)
         aligned.write.csv(self.folder, mode="append", header=True, **EXACT_CSV)
 
     def read(self) -> DataFrame:
@@ -68,7 +77,7 @@ class RunHistory:
             if entry.size:
                 first_line = storage.read_bytes(entry.path, 0, 1 << 16).splitlines()[0].decode("utf-8-sig")
                 by_header.setdefault(tuple(next(csv.reader([first_line]))), []).append(entry.path)
-        history = self.spark.range(0).selectExpr(*(f"cast(NULL AS {k}) AS {n}" for n, k in RUN_HISTORY_COLUMNS.items()))
+        history = empty_frame(self.spark, self._schema)
         for header, paths in by_header.items():
             schema = _ddl({name: RUN_HISTORY_COLUMNS.get(name, "string") for name in header})
             rows = self.spark.read.csv(paths, schema, header=True, escape='"', **_READ_EXACTLY)
@@ -80,7 +89,7 @@ class DashboardHistory:
     """The dashboard's history: one line of 18 fields per run, no header, and edited by hand at times."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark, self.folder = spark, folder
+        self.spark, self.folder = spark, _history_folder(spark, folder)
 
     def append_lines(self, lines: DataFrame) -> None:
         """Add the single string column of ``lines`` as it is, such as an older history file."""
@@ -95,18 +104,14 @@ class DashboardHistory:
         """The lines with exactly 18 fields. Empty fields, and scores that are no number, are null."""
         as_text = F.from_csv("line", _ddl(dict.fromkeys(DASHBOARD_COLUMNS, "string")), {"escape": '"'})
         fields = self._lines().where("complete").select(as_text.alias("fields")).select("fields.*")
-        return fields.selectExpr(
-            *(
-                name if kind == "string" else f"if({name} RLIKE r'{_NUMBER}', try_cast({name} AS double), NULL) AS {name}"
-                for name, kind in DASHBOARD_COLUMNS.items()
-            )
-        )
+        scores = (name for name, kind in DASHBOARD_COLUMNS.items() if kind == "double")
+        return fields.withColumns({s: F.expr(f"if({s} RLIKE r'{_NUMBER}', double({s}), NULL)") for s in scores})
 
     def junk(self) -> DataFrame:
         """The lines that :meth:`read` sets aside, with their ``field_count``."""
         return self._lines().where("NOT complete").drop("complete")
 
     def _lines(self) -> DataFrame:
-        separators = F.length(F.regexp_replace("value", r'"[^"]*"|[^,"]+', ""))
-        lines = self.spark.read.text(self.folder).select(F.col("value").alias("line"), (separators + 1).alias("field_count"))
+        field_count = F.length(F.regexp_replace("line", r'"[^"]*"|[^,"]+', "")) + 1
+        lines = self.spark.read.text(self.folder).toDF("line").withColumn("field_count", field_count)
         return lines.withColumn("complete", F.col("field_count") == len(DASHBOARD_COLUMNS))

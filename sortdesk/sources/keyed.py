@@ -1,0 +1,56 @@
+"""Stored tables with one row per key, to which changes are merged."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sortdesk.session import cached
+from sortdesk.sources.versioned import VersionedTable
+
+_WRITERS_PER_BUCKET = 8
+
+
+class KeyedTable(VersionedTable):
+    """A table with one row per non-null integer ``key``.
+
+    Runs of ``keys_per_run`` consecutive keys share a bucket, and a merge rewrites only the
+    buckets that it touches. As new tickets get neighbouring numbers, those are few. Keep both
+    settings the same for the life of a table.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, key: str, keys_per_run: int = 1_000_000, buckets: int = 4096
+    ) -> None:
+        super().__init__(spark, folder)
+        self._key, self._bucket = key, F.expr(f"pmod({key} div {keys_per_run}, {buckets})")
+
+    def merge(self, changes: DataFrame, newest_by: Sequence[str] = (), label: str | None = None) -> None:
+        """Insert or update from ``changes``, which hold each key once.
+
+        With ``newest_by``, a stored row stays if it is greater in those columns.
+        """
+        if not self.exists():
+            self._write_buckets(changes, label)
+        elif not self.has(label):
+            with cached(changes):
+                touched = changes.select(self._bucket).distinct().collect()
+                stored = self.read([f"bucket={number}" for (number,) in touched])
+                if newest_by:
+                    merged = newest_per_key(stored.unionByName(changes), self._key, newest_by)
+                else:
+                    merged = changes.unionByName(stored.join(changes, self._key, "left_anti"))
+                self._write_buckets(merged, label)
+
+    def _write_buckets(self, rows: DataFrame, label: str | None) -> None:
+        """Gather each bucket's rows first; otherwise every task would write a file to every bucket."""
+        writer = self._bucket * _WRITERS_PER_BUCKET + F.pmod(F.hash(self._key), _WRITERS_PER_BUCKET)
+        gathered = rows.withColumn("_writer", writer).hint("rebalance", "_writer").drop("_writer")
+        self.replace_parts(gathered, "bucket", self._bucket, label)
+
+
+def newest_per_key(rows: DataFrame, key: str, newest_by: Sequence[str]) -> DataFrame:
+    """Each key's greatest row by ``newest_by``. A hot key is reduced before the shuffle."""
+    others = [column for column in rows.columns if column != key]
+    newest = rows.groupBy(key).agg(F.max_by(F.struct(*others), F.struct(*newest_by)).alias("newest"))
+    return newest.select(key, "newest.*")

@@ -5,7 +5,7 @@ Bulk data always goes through Spark's readers and writers. Nothing here deletes
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -98,10 +98,9 @@ def write_next(folder: str, extension: str, content: bytes) -> None:
     write_bytes(folder, f"{number:010}.{extension}", content)
 
 
-def read_latest(folder: str) -> bytes | None:
-    """What :func:`write_next` last wrote to a folder, if anything."""
-    files = _numbered_files(folder)
-    return read_bytes(files[-1].path) if files else None
+def read_newest_first(folder: str) -> Iterator[bytes]:
+    """What :func:`write_next` wrote to a folder, read only as far back as it is asked for."""
+    return (read_bytes(entry.path) for entry in reversed(_numbered_files(folder)))
 
 
 def write_record(folder: str, record: Mapping[str, Any]) -> None:
@@ -114,5 +113,5 @@ def write_record(folder: str, record: Mapping[str, Any]) -> None:
 
 def read_record(folder: str) -> dict[str, Any] | None:
     """What :func:`write_record` last wrote to a folder, if anything."""
-    content = read_latest(folder)
+    content = next(read_newest_first(folder), None)
     return None if content is None else pq.ParquetFile(pa.BufferReader(content)).read().to_pylist()[0]

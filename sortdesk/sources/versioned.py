@@ -1,29 +1,34 @@
 """Output tables that change all at once or not at all.
 
 Spark's overwrite mode deletes before it writes, so a job that dies halfway leaves nothing.
-Here every write goes to a new folder, and then one small commit file names the folders that
-make up the table. Nothing is ever deleted; :meth:`VersionedTable.superseded` tells a retention
-job what it may remove. A table takes one writer at a time.
+Here every write goes to a new folder, and then one small commit file makes it part of the
+table. Nothing is ever deleted; :meth:`VersionedTable.superseded` tells a retention job what it
+may remove. A table takes one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sortdesk.schema import InputError
-from sortdesk.session import cached
+from sortdesk.session import empty_frame
 from sortdesk.sources import storage
 
+# Which folder, relative to the table's, holds each of its parts.
+Parts = dict[str, str]
+
 
 class VersionedTable:
     """A folder of Parquet, or other, files with a commit log.
 
     A write may carry a ``label``, such as a stream's batch number. A write whose label was
-    committed before is skipped, which makes replays harmless.
+    committed before is skipped, which makes replays harmless. After very many appends,
+    ``table.replace(table.read())`` compacts the table.
     """
 
     def __init__(
@@ -31,116 +36,90 @@ class VersionedTable:
     ) -> None:
         self.spark, self.folder = spark, storage.qualify(spark, folder)
         self._format, self._options = file_format, dict(options or {})
+        self._log, self._labels = f"{self.folder}/_commits", f"{self.folder}/_labels"
 
     def exists(self) -> bool:
-        return self._head()["schema"] is not None
+        return bool(self._latest())
 
     def has(self, label: str | None) -> bool:
         """Whether a write with this label was committed."""
-        return label in self._head()["labels"]
+        if label is None:
+            return False
+        return self._latest().get("label") == label or bool(storage.describe(f"{self._labels}/{_marker(label)}"))
 
     def read(self, parts: Sequence[str] | None = None, **options: str) -> DataFrame:
         """The rows as of the latest commit; later commits do not affect the result."""
-        head = self._head()
-        if head["schema"] is None:
+        latest = self._latest()
+        if not latest:
             raise InputError(f"nothing has been written to {self.folder}")
-        schema = StructType.fromJson(head["schema"])
-        paths = [f"{self.folder}/{path}" for part, path in head["parts"].items() if parts is None or part in parts]
+        schema, stored = StructType.fromJson(latest["schema"]), self._parts()
+        paths = [f"{self.folder}/{stored[part]}" for part in (stored if parts is None else parts) if part in stored]
         if not paths:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+            return empty_frame(self.spark, schema)
         return self.spark.read.load(paths, self._format, schema, **self._options | options)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, label, self._write_folder, keep_other_parts=False)
+        self._commit(rows, label, self._write_folder, appends=False)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows`` to the table."""
-        self._commit(rows, label, self._write_folder, keep_other_parts=True)
+        self._commit(rows, label, self._write_folder, appends=True)
 
     def replace_parts(self, rows: DataFrame, name: str, part: Column, label: str | None = None) -> None:
         """Store ``rows`` in ``<name>=<part>`` folders, replacing only the parts that occur in them."""
 
-        def write(rows: DataFrame, version: str) -> dict[str, str]:
+        def write(rows: DataFrame, version: str) -> Parts:
             placed = rows.withColumns({name: part, "version": F.lit(version)})
             placed.write.save(self.folder, self._format, "append", [name, "version"], **self._options)
             paths = {entry.name: f"{entry.name}/version={version}" for entry in storage.list_folder(self.folder)}
-            return {key: path for key, path in paths.items() if storage.describe(f"{self.folder}/{path}")}
+            written = {key: path for key, path in paths.items() if storage.describe(f"{self.folder}/{path}")}
+            return self._parts() | written
 
-        self._commit(rows, label, write, keep_other_parts=True)
+        if {name, "version"} & set(rows.columns):
+            raise InputError(f"the column names {name!r} and 'version' are taken by the table's folders")
+        self._commit(rows, label, write, appends=False)
 
     def superseded(self) -> list[str]:
         """The folders of replaced or abandoned writes. Ask only while no write is running."""
-        current = {f"{self.folder}/{path}" for path in self._head()["parts"].values()}
+        current = {f"{self.folder}/{path}" for path in self._parts().values()}
         folders = [entry for entry in storage.list_folder(self.folder) if entry.size is None]
         parts = [entry for entry in folders if not entry.name.startswith("version=")]
         folders += (entry for part in parts for entry in storage.list_folder(part.path))
         return [entry.path for entry in folders if entry.name.startswith("version=") and entry.path not in current]
 
-    def _head(self) -> dict:
-        commit = storage.read_latest(f"{self.folder}/_commits")
-        return json.loads(commit) if commit else {"schema": None, "parts": {}, "labels": []}
+    def _commits(self) -> Iterator[dict]:
+        return map(json.loads, storage.read_newest_first(self._log))
+
+    def _latest(self) -> dict:
+        return next(self._commits(), {})
 
-    def _write_folder(self, rows: DataFrame, version: str) -> dict[str, str]:
+    def _parts(self) -> Parts:
+        """An append lists only what it adds, so that commits stay small; any other lists all parts."""
+        parts = {}
+        for commit in self._commits():
+            parts |= commit["parts"]
+            if not commit["appends"]:
+                break
+        return parts
+
+    def _write_folder(self, rows: DataFrame, version: str) -> Parts:
         rows.write.save(f"{self.folder}/version={version}", self._format, **self._options)
         return {version: f"version={version}"}
 
     def _commit(
-        self,
-        rows: DataFrame,
-        label: str | None,
-        write: Callable[[DataFrame, str], dict[str, str]],
-        *,
-        keep_other_parts: bool,
+        self, rows: DataFrame, label: str | None, write: Callable[[DataFrame, str], Parts], *, appends: bool
     ) -> None:
-        head = self._head()
-        if label in head["labels"]:
+        if self.has(label):
             return
-        written = write(rows, uuid.uuid4().hex)
-        commit = {
-            "schema": rows.schema.jsonValue(),
-            "parts": head["parts"] | written if keep_other_parts else written,
-            "labels": head["labels"] + ([] if label is None else [label]),
-        }
-        storage.write_next(f"{self.folder}/_commits", "json", json.dumps(commit).encode())
+        parts = write(rows, uuid.uuid4().hex)
+        # A label is found in the latest commit or, once that is superseded, by its marker.
+        if (earlier_label := self._latest().get("label")) is not None:
+            storage.make_folder(self._labels)
+            storage.write_bytes(self._labels, _marker(earlier_label), b"")
+        commit = {"schema": rows.schema.jsonValue(), "parts": parts, "appends": appends, "label": label}
+        storage.write_next(self._log, "json", json.dumps(commit).encode())
 
 
-class KeyedTable(VersionedTable):
-    """A table with one row per non-null integer ``key``, to which changes are merged.
-
-    Runs of ``keys_per_run`` consecutive keys share a bucket, and a merge rewrites only the
-    buckets that it touches. As new tickets get neighbouring numbers, those are few. Keep both
-    settings the same for the life of a table.
-    """
-
-    def __init__(
-        self, spark: SparkSession, folder: str, key: str, keys_per_run: int = 1_000_000, buckets: int = 4096
-    ) -> None:
-        super().__init__(spark, folder)
-        self._key, self._bucket = key, f"pmod({key} div {keys_per_run}, {buckets})"
-
-    def merge(self, changes: DataFrame, newest_by: Sequence[str] = (), label: str | None = None) -> None:
-        """Insert or update from ``changes``, which hold each key once.
-
-        With ``newest_by``, a stored row stays if it is greater in those columns.
-        """
-        if self.has(label):
-            return
-        bucket = F.expr(self._bucket)
-        with cached(changes):
-            merged = changes
-            if self.exists():
-                touched = [f"bucket={number}" for (number,) in changes.select(bucket).distinct().collect()]
-                stored = self.read(touched)
-                if newest_by:
-                    merged = newest_per_key(stored.unionByName(changes), self._key, newest_by)
-                else:
-                    merged = changes.unionByName(stored.join(changes, self._key, "left_anti"))
-            self.replace_parts(merged, "bucket", bucket, label)
-
-
-def newest_per_key(rows: DataFrame, key: str, newest_by: Sequence[str]) -> DataFrame:
-    """Each key's greatest row by ``newest_by``. A hot key is reduced before the shuffle."""
-    others = [column for column in rows.columns if column != key]
-    newest = rows.groupBy(key).agg(F.max_by(F.struct(*others), F.struct(*newest_by)).alias("newest"))
-    return newest.select(key, "newest.*")
+def _marker(label: str) -> str:
+    return f"label={quote(label, safe='')}"

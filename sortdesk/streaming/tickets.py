@@ -5,6 +5,11 @@ list, and keeps its tables and its progress in one folder. Lateness has no bound
 watermarks and no message is ever dropped.
 """
 
+from abc import ABC, abstractmethod
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,11 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 from sortdesk.functions.expressions import utc_date
 from sortdesk.plans.prediction import Predictor
 from sortdesk.session import cached
-from sortdesk.sources.versioned import KeyedTable, VersionedTable, newest_per_key
+from sortdesk.sources.keyed import KeyedTable, newest_per_key
+from sortdesk.sources.versioned import VersionedTable
 from sortdesk.streaming import runner
 
 
-class TicketStream:
+class TicketStream(ABC):
     """A scoring stream whose result is :attr:`table`."""
 
     table: VersionedTable
@@ -30,9 +36,9 @@ class TicketStream:
         """Start, or resume, the stream; see :func:`sortdesk.streaming.runner.start`."""
         return runner.start(messages, self.store_batch, self._progress, every)
 
+    @abstractmethod
     def store_batch(self, batch: DataFrame, label: str) -> None:
         """Apply one batch to the stream's tables, unless it was applied under this label before."""
-        raise NotImplementedError
 
 
 class PredictionLog(TicketStream):
@@ -65,6 +71,12 @@ class CurrentPredictions(TicketStream):
         self.table.merge(newest_per_key(scored, "ticketnbr", self._NEWEST_BY), self._NEWEST_BY, label)
 
 
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's ``dropDuplicates`` has no map-side step, so a flood of redeliveries would all reach one task."""
+    for batch in batches:
+        yield batch.take(np.unique(batch["message_id"].to_numpy(), return_index=True)[1])
+
+
 class BoardWorkload(TicketStream):
     """Keeps in :attr:`table` the daily counts of messages by predicted board and severity.
 
@@ -78,7 +90,8 @@ class BoardWorkload(TicketStream):
         self.table = VersionedTable(spark, f"{folder}/counts")
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
-        return super().start(messages.dropDuplicates(["message_id"]), every)
+        thinned = messages.mapInArrow(_drop_nearby_copies, messages.schema)
+        return super().start(thinned.dropDuplicates(["message_id"]), every)
 
     def store_batch(self, batch: DataFrame, label: str) -> None:
         with cached(batch):

@@ -124,7 +124,8 @@ def messages(rng, count):
     rows = [
         {"message_id": number, "ticketnbr": rng.choice([None, 0, -4, 7, 7, 3_000_000 + number, number + 10])}
         | jumbled_ticket(rng)
-        | {"date_entered": None if rng.random() < 0.1 else _instant(rng, 2025, 4), "received_at": _instant(rng, 2025, 2)}
+        | {"date_entered": None if rng.random() < 0.1 else _instant(rng, 2025, 4)}
+        | {"received_at": _instant(rng, 2025, 2)}
         for number in range(count)
     ]
     rows += rng.choices(rows, k=10) + [rows[0]] * (count // 2)
@@ -228,7 +229,8 @@ def _past_runs(rng, row_ids):
     shapes = [(0.5, 0, 0.5), (0.25, 0.125, 0.625), (0.375, 0.25, 0.375), (0, 1, 0), (1, 0, 0)] * 4
     shapes += [(None, 0.5, 0.5), (float("nan"), 0, 1), (1.5, 0, 0), (-0.25, 0.5, 0.75)]
     probabilities = [
-        {"row_id": row_id, "model_name": model, "target": target} | dict(zip(("pr_0", "pr_1", "pr_2"), rng.choice(shapes)))
+        {"row_id": row_id, "model_name": model, "target": target}
+        | dict(zip(("pr_0", "pr_1", "pr_2"), rng.choice(shapes)))
         for row_id in [*row_ids[:60], 9_999_999]
         for model in ("panel_a", "panel_b", "panel_c", "guest")
         for target in ("board", "severity", "impact", "mood")
@@ -266,12 +268,8 @@ def arrow_table(rows):
     types = {"string": pa.string(), "double": pa.float64(), "bigint": pa.int64()}
     known = {name: types[kind] for name, kind in RUN_HISTORY_COLUMNS.items() if name != "date_entered"}
     known |= dict.fromkeys(TEXT_COLUMNS, pa.string()) | {"ticketnbr": pa.int64()}
-    return pa.table(
-        {
-            name: pa.array([row[name] for row in rows], pa.int32() if name.startswith(("sr_", "predicted_")) else known.get(name))
-            for name in rows[0]
-        }
-    )
+    known |= {name: pa.int32() for name in rows[0] if name.startswith(("sr_", "predicted_"))}
+    return pa.table({name: pa.array([row[name] for row in rows], known.get(name)) for name in rows[0]})
 
 
 def write_tables(folder, rows_by_table):

@@ -18,7 +18,9 @@ def ids(spark, count):
     return spark.range(count).select((F.col("id") * 7 - 100).alias("row_id"))
 
 
-@pytest.mark.parametrize(("count", "share", "train"), [(0, 0.8, 0), (1, 0.8, 0), (5, 0.8, 4), (100, 0.29, 29), (9_999, 0.8, 7_999)])
+@pytest.mark.parametrize(
+    ("count", "share", "train"), [(0, 0.8, 0), (1, 0.8, 0), (5, 0.8, 4), (100, 0.29, 29), (9_999, 0.8, 7_999)]
+)
 def test_train_size_is_exact(spark, count, share, train):
     assert sampling.with_subset(ids(spark, count), share).where("subset = 'Train'").count() == train
 

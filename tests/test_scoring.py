@@ -112,7 +112,8 @@ def test_features(spark, any_dir):
 
 
 def test_board_predictions(spark, any_dir):
-    expected = [(t["row_id"], *t["board_probabilities"], *t["prediction"][:2]) for t in plain_desk(any_dir).scored("tickets")]
+    scored = plain_desk(any_dir).scored("tickets")
+    expected = [(t["row_id"], *t["board_probabilities"], *t["prediction"][:2]) for t in scored]
     assert_same_rows(scoring.predict_board(spark, any_dir), expected)
 
 
@@ -174,7 +175,8 @@ def test_model_comparison(spark, any_dir):
 def test_saved_model_scores(spark, any_dir):
     desk, expected = plain_desk(any_dir), []
     for name, target in product(desk.weights, TARGETS):
-        pairs = [(t[target], t[f"{target}_predicted"]) for t in desk.scored("tickets", name) if t[target] in CLASSES[target]]
+        known = (t for t in desk.scored("tickets", name) if t[target] in CLASSES[target])
+        pairs = [(t[target], t[f"{target}_predicted"]) for t in known]
         tolerant = None if target == "board" else plain.tolerant(pairs)
         expected.append((name, target, len(pairs), plain.accuracy(pairs), plain.weighted_f1(pairs), tolerant))
     assert_same_rows(scoring.evaluate_saved_models(spark, any_dir), expected)

@@ -14,8 +14,9 @@ from sortdesk.schema import InputError
 from sortdesk.session import collect_small
 from sortdesk.sources import storage
 from sortdesk.sources.history import DashboardHistory, RunHistory, RunPredictions
+from sortdesk.sources.keyed import KeyedTable
 from sortdesk.sources.model_store import ModelStore, bundles_from_table
-from sortdesk.sources.versioned import KeyedTable, VersionedTable
+from sortdesk.sources.versioned import VersionedTable
 from tests.support import made_up
 from tests.support.compare import assert_same_rows
 
@@ -47,6 +48,9 @@ def test_a_labelled_write_happens_once(spark, tmp_path):
     for label in ("a", "b", "a", None, None):
         table.append(spark.range(1), label)
     assert table.read().count() == 4
+    table.replace(table.read())
+    table.append(spark.range(1), "b")
+    assert (table.read().count(), len(table.superseded())) == (4, 4)
 
 
 def test_merging_keeps_the_newest_row_and_rewrites_only_touched_buckets(spark, frame, tmp_path):
@@ -63,10 +67,13 @@ def test_merging_keeps_the_newest_row_and_rewrites_only_touched_buckets(spark, f
 
 def test_predictions_keep_any_text_and_replace_only_their_own_run(spark, frame, tmp_path):
     rng = random.Random(7)
-    texts = ["", " ", None, '""', "\\", '\\"', "a\rb", "\r\n", "#x", "null", *(made_up.jumble(rng, 6) for _ in range(400))]
+    texts = ["", " ", None, '""', "\\", '\\"', "a\rb", "\r\n", "#x", "null"]
+    texts += (made_up.jumble(rng, 6) for _ in range(400))
     runs = ("007", "", "a/../b [c]*", "other")
     rows = [
-        {"model_name": run, "combined_text": text, "predicted_board": rng.choice([None, 36])} for run in runs for text in texts
+        {"model_name": run, "combined_text": text, "predicted_board": rng.choice([None, 36])}
+        for run in runs
+        for text in texts
     ]
     again = [{"model_name": "007", "combined_text": "again", "predicted_board": 41}]
     output = RunPredictions(spark, str(tmp_path))
@@ -82,9 +89,12 @@ def test_metrics_history_goes_by_column_name(spark, frame, tmp_path):
     (tmp_path / "older.csv").write_text("train_size,retired,model_name\r\n5,x,first\r\n", encoding="utf-8-sig")
     history = RunHistory(spark, str(tmp_path))
     history.append(frame([{"test_size": 2, "model_name": "second", "train_size": 8}]))
-    assert_same_rows(history.read().select("model_name", "train_size", "test_size"), [("first", 5, None), ("second", 8, 2)])
+    sizes = history.read().select("model_name", "train_size", "test_size")
+    assert_same_rows(sizes, [("first", 5, None), ("second", 8, 2)])
     with pytest.raises(InputError, match="typo"):
         history.append(frame([{"model_name": "third", "typo": 1}]))
+    with pytest.raises(InputError, match="is a folder"):
+        RunHistory(spark, str(tmp_path / "older.csv"))
 
 
 def test_dashboard_lines_stay_lines_and_junk_is_kept_apart(spark, frame, tmp_path):

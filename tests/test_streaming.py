@@ -112,7 +112,8 @@ def test_an_empty_inbox_gives_empty_tables(spark, tmp_path):
 def test_each_file_is_loaded_or_rejected_once(spark, tmp_path):
     inbox, good = tmp_path / "in box", csv_file([HEADER, [1], [1]])
     inbox.mkdir()
-    for name, content in {"a 1.csv": good, "b%20.csv": good, "empty.csv": b"", "cut.xlsx": b"PK", "c.txt": good}.items():
+    arrivals = {"a 1.csv": good, "b%20.csv": good, "empty.csv": b"", "cut.xlsx": b"PK", "c.txt": good}
+    for name, content in arrivals.items():
         (inbox / name).write_bytes(content)
     job = ExportIngest(spark, str(inbox), f"{tmp_path}/job")
     crash_once_after_storing(job)

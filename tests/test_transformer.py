@@ -1,9 +1,12 @@
-"""A caller-supplied ONNX transformer as the encoder."""
+"""A caller-supplied transformer as the encoder, with a made-up network in the place of the ONNX session."""
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
+from tokenizers import BertWordPieceTokenizer
 
 from sortdesk.models.board import Schedule
 from sortdesk.models.encoder import TokenWindow
@@ -15,17 +18,31 @@ from sortdesk.plans.training import train
 from sortdesk.schema import InputError
 from tests.support import made_up
 from tests.support.plain_models import PlainEncoder, accuracy
-from tests.support.tiny_transformer import TinyTransformer
 
 VOCABULARY = made_up.vocabulary()
-MODEL = TinyTransformer([row["token"] for row in VOCABULARY], [row["vector"] for row in VOCABULARY], width=40)
+PROJECTION = np.random.default_rng(0).normal(size=(made_up.WIDTH, 40))
 
 
 @pytest.fixture
 def encoder(spark, tmp_path):
-    (tmp_path / "model.onnx").write_bytes(MODEL.onnx_model())
-    (tmp_path / "tokenizer.json").write_bytes(MODEL.tokenizer_json())
-    return TransformerEncoder.from_files(spark, f"{tmp_path}/model.onnx", f"{tmp_path}/tokenizer.json", texts_per_call=3)
+    vectors = np.array([row["vector"] for row in VOCABULARY]) @ PROJECTION
+
+    def run(_, inputs):
+        """The first token takes the mean of all unmasked tokens; the others keep their own vectors."""
+        hidden, mask = vectors[inputs["input_ids"]], inputs["attention_mask"][:, :, None]
+        hidden[:, 0] = (hidden * mask).sum(axis=1) / mask.sum(axis=1)
+        return [hidden]
+
+    class MadeUpTransformer(TransformerEncoder):
+        _model = SimpleNamespace(
+            get_inputs=lambda: [SimpleNamespace(name="input_ids"), SimpleNamespace(name="attention_mask")],
+            get_outputs=lambda: [SimpleNamespace(name="last_hidden_state")],
+            run=run,
+        )
+
+    (tmp_path / "model.onnx").touch()
+    BertWordPieceTokenizer({row["token"]: place for place, row in enumerate(VOCABULARY)}).save(f"{tmp_path}/words.json")
+    return MadeUpTransformer.from_files(spark, f"{tmp_path}/model.onnx", f"{tmp_path}/words.json", texts_per_call=3)
 
 
 @pytest.mark.parametrize("keep_end", [False, True])
@@ -34,7 +51,7 @@ def test_a_vector_does_not_depend_on_padding_or_neighbours(frame, encoder, keep_
     rows = frame([{"summary": text} for text in texts]).coalesce(1)
     vectors = rows.select(embedding("summary", encoder, TokenWindow(6, keep_end))).toArrow()[0].to_pylist()
     plain = PlainEncoder(VOCABULARY)
-    expected = [MODEL.first_token_vector((plain.truncated if keep_end else plain.clipped)(t or "", 6)) for t in texts]
+    expected = [plain.mean((plain.truncated if keep_end else plain.clipped)(t or "", 6)) @ PROJECTION for t in texts]
     assert np.allclose(vectors, expected, atol=1e-5)
 
 
@@ -44,6 +61,8 @@ def test_the_cascade_trains_and_predicts_on_a_transformer(odd_tables, encoder):
     assert bundle.severity.weights.shape == (3, 48)
     known = predict(desk, tickets, "deep").join(tickets, "row_id").where("sr_board_recid >= 36")
     assert accuracy(known.select("sr_board_recid", "board_predicted").collect()) > 0.85
+    with pytest.raises(PythonException, match="another width"):
+        predict(replace(desk, encoder=odd_tables.encoder), tickets, "deep").collect()
     with pytest.raises(ValueError, match="fine-tuned"):
         train(desk, tickets, "deep", Settings(Schedule(tuned_epochs=1)))
 
