@@ -38,6 +38,11 @@ class Cleaner:
         names = tickets.select(*within, self.own_name().alias("name"))
         return names.where("name IS NOT NULL").distinct()
 
+    def summary(self) -> Column:
+        """A ticket's cleaned subject line."""
+        columns = map(F.col, ("summary", "contact_name", "company_name"))
+        return stages.clean_summary(*columns, corrected=self.corrected)
+
     @cached_property
     def body_blocks(self) -> Column:
         """A ticket's pre-cleaned description as blocks of lines."""
@@ -56,38 +61,24 @@ class Cleaner:
         ``names`` is a fixed name list. Without it the tickets' own contacts are the list,
         separately for each value of the non-null ``within`` columns.
         """
-        own_name = self.own_name() if names is None else None
-        names = names or NameList(self.contact_names(tickets, within), tuple(within))
-        matched, is_name = names.match(tickets, self.open_heads, own_name)
-        return matched.withColumn("body", blocks.message_text(self.body_blocks, is_name)).drop(*HELPER_COLUMNS)
-
-    @cached_property
-    def _description(self) -> Column:
-        return stages.clean_message(F.col("body"), self.phrases, corrected=self.corrected)
-
-    def with_description(
-        self, tickets: DataFrame, names: NameList | None = None, within: Sequence[str] = ()
-    ) -> DataFrame:
-        """Add ``description``: the fully cleaned body. See :meth:`with_body` for the arguments."""
-        return self.with_body(tickets, names, within).withColumn("description", self._description).drop("body")
-
-    def summary(self) -> Column:
-        """A ticket's cleaned subject line."""
-        columns = map(F.col, ("summary", "contact_name", "company_name"))
-        return stages.clean_summary(*columns, corrected=self.corrected)
+        return self._with_body(tickets, names, within).withColumnRenamed("_body", "body")
 
-    @cached_property
-    def combined_text(self) -> Column:
-        """The final text of a ticket that went through :meth:`with_description`."""
-        joined = F.concat(self.summary(), F.lit(". "), "description", F.lit("."))
-        return stages.final_scrub(joined, self.phrases, corrected=self.corrected)
+    def with_description(self, tickets: DataFrame) -> DataFrame:
+        """Add ``description``: the fully cleaned body."""
+        return self._with_body(tickets).withColumn("description", self._description).drop("_body")
 
     def with_text(
-        self, tickets: DataFrame, names: NameList | None = None, within: Sequence[str] = ()
+        self,
+        tickets: DataFrame,
+        names: NameList | None = None,
+        within: Sequence[str] = (),
+        *,
+        keep_description: bool = False,
     ) -> DataFrame:
-        """Add ``combined_text``, which the models read. See :meth:`with_body` for the arguments."""
-        described = self.with_description(tickets, names, within)
-        return described.withColumn("combined_text", self.combined_text).drop("description")
+        """Add ``combined_text``, which the models read. See :meth:`with_body` for the name list."""
+        described = self._with_body(tickets, names, within).withColumn("_description", self._description)
+        kept = {"description": F.col("_description")} if keep_description else {}
+        return described.withColumns({**kept, "combined_text": self._combined_text}).drop("_body", "_description")
 
     def clean(self, tickets: DataFrame) -> DataFrame:
         """The model-ready table: identity, text, shifted labels and flags; one row per ticket."""
@@ -95,6 +86,21 @@ class Cleaner:
         identity = present_columns(tickets, IDENTITY_COLUMNS)
         return self.with_text(tickets).select(*identity, "combined_text", *label_columns(corrected=self.corrected))
 
+    def _with_body(self, tickets: DataFrame, names: NameList | None = None, within: Sequence[str] = ()) -> DataFrame:
+        own_name = self.own_name() if names is None else None
+        names = names or NameList(self.contact_names(tickets, within), tuple(within))
+        matched, is_name = names.match(tickets, self.open_heads, own_name)
+        return matched.withColumn("_body", blocks.message_text(self.body_blocks, is_name)).drop(*HELPER_COLUMNS)
+
+    @cached_property
+    def _description(self) -> Column:
+        return stages.clean_message(F.col("_body"), self.phrases, corrected=self.corrected)
+
+    @cached_property
+    def _combined_text(self) -> Column:
+        joined = F.concat(self.summary(), F.lit(". "), "_description", F.lit("."))
+        return stages.final_scrub(joined, self.phrases, corrected=self.corrected)
+
 
 def label_columns(*, corrected: bool = False) -> list[Column]:
     """The fourteen columns of a clean ticket that come from its labels and source."""

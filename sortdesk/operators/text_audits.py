@@ -8,6 +8,7 @@ from sortdesk.functions.phrases import SitePhrases
 from sortdesk.models.encoder import MeanEncoder
 from sortdesk.operators.cleaning import Cleaner
 from sortdesk.operators.encoding import token_count
+from sortdesk.operators.names import NameList
 from sortdesk.schema import SOURCES
 from sortdesk.session import spread
 
@@ -34,9 +35,10 @@ def text_profile(clean_tickets: DataFrame) -> DataFrame:
 
 def cleaning_loss(tickets: DataFrame, phrases: SitePhrases) -> DataFrame:
     """Per source: how much text cleaning removes, and how often the corrected rules differ."""
-    standard, corrected = Cleaner(phrases), Cleaner(phrases, corrected=True)
-    both = standard.with_description(corrected.with_text(tickets).withColumnRenamed("combined_text", "corrected_text"))
-    measured = both.withColumn("combined_text", standard.combined_text).selectExpr(
+    standard = Cleaner(phrases)
+    corrected = Cleaner(phrases, corrected=True).with_text(tickets).withColumnRenamed("combined_text", "corrected_text")
+    names = NameList(standard.contact_names(tickets))
+    measured = standard.with_text(corrected, names, keep_description=True).selectExpr(
         "source",
         "nvl(length(summary), 0) + nvl(length(initial_description), 0) AS raw_chars",
         "length(combined_text) AS clean_chars",

@@ -18,6 +18,8 @@ from sortdesk.models.arrays import to_lists
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<host>[^/]*))?(?P<path>/.*|)", re.DOTALL)
 _NUMBERED = re.compile(r"\d{10}\.\w+")
+# Connecting to a remote store takes far longer than reading a small file from it.
+_CONNECTIONS: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
 class Entry(NamedTuple):
@@ -39,7 +41,10 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, host, path = _URI.fullmatch(uri).groups()
     if scheme == "file":
         return fs.LocalFileSystem(), path
-    system, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host or ''}/")
+    store = f"{'s3' if scheme == 's3a' else scheme}://{host or ''}/"
+    if store not in _CONNECTIONS:
+        _CONNECTIONS[store] = fs.FileSystem.from_uri(store)
+    system, root = _CONNECTIONS[store]
     return system, root.rstrip("/") + path
 
 

@@ -1,7 +1,7 @@
 """Play a stored table through a streaming job, to backfill its output or to rehearse a restart.
 
 The rows arrive in two deliveries, in no particular order. The job works through the first in two
-batches and stops; a new job then resumes from the saved progress and takes the second.
+batches and stops; started again, it resumes from its saved progress and takes the second.
 """
 
 import math

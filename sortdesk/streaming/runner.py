@@ -33,7 +33,11 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(lambda batch, number: store_batch(batch, f"batch-{number}"))
-    with default_settings(rows.sparkSession, _STATE_SETTINGS):
+    context = rows.sparkSession.sparkContext
+    # A stream opens one state store per shuffle partition; on one machine the default of 200 only costs time.
+    on_one_machine = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    defaults = _STATE_SETTINGS | on_one_machine if context.master.startswith("local") else _STATE_SETTINGS
+    with default_settings(rows.sparkSession, defaults):
         return writer.trigger(**trigger).start(outputMode=output_mode, checkpointLocation=progress_folder)
 
 
