@@ -82,11 +82,16 @@ class NameList:
         # Identity columns spread the copies of one text over all tasks.
         spreading = [*present_columns(tickets, IDENTITY_COLUMNS), *self.within]
         keyed = tickets.withColumn("_name_key", F.xxhash64("initial_description", *spreading))
+        candidates = head_hashes(F.array_except(heads, known)).alias("heads")
+        # Adaptive execution splits a hot key, such as one message delivered over and over, only if both
+        # sides come straight from a shuffle. Grouping by the key's complement sees to that.
         matches = (
-            keyed.select("_name_key", *self.within, F.explode(head_hashes(F.array_except(heads, known))).alias("head"))
+            keyed.select(F.bitwise_not("_name_key").alias("complement"), *self.within, candidates)
+            .select("complement", *self.within, F.explode_outer("heads").alias("head"))
             .join(self.rows.withColumn("head", F.xxhash64("name")).hint("shuffle_hash"), [*self.within, "head"])
-            .groupBy("_name_key")
+            .groupBy("complement")
             .agg(F.collect_set("name").alias("_names"))
+            .select(F.bitwise_not("complement").alias("_name_key"), "_names")
             .hint("shuffle_hash")
         )
         names = F.concat(F.coalesce("_names", F.array()), known)

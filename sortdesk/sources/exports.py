@@ -106,10 +106,9 @@ def _cells_of_large_files(files: DataFrame, tasks: int, task_bytes: int) -> Data
             F.expr("if(max(damage) IS NULL, sum(records), NULL) AS records"),
         )
     )
-    damaged = cells.where("damage IS NOT NULL").select("file_name")
-    records = cells.where("record_no > 0")
-    if not damaged.isEmpty():
-        records = records.join(damaged.distinct(), "file_name", "left_anti")
+    # At most one name per listed file.
+    damaged = [name for (name,) in verdicts.where("damage IS NOT NULL").select("file_name").collect()]
+    records = cells.where("record_no > 0").where(~F.col("file_name").isin(damaged))
     return records.unionByName(verdicts, allowMissingColumns=True)
 
 
