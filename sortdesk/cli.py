@@ -3,7 +3,7 @@
 import argparse
 import json
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +18,10 @@ from sortdesk.plans.desk import Desk
 from sortdesk.plans.prediction import Predictor, predict
 from sortdesk.schema import MESSAGE_SCHEMA, InputError
 from sortdesk.session import build_session
+from sortdesk.sources.exports import Exports, report_rejected
+from sortdesk.sources.history import EXACT_CSV
+from sortdesk.sources.tickets import load_tickets
+from sortdesk.sources.versioned import VersionedTable
 from sortdesk.streaming.ingest import ExportIngest
 from sortdesk.streaming.runner import parquet_stream
 from sortdesk.streaming.tickets import BoardWorkload, CurrentPredictions, PredictionLog
@@ -28,14 +32,19 @@ STREAMS = {"log": PredictionLog, "current": CurrentPredictions, "workload": Boar
 def _encoder(spark: SparkSession, args: argparse.Namespace) -> Encoder:
     if args.vocabulary:
         return MeanEncoder.from_table(spark.read.parquet(args.vocabulary))
+    # ONNX Runtime is an optional dependency.
     from sortdesk.models.transformer import TransformerEncoder
 
     return TransformerEncoder.from_files(spark, *args.transformer)
 
 
-def _desk(spark: SparkSession, args: argparse.Namespace) -> Desk:
+def _cleaner(spark: SparkSession, args: argparse.Namespace) -> Cleaner:
     phrases = SitePhrases.from_table(spark.read.parquet(args.phrases)) if args.phrases else SitePhrases()
-    return Desk(spark, Cleaner(phrases, getattr(args, "corrected", False)), _encoder(spark, args), args.desk)
+    return Cleaner(phrases, getattr(args, "corrected", False))
+
+
+def _desk(spark: SparkSession, args: argparse.Namespace) -> Desk:
+    return Desk(spark, _cleaner(spark, args), _encoder(spark, args), args.desk)
 
 
 def _settings(args: argparse.Namespace) -> Settings:
@@ -46,6 +55,19 @@ def _print_row(summary: DataFrame) -> None:
     print(json.dumps(summary.first().asDict(), indent=2))
 
 
+def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Tell for each export file whether it can be used for training, for scoring or not at all."""
+    Exports.at(spark, args.exports).report().write.csv(args.output, header=True, **EXACT_CSV)
+
+
+def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn labelled tickets into the model-ready table."""
+    tickets, rejected = load_tickets(spark, args.tickets, for_training=True)
+    _cleaner(spark, args).clean(tickets).write.parquet(args.output)
+    if rejected is not None:
+        report_rejected(rejected, VersionedTable(spark, f"{args.output}/_rejected_files"))
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit the cascade on all usable tickets and save it."""
     trained = training.train(_desk(spark, args), args.tickets, args.name, _settings(args), save=not args.no_save)
@@ -86,11 +108,13 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    on_desk, rules, fitting, splitting, streaming = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    on_desk.add_argument("tickets", help="a Parquet table, a .csv or .xlsx file, or a folder of such files")
+    reading, rules, fitting, splitting, streaming, writing = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    reading.add_argument("tickets", help="a Parquet table, a .csv or .xlsx file, or a folder of such files")
+    reading.add_argument("--phrases", help="a Parquet table of the desk's prompts, footers and notices")
+    writing.add_argument("--output", required=True, help="a new folder for the result")
+    on_desk = argparse.ArgumentParser(add_help=False, parents=[reading])
     on_desk.add_argument("--name", required=True, help="the name of the model or run")
     on_desk.add_argument("--desk", required=True, help="the shared folder for models, histories and predictions")
-    on_desk.add_argument("--phrases", help="a Parquet table of the desk's prompts, footers and notices")
     encoders = on_desk.add_mutually_exclusive_group(required=True)
     encoders.add_argument("--vocabulary", help="a Parquet table of token vectors")
     encoders.add_argument("--transformer", nargs=2, metavar=("MODEL", "TOKENIZER"), help="an ONNX encoder's files")
@@ -108,18 +132,20 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sortdesk", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(run, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(run: Callable[..., None], *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         subparser = commands.add_parser(run.__name__.lstrip("_"), parents=parents, help=run.__doc__)
         subparser.set_defaults(run=run)
         return subparser
 
+    command(_validate, writing).add_argument("exports")
+    command(_clean, reading, rules, writing)
     command(_train, on_desk, rules, fitting).add_argument("--no-save", action="store_true")
     command(_evaluate, on_desk, rules, fitting, splitting).add_argument(
         "--held-out-scores", action="store_true", help="score the saved models on the test set, not refits inside it"
     )
     command(_release, on_desk, rules, fitting)
     command(_dashboard, on_desk, rules, splitting)
-    command(_predict, on_desk).add_argument("--output", required=True, help="a new folder for the Parquet result")
+    command(_predict, on_desk, writing)
     watch = command(_watch, on_desk, streaming)
     watch.add_argument("--contacts", required=True, help="a Parquet table whose contacts are the name list")
     watch.add_argument("--keep", choices=STREAMS, default="log", help="all predictions, the latest, or daily counts")

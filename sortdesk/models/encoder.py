@@ -38,7 +38,7 @@ class TokenWindow:
 
     def __post_init__(self) -> None:
         if self.limit < 2:
-            raise ValueError("a token limit must leave room for [CLS] and [SEP]")
+            raise InputError("a token limit must leave room for [CLS] and [SEP]")
         object.__setattr__(self, "limit", min(self.limit, MAX_TOKEN_LIMIT))
 
 

@@ -190,7 +190,9 @@ def fit_svms(rows: DataFrame, tasks: Mapping[Hashable, SvmTask], tolerance: floa
     A row weighs ``n / (3 * its class's count)``, counted over the task's own rows. All feature
     columns must have the same width. Raises :class:`InputError` if a task lacks a class.
     """
-    labels = F.transform(F.array(*(task.label for task in tasks.values())), lambda label: F.nvl(label, F.lit(-1)))
+    if not all(task.cost > 0 for task in tasks.values()):
+        raise InputError("the cost of an SVM must be positive")
+    labels = F.array(*(F.coalesce(task.label, F.lit(-1)) for task in tasks.values()))
     inputs = rows.select(labels.alias("labels"), *sorted({task.features for task in tasks.values()}))
     with passes_over(inputs) as run_pass:
         *flat_counts, row_count, value_count = run_pass(partial(_count_classes, len(tasks)))

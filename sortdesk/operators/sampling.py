@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sortdesk.operators.ranking import with_position
-from sortdesk.schema import CLASSES, TARGETS, TEST, TRAIN
+from sortdesk.schema import CLASSES, TARGETS, TEST, TRAIN, InputError
 from sortdesk.session import collect_small
 
 TRAIN_SHARE, SPLIT_SEED = 0.8, 1
@@ -26,9 +26,10 @@ _HISTOGRAM_BITS = 10
 _SORTABLE_ROWS = 20_000
 
 
-def _exact_share(share: float) -> Fraction:
+def checked_share(share: float) -> Fraction:
+    """A share as the decimal that it was written as, so that 0.29 of 100 rows is 29 and not 28."""
     if not 0 < share < 1:
-        raise ValueError(f"a share must lie between 0 and 1, not {share}")
+        raise InputError(f"a share must lie between 0 and 1, not {share}")
     return Fraction(str(share))
 
 
@@ -59,7 +60,7 @@ def draw_exactly(rows: DataFrame, size: Callable[[int], int], seed: int, sortabl
 
 def drawn_subset(rows: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SPLIT_SEED) -> Column:
     """``Train`` for exactly ``floor(train_share * n)`` of the rows, else ``Test``."""
-    share = _exact_share(train_share)
+    share = checked_share(train_share)
     return F.when(draw_exactly(rows, lambda n: math.floor(share * n), seed), TRAIN).otherwise(TEST)
 
 
@@ -70,7 +71,7 @@ def with_subset(rows: DataFrame, train_share: float = TRAIN_SHARE, seed: int = S
 
 def is_held_out(rows: DataFrame, share: float = VALIDATION_SHARE, seed: int = VALIDATION_SEED) -> Column:
     """A condition that holds for exactly ``ceil(share * n)`` of the rows."""
-    exact = _exact_share(share)
+    exact = checked_share(share)
     return draw_exactly(rows, lambda n: math.ceil(exact * n), seed)
 
 

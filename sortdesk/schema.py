@@ -54,7 +54,7 @@ RUN_PREDICTION_SCHEMA = (
 
 
 class InputError(ValueError):
-    """The input cannot serve the job: a column, class, model or file is missing or unusable."""
+    """The input cannot serve the job: a column, class, model, file or setting is missing or unusable."""
 
 
 def present_columns(rows: DataFrame, names: Iterable[str]) -> list[str]:

@@ -1,16 +1,18 @@
-"""Load tickets from wherever a job is pointed: a DataFrame, a Parquet table or export files."""
+"""Load tickets from wherever a job is pointed: a DataFrame, a stored table or export files."""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sortdesk.functions.labels import raw_label
 from sortdesk.operators.ranking import with_position
-from sortdesk.schema import TEXT_COLUMNS, TICKET_COLUMNS, InputError, require_columns
+from sortdesk.schema import TARGETS, TEXT_COLUMNS, TICKET_COLUMNS, InputError, require_columns
 from sortdesk.session import checkpoint
 from sortdesk.sources import storage
 from sortdesk.sources.export_cells import CSV, WORKBOOK
 from sortdesk.sources.exports import PLACEHOLDERS, RECORD_KEY, Exports
+from sortdesk.sources.versioned import VersionedTable
 
 PARQUET = ".parquet"
 
@@ -35,6 +37,8 @@ def load_tickets(spark: SparkSession, source: TicketSource, *, for_training: boo
         return Loaded(_conform(source, for_training))
     found = storage.describe(storage.qualify(spark, source))
     is_folder = found is not None and found.size is None
+    if is_folder and (stored := VersionedTable(spark, source)).exists():
+        return Loaded(_conform(stored.read(), for_training))
     if source.endswith(PARQUET) or is_folder and _holds_table(found.path):
         return Loaded(_conform(spark.read.parquet(source), for_training))
     if not is_folder and not source.endswith((CSV, WORKBOOK)):
@@ -60,6 +64,9 @@ def _conform(tickets: DataFrame, for_training: bool) -> DataFrame:
         name: F.expr(f"try_cast({name} AS {kind})" if name in names else PLACEHOLDERS[name])
         for name, kind in TICKET_COLUMNS.items()
     }
+    if for_training and "trainable" in names:
+        # Ingested files that had no labels carry placeholders, which must not be learned from.
+        typed |= {name: F.when(F.col("trainable"), typed[name]) for name in map(raw_label, TARGETS)}
     return tickets.toDF(*names).withColumns(typed)
 
 
