@@ -64,8 +64,8 @@ def relabelling(messages: DataFrame, encoder: Encoder, bundles: Mapping[str, Bun
         *(F.max(F.when(is_baseline, F.col(f"predicted_{target}"))).alias(target) for target in TARGETS),
         F.collect_set(F.when(~is_baseline, F.struct("model_name", *PREDICTED))).alias("others"),
     )
-    tallies = metrics.tally_targets(side_by_side.select(*TARGETS, F.inline("others")), "model_name")
-    return metrics.confusion_matrix(tallies, "model_name")
+    others = [name for name in bundles if name != baseline]
+    return metrics.full_confusion_matrices(side_by_side.select(*TARGETS, F.inline("others")), "model_name", others)
 
 
 def prediction_profile(scored: DataFrame) -> DataFrame:

@@ -135,6 +135,14 @@ def confusion_matrix(tallies: DataFrame, *keys: str) -> DataFrame:
     return matrix.withColumns({side: class_label(F.col(side), F.col("target")) for side in ("actual", "predicted")})
 
 
+def full_confusion_matrices(results: DataFrame, key: str, groups: Sequence[str]) -> DataFrame:
+    """The :func:`confusion_matrix` of every target for each of ``groups``, also those without results."""
+    # A row without labels brings its group into being, but never counts.
+    blanks = results.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(groups))).alias(key))
+    padded = results.select(key, *TARGETS, *PREDICTED).unionByName(blanks, allowMissingColumns=True)
+    return confusion_matrix(tally(label_pairs(padded), key, "target"), key)
+
+
 def class_report(tallies: DataFrame, *keys: str) -> DataFrame:
     """Three rows per tally: each class's counts, precision, recall and F1."""
 

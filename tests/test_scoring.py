@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sortdesk.functions import scores
 from sortdesk.models.encoder import MeanEncoder, TokenWindow
+from sortdesk.operators.error_analysis import relabelling
 from sortdesk.operators.scoring import PREDICTION_COLUMNS, score, score_with_each
 from sortdesk.plans.prediction import predict
 from sortdesk.queries import scoring
@@ -172,6 +173,13 @@ def test_model_comparison(spark, any_dir):
     assert_same_rows(scoring.compare_saved_models(spark, any_dir), expected)
 
 
+def test_model_comparison_without_messages_or_without_rivals(odd_tables):
+    messages = odd_tables.read("new_tickets").withColumnRenamed("summary", "combined_text")
+    zeros = relabelling(messages.where("message_id < 0"), odd_tables.encoder, odd_tables.bundles, "prod")
+    assert [row.n for row in zeros.collect()] == [0] * 54
+    assert relabelling(messages, odd_tables.encoder, {"prod": odd_tables.bundle_in_use}, "prod").count() == 0
+
+
 def test_saved_model_scores(spark, any_dir):
     desk, expected = plain_desk(any_dir), []
     for name, target in product(desk.weights, TARGETS):
