@@ -18,31 +18,22 @@ from sortdesk.functions.phrases import SitePhrases
 MAX_NESTED_PHRASES = 16
 
 
-def _for_each_phrase(
-    text: Column,
-    entries: Sequence[tuple[str, ...]],
-    rule: Callable[..., Column],
-    max_nested: int = MAX_NESTED_PHRASES,
-) -> Column:
-    """Apply ``rule(text, *entry)`` for one entry of literals after the other."""
-    if len(entries) > max_nested:
-        return F.aggregate(
-            constant(list(entries), "array<array<string>>"),
-            text,
-            lambda so_far, entry: rule(so_far, *(F.get(entry, i) for i in range(len(entries[0])))),
-        )
-    for entry in entries:
-        text = rule(text, *map(F.lit, entry))
-    return text
-
+def _fold(text: Column, entries: Sequence[tuple[str, ...]], rule: Callable[..., Column]) -> Column:
+    """Apply ``rule(text, *entry)`` for one entry of literals after the other, in a plan of fixed depth."""
+    if not entries:
+        return text
+    return F.aggregate(
+        constant(list(entries), "array<array<string>>"),
+        text,
+        lambda so_far, entry: rule(so_far, *(F.get(entry, index) for index in range(len(entries[0])))),
+    )
 
-def _replace_if_holds(text: Column, clue: str, pattern: str, replacement: str) -> Column:
-    """Run a costly pattern only on texts that hold ``clue``, a literal part of every match."""
-    return let(text, lambda t: _rewrite_if_holds(t, F.lit(clue), F.lit(pattern), F.lit(replacement)))
 
-
-def _rewrite_if_holds(text: Column, clue: Column, pattern: Column, replacement: Column) -> Column:
-    return choose(F.contains(text, clue), F.regexp_replace(text, pattern, replacement), text)
+def _replace_if_holds(text: Column, *rules: tuple[str, str, str]) -> Column:
+    """Run costly (clue, pattern, replacement) rules only on texts that hold the clue, a literal part of every match."""
+    return _fold(
+        text, rules, lambda t, clue, pattern, new: choose(F.contains(t, clue), F.regexp_replace(t, pattern, new), t)
+    )
 
 
 def _replace_if_matches(text: Column, clue: str, pattern: str, replacement: str) -> Column:
@@ -52,7 +43,11 @@ def _replace_if_matches(text: Column, clue: str, pattern: str, replacement: str)
 
 def replace_phrases(text: Column, pairs: Sequence[tuple[str, str]]) -> Column:
     """Replace literal phrases one after the other; a later one sees the earlier results."""
-    return _for_each_phrase(text, pairs, F.replace)
+    if len(pairs) > MAX_NESTED_PHRASES:
+        return _fold(text, pairs, F.replace)
+    for phrase, replacement in pairs:
+        text = F.replace(text, F.lit(phrase), F.lit(replacement))
+    return text
 
 
 def blank_out(text: Column, literals: Iterable[str]) -> Column:
@@ -85,14 +80,14 @@ def strip_emails(text: Column, *, stop_at_space: bool = False) -> Column:
     """Delete host names, by default with the words after them; then blank words holding ``@``."""
     host = P.HOST_AND_PATH if stop_at_space else P.HOST_AND_WORDS
     text = _replace_if_matches(text, P.DOMAIN_CLUE, host, "")
-    return _replace_if_holds(text, "@", P.WORD_WITH_AT_SIGN, " ")
+    return _replace_if_holds(text, ("@", P.WORD_WITH_AT_SIGN, " "))
 
 
 def strip_links(text: Column) -> Column:
     """Replace links and ``www.`` hosts by a space."""
     text = _replace_if_matches(text, P.DOMAIN_CLUE, P.LINK, " ")
     hosts = [(prefix, pattern, "$1 ") for prefix, pattern in P.WEB_HOSTS.items()]
-    return _for_each_phrase(text, hosts, _rewrite_if_holds, max_nested=0)
+    return _replace_if_holds(text, *hosts)
 
 
 def strip_bullets(text: Column) -> Column:
@@ -171,7 +166,7 @@ def strip_hashes(text: Column) -> Column:
 
 def strip_bracketed(text: Column) -> Column:
     """Delete from a ``[`` to the last ``]`` that comes before any ``)``."""
-    return _replace_if_holds(text, "[", P.BRACKETS_UP_TO_LAST, "$1")
+    return _replace_if_holds(text, ("[", P.BRACKETS_UP_TO_LAST, "$1"))
 
 
 def canonical_alert(text: Column, phrases: SitePhrases, *, lower_case: bool = False) -> Column:
@@ -181,7 +176,7 @@ def canonical_alert(text: Column, phrases: SitePhrases, *, lower_case: bool = Fa
         found = F.contains(so_far, F.lower(phrase) if lower_case else phrase)
         return choose(found, wording, so_far)
 
-    return _for_each_phrase(text, phrases.of_kind("alert"), reduce_to_alert, max_nested=0)
+    return _fold(text, phrases.of_kind("alert"), reduce_to_alert)
 
 
 def normalize_renewal(text: Column, phrases: SitePhrases) -> Column:
@@ -190,8 +185,7 @@ def normalize_renewal(text: Column, phrases: SitePhrases) -> Column:
         (phrase, r"(?: -[A-z]{3}- )?" + re.escape(phrase), re.sub(r"[\\$]", r"\\\g<0>", replacement))
         for phrase, replacement in phrases.of_kind("renewal")
     ]
-    text = _for_each_phrase(text, notices, _rewrite_if_holds, max_nested=0)
-    return F.regexp_replace(text, r"\A\z", "renewal")
+    return F.regexp_replace(_replace_if_holds(text, *notices), r"\A\z", "renewal")
 
 
 def normalize_escalation(text: Column, phrases: SitePhrases) -> Column:
@@ -204,8 +198,8 @@ def strip_mail_artifacts(text: Column, phrases: SitePhrases) -> Column:
     text = replace_phrases(F.lower(text), [(banner, "") for banner, _ in phrases.of_kind("banner")])
     text = _replace_if_matches(text, P.IP_ADDRESS_CLUE, P.IP_ADDRESS, "")
     text = _replace_if_matches(text, P.HEADER_CLUE, P.HEADER_LINE, "")
-    clued = [("@", P.EMAIL_ADDRESS, ""), ("[", P.BRACKETS_WITHIN_LINE, "$1")]
-    text = _for_each_phrase(text, clued, _rewrite_if_holds, max_nested=0)
+    text = _replace_if_holds(text, ("@", P.EMAIL_ADDRESS, ""))
+    text = _replace_if_holds(text, ("[", P.BRACKETS_WITHIN_LINE, "$1"))
     return F.regexp_replace(F.regexp_replace(text, P.LONG_DISTANCE_NUMBER, ""), P.PHONE_NUMBER, "")
 
 

@@ -129,6 +129,7 @@ class StratifiedFolds:
     def columns(self, k: int) -> dict[str, Column]:
         """Per target, the fold as an expression on the original rows; null where the label is no class."""
         fronts, cases = self._fronts(k), {target: [] for target in self._targets}
+        # One row per class and fold; within a class, a fold is a range of row_id.
         first_rows = self._ranked.where(F.col("position").isin(list(fronts))).collect()
         for row in sorted(first_rows, key=lambda row: -row.position):
             stratum = f"{self._population} = {row.population} AND {row.target} = {row.label}"

@@ -34,6 +34,7 @@ class KeyedTable(VersionedTable):
             self._write_buckets(changes, label)
         elif not self.has(label):
             with cached(changes):
+                # At most one row per bucket.
                 touched = changes.select(self._bucket).distinct().collect()
                 stored = self.read([f"bucket={number}" for (number,) in touched])
                 if newest_by:

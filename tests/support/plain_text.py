@@ -2,6 +2,7 @@
 
 import re
 from collections import defaultdict
+from functools import cache
 from string import ascii_lowercase
 
 from sortdesk.functions import patterns
@@ -31,11 +32,13 @@ MAIL_ARTIFACTS = [
     (r"\d{3}[ ().-]*\d{3}[ ().-]*\d{4}", ""),
 ]
 
+_compiled = cache(re.compile)
+
 
 def rewrite(text, *rule_lists):
     for rules in rule_lists:
         for pattern, replacement in rules:
-            text = re.sub(pattern, replacement.replace("\\", "\\\\"), text)
+            text = _compiled(pattern).sub(replacement.replace("\\", "\\\\"), text)
     return text
 
 

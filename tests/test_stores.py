@@ -151,6 +151,14 @@ def test_every_ticket_lands_in_exactly_one_table_also_after_a_rerun(spark, odd_t
     assert_same_rows(usable.read().union(rejected.read().drop("faults")), tickets)
 
 
+def test_records_on_a_store_that_is_not_the_local_disk():
+    """``mock:`` is PyArrow's file system in memory."""
+    for number in (1, 2):
+        storage.write_record("mock:/desk/a model", {"number": number, "weights": np.eye(2)})
+    assert storage.read_record("mock:/desk/a model") == {"number": 2, "weights": [[1, 0], [0, 1]]}
+    assert storage.list_folder("mock:/desk") == [("a model", "mock:/desk/a model", None)]
+
+
 def test_a_table_too_large_to_hold_is_refused_not_cut(spark):
     assert collect_small(spark.range(5), 5, "the list").num_rows == 5
     with pytest.raises(InputError, match="the list has more than"):
