@@ -31,7 +31,7 @@ class CleanTicketTable:
     def apply(self, load: DataFrame, load_name: str) -> None:
         """Merge a load by ``row_id``. A load that was applied before, wholly or in part, does no harm.
 
-        The name list is committed last, so after a stop the same names still count as new.
+        The name list is committed last, so after a stop the load is redone and its names still count as new.
         """
         if self._names.has(load_name):
             return
@@ -51,7 +51,7 @@ class CleanTicketTable:
             "head_hashes": head_hashes(self._cleaner.open_heads()),
             "first_digest": F.coalesce("first_digest", F.sha2("combined_text", 256)),
         }
-        self._tickets.merge(cleaned.withColumns(bookkeeping), label=load_name)
+        self._tickets.merge(cleaned.withColumns(bookkeeping))
         self._names.append(new_names, label=load_name)
 
     def _affected_by(self, new_names: DataFrame) -> DataFrame:

@@ -54,7 +54,10 @@ def load_tickets(spark: SparkSession, source: TicketSource, *, for_training: boo
 
 
 def _holds_table(folder: str) -> bool:
-    return any(e.name.endswith(PARQUET) or e.size is None and "=" in e.name for e in storage.list_folder(folder))
+    """Whether a folder has Parquet files or partitions, and no export."""
+    entries = storage.list_folder(folder)
+    is_parquet = any(entry.name.endswith(PARQUET) or entry.size is None and "=" in entry.name for entry in entries)
+    return is_parquet and not any(entry.name.endswith((CSV, WORKBOOK)) for entry in entries)
 
 
 def _conform(tickets: DataFrame, for_training: bool) -> DataFrame:

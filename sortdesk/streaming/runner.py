@@ -31,14 +31,19 @@ def start(
     With ``every``, such as ``"1 minute"``, the stream keeps running; without it, it works through
     what has arrived and stops.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = rows.writeStream.foreachBatch(lambda batch, number: store_batch(batch, f"batch-{number}"))
     context = rows.sparkSession.sparkContext
+
+    def store(batch: DataFrame, number: int) -> None:
+        # The stream's id lives in its progress folder; with fresh progress, batch numbers start over.
+        store_batch(batch, f"{context.getLocalProperty('sql.streaming.queryId')}-batch-{number}")
+
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = rows.writeStream.foreachBatch(store).trigger(**trigger)
     # A stream opens one state store per shuffle partition; on one machine the default of 200 only costs time.
     on_one_machine = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
     defaults = _STATE_SETTINGS | on_one_machine if context.master.startswith("local") else _STATE_SETTINGS
     with default_settings(rows.sparkSession, defaults):
-        return writer.trigger(**trigger).start(outputMode=output_mode, checkpointLocation=progress_folder)
+        return writer.start(outputMode=output_mode, checkpointLocation=progress_folder)
 
 
 def file_stream(spark: SparkSession, folder: str, file_format: str, schema: str, files_per_batch: int) -> DataFrame:

@@ -212,6 +212,7 @@ def export_files(rng):
         "cut.xlsx": good_book[:-40],
         "empty.csv": b"",
         "notes.txt": b"just notes",
+        "stray.parquet": b"not an export",
         "partial.csv": csv_file([["contact_name", "Summary"], ["Contact 44", "no body"]]),
     }
     return files, tickets

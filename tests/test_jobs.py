@@ -192,7 +192,7 @@ def test_command_line_from_export_files_to_a_model(spark, odd_tables, tmp_path,
         assert cli.main([command, exports, "--output", f"{tmp_path}/{command}"]) == 0
     assert spark.read.csv(f"{tmp_path}/validate", header=True).where("status = 'trainable'").count() == 4
     assert spark.read.parquet(f"{tmp_path}/clean").count() == 160
-    assert VersionedTable(spark, f"{tmp_path}/clean/_rejected_files").read().count() == 5
+    assert VersionedTable(spark, f"{tmp_path}/clean/_rejected_files").read().count() == 6
 
     # Of the 200 ingested tickets, 40 have only placeholders for labels.
     desk = ["--desk", str(tmp_path), "--name", "m", "--vocabulary", odd_tables.path("encoder_vocab")]

@@ -10,8 +10,9 @@ from sortdesk.operators import metrics
 from sortdesk.plans.prediction import Predictor
 from sortdesk.queries import evaluation, files, streams
 from sortdesk.schema import MESSAGE_SCHEMA
+from sortdesk.sources.versioned import VersionedTable
 from sortdesk.streaming.ingest import ExportIngest
-from sortdesk.streaming.runner import parquet_stream
+from sortdesk.streaming.runner import parquet_stream, start
 from sortdesk.streaming.tickets import BoardWorkload, CurrentPredictions, PredictionLog
 from tests.support.compare import assert_same_rows
 from tests.support.made_up import HEADER, csv_file
@@ -59,7 +60,7 @@ def crash_once_after_storing(job):
 
     def crashing(batch, label):
         store(batch, label)
-        if label == "batch-1":
+        if label.endswith("batch-1"):
             job.store_batch = store
             raise OSError("lost")
 
@@ -85,6 +86,14 @@ def test_a_replayed_batch_loses_and_doubles_nothing(spark, odd_tables, odd_dir,
         assert_same_rows(job.unnumbered.read(), messages.where("nvl(ticketnbr, 0) = 0"))
 
 
+def test_batches_of_a_stream_with_fresh_progress_are_not_taken_for_replays(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/inbox")
+    table, stream = VersionedTable(spark, f"{tmp_path}/table"), parquet_stream(spark, f"{tmp_path}/inbox", "id bigint")
+    for progress in ("one", "one", "other"):
+        start(stream, table.append, f"{tmp_path}/{progress}").awaitTermination()
+    assert table.read().count() == 6
+
+
 def test_a_stream_needs_a_fixed_name_list(spark, odd_tables, tmp_path):
     with pytest.raises(ValueError, match="name list"):
         PredictionLog(spark, Predictor(odd_tables.cleaner, odd_tables.encoder, odd_tables.bundle_in_use), str(tmp_path))
