@@ -18,8 +18,17 @@ from sortdesk.models.arrays import to_lists
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<host>[^/]*))?(?P<path>/.*|)", re.DOTALL)
 _NUMBERED = re.compile(r"\d{10}\.\w+")
-# Connecting to a remote store takes far longer than reading a small file from it.
-_CONNECTIONS: dict[str, tuple[fs.FileSystem, str]] = {}
+
+
+class _Connections(dict):
+    """Open remote stores by URI; connecting takes far longer than reading a small file."""
+
+    def __reduce__(self) -> tuple:
+        """A task starts with none and connects by itself, under the executor's own credentials."""
+        return dict, ()
+
+
+_CONNECTIONS = _Connections()
 
 
 class Entry(NamedTuple):

@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -157,6 +158,8 @@ def test_records_on_a_store_that_is_not_the_local_disk():
         storage.write_record("mock:/desk/a model", {"number": number, "weights": np.eye(2)})
     assert storage.read_record("mock:/desk/a model") == {"number": 2, "weights": [[1, 0], [0, 1]]}
     assert storage.list_folder("mock:/desk") == [("a model", "mock:/desk/a model", None)]
+    as_sent_to_a_task = cloudpickle.loads(cloudpickle.dumps(storage.describe))
+    assert as_sent_to_a_task("mock:/desk") is None
 
 
 def test_a_table_too_large_to_hold_is_refused_not_cut(spark):
