@@ -21,8 +21,8 @@ def table(spark):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def small_dir(samples):
+    return os.path.join(samples, "sf0.001")
 
 
 @pytest.fixture(scope="session")
