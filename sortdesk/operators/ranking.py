@@ -22,13 +22,17 @@ def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
 
     Choosing the ranges evaluates ``rows`` once more, so checkpoint them first if they are costly.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered = checkpoint(ordered.withColumn("_serial", F.monotonically_increasing_id()))
+    return with_row_number(rows.repartitionByRange(*order).sortWithinPartitions(*order), "position")
+
+
+def with_row_number(rows: DataFrame, name: str) -> DataFrame:
+    """Add a column that counts the rows from 0 in their present order, wherever the partitions divide them."""
+    numbered = checkpoint(rows.withColumn("_serial", F.monotonically_increasing_id()))
     partition = F.shiftright("_serial", _SERIAL_BITS).cast("int")
     sizes = dict(numbered.groupBy(partition).count().collect())
     starts = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0)))]
     position = F.get(constant(starts, "array<bigint>"), partition) + F.pmod("_serial", 1 << _SERIAL_BITS)
-    return numbered.withColumn("position", position).drop("_serial")
+    return numbered.withColumn(name, position).drop("_serial")
 
 
 def priority_queues(scored: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from sortdesk.sources.exports import report_rejected
 from sortdesk.sources.history import RunPredictions
 from sortdesk.sources.model_store import ModelStore
 from sortdesk.sources.tickets import TicketSource, load_tickets
-from sortdesk.sources.versioned import VersionedTable
+from sortdesk.sources.outputs import VersionedTable
 
 
 @dataclass(frozen=True)

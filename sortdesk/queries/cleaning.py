@@ -15,7 +15,7 @@ from sortdesk.plans.training import BOARD_WORD_LIMIT
 from sortdesk.queries.tables import Tables
 from sortdesk.schema import TEXT_COLUMNS
 from sortdesk.session import scratch_folder
-from sortdesk.sources.versioned import VersionedTable
+from sortdesk.sources.outputs import VersionedTable
 
 PREVIEW_ROWS = 5
 

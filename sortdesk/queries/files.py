@@ -11,23 +11,27 @@ from sortdesk.session import scratch_folder
 from sortdesk.sources.export_cells import CSV, WORKBOOK
 from sortdesk.sources.exports import Exports, report_rejected
 from sortdesk.sources.tickets import load_tickets
-from sortdesk.sources.versioned import VersionedTable
+from sortdesk.sources.outputs import VersionedTable
 
 
 def _rejected_files_table(spark: SparkSession) -> VersionedTable:
     return VersionedTable(spark, scratch_folder(spark, "rejected-files"))
 
 
+def _records(spark: SparkSession, data_dir: str, extension: str) -> DataFrame:
+    exports = Exports.at(spark, Tables(spark, data_dir).export_folder(), extension).read_once()
+    report_rejected(exports.rejected().where("status = 'unreadable'"), _rejected_files_table(spark))
+    return exports.records()
+
+
 def read_ticket_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed records of every CSV export, their text unaltered."""
-    return Exports.at(spark, Tables(spark, data_dir).export_folder(), CSV).records()
+    """The typed records of every CSV export, their text unaltered. Damaged files are reported and skipped."""
+    return _records(spark, data_dir, CSV)
 
 
 def read_ticket_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of every workbook's first sheet. Damaged workbooks are reported and skipped."""
-    exports = Exports.at(spark, Tables(spark, data_dir).export_folder(), WORKBOOK).read_once()
-    report_rejected(exports.rejected().where("status = 'unreadable'"), _rejected_files_table(spark))
-    return exports.records()
+    return _records(spark, data_dir, WORKBOOK)
 
 
 def validate_ticket_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,16 +7,19 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sortdesk.schema import InputError
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+    _ADAPTIVE: "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A checkpoint is released as soon as no DataFrame refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.checkpoint.compress": "true",
     # Recording a Python call site for every column operator slows down the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -41,6 +44,13 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def local_shuffle_settings(spark: SparkSession) -> dict[str, str]:
+    """For shuffles that Spark cannot coalesce: on one machine, its default of 200 partitions only costs time."""
+    context = spark.sparkContext
+    is_local = context.master.startswith("local")
+    return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)} if is_local else {}
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder, reachable from every executor, that ``spark.checkpoint.dir`` names.
 
@@ -68,6 +78,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def partitioned_once(rows: DataFrame, *keys: str) -> DataFrame:
+    """A checkpoint that joins on ``keys`` need neither shuffle nor sort, for the static side of a stream."""
+    settings = rows.sparkSession.conf
+    # Under adaptive execution a checkpoint forgets how it is partitioned.
+    adaptive = settings.get(_ADAPTIVE)
+    settings.set(_ADAPTIVE, "false")
+    try:
+        with default_settings(rows.sparkSession, local_shuffle_settings(rows.sparkSession)):
+            return checkpoint(rows.repartition(*keys).sortWithinPartitions(*keys))
+    finally:
+        settings.set(_ADAPTIVE, adaptive)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a ``with`` block."""
@@ -88,11 +111,6 @@ def spread(rows: DataFrame, bytes_per_core: int = 32 << 20) -> DataFrame:
     return rows.repartition(cores) if estimated_bytes < cores * bytes_per_core else rows
 
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table without rows that, unlike an empty Python list, needs no Python worker to read."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
-
-
 def collect_small(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
     """Fetch a table that must be small, and fail rather than cut it short if it is not."""
     table = rows.limit(max_rows + 1).toArrow()

@@ -1,11 +1,11 @@
-"""What one task does with an export file, or a range of one: find its cells by header name."""
+"""What one task does with an export file: stream its cells into columns, found by header name."""
 
 import csv
 import io
-from collections.abc import Iterable, Iterator
-from itertools import batched
-from typing import BinaryIO, NamedTuple
+from collections.abc import Iterator, Sequence
+from itertools import batched, islice, zip_longest
 
+import numpy as np
 import pyarrow as pa
 
 from sortdesk.schema import TEXT_COLUMNS, TICKET_COLUMNS
@@ -24,70 +24,85 @@ CELL_SCHEMA = pa.schema(
         *((name, pa.string()) for name in TICKET_COLUMNS),
     ]
 )
-_ROWS_PER_BATCH = 5_000
+# A task holds this many records at a time, however large the file.
+RECORDS_PER_BATCH = 2_000
 
-Cells = dict[int, str | None]
+Cells = Sequence[str | None]
 
 
-class Piece(NamedTuple):
-    """A whole file or, with ``rows`` set, a range of whole records of a CSV file."""
+def _rows(path: str) -> Iterator[Cells]:
+    """The header and then the records. Blank lines are no records."""
+    with storage.open_file(path) as file:
+        if path.endswith(WORKBOOK):
+            yield from workbook.first_sheet_rows(io.BytesIO(file.read()))
+        else:
+            csv.field_size_limit((1 << 31) - 1)
+            yield from filter(None, csv.reader(io.TextIOWrapper(file, "utf-8-sig", newline=""), strict=True))
 
-    file_name: str
-    path: str
-    start: int = 0
-    length: int | None = None
-    rows: int | None = None
-    rows_before: int = 0
 
+def _batch(count: int, **values: object) -> pa.RecordBatch:
+    """Rows of :data:`CELL_SCHEMA` from whole columns and from single values to repeat; the rest is null."""
 
-def _csv_rows(file: BinaryIO, encoding: str = "utf-8-sig") -> Iterator[Cells]:
-    csv.field_size_limit((1 << 31) - 1)
-    reader = csv.reader(io.TextIOWrapper(file, encoding, newline=""), strict=True)
-    return (dict(enumerate(fields)) for fields in reader if fields)
+    def column(field: pa.Field) -> pa.Array:
+        value = values.get(field.name)
+        return value if isinstance(value, pa.Array) else pa.repeat(pa.scalar(value, field.type), count)
 
+    return pa.record_batch(list(map(column, CELL_SCHEMA)), CELL_SCHEMA)
 
-def _header_and_records(piece: Piece) -> list[Cells]:
-    content = io.BytesIO(storage.read_bytes(piece.path, piece.start, piece.length))
-    if piece.file_name.endswith(WORKBOOK):
-        return list(workbook.first_sheet_rows(content))
-    rows = list(_csv_rows(content, "utf-8" if piece.start else "utf-8-sig"))
-    if piece.rows not in (None, len(rows)):
-        raise csv.Error("a quote stands outside a quoted field")
-    if piece.rows_before:
-        with storage.open_file(piece.path) as file:
-            rows.insert(0, next(_csv_rows(file)))
-    return rows
 
+def _columns(records: Sequence[Cells], places: dict[str, int], is_workbook: bool) -> dict[str, pa.Array]:
+    by_place = list(islice(zip_longest(*records), max(places.values(), default=0) + 1))
+    columns = {name: by_place[place] for name, place in places.items() if place < len(by_place)}
+    # In a workbook only number cells can fill a number or date column.
+    for name in columns.keys() - set(TEXT_COLUMNS) if is_workbook else ():
+        columns[name] = [cell if isinstance(cell, workbook.Number) else None for cell in columns[name]]
+    return {name: pa.array(cells, pa.string()) for name, cells in columns.items()}
+
+
+def _read_file(file_name: str, path: str) -> Iterator[pa.RecordBatch]:
+    """The file's own row, then its records. A storage error is not damage, and fails the task.
 
-def _read_piece(piece: Piece) -> Iterable[dict]:
-    """The file's own row, then its records. A storage error is not damage, and fails the task."""
-    about = {"file_name": piece.file_name, "record_no": 0}
-    if not piece.file_name.endswith((CSV, WORKBOOK)):
-        yield about
+    Damage anywhere rejects the whole file, so it is read to its end before any record is given out.
+    What did not fit into the first batch is then read a second time.
+    """
+
+    def own_row(**values: object) -> pa.RecordBatch:
+        return _batch(1, file_name=file_name, record_no=0, **values)
+
+    if not file_name.endswith((CSV, WORKBOOK)) or storage.is_hidden(file_name):
+        yield own_row(damage="the name marks the file as hidden" if storage.is_hidden(file_name) else None)
         return
     try:
-        header, *records = _header_and_records(piece) or [None]
+        rows = _rows(path)
+        header, first = next(rows, None), list(islice(rows, RECORDS_PER_BATCH))
+        count = len(first) + sum(1 for _ in rows)
     except (csv.Error, *workbook.DAMAGE) as error:
-        yield about | {"damage": f"{type(error).__name__}: {error}"}
+        yield own_row(damage=f"{type(error).__name__}: {error}")
         return
     if header is None:
-        yield about | {"damage": "the file is empty or has no header"}
+        yield own_row(damage="the file is empty or has no header")
         return
 
-    titles = {title.lower(): index for index, title in reversed(header.items()) if title}
-    places = {name: titles[name] for name in TICKET_COLUMNS if name in titles}
-    about["absent"] = sorted(TICKET_COLUMNS.keys() - places.keys())
-    yield about | {"records": len(records)}
-    # In a workbook only number cells can fill a number or date column.
-    numeric = places.keys() - set(TEXT_COLUMNS) if piece.file_name.endswith(WORKBOOK) else ()
-    for record_no, cells in enumerate(records, max(piece.rows_before, 1)):
-        values = {name: cells.get(index) for name, index in places.items()}
-        values |= {name: None for name in numeric if not isinstance(values[name], workbook.Number)}
-        yield about | values | {"record_no": record_no}
-
-
-def read_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn batches of :class:`Piece` into batches of :data:`CELL_SCHEMA`."""
-    rows = (row for batch in batches for piece in batch.to_pylist() for row in _read_piece(Piece(**piece)))
-    for chunk in batched(rows, _ROWS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(list(chunk), CELL_SCHEMA)
+    titles = [(title or "").lower() for title in header]
+    places = {name: titles.index(name) for name in TICKET_COLUMNS if name in titles}
+    absent = sorted(TICKET_COLUMNS.keys() - places.keys())
+    yield own_row(absent=absent, records=count)
+    records = first if count == len(first) else islice(_rows(path), 1, None)
+    for number, chunk in enumerate(batched(records, RECORDS_PER_BATCH)):
+        record_no = pa.array(np.arange(1, len(chunk) + 1) + number * RECORDS_PER_BATCH)
+        columns = _columns(chunk, places, file_name.endswith(WORKBOOK))
+        yield _batch(len(chunk), file_name=file_name, record_no=record_no, absent=absent, **columns)
+
+
+def read_cells(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn batches of ``file_name`` and ``path`` into batches of :data:`CELL_SCHEMA`. Small files share a batch."""
+    held, count = [], 0
+    for file in (file for batch in files for file in batch.to_pylist()):
+        for cells in _read_file(**file):
+            held.append(cells)
+            count += len(cells)
+            if count >= RECORDS_PER_BATCH:
+                yield pa.concat_batches(held)
+                held, count = [], 0
+    if held:
+        yield pa.concat_batches(held)

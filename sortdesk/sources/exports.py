@@ -1,17 +1,19 @@
 """Read CSV and workbook exports into typed ticket rows, and tell which files are unusable.
 
-Spark's own CSV reader matches columns by position, not by each file's header, rewrites line
-ends inside quotes and does not see empty files. So tasks pick the cells out of the files, and
-Spark expressions type them and judge the headers.
+Spark's own CSV reader matches columns by position, not by each file's header, and rewrites line
+ends inside quotes. So Spark's file source lists the files and deals them out, tasks stream the cells
+out of them, and Spark expressions type those and judge the headers. A file is read by one task in
+the same way whatever its size; quoted line ends leave no safe place to split it.
 """
 
 import logging
 import math
-from collections.abc import Collection, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from typing import Self
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -19,9 +21,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from sortdesk.schema import TEXT_COLUMNS, TICKET_COLUMNS, InputError
 from sortdesk.session import checkpoint, spread
 from sortdesk.sources import storage
-from sortdesk.sources.csv_ranges import record_ranges
 from sortdesk.sources.export_cells import CELL_SCHEMA, CSV, WORKBOOK, read_cells
-from sortdesk.sources.versioned import VersionedTable
+from sortdesk.sources.outputs import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -39,9 +40,8 @@ PLACEHOLDERS = {
     "date_entered": "timestamp_seconds(0)",
 }
 
-# A task reads about this much. Larger CSV files are split; a workbook is bounded by its format.
-TASK_BYTES = 32 << 20
-FILES_PER_TASK = 1_000
+# The records of a dominant file are dealt out again, in parts of about this size.
+PART_BYTES = 32 << 20
 
 # Workbooks count days from 1899-12-30. These are 1970-01-01, and the years 1 and 9999.
 _EPOCH_DAY, _FIRST_DAY, _LAST_DAY = 25_569, -693_593, 2_958_465.999_99
@@ -76,78 +76,65 @@ def _status() -> Column:
     )
 
 
-def _listing(spark: SparkSession, files: Collection[storage.Entry]) -> tuple[DataFrame, int]:
-    """The files dealt by size into a fitting number of partitions, and that number.
+def with_file_name(files: DataFrame, folder: str) -> DataFrame:
+    """``file_name``, which is the path below ``folder``, beside the ``path`` and ``length`` of files."""
+    below = F.substr("path", F.lit(len(folder.rstrip("/")) + 2))
+    return files.select(below.alias("file_name"), "path", "length")
 
-    A local table would make Spark take all that is read from it to be as small as the names,
-    and broadcast it; a parallelized list is of unknown size.
-    """
-    load = sum(entry.size for entry in files) / TASK_BYTES + len(files) / FILES_PER_TASK
-    tasks = max(math.ceil(load), spark.sparkContext.defaultParallelism)
-    by_size = sorted(files, key=lambda entry: (-entry.size, entry.name))
-    dealt = [tuple(entry) for task in range(tasks) for entry in by_size[task::tasks]]
-    names = spark.sparkContext.parallelize(dealt, tasks)
-    return spark.createDataFrame(names, "file_name string, path string, size bigint"), tasks
-
-
-def _cells(pieces: DataFrame) -> DataFrame:
-    return pieces.mapInArrow(read_cells, from_arrow_schema(CELL_SCHEMA))
-
-
-def _cells_of_large_files(files: DataFrame, tasks: int, task_bytes: int) -> DataFrame:
-    """Read range by range; then, as for a small file, damage anywhere rejects the whole file."""
-    cells = checkpoint(_cells(record_ranges(files, task_bytes, tasks).repartition(tasks)))
-    verdicts = (
-        cells.where("record_no = 0")
-        .groupBy(*RECORD_KEY)
-        .agg(
-            F.expr("max(damage) AS damage"),
-            F.expr("if(max(damage) IS NULL, max(absent), NULL) AS absent"),
-            F.expr("if(max(damage) IS NULL, sum(records), NULL) AS records"),
-        )
-    )
-    # At most one name per listed file.
-    damaged = [name for (name,) in verdicts.where("damage IS NOT NULL").select("file_name").collect()]
-    records = cells.where("record_no > 0").where(~F.col("file_name").isin(damaged))
-    return records.unionByName(verdicts, allowMissingColumns=True)
+
+def overlooked_files(spark: SparkSession, folder: str, *, hidden: bool) -> DataFrame:
+    """``path`` and ``length`` of what Spark's file sources pass over: empty files and, if asked for, hidden ones."""
+
+    def search(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = storage.locate(folder)
+        for info in system.get_file_info(fs.FileSelector(root, recursive=True)):
+            below = info.path[len(root) :].lstrip("/")
+            if info.is_file and (hidden if storage.is_hidden(below) else info.size == 0):
+                yield pa.record_batch({"path": [f"{folder.rstrip('/')}/{below}"], "length": [info.size]})
+
+    return spark.range(1, numPartitions=1).mapInArrow(search, "path string, length bigint")
 
 
 @dataclass(frozen=True)
 class Exports:
-    """The content of some export files. Every method reads them anew unless :meth:`read_once` came first.
-
-    ``lopsided`` tells that one task reads so large a share that later work on it would lag behind.
-    """
+    """Some export ``files`` and their content. Every method reads them anew unless :meth:`read_once` came first."""
 
+    files: DataFrame
     rows: DataFrame
-    lopsided: bool = False
 
     @classmethod
-    def at(cls, spark: SparkSession, path: str, extension: str = "", task_bytes: int = TASK_BYTES) -> Self:
-        """One file, or the files in a folder whose names end in ``extension``."""
+    def at(cls, spark: SparkSession, path: str, extension: str = "") -> Self:
+        """One file, or all files in a folder and its subfolders whose names end in ``extension``."""
         found = storage.describe(storage.qualify(spark, path))
         if found is None:
             raise InputError(f"there is no file or folder {path}")
-        entries = storage.list_folder(found.path) if found.size is None else [found]
-        return cls.of(spark, [e for e in entries if e.size is not None and e.name.endswith(extension)], task_bytes)
+        source = spark.read.load(storage.literally(found.path), "binaryFile", recursiveFileLookup=True)
+        files, folder = source.select("path", "length"), found.path
+        if found.size is None:
+            files = files.union(overlooked_files(spark, folder, hidden=True))
+        else:
+            folder = folder.rpartition("/")[0]
+            if found.size == 0 or storage.is_hidden(found.name):
+                files = spark.range(1).select(F.lit(found.path).alias("path"), F.lit(found.size).alias("length"))
+        return cls.of(with_file_name(files, folder).where(F.col("file_name").endswith(extension)))
 
     @classmethod
-    def of(cls, spark: SparkSession, files: Collection[storage.Entry], task_bytes: int = TASK_BYTES) -> Self:
-        """The given files, which have distinct names."""
-        large = {entry for entry in files if entry.name.endswith(CSV) and entry.size > task_bytes}
-        small, _ = _listing(spark, set(files) - large)
-        cells = _cells(small.drop("size"))
-        if large:
-            cells = cells.unionByName(_cells_of_large_files(*_listing(spark, large), task_bytes))
+    def of(cls, files: DataFrame) -> Self:
+        """The files of a table from :func:`with_file_name`."""
+        cells = files.select("file_name", "path").mapInArrow(read_cells, from_arrow_schema(CELL_SCHEMA))
         typed = {name: _typed(name, kind) for name, kind in TICKET_COLUMNS.items()}
-        largest_piece = max((task_bytes if entry in large else entry.size for entry in files), default=0)
-        share_of_core = sum(entry.size for entry in files) / spark.sparkContext.defaultParallelism
-        return cls(cells.withColumns({"status": _status(), **typed}), lopsided=largest_piece > share_of_core / 2)
+        return cls(files, cells.withColumns({"status": _status(), **typed}))
 
     def read_once(self) -> Self:
-        """Parse the files now and keep the result in the shared folder."""
+        """Parse the files now and keep the result in the shared folder.
+
+        If one file holds so large a share that all later work would wait for its task, the rows are evened out.
+        """
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return type(self)(checkpoint(self.rows.repartition(cores) if self.lopsided else self.rows))
+        largest, total = self.files.agg(F.zeroifnull(F.max("length")), F.zeroifnull(F.sum("length"))).first()
+        is_lopsided = largest > total / cores / 2
+        rows = self.rows.repartition(max(cores, math.ceil(total / PART_BYTES))) if is_lopsided else self.rows
+        return replace(self, rows=checkpoint(rows))
 
     def report(self) -> DataFrame:
         """One row per file: ``status``, ``absent_columns``, number of ``records`` and any ``damage``."""
@@ -187,8 +174,8 @@ def report_rejected(rejected: DataFrame, table: VersionedTable) -> None:
         log.warning("some export files were left out; see %s", table.folder)
 
 
-def unpack_files(archive: DataFrame, folder: str) -> None:
-    """Write each ``file_name`` and ``content`` of a table to ``folder``, from the executors.
+def unpack_files(archive: DataFrame, folder: str) -> int:
+    """Write each ``file_name`` and ``content`` of a table to ``folder``, from the executors, and count them.
 
     A file appears whole or not at all, so tasks can be retried while the folder is being watched.
     """
@@ -203,5 +190,4 @@ def unpack_files(archive: DataFrame, folder: str) -> None:
                 storage.write_bytes(target, name, content.as_py())
             yield batch.select(["file_name"])
 
-    written = spread(archive.select("file_name", "content")).mapInArrow(write, "file_name string")
-    written.write.save(format="noop", mode="append")
+    return spread(archive.select("file_name", "content")).mapInArrow(write, "file_name string").count()

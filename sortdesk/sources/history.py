@@ -1,10 +1,13 @@
 """The CSV outputs of a run: its predictions, and its row in either history.
 
-A history is a folder of CSV files. Appending adds a file and never touches the earlier ones.
+A history is either one CSV file, which a run extends by a line, or a folder, to which a run adds a file.
 """
 
 import csv
-from collections.abc import Mapping
+import io
+import json
+import re
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +15,12 @@ from pyspark.sql.types import StructType
 
 from sortdesk.operators.run_summary import DASHBOARD_COLUMNS, RUN_HISTORY_COLUMNS
 from sortdesk.schema import InputError
-from sortdesk.session import empty_frame
+from sortdesk.session import collect_small
 from sortdesk.sources import storage
-from sortdesk.sources.versioned import VersionedTable
+
+# A history in one file is extended by the application, so it takes no more rows than this at a time.
+MAX_ROWS_INTO_FILE = 100_000
+MAX_HEADERS = 100
 
 # Standard CSV that keeps text exactly: doubled quotes, no trimming, no backslash escapes.
 EXACT_CSV = {
@@ -26,6 +32,7 @@ EXACT_CSV = {
 # Null is written as nothing and empty text as "". Spark tells them apart only if its null
 # marker is some other text, here a character that Unicode never assigns.
 _READ_EXACTLY = {"multiLine": "true", "nullValue": "\uffff"}
+_PART_NAME = re.compile(r"part-\d{6,}\.csv")
 _NUMBER = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
@@ -33,72 +40,144 @@ def _ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
-def _history_folder(spark: SparkSession, path: str) -> str:
-    folder = storage.qualify(spark, path)
-    found = storage.describe(folder)
-    if found and found.size is not None:
-        raise InputError(f"a history is a folder; put {path} into one and name that")
-    return folder
+def _csv_lines(rows: Iterable[Iterable[object]], quoting: int = csv.QUOTE_STRINGS) -> bytes:
+    text = io.StringIO()
+    csv.writer(text, lineterminator="\n", quoting=quoting).writerows(rows)
+    return text.getvalue().encode()
+
+
+def _header_line(names: Sequence[str]) -> bytes:
+    return _csv_lines([names], csv.QUOTE_MINIMAL)
+
+
+def _header_names(line: str) -> list[str]:
+    return next(csv.reader([line.removeprefix("\ufeff")]), [])
 
 
 class RunPredictions:
-    """Per-ticket results as CSV with a header, in one ``run=<model_name>`` folder per run."""
+    """Per-ticket results as CSV with a header, in one ``run=<model_name>`` folder per run.
+
+    The folders hold the current rows and nothing else, so any CSV reader can use them.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = VersionedTable(spark, folder, "csv", {"header": "true", **EXACT_CSV})
+        self.spark, self.folder = spark, storage.qualify(spark, folder)
 
     def write(self, results: DataFrame) -> None:
-        """Replace the rows of every ``model_name`` in ``results``; other runs stay as they are."""
-        self.table.replace_parts(results, "run", F.col("model_name"))
+        """Replace the rows of every ``model_name`` in ``results``; other runs stay as they are.
+
+        Spark writes a draft, whose files then overwrite the run's numbered parts. A part that is no longer
+        needed keeps only its header, and files of other names are left alone. After a failure, write again.
+        """
+        with storage.draft_folder(self.spark, self.folder) as draft:
+            by_run = results.withColumn("run", F.col("model_name")).write.partitionBy("run")
+            by_run.csv(draft, header=True, **EXACT_CSV)
+            storage.write_bytes(self.folder, "_schema.json", results.schema.json().encode())
+            for run in storage.list_folder(draft):
+                self._overwrite_parts(f"{self.folder}/{run.name}", run.path, _header_line(results.columns))
 
     def read(self) -> DataFrame:
-        return self.table.read(**_READ_EXACTLY)
-
-
-class RunHistory:
+        """The rows of all runs, with the types that they were written with."""
+        if not (described := storage.describe(f"{self.folder}/_schema.json")):
+            raise InputError(f"nothing has been written to {self.folder}")
+        schema = StructType.fromJson(json.loads(storage.read_bytes(described.path)))
+        options = {"header": True, "recursiveFileLookup": True, "pathGlobFilter": "part-*.csv"}
+        return self.spark.read.csv(storage.literally(self.folder), schema, **options, **EXACT_CSV, **_READ_EXACTLY)
+
+    @staticmethod
+    def _overwrite_parts(folder: str, draft: str, header: bytes) -> None:
+        storage.make_folder(folder)
+        system, path = storage.locate(folder)
+        new_parts = {f"part-{number:06}.csv": part for number, part in enumerate(storage.list_folder(draft))}
+        for old in storage.list_folder(folder):
+            if _PART_NAME.fullmatch(old.name) and old.name not in new_parts:
+                storage.write_bytes(folder, old.name, header)
+        for name, part in new_parts.items():
+            system.move(storage.locate(part.path)[1], f"{path}/{name}")
+
+
+class _History:
+    """``path`` is taken for one file if it is one, or does not exist and ends in ``.csv``; else for a folder.
+
+    A folder takes several writers at once, and a file one at a time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, storage.qualify(spark, path)
+        found = storage.describe(self.path)
+        self._is_file = found.size is not None if found else self.path.endswith(".csv")
+
+    def _content(self) -> bytes:
+        return storage.read_bytes(self.path) if storage.describe(self.path) else b""
+
+    def _extend_file(self, content: bytes, lines: bytes) -> None:
+        folder, _, name = self.path.rpartition("/")
+        storage.make_folder(folder)
+        line_end = b"\n" if content and not content.endswith(b"\n") else b""
+        storage.write_bytes(folder, name, content + line_end + lines)
+
+    @staticmethod
+    def _fetch(rows: DataFrame) -> Iterable[tuple]:
+        table = collect_small(rows, MAX_ROWS_INTO_FILE, "an addition to a history file")
+        return zip(*(column.to_pylist() for column in table.columns))
+
+
+class RunHistory(_History):
     """The metrics history: one row of 35 columns per run, with a header in every file."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark, self.folder = spark, _history_folder(spark, folder)
-        self._schema = StructType.fromDDL(_ddl(RUN_HISTORY_COLUMNS))
-
     def append(self, rows: DataFrame) -> None:
-        """Add rows by column name, creating the history if need be. Absent columns are null."""
+        """Add rows by column name, creating the history if need be. Absent columns are null.
+
+        A single file keeps its rows and the order of its columns. Those that it lacks are added to its header.
+        """
         unknown = sorted(set(rows.columns) - set(RUN_HISTORY_COLUMNS))
         if unknown:
             raise InputError(f"the metrics history has no column {', '.join(unknown)}")
-        aligned = empty_frame(self.spark, self._schema).unionByName(rows, allowMissingColumns=True).to(self._schema)
-        aligned.write.csv(self.folder, mode="append", header=True, **EXACT_CSV)
+        aligned = self._no_rows().unionByName(rows, allowMissingColumns=True).to(self._no_rows().schema)
+        if not self._is_file:
+            aligned.write.csv(self.path, mode="append", header=True, **EXACT_CSV)
+            return
+        first_line, line_end, old_rows = (self._content() or _header_line(rows.columns)).partition(b"\n")
+        header = _header_names(first_line.decode())
+        if added := [name for name in RUN_HISTORY_COLUMNS if name not in header]:
+            first_line, line_end = first_line.rstrip(b"\r"), b"," + _header_line(added)
+        by_header = aligned.select(*(name if name in RUN_HISTORY_COLUMNS else F.lit(None) for name in header + added))
+        self._extend_file(first_line + line_end + old_rows, _csv_lines(self._fetch(by_header)))
 
     def read(self) -> DataFrame:
-        """All rows. Each file is read by its own header, so older layouts can be dropped in."""
-        by_header: dict[tuple[str, ...], list[str]] = {}
-        for entry in storage.list_folder(self.folder):
-            if entry.size:
-                first_line = storage.read_bytes(entry.path, 0, 1 << 16).splitlines()[0].decode("utf-8-sig")
-                by_header.setdefault(tuple(next(csv.reader([first_line]))), []).append(entry.path)
-        history = empty_frame(self.spark, self._schema)
-        for header, paths in by_header.items():
-            schema = _ddl({name: RUN_HISTORY_COLUMNS.get(name, "string") for name in header})
-            rows = self.spark.read.csv(paths, schema, header=True, escape='"', **_READ_EXACTLY)
-            history = history.unionByName(rows, allowMissingColumns=True)
+        """All rows. Each file is read by its own header, so older layouts can be dropped into a folder."""
+        path, file = storage.literally(self.path), F.col("_metadata.file_path").alias("_file")
+        first_line = F.substring_index("value", "\n", 1).alias("_header")
+        files = self.spark.read.text(path, wholetext=True).select(file, first_line)
+        history = self._no_rows()
+        headers = collect_small(files.select("_header").distinct(), MAX_HEADERS, "the list of headers")
+        for line in headers[0].to_pylist():
+            names = [name if name in RUN_HISTORY_COLUMNS else f"_{n}" for n, name in enumerate(_header_names(line))]
+            schema = _ddl({name: RUN_HISTORY_COLUMNS.get(name, "string") for name in names})
+            rows = self.spark.read.csv(path, schema, header=True, escape='"', **_READ_EXACTLY).select("*", file)
+            own = rows.join(files.where(F.col("_header") == line), "_file", "left_semi")
+            history = history.unionByName(own, allowMissingColumns=True)
         return history.select(*RUN_HISTORY_COLUMNS)
 
+    def _no_rows(self) -> DataFrame:
+        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in RUN_HISTORY_COLUMNS.items())
+        return self.spark.range(0).selectExpr(*nulls)
 
-class DashboardHistory:
-    """The dashboard's history: one line of 18 fields per run, no header, and edited by hand at times."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark, self.folder = spark, _history_folder(spark, folder)
+class DashboardHistory(_History):
+    """The dashboard's history: one line of 18 fields per run, no header, and edited by hand at times."""
 
     def append_lines(self, lines: DataFrame) -> None:
         """Add the single string column of ``lines`` as it is, such as an older history file."""
-        lines.write.mode("append").text(self.folder)
+        if self._is_file:
+            self._extend_file(self._content(), "".join(f"{line}\n" for (line,) in self._fetch(lines)).encode())
+        else:
+            lines.write.mode("append").text(self.path)
 
     def append(self, rows: DataFrame) -> None:
-        """Add one line per row. A line break in a run's name becomes a space."""
+        """Add one line per row, leaving all earlier lines as they are. A line break in a name becomes a space."""
         one_line = rows.withColumn("model_name", F.regexp_replace("model_name", r"[\r\n]", " "))
-        one_line.select(*DASHBOARD_COLUMNS).write.csv(self.folder, mode="append", **EXACT_CSV)
+        self.append_lines(one_line.select(F.to_csv(F.struct(*DASHBOARD_COLUMNS), EXACT_CSV)))
 
     def read(self) -> DataFrame:
         """The lines with exactly 18 fields. Empty fields, and scores that are no number, are null."""
@@ -113,5 +192,5 @@ class DashboardHistory:
 
     def _lines(self) -> DataFrame:
         field_count = F.length(F.regexp_replace("line", r'"[^"]*"|[^,"]+', "")) + 1
-        lines = self.spark.read.text(self.folder).toDF("line").withColumn("field_count", field_count)
-        return lines.withColumn("complete", F.col("field_count") == len(DASHBOARD_COLUMNS))
+        lines = self.spark.read.text(storage.literally(self.path)).toDF("line")
+        return lines.withColumns({"field_count": field_count, "complete": field_count == len(DASHBOARD_COLUMNS)})

@@ -1,11 +1,12 @@
-"""Small files on the cluster's shared storage: listings, commit records and model weights.
+"""Small files on the cluster's shared storage: model weights, histories and the names of folders.
 
-Bulk data always goes through Spark's readers and writers. Nothing here deletes anything.
+Bulk data always goes through Spark's readers and writers. Nothing is removed here but a writer's own draft.
 """
 
 import re
 import uuid
 from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -18,6 +19,11 @@ from sortdesk.models.arrays import to_lists
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<host>[^/]*))?(?P<path>/.*|)", re.DOTALL)
 _NUMBERED = re.compile(r"\d{10}\.\w+")
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+
+
+class ConcurrentWriteError(OSError):
+    """Another writer took the same name or number first. Nothing of the failed write is visible."""
 
 
 class _Connections(dict):
@@ -39,10 +45,53 @@ class Entry(NamedTuple):
     size: int | None
 
 
+def _hadoop(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Spark's own file system for a path, and the path as its object."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """``path`` as the full URI that Spark resolves it to, so that every process agrees on it."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
+    system, hadoop_path = _hadoop(spark, path)
+    return system.makeQualified(hadoop_path).toString()
+
+
+def literally(path: str) -> str:
+    """``path`` for Spark's readers, which would take some of its characters for a pattern."""
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
+
+
+def is_hidden(relative_path: str) -> bool:
+    """Whether Spark's file sources pass over a file for its name, or that of a folder on the way to it."""
+    names = relative_path.split("/")
+    return any(name[0] == "." or name[0] == "_" and "=" not in name or name.endswith("._COPYING_") for name in names)
+
+
+def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether the name of anything in a folder fits a glob pattern."""
+    system, hadoop_pattern = _hadoop(spark, f"{literally(folder)}/{pattern}")
+    return bool(system.globStatus(hadoop_pattern))
+
+
+@contextmanager
+def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new, hidden path in ``parent`` to write to. Whatever is left there when the block ends is removed."""
+    draft = f"{parent}/_draft-{uuid.uuid4().hex}"
+    try:
+        yield draft
+    finally:
+        system, own_path = _hadoop(spark, draft)
+        system.delete(own_path, True)
+
+
+def rename_folder(spark: SparkSession, draft: str, final: str) -> None:
+    """Give a hidden folder a name that nothing has yet."""
+    (system, source), (_, target) = _hadoop(spark, draft), _hadoop(spark, final)
+    # Renaming onto a folder that has appeared since the check moves the draft into it, where it stays hidden.
+    _, swallowed = _hadoop(spark, f"{final}/{source.getName()}")
+    if system.exists(target) or not system.rename(source, target) or system.exists(swallowed):
+        raise ConcurrentWriteError(f"another writer has written {final}")
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -104,17 +153,28 @@ def _numbered_files(folder: str) -> list[Entry]:
     return [entry for entry in list_folder(folder) if _NUMBERED.fullmatch(entry.name)]
 
 
-def write_next(folder: str, extension: str, content: bytes) -> None:
-    """Add the next of a folder's numbered files, which thereby supersedes the earlier ones."""
-    make_folder(folder)
-    earlier = _numbered_files(folder)
-    number = int(earlier[-1].name.partition(".")[0]) + 1 if earlier else 1
-    write_bytes(folder, f"{number:010}.{extension}", content)
+def _claimed_numbers(folder: str) -> list[int]:
+    """The numbers of a folder's files, finished or still being written."""
+    system, path = locate(folder)
+    names = (info.base_name.removeprefix(".") for info in system.get_file_info(fs.FileSelector(path)))
+    return [int(name[:10]) for name in names if _NUMBERED.fullmatch(name)]
 
 
-def read_newest_first(folder: str) -> Iterator[bytes]:
-    """What :func:`write_next` wrote to a folder, read only as far back as it is asked for."""
-    return (read_bytes(entry.path) for entry in reversed(_numbered_files(folder)))
+def _write_next(folder: str, extension: str, content: bytes) -> None:
+    """Add the next of a folder's numbered files, which thereby supersedes the earlier ones.
+
+    The hidden draft claims the number. A writer that then sees a second claim to it gives up.
+    """
+    make_folder(folder)
+    system, path = locate(folder)
+    number = max(_claimed_numbers(folder), default=0) + 1
+    draft = f"{path}/.{number:010}.{uuid.uuid4().hex}"
+    with system.open_output_stream(draft) as file:
+        file.write(content)
+    if _claimed_numbers(folder).count(number) > 1:
+        system.delete_file(draft)
+        raise ConcurrentWriteError(f"another writer is saving to {folder}")
+    system.move(draft, f"{path}/{number:010}.{extension}")
 
 
 def write_record(folder: str, record: Mapping[str, Any]) -> None:
@@ -122,10 +182,10 @@ def write_record(folder: str, record: Mapping[str, Any]) -> None:
     table = pa.table({name: to_lists(np.asarray(value)[None]) for name, value in record.items()})
     sink = pa.BufferOutputStream()
     pq.write_table(table, sink, use_dictionary=False)
-    write_next(folder, "parquet", sink.getvalue())
+    _write_next(folder, "parquet", sink.getvalue())
 
 
 def read_record(folder: str) -> dict[str, Any] | None:
     """What :func:`write_record` last wrote to a folder, if anything."""
-    content = next(read_newest_first(folder), None)
-    return None if content is None else pq.ParquetFile(pa.BufferReader(content)).read().to_pylist()[0]
+    files = _numbered_files(folder)
+    return pq.ParquetFile(pa.BufferReader(read_bytes(files[-1].path))).read().to_pylist()[0] if files else None

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortdesk.functions.labels import raw_label
-from sortdesk.operators.ranking import with_position
+from sortdesk.operators.ranking import with_position, with_row_number
 from sortdesk.schema import TARGETS, TEXT_COLUMNS, TICKET_COLUMNS, InputError, require_columns
-from sortdesk.session import checkpoint
 from sortdesk.sources import storage
 from sortdesk.sources.export_cells import CSV, WORKBOOK
 from sortdesk.sources.exports import PLACEHOLDERS, RECORD_KEY, Exports
-from sortdesk.sources.versioned import VersionedTable
+from sortdesk.sources.outputs import VersionedTable
 
 PARQUET = ".parquet"
 
@@ -39,7 +38,7 @@ def load_tickets(spark: SparkSession, source: TicketSource, *, for_training: boo
     is_folder = found is not None and found.size is None
     if is_folder and (stored := VersionedTable(spark, source)).exists():
         return Loaded(_conform(stored.read(), for_training))
-    if source.endswith(PARQUET) or is_folder and _holds_table(found.path):
+    if source.endswith(PARQUET) or is_folder and _holds_table(spark, found.path):
         return Loaded(_conform(spark.read.parquet(source), for_training))
     if not is_folder and not source.endswith((CSV, WORKBOOK)):
         raise InputError(f"{source} is neither a folder nor a {CSV}, {WORKBOOK} or {PARQUET} file")
@@ -53,11 +52,10 @@ def load_tickets(spark: SparkSession, source: TicketSource, *, for_training: boo
     return Loaded(tickets)
 
 
-def _holds_table(folder: str) -> bool:
+def _holds_table(spark: SparkSession, folder: str) -> bool:
     """Whether a folder has Parquet files or partitions, and no export."""
-    entries = storage.list_folder(folder)
-    is_parquet = any(entry.name.endswith(PARQUET) or entry.size is None and "=" in entry.name for entry in entries)
-    return is_parquet and not any(entry.name.endswith((CSV, WORKBOOK)) for entry in entries)
+    is_parquet = storage.has_match(spark, folder, f"{{*{PARQUET},*=*}}")
+    return is_parquet and not storage.has_match(spark, folder, f"{{*{CSV},*{WORKBOOK},*/*{CSV},*/*{WORKBOOK}}}")
 
 
 def _conform(tickets: DataFrame, for_training: bool) -> DataFrame:
@@ -79,4 +77,4 @@ def with_row_id(tickets: DataFrame) -> DataFrame:
         return tickets
     if set(RECORD_KEY) <= set(tickets.columns):
         return with_position(tickets, *RECORD_KEY).withColumnRenamed("position", "row_id")
-    return checkpoint(tickets.withColumn("row_id", F.monotonically_increasing_id()))
+    return with_row_number(tickets, "row_id")

@@ -10,14 +10,16 @@ from xml.etree.ElementTree import Element
 
 # What a cut-off or corrupt workbook raises, by the layer at which it breaks.
 DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, ElementTree.ParseError, LookupError, ValueError, RuntimeError)
+# The width of a sheet, from column A to XFD.
+_COLUMNS = 16_384
 
 
 class Number(str):
     """A number cell, in the digits that the workbook stores."""
 
 
-def first_sheet_rows(file: BinaryIO) -> Iterator[dict[int, str | None]]:
-    """Every row that has a cell, as values by column index."""
+def first_sheet_rows(file: BinaryIO) -> Iterator[list[str | None]]:
+    """Every row that has a cell, one at a time, as its values from the first column on."""
     with zipfile.ZipFile(file) as book:
         links = list(ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels")))
         parts = {link.get("Id"): posixpath.normpath(posixpath.join("/xl", link.attrib["Target"]))[1:] for link in links}
@@ -30,9 +32,12 @@ def first_sheet_rows(file: BinaryIO) -> Iterator[dict[int, str | None]]:
         first_tab = ElementTree.fromstring(book.read("xl/workbook.xml")).findall("{*}sheets/{*}sheet")[0]
         (link_id,) = (value for name, value in first_tab.items() if name.endswith("}id"))
         for row in _elements(book, parts[link_id], "row"):
-            cells, column = {}, -1
+            cells, column = [], -1
             for cell in row.iterfind("{*}c"):
                 column = _column_index(cell.get("r")) if cell.get("r") else column + 1
+                if not 0 <= column < _COLUMNS:
+                    raise ValueError("a cell lies outside the sheet")
+                cells.extend([None] * (column + 1 - len(cells)))
                 cells[column] = _value(cell, shared)
             if cells:
                 yield cells

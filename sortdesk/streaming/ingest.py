@@ -1,13 +1,12 @@
 """Watch a folder for export files and load each of them once."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sortdesk.session import cached, default_settings
 from sortdesk.sources import storage
-from sortdesk.sources.exports import Exports
-from sortdesk.sources.versioned import VersionedTable
+from sortdesk.sources.exports import Exports, overlooked_files, with_file_name
+from sortdesk.sources.outputs import BatchTable
 from sortdesk.streaming import runner
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -16,18 +15,23 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 class ExportIngest:
     """Appends the tickets of arriving files to :attr:`table`, and unusable files to :attr:`rejected`.
 
-    Files must appear in the inbox whole, for instance by being moved there.
+    Files must appear in the inbox, or a subfolder, whole: for instance by being written under a name
+    that starts with a dot, and then renamed.
     """
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str) -> None:
         self._spark, self._inbox, self._progress = spark, storage.qualify(spark, inbox), f"{folder}/progress"
-        self.table = VersionedTable(spark, f"{folder}/tickets")
-        self.rejected = VersionedTable(spark, f"{folder}/rejected_files")
+        self.table = BatchTable(spark, f"{folder}/tickets")
+        self.rejected = BatchTable(spark, f"{folder}/rejected_files")
 
     def start(self, every: str | None = None, files_per_batch: int = runner.FILES_PER_BATCH) -> StreamingQuery:
-        """Start, or resume, watching. The stream carries names only; tasks read the content."""
+        """Start, or resume, watching. The stream carries names only; tasks read the content.
+
+        Spark's file sources pass over files of no length, so those are looked for once per start.
+        """
+        self._reject_empty_files()
         files = runner.file_stream(self._spark, self._inbox, "binaryFile", _FILE_SCHEMA, files_per_batch)
-        return runner.start(files.select("path", "length"), self.store_batch, self._progress, every)
+        return runner.start(with_file_name(files, self._inbox), self.store_batch, self._progress, every)
 
     def catch_up(self, files_per_batch: int = runner.FILES_PER_BATCH) -> None:
         """Load the files that have arrived, and return. Both tables then exist, be they empty."""
@@ -36,24 +40,22 @@ class ExportIngest:
         with default_settings(self._spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
             self.start(files_per_batch=files_per_batch).awaitTermination()
         if not self.table.exists():
-            self._load([], label=None)
+            self.store_batch(self._empty_files().limit(0), "nothing")
 
     def store_batch(self, files: DataFrame, label: str) -> None:
-        """Load a batch of at most ``files_per_batch`` files, unless it was loaded under this label before."""
-        cores = self._spark.sparkContext.defaultParallelism
-        entries = [storage.Entry(path.rpartition("/")[2], path, size) for path, size in files.coalesce(cores).collect()]
-        self._load(entries + self._new_empty_files(), label)
-
-    def _load(self, files: list[storage.Entry], label: str | None) -> None:
-        exports = Exports.of(self._spark, files)
+        """Load a batch of files, unless it was loaded under this label before."""
+        exports = Exports.of(files)
         with cached(exports.rows):
             self.table.append(exports.tickets(), label)
             self.rejected.append(exports.rejected(), label)
 
-    def _new_empty_files(self) -> list[storage.Entry]:
-        """Spark's file sources pass over files of no length, so these come from the folder's listing."""
-        empty = {entry.name: entry for entry in storage.list_folder(self._inbox) if entry.size == 0}
-        if not empty or not self.rejected.exists():
-            return list(empty.values())
-        names = self._spark.createDataFrame(pa.table({"file_name": list(empty)}))
-        return [empty[name] for (name,) in names.join(self.rejected.read(), "file_name", "left_anti").collect()]
+    def _empty_files(self) -> DataFrame:
+        return with_file_name(overlooked_files(self._spark, self._inbox, hidden=False), self._inbox)
+
+    def _reject_empty_files(self) -> None:
+        empty = self._empty_files()
+        if self.rejected.exists():
+            empty = empty.join(self.rejected.read(), "file_name", "left_anti")
+        with cached(empty):
+            if not empty.isEmpty():
+                self.rejected.append(Exports.of(empty).rejected())

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from sortdesk.functions.labels import raw_label
 from sortdesk.operators import metrics
-from sortdesk.sources.versioned import VersionedTable
+from sortdesk.schema import TARGETS
+from sortdesk.session import partitioned_once
+from sortdesk.sources.outputs import VersionedTable
 from sortdesk.streaming import runner
 
 
@@ -12,15 +15,17 @@ class RunningMetrics:
     """Scores per run, subset and target in :attr:`table`, over all predictions seen so far.
 
     The stream's state is the nine confusion counts of each, so it does not grow with the input.
+    The tickets' labels are taken, and partitioned for the join, once.
     """
 
     def __init__(self, tickets: DataFrame, folder: str) -> None:
-        self._tickets, self._progress = tickets, f"{folder}/progress"
+        self._labels = partitioned_once(tickets.select("row_id", *map(raw_label, TARGETS)), "row_id")
+        self._progress = f"{folder}/progress"
         self.table = VersionedTable(tickets.sparkSession, f"{folder}/metrics")
 
     def start(self, predictions: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or resume, on a stream of :data:`sortdesk.schema.RUN_PREDICTION_SCHEMA`."""
-        results = metrics.attach_labels(predictions, self._tickets, how="inner")
+        results = metrics.attach_labels(predictions, self._labels, how="inner")
         scores = metrics.headline_scores(metrics.tally_targets(results, "model_name", "subset"), "model_name", "subset")
         # Each batch holds the complete scores, so writing it twice does no harm.
         return runner.start(scores, lambda batch, _: self.table.replace(batch), self._progress, every, "complete")

@@ -10,7 +10,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from sortdesk.sources import storage
 from sortdesk.sources.exports import unpack_files
 from sortdesk.streaming.runner import FILES_PER_BATCH, parquet_stream
 
@@ -28,9 +27,5 @@ def replay_rows(rows: DataFrame, schema: str, inbox: str, start: Callable[[DataF
 
 def replay_files(archive: DataFrame, inbox: str, catch_up: Callable[[int], None]) -> None:
     """Unpack a table of files into ``inbox``, and call ``catch_up(files_per_batch)`` after each delivery."""
-    arrived = 0
     for batches, delivery in zip(DELIVERIES, archive.randomSplit(list(DELIVERIES), seed=0)):
-        unpack_files(delivery, inbox)
-        waiting = len(storage.list_folder(storage.qualify(archive.sparkSession, inbox))) - arrived
-        catch_up(min(math.ceil(waiting / batches) or 1, FILES_PER_BATCH))
-        arrived += waiting
+        catch_up(min(math.ceil(unpack_files(delivery, inbox) / batches) or 1, FILES_PER_BATCH))

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from sortdesk.session import default_settings
+from sortdesk.session import default_settings, local_shuffle_settings
 
 FILES_PER_BATCH = 10_000
 
@@ -39,16 +39,14 @@ def start(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(store).trigger(**trigger)
-    # A stream opens one state store per shuffle partition; on one machine the default of 200 only costs time.
-    on_one_machine = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
-    defaults = _STATE_SETTINGS | on_one_machine if context.master.startswith("local") else _STATE_SETTINGS
-    with default_settings(rows.sparkSession, defaults):
+    with default_settings(rows.sparkSession, _STATE_SETTINGS | local_shuffle_settings(rows.sparkSession)):
         return writer.start(outputMode=output_mode, checkpointLocation=progress_folder)
 
 
 def file_stream(spark: SparkSession, folder: str, file_format: str, schema: str, files_per_batch: int) -> DataFrame:
-    """The files that arrive in a folder, however old: by default Spark would skip those a week behind."""
-    return spark.readStream.load(folder, file_format, schema, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    """The files that arrive in or below a folder, however old: by default Spark would skip those a week behind."""
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d", "recursiveFileLookup": True}
+    return spark.readStream.load(folder, file_format, schema, **options)
 
 
 def parquet_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:

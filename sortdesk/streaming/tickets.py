@@ -17,15 +17,14 @@ from pyspark.sql.streaming import StreamingQuery
 from sortdesk.functions.expressions import utc_date
 from sortdesk.plans.prediction import Predictor
 from sortdesk.session import cached
-from sortdesk.sources.keyed import KeyedTable, newest_per_key
-from sortdesk.sources.versioned import VersionedTable
+from sortdesk.sources.outputs import BatchTable, KeyedTable, VersionedTable, newest_per_key
 from sortdesk.streaming import runner
 
 
 class TicketStream(ABC):
     """A scoring stream whose result is :attr:`table`."""
 
-    table: VersionedTable
+    table: BatchTable | KeyedTable | VersionedTable
 
     def __init__(self, predictor: Predictor, folder: str) -> None:
         if predictor.names is None:
@@ -38,7 +37,7 @@ class TicketStream(ABC):
 
     @abstractmethod
     def store_batch(self, batch: DataFrame, label: str) -> None:
-        """Apply one batch to the stream's tables, unless it was applied under this label before."""
+        """Apply one batch to the stream's tables. Applying it again under the same label changes nothing."""
 
 
 class PredictionLog(TicketStream):
@@ -46,7 +45,7 @@ class PredictionLog(TicketStream):
 
     def __init__(self, spark: SparkSession, predictor: Predictor, folder: str) -> None:
         super().__init__(predictor, folder)
-        self.table = VersionedTable(spark, f"{folder}/predictions")
+        self.table = BatchTable(spark, f"{folder}/predictions")
 
     def store_batch(self, batch: DataFrame, label: str) -> None:
         self.table.append(self._predict(batch, "message_id", "ticketnbr"), label)
@@ -62,13 +61,13 @@ class CurrentPredictions(TicketStream):
 
     def __init__(self, spark: SparkSession, predictor: Predictor, folder: str) -> None:
         super().__init__(predictor, folder)
-        self.table = KeyedTable(spark, f"{folder}/current", "ticketnbr")
-        self.unnumbered = VersionedTable(spark, f"{folder}/unnumbered")
+        self.table = KeyedTable(spark, f"{folder}/current", "ticketnbr", self._NEWEST_BY)
+        self.unnumbered = BatchTable(spark, f"{folder}/unnumbered")
 
     def store_batch(self, batch: DataFrame, label: str) -> None:
         self.unnumbered.append(batch.where("ticketnbr IS NULL OR ticketnbr = 0"), label)
-        scored = self._predict(batch.where("ticketnbr != 0"), "ticketnbr", "message_id", "received_at")
-        self.table.merge(newest_per_key(scored, "ticketnbr", self._NEWEST_BY), self._NEWEST_BY, label)
+        newest = newest_per_key(batch.where("ticketnbr != 0"), "ticketnbr", self._NEWEST_BY)
+        self.table.merge(self._predict(newest, "ticketnbr", "message_id", "received_at"))
 
 
 def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

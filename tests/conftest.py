@@ -26,9 +26,17 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_dir():
+def samples():
+    """The folder that holds the sample tables in their three sizes."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def data_dir(samples):
     """The desk's sample tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(samples, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,9 +1,10 @@
-"""Versioned tables, the model store and the CSV outputs."""
+"""Output tables, the model store and the CSV outputs."""
 
 import random
 from dataclasses import replace
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark import cloudpickle
 from pyspark.errors import PySparkException
@@ -15,9 +16,8 @@ from sortdesk.schema import InputError
 from sortdesk.session import collect_small
 from sortdesk.sources import storage
 from sortdesk.sources.history import DashboardHistory, RunHistory, RunPredictions
-from sortdesk.sources.keyed import KeyedTable
 from sortdesk.sources.model_store import ModelStore, bundles_from_table
-from sortdesk.sources.versioned import VersionedTable
+from sortdesk.sources.outputs import BatchTable, KeyedTable, VersionedTable
 from tests.support import made_up
 from tests.support.compare import assert_same_rows
 
@@ -45,25 +45,56 @@ def test_replacing_deletes_nothing_and_tells_what_is_superseded(spark, tmp_path)
 
 
 def test_a_labelled_write_happens_once(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path))
-    for label in ("a", "b", "a", None, None):
-        table.append(spark.range(1), label)
-    assert table.read().count() == 4
-    table.replace(table.read())
-    table.append(spark.range(1), "b")
-    assert (table.read().count(), len(table.superseded())) == (4, 4)
+    batches, versions = BatchTable(spark, f"{tmp_path}/batches"), VersionedTable(spark, f"{tmp_path}/versions")
+    for label in ("a", "b/..", "a", None, None):
+        batches.append(spark.range(1), label)
+    assert batches.read().count() == spark.read.parquet(batches.folder).count() == 4
+    for rows, label in [(1, "a"), (2, "b"), (3, "b")]:
+        versions.replace(spark.range(rows), label)
+    assert versions.read().count() == 2
 
 
-def test_merging_keeps_the_newest_row_and_rewrites_only_touched_buckets(spark, frame, tmp_path):
+def test_merging_keeps_the_newest_row_across_compactions(spark, frame, tmp_path):
     def rows(*triples):
         return frame([dict(zip(("key", "at", "value"), triple)) for triple in triples])
 
-    table = KeyedTable(spark, str(tmp_path), "key", keys_per_run=10, buckets=4)
-    table.merge(rows((1, 5, "kept"), (2, 5, "old"), (15, 5, "far"), (-15, 5, "below")), ["at"])
-    table.merge(rows((1, 4, "late"), (2, 6, "new"), (43, 1, "wrapped")), ["at"])
-    assert [path.split("/")[-2] for path in table.superseded()] == ["bucket=0"]
-    table.merge(rows((15, 0, "forced")))
-    assert_same_rows(table.read().select("value"), [("kept",), ("new",), ("forced",), ("below",), ("wrapped",)])
+    table = KeyedTable(spark, str(tmp_path), "key", ["at"], compact_every=2)
+    table.merge(rows((1, 5, "kept"), (2, 5, "old"), (3, 5, "tied")))
+    table.merge(rows((2, 6, "new"), (4, 1, "added")))
+    table.merge(rows((1, 4, "late"), (3, 5, "merged last")))
+    assert_same_rows(table.read().select("value"), [("kept",), ("new",), ("merged last",), ("added",)])
+    assert [path.rpartition("/")[2] for path in table.superseded()] == ["after=0"]
+
+
+def test_twenty_merges_write_only_their_own_rows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id")
+    for number in range(1, 21):
+        table.merge(spark.range(number * 5, number * 5 + 10, numPartitions=1).withColumn("value", F.lit(number)))
+        assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == number * 10
+    assert_same_rows(table.read(), [(key, min(key // 5, 20)) for key in range(5, 110)])
+
+
+def test_the_second_of_two_writers_fails(spark, tmp_path, monkeypatch):
+    first, second = (VersionedTable(spark, str(tmp_path)) for _ in range(2))
+    monkeypatch.setattr(second, "version", lambda: 0)
+    first.replace(spark.range(1))
+    with pytest.raises(storage.ConcurrentWriteError):
+        second.replace(spark.range(2))
+    assert first.read().count() == 1 and len(list(tmp_path.iterdir())) == 1
+
+
+def test_the_second_of_two_savers_fails(tmp_path, monkeypatch):
+    folder, claimed_numbers = f"file:{tmp_path}", storage._claimed_numbers
+
+    def overtaken(_):
+        monkeypatch.setattr(storage, "_claimed_numbers", claimed_numbers)
+        storage.write_record(folder, {"writer": 1})
+        return []
+
+    monkeypatch.setattr(storage, "_claimed_numbers", overtaken)
+    with pytest.raises(storage.ConcurrentWriteError):
+        storage.write_record(folder, {"writer": 2})
+    assert storage.read_record(folder) == {"writer": 1}
 
 
 def test_predictions_keep_any_text_and_replace_only_their_own_run(spark, frame, tmp_path):
@@ -86,6 +117,19 @@ def test_predictions_keep_any_text_and_replace_only_their_own_run(spark, frame,
     assert all(file.read_bytes().startswith(b"model_name,combined_text,") for file in tmp_path.rglob("*.csv"))
 
 
+def test_any_csv_reader_sees_each_prediction_once_after_a_rewrite(spark, tmp_path):
+    def run(name, rows, files):
+        return spark.range(rows, numPartitions=files).select(F.lit(name).alias("model_name"), "id")
+
+    output = RunPredictions(spark, str(tmp_path))
+    output.write(run("redone", 9, files=3).union(run("other", 2, files=2)))
+    others = {file: file.stat().st_mtime_ns for file in (tmp_path / "run=other").iterdir()}
+    output.write(run("redone", 3, files=1))
+    plainly_read = spark.read.csv(str(tmp_path), header=True).select("model_name", "id")
+    assert_same_rows(plainly_read, [("other", "0"), ("other", "1"), ("redone", "0"), ("redone", "1"), ("redone", "2")])
+    assert others == {file: file.stat().st_mtime_ns for file in (tmp_path / "run=other").iterdir()}
+
+
 def test_metrics_history_goes_by_column_name(spark, frame, tmp_path):
     (tmp_path / "older.csv").write_text("train_size,retired,model_name\r\n5,x,first\r\n", encoding="utf-8-sig")
     history = RunHistory(spark, str(tmp_path))
@@ -94,12 +138,22 @@ def test_metrics_history_goes_by_column_name(spark, frame, tmp_path):
     assert_same_rows(sizes, [("first", 5, None), ("second", 8, 2)])
     with pytest.raises(InputError, match="typo"):
         history.append(frame([{"model_name": "third", "typo": 1}]))
-    with pytest.raises(InputError, match="is a folder"):
-        RunHistory(spark, str(tmp_path / "older.csv"))
 
 
-def test_dashboard_lines_stay_lines_and_junk_is_kept_apart(spark, frame, tmp_path):
-    history = DashboardHistory(spark, str(tmp_path))
+def test_a_history_in_one_file_keeps_its_rows_and_gains_one(spark, frame, tmp_path):
+    file, old_rows = tmp_path / "metrics.csv", b'5,x,"first, really"\r\n,,first'
+    file.write_bytes(b"\xef\xbb\xbftrain_size,retired,model_name\r\n" + old_rows)
+    for name in ("second", ""):
+        RunHistory(spark, str(file)).append(frame([{"test_size": 2, "model_name": name, "train_size": 8}]))
+    assert file.read_bytes().partition(b"\n")[2].startswith(old_rows + b'\n8,,"second",')
+    sizes = RunHistory(spark, str(file)).read().select("model_name", "train_size", "test_size")
+    assert_same_rows(sizes, [("first, really", 5, None), ("first", None, None), ("second", 8, 2), ("", 8, 2)])
+    assert list(tmp_path.iterdir()) == [file]
+
+
+@pytest.mark.parametrize("name", ["folder", "file.csv"])
+def test_dashboard_lines_stay_lines_and_junk_is_kept_apart(spark, frame, tmp_path, name):
+    history = DashboardHistory(spark, str(tmp_path / name))
     history.append_lines(frame([{"line": ""}, {"line": '1,"2,3"'}]))
     row = dict.fromkeys(DASHBOARD_COLUMNS, 1e-5) | {"model_name": ' a,"b"\nc', "date_entered": "now"}
     history.append(frame([row]))

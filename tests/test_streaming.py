@@ -10,7 +10,7 @@ from sortdesk.operators import metrics
 from sortdesk.plans.prediction import Predictor
 from sortdesk.queries import evaluation, files, streams
 from sortdesk.schema import MESSAGE_SCHEMA
-from sortdesk.sources.versioned import VersionedTable
+from sortdesk.sources.outputs import BatchTable
 from sortdesk.streaming.ingest import ExportIngest
 from sortdesk.streaming.runner import parquet_stream, start
 from sortdesk.streaming.tickets import BoardWorkload, CurrentPredictions, PredictionLog
@@ -88,7 +88,7 @@ def test_a_replayed_batch_loses_and_doubles_nothing(spark, odd_tables, odd_dir,
 
 def test_batches_of_a_stream_with_fresh_progress_are_not_taken_for_replays(spark, tmp_path):
     spark.range(3).write.parquet(f"{tmp_path}/inbox")
-    table, stream = VersionedTable(spark, f"{tmp_path}/table"), parquet_stream(spark, f"{tmp_path}/inbox", "id bigint")
+    table, stream = BatchTable(spark, f"{tmp_path}/table"), parquet_stream(spark, f"{tmp_path}/inbox", "id bigint")
     for progress in ("one", "one", "other"):
         start(stream, table.append, f"{tmp_path}/{progress}").awaitTermination()
     assert table.read().count() == 6
