@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sortdesk.functions import blocks, labels, stages
 from sortdesk.functions.phrases import SitePhrases
 from sortdesk.functions.text import strip_mail_artifacts
-from sortdesk.operators.names import HELPER_COLUMNS, NameList
+from sortdesk.operators.names import HELPER_COLUMNS, NameList, is_listed
 from sortdesk.schema import IDENTITY_COLUMNS, TICKET_COLUMNS, present_columns, require_columns
 from sortdesk.session import spread
 
@@ -51,21 +51,17 @@ class Cleaner:
             description = strip_mail_artifacts(description, self.phrases)
         return blocks.split_blocks(stages.preclean_body(description, corrected=self.corrected))
 
-    def open_heads(self) -> Column:
-        """The heads of a ticket's blocks that would be dropped if they were listed names."""
-        return blocks.open_heads(self.body_blocks)
-
     def with_body(self, tickets: DataFrame, names: NameList | None = None, within: Sequence[str] = ()) -> DataFrame:
         """Add ``body``: the description without its greeting, header and signature blocks.
 
         ``names`` is a fixed name list. Without it the tickets' own contacts are the list,
         separately for each value of the non-null ``within`` columns.
         """
-        return self._with_body(tickets, names, within).withColumnRenamed("_body", "body")
+        return self._with_body(tickets, names, within).withColumnRenamed("_body", "body").drop(*HELPER_COLUMNS)
 
     def with_description(self, tickets: DataFrame) -> DataFrame:
         """Add ``description``: the fully cleaned body."""
-        return self._with_body(tickets).withColumn("description", self._description).drop("_body")
+        return self._with_body(tickets).withColumn("description", self._description).drop("_body", *HELPER_COLUMNS)
 
     def with_text(
         self,
@@ -74,11 +70,17 @@ class Cleaner:
         within: Sequence[str] = (),
         *,
         keep_description: bool = False,
+        keep_heads: bool = False,
     ) -> DataFrame:
-        """Add ``combined_text``, which the models read. See :meth:`with_body` for the name list."""
+        """Add ``combined_text``, which the models read. See :meth:`with_body` for the name list.
+
+        On request, also add the cleaned ``description``, and the ``heads`` of the blocks that a name could remove.
+        """
         described = self._with_body(tickets, names, within).withColumn("_description", self._description)
         kept = {"description": F.col("_description")} if keep_description else {}
-        return described.withColumns({**kept, "combined_text": self._combined_text}).drop("_body", "_description")
+        kept |= {"heads": blocks.open_heads(F.col("_blocks"))} if keep_heads else {}
+        combined = described.withColumns({**kept, "combined_text": self._combined_text})
+        return combined.drop("_body", "_description", *HELPER_COLUMNS)
 
     def clean(self, tickets: DataFrame) -> DataFrame:
         """The model-ready table: identity, text, shifted labels and flags; one row per ticket."""
@@ -89,8 +91,12 @@ class Cleaner:
     def _with_body(self, tickets: DataFrame, names: NameList | None = None, within: Sequence[str] = ()) -> DataFrame:
         own_name = self.own_name() if names is None else None
         names = names or NameList(self.contact_names(tickets, within), tuple(within))
-        matched, is_name = names.match(tickets, self.open_heads, own_name)
-        return matched.withColumn("_body", blocks.message_text(self.body_blocks, is_name)).drop(*HELPER_COLUMNS)
+        matched = names.match(tickets, self.body_blocks, blocks.open_heads, own_name)
+        return matched.withColumn("_body", self._message)
+
+    @cached_property
+    def _message(self) -> Column:
+        return blocks.message_text(F.col("_blocks"), is_listed)
 
     @cached_property
     def _description(self) -> Column:
@@ -134,11 +140,12 @@ def named_blocks(tickets: DataFrame) -> DataFrame:
     cleaner = Cleaner()
     identity = present_columns(tickets, IDENTITY_COLUMNS)
 
-    def all_heads() -> Column:
-        return F.transform(cleaner.body_blocks, blocks.block_head)
+    def all_heads(body_blocks: Column) -> Column:
+        return F.transform(body_blocks, blocks.block_head)
 
-    matched, is_name = NameList(cleaner.contact_names(tickets)).match(tickets, all_heads, cleaner.own_name())
-    names = F.transform(all_heads(), lambda head: F.when(is_name(head), head))
+    contacts = NameList(cleaner.contact_names(tickets))
+    matched = contacts.match(tickets, cleaner.body_blocks, all_heads, cleaner.own_name())
+    names = F.transform(all_heads(F.col("_blocks")), lambda head: F.when(is_listed(head), head))
     return (
         matched.select(*identity, cleaner.own_name().alias("own_name"), F.posexplode(names).alias("block_no", "name"))
         .where("name IS NOT NULL")

@@ -1,29 +1,18 @@
-"""Look up block heads in a list of contact names of any length.
+"""Find the block heads that are on a list of contact names, by the same joins for a list of any length."""
 
-A list of checked, modest size travels with the plan as a hash table, and cleaning is then a plain
-map over the tickets. A longer one is joined.
-"""
-
-from base64 import b64encode
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sortdesk.functions.expressions import constant
-from sortdesk.schema import IDENTITY_COLUMNS, present_columns
-from sortdesk.session import spread
-
-# The session setting for the longest list that is sent to every task, at 16 bytes a name.
-MAX_INLINE_SETTING = "spark.sortdesk.maxInlineNames"
-MAX_INLINE_DEFAULT = 500_000
-_NAMES_PER_SLOT = 64
+from sortdesk.session import checkpoint, partitioned_once, spread
 
-HELPER_COLUMNS = ("_name_key", "_names")
+# Matches go back to their tickets by broadcast if there are no more than this, and by shuffle otherwise.
+MAX_BROADCAST_BYTES = 32 << 20
 
-IsName = Callable[[Column], Column]
+HELPER_COLUMNS = ("_blocks", "_names")
 
 
 def head_hashes(heads: Column) -> Column:
@@ -31,6 +20,11 @@ def head_hashes(heads: Column) -> Column:
     return F.array_distinct(F.transform(heads, lambda head: F.xxhash64(head)))
 
 
+def is_listed(head: Column) -> Column:
+    """Whether a head of a ticket from :meth:`NameList.match` is on the list."""
+    return F.array_contains("_names", head)
+
+
 @dataclass(frozen=True)
 class NameList:
     """Distinct rows of ``name``: one list, or one for each value of the non-null ``within`` columns."""
@@ -38,61 +32,38 @@ class NameList:
     rows: DataFrame
     within: tuple[str, ...] = ()
 
-    def match(self, tickets: DataFrame, heads: Callable[[], Column], listed: Column | None) -> tuple[DataFrame, IsName]:
-        """The tickets, perhaps with :data:`HELPER_COLUMNS`, and a test for their block heads.
+    def prepared(self) -> Self:
+        """The same list, hashed and partitioned once for the many batches of a stream."""
+        return replace(self, rows=partitioned_once(self._hashed, *self.within, "_head"))
 
-        ``heads`` builds the array of heads that will be tested. ``listed`` is a name that is
-        known to be on the list, such as the ticket's own contact.
-        """
-        if self._hash_table is None:
-            return self._join(tickets, heads(), listed)
-        slots, count = self._hash_table
-
-        def is_name(head: Column) -> Column:
-            return F.contains(F.get(slots, F.pmod(self._place(head), count)), self._digest(head))
-
-        return spread(tickets), is_name
-
-    def _place(self, name: Column | str) -> Column:
-        return F.hash(*self.within, name)
-
-    def _digest(self, name: Column | str) -> Column:
-        return F.unhex(F.md5(F.concat_ws("\n", *self.within, name)))
-
-    @cached_property
-    def _hash_table(self) -> tuple[Column, int] | None:
-        """Slots of 128-bit digests laid end to end, and their number; None if the list is too long."""
-        most = int(self.rows.sparkSession.conf.get(MAX_INLINE_SETTING, str(MAX_INLINE_DEFAULT)))
-        fetched = self.rows.select(self._place("name"), self._digest("name")).limit(most + 1).toArrow()
-        if fetched.num_rows > most:
-            return None
-        slots = [bytearray() for _ in range(fetched.num_rows // _NAMES_PER_SLOT + 1)]
-        for place, digest in zip(*(column.to_pylist() for column in fetched.columns)):
-            slots[place % len(slots)] += digest
-        return constant([b64encode(slot).decode() for slot in slots], "array<binary>"), len(slots)
-
-    def _join(self, tickets: DataFrame, heads: Column, listed: Column | None) -> tuple[DataFrame, IsName]:
-        """Only hashes of heads meet the list, and only the matches find their way back.
-
-        Most signatures carry the ticket's own contact, so those are few. A ticket then compares its
-        heads with the matched names themselves, which makes a unique key unnecessary. The hints
-        spare the text a sort, and rule out a broadcast on the strength of a low estimate.
+    def match(
+        self, tickets: DataFrame, blocks: Column, heads_of: Callable[[Column], Column], own_name: Column | None
+    ) -> DataFrame:
+        """Add ``_blocks``, computed once, and ``_names``: listed names that include all of its ``heads_of``.
+
+        ``own_name`` is known to be on the list. Most signatures carry it, so that few heads find a match here.
+        Only hashes of heads meet the list, and each at most once per partition of the tickets. They go back by
+        head and partition, so a head that a third of all tickets have is spread as evenly as the tickets are.
         """
-        known = F.array() if listed is None else F.array(listed)
-        # Identity columns spread the copies of one text over all tasks.
-        spreading = [*present_columns(tickets, IDENTITY_COLUMNS), *self.within]
-        keyed = tickets.withColumn("_name_key", F.xxhash64("initial_description", *spreading))
-        candidates = head_hashes(F.array_except(heads, known)).alias("heads")
-        # Adaptive execution splits a hot key, such as one message delivered over and over, only if both
-        # sides come straight from a shuffle. Grouping by the key's complement sees to that.
-        matches = (
-            keyed.select(F.bitwise_not("_name_key").alias("complement"), *self.within, candidates)
-            .select("complement", *self.within, F.explode_outer("heads").alias("head"))
-            .join(self.rows.withColumn("head", F.xxhash64("name")).hint("shuffle_hash"), [*self.within, "head"])
-            .groupBy("complement")
-            .agg(F.collect_set("name").alias("_names"))
-            .select(F.bitwise_not("complement").alias("_name_key"), "_names")
-            .hint("shuffle_hash")
-        )
-        names = F.concat(F.coalesce("_names", F.array()), known)
-        return keyed.join(matches, "_name_key", "left"), lambda head: F.array_contains(names, head)
+        known = F.array() if own_name is None else F.array(own_name)
+        marks = {
+            "_heads": head_hashes(F.array_except(heads_of(F.col("_blocks")), known)),
+            "_ticket": F.monotonically_increasing_id(),
+            "_part": F.spark_partition_id(),
+        }
+        split = checkpoint(spread(tickets).withColumn("_blocks", blocks).withColumns(marks))
+        key = [*self.within, "_head"]
+        heads = split.select("_ticket", "_part", *self.within, F.explode("_heads").alias("_head"))
+        listed = heads.drop("_ticket").distinct().join(self._hashed, key)
+        found = heads.join(listed, [*key, "_part"]).groupBy("_ticket").agg(F.collect_set("name").alias("_names"))
+        matched = split.join(_broadcast_if_small(checkpoint(found)), "_ticket", "left")
+        return matched.withColumn("_names", F.concat(F.coalesce("_names", F.array()), known)).drop(*marks)
+
+    @property
+    def _hashed(self) -> DataFrame:
+        return self.rows if "_head" in self.rows.columns else self.rows.withColumn("_head", F.xxhash64("name"))
+
+
+def _broadcast_if_small(matches: DataFrame) -> DataFrame:
+    size = matches.agg(F.sum(F.octet_length(F.array_join("_names", "")) + 16 * F.size("_names") + 48)).first()[0]
+    return F.broadcast(matches) if (size or 0) <= MAX_BROADCAST_BYTES else matches

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from sortdesk.operators.cleaning import Cleaner
 from sortdesk.operators.names import NameList, head_hashes
 from sortdesk.session import checkpoint
-from sortdesk.sources.keyed import KeyedTable
-from sortdesk.sources.versioned import VersionedTable
+from sortdesk.sources.outputs import BatchTable, KeyedTable
 
 
 class CleanTicketTable:
@@ -21,7 +20,7 @@ class CleanTicketTable:
     def __init__(self, spark: SparkSession, folder: str, cleaner: Cleaner) -> None:
         self._cleaner = cleaner
         self._tickets = KeyedTable(spark, f"{folder}/tickets", "row_id")
-        self._names = VersionedTable(spark, f"{folder}/names")
+        self._names = BatchTable(spark, f"{folder}/names")
 
     def read(self) -> DataFrame:
         """The loaded columns, ``combined_text`` and whether a later load has ``revised`` that text."""
@@ -46,17 +45,16 @@ class CleanTicketTable:
         due = load.withColumn("first_digest", F.lit(None).cast("string"))
         if self._tickets.exists():
             due = due.unionByName(self._affected_by(new_names).join(load.select("row_id"), "row_id", "left_anti"))
-        cleaned = self._cleaner.with_text(due, names)
+        cleaned = self._cleaner.with_text(due, names, keep_heads=True)
         bookkeeping = {
-            "head_hashes": head_hashes(self._cleaner.open_heads()),
+            "head_hashes": head_hashes(F.col("heads")),
             "first_digest": F.coalesce("first_digest", F.sha2("combined_text", 256)),
         }
-        self._tickets.merge(cleaned.withColumns(bookkeeping))
+        self._tickets.merge(cleaned.withColumns(bookkeeping).drop("heads"))
         self._names.append(new_names, label=load_name)
 
     def _affected_by(self, new_names: DataFrame) -> DataFrame:
         """The stored tickets with a block that opens with one of ``new_names``; the search reads no text."""
-        stored = self._tickets.read()
-        heads = stored.select("row_id", F.explode("head_hashes").alias("head"))
+        heads = self._tickets.all_versions().select("row_id", F.explode("head_hashes").alias("head"))
         hits = heads.join(new_names.select(F.xxhash64("name").alias("head")), "head", "left_semi")
-        return checkpoint(stored.drop("combined_text", "head_hashes").join(hits, "row_id", "left_semi"))
+        return checkpoint(self._tickets.read(hits).drop("combined_text", "head_hashes"))
