@@ -21,7 +21,7 @@ from sortdesk.session import build_session
 from sortdesk.sources.exports import Exports, report_rejected
 from sortdesk.sources.history import EXACT_CSV
 from sortdesk.sources.tickets import load_tickets
-from sortdesk.sources.versioned import VersionedTable
+from sortdesk.sources.outputs import VersionedTable
 from sortdesk.streaming.ingest import ExportIngest
 from sortdesk.streaming.runner import parquet_stream
 from sortdesk.streaming.tickets import BoardWorkload, CurrentPredictions, PredictionLog
@@ -92,7 +92,7 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score tickets with a saved bundle."""
-    predict(_desk(spark, args), args.tickets, args.name).write.parquet(args.output)
+    predict(_desk(spark, args), args.tickets, args.name, args.keep).write.parquet(args.output)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -125,7 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     fitting.add_argument("--cost", type=float, default=Settings.cost, help="C of the severity and impact models")
     fitting.add_argument("--resume-folder", help="keep the epochs here, and go on from them after a stop")
     splitting.add_argument("--train-share", type=float, default=TRAIN_SHARE)
-    splitting.add_argument("--history", help="the history's folder, if not the desk's own")
+    splitting.add_argument("--history", help="the history's .csv file or folder, if not the desk's own")
     streaming.add_argument("--output", required=True, help="the folder for the stream's tables and progress")
     streaming.add_argument("--every", help="keep running, e.g. '1 minute'; by default stop once caught up")
 
@@ -145,7 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     command(_release, on_desk, rules, fitting)
     command(_dashboard, on_desk, rules, splitting)
-    command(_predict, on_desk, writing)
+    command(_predict, on_desk, writing).add_argument("--keep", nargs="+", default=(), help="input columns to pass on")
     watch = command(_watch, on_desk, streaming)
     watch.add_argument("--contacts", required=True, help="a Parquet table whose contacts are the name list")
     watch.add_argument("--keep", choices=STREAMS, default="log", help="all predictions, the latest, or daily counts")

@@ -1,5 +1,6 @@
 """A desk's own wording: the form prompts, footers and notices that cleaning removes."""
 
+import json
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -36,6 +37,13 @@ class SitePhrases:
         table = collect_small(phrases.select(*Phrase._fields), MAX_PHRASES, "the phrase table")
         return cls(tuple(Phrase(**row) for row in table.to_pylist()))
 
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        return cls(tuple(map(Phrase._make, json.loads(text))))
+
+    def to_json(self) -> str:
+        return json.dumps(sorted(self.entries))
+
     def of_kind(self, kind: str) -> list[tuple[str, str]]:
         """The (phrase, replacement) pairs of one kind, in order of use."""
         return [(e.phrase, e.replacement) for e in sorted(self.entries) if e.kind == kind]

@@ -1,5 +1,6 @@
 """Text encoders: the interface that every job uses, and the mean-of-token-vectors encoder."""
 
+import hashlib
 import unicodedata
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -48,6 +49,10 @@ BOARD_WINDOW = TokenWindow(256, keep_end=False)
 class Encoder(Protocol):
     """Turns a batch of texts into one vector each. Instances are sent to the executors."""
 
+    @property
+    def digest(self) -> str:
+        """A hash of everything that the vectors depend on."""
+
     def embed(self, texts: pa.Array, windows: Sequence[TokenWindow]) -> list[np.ndarray]:
         """For each window, a matrix with one row per text. A null text counts as empty."""
 
@@ -106,6 +111,11 @@ class MeanEncoder:
             raise InputError(f"token vectors may take {MAX_VOCABULARY_BYTES:,} bytes at most")
         return cls(row_of, table["token_id"].to_numpy().astype(np.int64), vectors)
 
+    @cached_property
+    def digest(self) -> str:
+        tokens = ascii(sorted(self.row_of.items())).encode()
+        return hashlib.sha256(tokens + self.vectors.astype("<f8").tobytes()).hexdigest()
+
     @property
     def padding_id(self) -> int:
         return int(self.token_ids[self.row_of[PAD]])

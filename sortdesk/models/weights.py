@@ -10,8 +10,9 @@ from typing import Any, Self
 
 import numpy as np
 
-from sortdesk.models.encoder import DEFAULT_TOKEN_LIMIT
-from sortdesk.schema import LEVEL_TARGETS
+from sortdesk.functions.phrases import SitePhrases
+from sortdesk.models.encoder import DEFAULT_TOKEN_LIMIT, Encoder
+from sortdesk.schema import LEVEL_TARGETS, InputError
 
 NORM_EPSILON = 1e-5
 CLASS_PAIRS = ((0, 1), (0, 2), (1, 2))
@@ -74,8 +75,8 @@ class PairwiseSvm:
 class Bundle:
     """The three models of the cascade, with the settings that scoring has to repeat.
 
-    ``loss_curve`` has a row of step, training loss and validation loss for each epoch of the board
-    network, if the bundle was trained here.
+    A bundle that was trained here also has the ``phrases`` that its texts were cleaned with, the
+    ``encoder_digest``, and a ``loss_curve``: step, training loss and validation loss per epoch.
     """
 
     board: BoardHead
@@ -85,6 +86,8 @@ class Bundle:
     corrected_rules: bool = False
     trained_rows: int = 0
     loss_curve: np.ndarray | None = None
+    phrases: SitePhrases | None = None
+    encoder_digest: str | None = None
 
     @classmethod
     def from_record(cls, record: Record) -> Self:
@@ -96,6 +99,8 @@ class Bundle:
             corrected_rules=bool(record.get("corrected_rules", False)),
             trained_rows=int(record.get("trained_rows", 0)),
             loss_curve=np.array(record["loss_curve"]) if "loss_curve" in record else None,
+            phrases=SitePhrases.from_json(record["phrases"]) if record.get("phrases") else None,
+            encoder_digest=record.get("encoder_digest"),
         )
 
     def to_record(self) -> Record:
@@ -107,4 +112,11 @@ class Bundle:
             "corrected_rules": self.corrected_rules,
             "trained_rows": self.trained_rows,
             **({} if self.loss_curve is None else {"loss_curve": self.loss_curve}),
+            **({} if self.phrases is None else {"phrases": self.phrases.to_json()}),
+            **({} if self.encoder_digest is None else {"encoder_digest": self.encoder_digest}),
         }
+
+    def check_encoder(self, encoder: Encoder) -> None:
+        """Refuse an encoder other than the one in training, whose vectors would silently mean something else."""
+        if self.encoder_digest is not None and self.encoder_digest != encoder.digest:
+            raise InputError("the model was trained with another encoder")

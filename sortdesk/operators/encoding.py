@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sortdesk.models.arrays import to_lists
-from sortdesk.models.encoder import Encoder, MeanEncoder, TokenBatch, TokenWindow
+from sortdesk.models.encoder import DEFAULT_TOKEN_LIMIT, Encoder, MeanEncoder, TokenBatch, TokenWindow
 from sortdesk.session import spread
 
 
@@ -38,6 +38,21 @@ def embedding(text: Column | str, encoder: Encoder, window: TokenWindow = TokenW
     return F.get(embeddings(text, encoder, [window]), 0)
 
 
+def with_transformer_embedding(
+    tickets: DataFrame, model_path: str, tokenizer_path: str, token_limit: int = DEFAULT_TOKEN_LIMIT
+) -> DataFrame:
+    """Add to cleaned tickets the ``embedding`` that an ONNX model gives their first token.
+
+    A text is cut to ``token_limit`` tokens, or 512 if that is less, the opening and closing ones included.
+    """
+    # ONNX Runtime is an optional dependency.
+    from sortdesk.models.transformer import TransformerEncoder
+
+    encoder = TransformerEncoder.from_files(tickets.sparkSession, model_path, tokenizer_path)
+    vector = embedding("combined_text", encoder, TokenWindow(token_limit))
+    return tickets.withColumn("embedding", vector.cast("array<float>"))
+
+
 def vocabulary_rows(text: Column | str, encoder: MeanEncoder, window: TokenWindow) -> Column:
     """A text's unpadded tokens as row numbers of the encoder's vectors, for fine-tuning them."""
     return map_batches(lambda texts: encoder.tokenize(texts, window).to_arrow(), "array<int>", text)

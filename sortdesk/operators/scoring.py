@@ -117,6 +117,8 @@ def with_features(tickets: DataFrame, encoder: Encoder, head: BoardHead, **token
 
 def _cascade_outputs(encoder: Encoder, bundles: Sequence[Bundle]) -> Column:
     """For each bundle: the board scores, the severity margins and the impact margins."""
+    for bundle in bundles:
+        bundle.check_encoder(encoder)
 
     def run(texts: pa.Array, source_flags: pa.Array) -> pa.Array:
         boards, vectors = _encode(texts, encoder, [b.board for b in bundles], [b.token_limit for b in bundles])

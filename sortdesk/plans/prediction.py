@@ -1,5 +1,6 @@
 """Predict board, severity and impact for raw tickets."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -9,10 +10,10 @@ from sortdesk.models.encoder import Encoder
 from sortdesk.models.weights import Bundle
 from sortdesk.operators.cleaning import Cleaner
 from sortdesk.operators.names import NameList
+from sortdesk.operators.ranking import with_row_number
 from sortdesk.operators.scoring import PREDICTION_COLUMNS, score
 from sortdesk.plans.desk import Desk
-from sortdesk.schema import IDENTITY_COLUMNS, present_columns
-from sortdesk.session import checkpoint
+from sortdesk.schema import IDENTITY_COLUMNS, TEXT_COLUMNS, present_columns, require_columns
 from sortdesk.sources.tickets import TicketSource
 
 
@@ -27,12 +28,15 @@ class Predictor:
 
     @classmethod
     def load(cls, desk: Desk, model_name: str) -> Self:
+        """A bundle that has its own phrases is applied with those, and one from elsewhere with the desk's."""
         bundle = desk.models.load(model_name)
-        return cls(desk.with_rules(corrected=bundle.corrected_rules).cleaner, desk.encoder, bundle)
+        bundle.check_encoder(desk.encoder)
+        cleaner = Cleaner(bundle.phrases or desk.cleaner.phrases, bundle.corrected_rules)
+        return cls(desk.cleaner if cleaner == desk.cleaner else cleaner, desk.encoder, bundle)
 
     def with_contacts_of(self, tickets: DataFrame) -> Self:
         """Fix the name list, so that a ticket's prediction no longer depends on its batch."""
-        return replace(self, names=NameList(checkpoint(self.cleaner.contact_names(tickets))))
+        return replace(self, names=NameList(self.cleaner.contact_names(tickets)).prepared())
 
     def __call__(self, tickets: DataFrame, *keep: str) -> DataFrame:
         """The ``keep`` columns of every ticket, and its three labels with their probabilities."""
@@ -40,8 +44,18 @@ class Predictor:
         return score(cleaned, self.encoder, self.bundle).select(*keep, *PREDICTION_COLUMNS)
 
 
-def predict(desk: Desk, source: TicketSource, model_name: str) -> DataFrame:
-    """Score every ticket of ``source`` with a saved bundle. Only the five text columns are needed."""
+def predict(desk: Desk, source: TicketSource, model_name: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Score every ticket of ``source`` with a saved bundle. Only the five text columns are needed.
+
+    The result has the input's identity columns, those named in ``keep`` and ``ticketnbr``. An input without
+    identity is numbered as ``row_no``, from 0 in the order given, and gets its five text columns back.
+    """
     predictor = Predictor.load(desk, model_name)
     tickets = desk.load(source, for_training=False)
-    return predictor(tickets, *present_columns(tickets, IDENTITY_COLUMNS), "ticketnbr")
+    keep = [name.lower() for name in keep]
+    require_columns(tickets, keep)
+    identity = present_columns(tickets, IDENTITY_COLUMNS)
+    if not identity:
+        tickets, identity = with_row_number(tickets, "row_no"), ["row_no", *TEXT_COLUMNS]
+    columns = list(dict.fromkeys([*identity, *keep, "ticketnbr"]))
+    return predictor(tickets, *columns)

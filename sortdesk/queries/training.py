@@ -1,5 +1,7 @@
 """Fit single models or the whole cascade on the labelled tickets."""
 
+from datetime import date
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +14,18 @@ from sortdesk.operators import scoring
 from sortdesk.operators.cross_validation import CrossValidation, tune_settings
 from sortdesk.operators.encoding import embedding
 from sortdesk.plans import cascade, linear, training
+from sortdesk.plans.backtest import backtest
 from sortdesk.plans.desk import Desk
 from sortdesk.plans.prediction import predict
 from sortdesk.queries.history import started_dashboard_history, started_run_history
 from sortdesk.queries.tables import Tables
 from sortdesk.schema import BOARDS, TRAIN, VALID
 from sortdesk.session import checkpoint, scratch_folder
+from sortdesk.sources.history import RunHistory
 from sortdesk.sources.model_store import ModelStore
 
 FINE_TUNING = Schedule(frozen_epochs=6, tuned_epochs=12)
+QUARTERS = [date(2024, month, 1) for month in (1, 4, 7, 10)]
 
 
 def _on_known_boards(tables: Tables) -> DataFrame:
@@ -44,7 +49,7 @@ def train_board_head(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_board(Tables(spark, data_dir), Schedule())
 
 
-def finetune_board_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_board_token_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six epochs on the frozen encoder, then twelve that train its token vectors too; predict with the best."""
     return _train_board(Tables(spark, data_dir), FINE_TUNING)
 
@@ -159,6 +164,29 @@ def dashboard_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear.dashboard_run(desk, tables.path("tickets"), "Train_Test")
 
 
+def continue_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point one run of each kind at a history that is a single CSV file, and read both files back.
+
+    The metrics file has its columns in reverse order, so the new row has to be matched to them by name.
+    """
+    tables = Tables(spark, data_dir)
+    desk, earlier_runs = tables.new_desk(), tables.read("run_history")
+    metrics = RunHistory(spark, desk.path("metrics.csv"))
+    metrics.append(earlier_runs.select(earlier_runs.columns[::-1]))
+    dashboard = started_dashboard_history(tables, desk.path("dashboard.csv"))
+    training.evaluate(desk, tables.path("tickets"), "Train_Test_1", history_path=metrics.path)
+    linear.dashboard_run(desk, tables.path("tickets"), "Train_Test", history_path=dashboard.path)
+    metric_rows = metrics.read().select(F.lit("metrics").alias("history"), "*")
+    dashboard_rows = dashboard.read().select(F.lit("dashboard").alias("history"), "*")
+    return metric_rows.unionByName(dashboard_rows, allowMissingColumns=True)
+
+
+def backtest_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How cascades fitted at the start of each quarter of 2024 score in that quarter and all later ones."""
+    tables = Tables(spark, data_dir)
+    return backtest(tables.new_desk(), tables.path("tickets"), QUARTERS)
+
+
 def ten_fold_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-linear cascade's ten-fold scores for impact and severity, and held-out scores for board."""
     tables = Tables(spark, data_dir)

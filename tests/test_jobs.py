@@ -3,7 +3,7 @@
 import json
 import random
 from dataclasses import replace
-from datetime import datetime
+from datetime import UTC, date, datetime
 
 import numpy as np
 import pytest
@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from sortdesk import cli
 from sortdesk.models import passes
 from sortdesk.models.board import Schedule
+from sortdesk.operators.cleaning import Cleaner
 from sortdesk.operators.run_summary import RUN_TIME_FORMAT
 from sortdesk.plans import linear, training
+from sortdesk.plans.backtest import backtest
 from sortdesk.plans.cascade import Settings
 from sortdesk.plans.prediction import predict
 from sortdesk.queries import files as file_queries
@@ -21,7 +23,7 @@ from sortdesk.queries import training as training_queries
 from sortdesk.queries.history import started_dashboard_history, started_run_history
 from sortdesk.schema import PREDICTED, TARGETS, InputError
 from sortdesk.sources.history import RunHistory
-from sortdesk.sources.versioned import VersionedTable
+from sortdesk.sources.outputs import BatchTable, VersionedTable
 from tests.support import made_up
 from tests.support import plain_models as plain
 from tests.support.compare import assert_same_rows, read_rows
@@ -55,6 +57,42 @@ def test_the_reloaded_bundle_repeats_the_in_sample_predictions(odd_tables, corre
     assert desk.table("rejected_tickets").read().count() == 200
 
 
+def test_a_bundle_brings_its_phrases_and_refuses_another_encoder(odd_tables):
+    desk, messages = odd_tables.new_desk(), odd_tables.read("new_tickets")
+    training.train(desk, odd_tables.read("tickets"), "m", QUICK)
+    assert_same_rows(predict(replace(desk, cleaner=Cleaner()), messages, "m"), predict(desk, messages, "m"))
+    equally_wide = desk.encoder.with_vectors(desk.encoder.vectors[::-1])
+    with pytest.raises(InputError, match="another encoder"):
+        predict(replace(desk, encoder=equally_wide), messages, "m")
+
+
+def test_a_backtest_scores_each_period_with_every_earlier_model(odd_tables, odd_dir):
+    desk, days = odd_tables.new_desk(), [date(2024, 7, 1), date(2024, 1, 1)]
+    found = backtest(desk, odd_tables.read("tickets"), days, QUICK).collect()
+    tickets = [ticket for ticket in read_rows(odd_dir, "tickets") if ticket["sr_board_recid"] in (36, 41, 43)]
+    entered = [ticket["date_entered"].astimezone(UTC).date() for ticket in tickets if ticket["date_entered"]]
+    by_july, by_january = (sum(day < cutoff for day in entered) for cutoff in days)
+    sizes = [
+        ("2024-01-01", "2024-01-01", by_january, by_july - by_january),
+        ("2024-01-01", "2024-07-01", by_january, len(entered) - by_july),
+        ("2024-07-01", "2024-07-01", by_july, len(entered) - by_july),
+    ]
+    assert_same_rows([row[:5] for row in found], [(*row[:2], target, *row[2:]) for row in sizes for target in TARGETS])
+    assert all(row.accuracy > 0.8 and (row.custom_metric is None) == (row.target == "board") for row in found)
+    assert desk.table("undated_tickets").read().count() == len(tickets) - len(entered)
+    with pytest.raises(InputError, match="before 2020-01-01"):
+        backtest(desk, odd_tables.read("tickets"), [date(2020, 1, 1)], QUICK)
+
+
+def test_both_history_files_are_continued(spark, odd_tables, odd_dir):
+    both = training_queries.continue_history_files(spark, odd_dir)
+    earlier, is_new = odd_tables.read("run_history"), F.col("model_name").startswith("Train_Test")
+    assert_same_rows(both.where(~is_new).where("history = 'metrics'").select(earlier.columns), earlier)
+    counts = [("metrics", False, 3), ("metrics", True, 1), ("dashboard", False, 3), ("dashboard", True, 1)]
+    assert_same_rows(both.groupBy("history", is_new).count(), counts)
+    assert sorted(file.rpartition("/")[2] for file in both.inputFiles()) == ["dashboard.csv", "metrics.csv"]
+
+
 def test_losing_all_cached_rows_between_passes_changes_nothing(spark, odd_tables, monkeypatch):
     """Cached blocks are what a lost executor takes with it."""
     desk, tickets, add = odd_tables.new_desk(), odd_tables.read("tickets"), passes._add
@@ -182,7 +220,7 @@ def test_command_line_from_evaluation_to_a_stream(spark, odd_tables, tmp_path, c
     assert cli.main(["predict", f"{tmp_path}/inbox", "--output", f"{tmp_path}/batch", *desk]) == 0
     contacts = ["--contacts", odd_tables.path("new_tickets")]
     assert cli.main(["watch", f"{tmp_path}/inbox", "--output", f"{tmp_path}/stream", *contacts, *desk]) == 0
-    streamed = VersionedTable(spark, f"{tmp_path}/stream/predictions").read()
+    streamed = BatchTable(spark, f"{tmp_path}/stream/predictions").read()
     assert_same_rows(streamed, spark.read.parquet(f"{tmp_path}/batch"))
 
 

@@ -134,14 +134,21 @@ def test_all_labels_of_every_delivery(spark, any_dir):
 def test_prediction_needs_only_the_text_columns_and_a_known_model(odd_tables):
     desk, messages = odd_tables.new_desk(with_saved_models=True), odd_tables.read("new_tickets")
     bare = messages.select(*(F.col(name).alias(name.title()) for name in TEXT_COLUMNS))
-    expected = predict(desk, messages, "legacy").select(F.lit(0), *PREDICTION_COLUMNS)
-    assert_same_rows(predict(desk, bare, "legacy"), expected)
+    expected = predict(desk, messages, "legacy", keep=TEXT_COLUMNS).select(*TEXT_COLUMNS, F.lit(0), *PREDICTION_COLUMNS)
+    assert_same_rows(predict(desk, bare, "legacy").drop("row_no"), expected)
     with pytest.raises(InputError, match="source"):
         predict(desk, bare.drop("source"), "legacy")
     with pytest.raises(InputError, match="'absent'"):
         predict(desk, bare, "absent")
 
 
+def test_answers_for_a_table_without_a_key_line_up_with_its_rows(spark, any_dir, session_settings):
+    session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    in_order = sorted(plain_desk(any_dir).scored("new_tickets"), key=lambda t: (t["received_at"], t["message_id"]))
+    expected = [(number, *map(t.get, TEXT_COLUMNS), 0, *t["prediction"]) for number, t in enumerate(in_order)]
+    assert_same_rows(scoring.predict_unkeyed_tickets(spark, any_dir), expected)
+
+
 def test_each_bundle_is_scored_with_its_own_token_limit(odd_tables):
     tickets = odd_tables.read("tickets").selectExpr("row_id", "source", "initial_description AS combined_text")
     bundles = {"short": replace(odd_tables.bundles["prod"], token_limit=4), "long": odd_tables.bundles["legacy"]}

@@ -1,69 +1,99 @@
-"""A caller-supplied transformer as the encoder, with a made-up network in the place of the ONNX session."""
+"""The sample transformer, run through ONNX Runtime, against the same network worked out from its plain weights."""
 
 from dataclasses import replace
-from types import SimpleNamespace
 
 import numpy as np
 import pytest
-from pyspark.errors import PythonException
-from tokenizers import BertWordPieceTokenizer
+from tokenizers import Tokenizer
 
 from sortdesk.models.board import Schedule
 from sortdesk.models.encoder import TokenWindow
 from sortdesk.models.transformer import TransformerEncoder
-from sortdesk.operators.encoding import embedding
+from sortdesk.operators.encoding import embedding, with_transformer_embedding
 from sortdesk.plans.cascade import Settings
 from sortdesk.plans.prediction import predict
 from sortdesk.plans.training import train
-from sortdesk.schema import InputError
-from tests.support import made_up
-from tests.support.plain_models import PlainEncoder, accuracy
+from sortdesk.queries.scoring import embed_with_transformer
+from sortdesk.schema import PREDICTED, TARGETS, InputError
+from tests.support.compare import assert_same_rows, read_rows
+from tests.support.plain_desk import plain_desk
 
-VOCABULARY = made_up.vocabulary()
-PROJECTION = np.random.default_rng(0).normal(size=(made_up.WIDTH, 40))
 
+@pytest.fixture(scope="module")
+def files(data_dir, tmp_path_factory):
+    """The paths of the model and the tokenizer."""
+    folder = tmp_path_factory.mktemp("transformer")
+    for row in read_rows(data_dir, "transformer_files"):
+        (folder / row["file_name"]).write_bytes(row["content"])
+    return f"{folder}/model.onnx", f"{folder}/tokenizer.json"
 
-@pytest.fixture
-def encoder(spark, tmp_path):
-    vectors = np.array([row["vector"] for row in VOCABULARY]) @ PROJECTION
 
-    def run(_, inputs):
-        """The first token takes the mean of all unmasked tokens; the others keep their own vectors."""
-        hidden, mask = vectors[inputs["input_ids"]], inputs["attention_mask"][:, :, None]
-        hidden[:, 0] = (hidden * mask).sum(axis=1) / mask.sum(axis=1)
-        return [hidden]
+@pytest.fixture(scope="module")
+def first_token_vector(data_dir, files):
+    """Works out the network for one list of tokens, without padding."""
+    tensors = read_rows(data_dir, "transformer_weights")
+    weights = {row["tensor_name"]: np.reshape(row["numbers"], row["shape"]) for row in tensors}
+    ids = Tokenizer.from_file(files[1]).get_vocab()
 
-    class MadeUpTransformer(TransformerEncoder):
-        _model = SimpleNamespace(
-            get_inputs=lambda: [SimpleNamespace(name="input_ids"), SimpleNamespace(name="attention_mask")],
-            get_outputs=lambda: [SimpleNamespace(name="last_hidden_state")],
-            run=run,
-        )
+    def dense(name, x):
+        return x @ weights[f"{name}.weight"].T + weights[f"{name}.bias"]
 
-    (tmp_path / "model.onnx").touch()
-    BertWordPieceTokenizer({row["token"]: place for place, row in enumerate(VOCABULARY)}).save(f"{tmp_path}/words.json")
-    return MadeUpTransformer.from_files(spark, f"{tmp_path}/model.onnx", f"{tmp_path}/words.json", texts_per_call=3)
+    def norm(name, x):
+        standard = (x - x.mean(axis=1, keepdims=True)) / np.sqrt(x.var(axis=1, keepdims=True) + 1e-5)
+        return standard * weights[f"{name}.gain"] + weights[f"{name}.bias"]
+
+    def attend(queries, keys, values):
+        shares = np.exp(queries @ keys.T / 4)
+        return shares @ values / shares.sum(axis=1, keepdims=True)
+
+    def vector(tokens):
+        x = norm("input_norm", weights["token"][[ids[token] for token in tokens]] + weights["position"][: len(tokens)])
+        for layer in ("layer0.", "layer1."):
+            heads = (np.hsplit(dense(layer + name, x), 4) for name in ("query", "key", "value"))
+            x = norm(layer + "mix_norm", x + dense(layer + "mix", np.hstack(list(map(attend, *heads)))))
+            x = norm(layer + "down_norm", x + dense(layer + "down", dense(layer + "up", x).clip(min=0)))
+        return dense("output", x[0])
+
+    return vector
+
+
+def test_vectors_of_all_sample_tickets(spark, data_dir, first_token_vector):
+    desk, result = plain_desk(data_dir), embed_with_transformer(spark, data_dir)
+    tickets = sorted(desk.cleaned("tickets"), key=lambda ticket: ticket["row_id"])
+    expected = [first_token_vector(desk.encoder.truncated(ticket["combined_text"])) for ticket in tickets]
+    found = result.toArrow().sort_by("row_id")
+    assert result.dtypes == [("row_id", "bigint"), ("embedding", "array<float>")]
+    assert found["row_id"].to_pylist() == [ticket["row_id"] for ticket in tickets]
+    assert np.allclose(np.stack(found["embedding"].to_numpy()), expected, atol=1e-3)
 
 
 @pytest.mark.parametrize("keep_end", [False, True])
-def test_a_vector_does_not_depend_on_padding_or_neighbours(frame, encoder, keep_end):
+def test_a_vector_does_not_depend_on_padding_or_neighbours(spark, frame, data_dir, files, first_token_vector, keep_end):
     texts = ["router " * 50, None, "a b c d", "", "Printer!", "a b c d e", "a b c", "laptop invoice team"]
-    rows = frame([{"summary": text} for text in texts]).coalesce(1)
-    vectors = rows.select(embedding("summary", encoder, TokenWindow(6, keep_end))).toArrow()[0].to_pylist()
-    plain = PlainEncoder(VOCABULARY)
-    expected = [plain.mean((plain.truncated if keep_end else plain.clipped)(t or "", 6)) @ PROJECTION for t in texts]
-    assert np.allclose(vectors, expected, atol=1e-5)
-
-
-def test_the_cascade_trains_and_predicts_on_a_transformer(odd_tables, encoder):
-    desk, tickets = replace(odd_tables.new_desk(), encoder=encoder), odd_tables.read("tickets")
-    bundle = train(desk, tickets, "deep", Settings(Schedule(frozen_epochs=6, batch_size=16))).bundle
-    assert bundle.severity.weights.shape == (3, 48)
-    known = predict(desk, tickets, "deep").join(tickets, "row_id").where("sr_board_recid >= 36")
-    assert accuracy(known.select("sr_board_recid", "board_predicted").collect()) > 0.85
-    with pytest.raises(PythonException, match="another width"):
-        predict(replace(desk, encoder=odd_tables.encoder), tickets, "deep").collect()
-    with pytest.raises(ValueError, match="fine-tuned"):
+    rows, encoder = frame([{"summary": text} for text in texts]), TransformerEncoder.from_files(spark, *files, 3)
+    vectors = rows.coalesce(1).select(embedding("summary", encoder, TokenWindow(6, keep_end))).toArrow()[0].to_pylist()
+    plain = plain_desk(data_dir).encoder
+    expected = [first_token_vector((plain.truncated if keep_end else plain.clipped)(text or "", 6)) for text in texts]
+    assert np.allclose(vectors, expected, atol=1e-3)
+
+
+def test_the_token_limit_stops_at_512(frame, data_dir, files, first_token_vector):
+    text = "the printer is down " * 200
+    [row] = with_transformer_embedding(frame([{"combined_text": text}]), *files, token_limit=9000).collect()
+    assert np.allclose(row.embedding, first_token_vector(plain_desk(data_dir).encoder.truncated(text, 512)), atol=1e-3)
+
+
+def test_the_cascade_trains_and_predicts_on_a_transformer(spark, odd_tables, files):
+    desk = replace(odd_tables.new_desk(), encoder=TransformerEncoder.from_files(spark, *files))
+    tickets = odd_tables.read("tickets")
+    bundle, in_sample = train(desk, tickets, "deep", Settings(Schedule(frozen_epochs=3, batch_size=16)))
+    assert bundle.severity.weights.shape == (3, 776)
+    reloaded = predict(desk, tickets, "deep", keep=["sr_board_recid"]).where("sr_board_recid >= 36")
+    labels = reloaded.select("row_id", *(f"{target}_predicted" for target in TARGETS))
+    assert_same_rows(labels, in_sample.select("row_id", *PREDICTED))
+    with pytest.raises(InputError, match="another encoder"):
+        predict(replace(desk, encoder=odd_tables.encoder), tickets, "deep")
+    with pytest.raises(InputError, match="fine-tuned"):
         train(desk, tickets, "deep", Settings(Schedule(tuned_epochs=1)))
 
 
