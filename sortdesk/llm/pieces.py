@@ -1,6 +1,5 @@
 """SentencePiece encoding that keeps each piece's place in the original text, and decoding."""
 
-import re
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from sortdesk.llm.piece_normalizer import SPACE_SYMBOL, CharacterMap, Normalizer
+from sortdesk.llm.piece_normalizer import CharacterMap, Normalizer
 from sortdesk.llm.support.batches import append_columns
 from sortdesk.llm.support.text import or_empty
 from sortdesk.schema import InputError
@@ -18,17 +17,13 @@ from sortdesk.sources.storage import qualify, read_bytes
 
 # Field numbers in a model file: of the model, of its trainer settings and of its normaliser settings.
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
-_MODEL_TYPE, _WHITESPACE_AS_SUFFIX = 3, 24
+_WHITESPACE_AS_SUFFIX = 24
 _CHARACTER_MAP, _DUMMY_PREFIX, _REMOVE_EXTRA_WHITESPACES, _ESCAPE_WHITESPACES = 2, 3, 4, 5
-# The field that gives a piece's type, the type of user-defined symbols, and the model type of BPE.
-_PIECE_TYPE, _USER_DEFINED, _BPE = 3, 4, 2
+# The field that gives a piece's type, and the type of user-defined symbols.
+_PIECE_TYPE, _USER_DEFINED = 3, 4
 # Appended to a model file, this overrides its normaliser with one that has no rules, prefix or trimming.
 _NO_NORMALIZATION = bytes.fromhex("1a06 1200 1800 2000")
 
-# Each worker remembers the pieces of this many words of up to this many bytes.
-CACHED_WORDS, CACHED_WORD_BYTES = 400_000, 48
-_SPACES_AND_WORD = re.compile(b" *+[^ ]+| +")
-
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The numbers and values of a Protocol Buffers message's fields."""
@@ -53,21 +48,6 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
             at += size
 
 
-class _WordPieces(dict):
-    """The packed ids of words, segmented on first sight."""
-
-    def __init__(self, segmenter: SentencePieceProcessor) -> None:
-        self._segmenter = segmenter
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self._segmenter.encode(word), np.int32).tobytes()
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        if len(word) <= CACHED_WORD_BYTES:
-            self[word] = ids
-        return ids
-
-
 class PieceModel:
     """One model file. Texts are normalised and aligned here; the library only segments the result."""
 
@@ -89,9 +69,6 @@ class PieceModel:
             raise InputError("only models that mark a space at the start of a piece are supported")
         if rules and any(piece.get(_PIECE_TYPE) == _USER_DEFINED for piece in pieces):
             raise InputError("models that shield user-defined symbols from their character map are not supported")
-        # Merges cannot cross the start of a word unless some piece does, so words can be segmented one by one.
-        crosses_words = any(b" " in piece[1].replace(SPACE_SYMBOL, b" ").lstrip(b" ") for piece in pieces)
-        self._by_word = trainer.get(_MODEL_TYPE) == _BPE and not crosses_words
         library = SentencePieceProcessor(model_proto=content)
         self.begin_id, self.end_id, self._unknown_id = library.bos_id(), library.eos_id(), library.unk_id()
         self._piece_bytes = np.array([1 if library.is_byte(n) else len(piece[1]) for n, piece in enumerate(pieces)])
@@ -104,15 +81,10 @@ class PieceModel:
     def _segmenter(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._content + _NO_NORMALIZATION)
 
-    @cached_property
-    def _word_pieces(self) -> _WordPieces:
-        return _WordPieces(self._segmenter)
-
     def encode(self, source: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The n ids of a text, and the n + 1 byte offsets in it at which they start and end."""
         text, origins = self.normalizer.normalize(source)
-        words = _SPACES_AND_WORD.findall(text.replace(SPACE_SYMBOL, b" ")) if self._by_word else [text]
-        ids = np.frombuffer(b"".join(map(self._word_pieces.__getitem__, words)), np.int32)
+        ids = np.asarray(self._segmenter.encode_as_numpy(text), np.int32)
         sizes = self._piece_bytes.take(ids)
         if self._unknown_id in ids:
             sizes = [len(piece.encode()) for piece in self._segmenter.encode_as_pieces(text.decode())]
@@ -132,12 +104,14 @@ class PieceTokenizer:
         self._begin_id, self._end_id = model.begin_id, model.end_id
         self._model = spark.sparkContext.broadcast(model)
 
-    def encode(self, rows: DataFrame, text: str = "text", *, begin: bool = False, end: bool = True) -> DataFrame:
+    def encode(
+        self, rows: DataFrame, text: str = "text", *, begin: bool = False, end: bool = True, decoded: bool = False
+    ) -> DataFrame:
         """Add ``token_ids``, equal to the sentencepiece library's, and ``token_offsets``.
 
         Token i came from bytes ``token_offsets[i]`` up to ``token_offsets[i + 1]`` of the UTF-8 text as it
         was before normalisation. The begin and end ids have empty spans. Where one character gives several
-        tokens, the last of them has its span.
+        tokens, the last of them has its span. With ``decoded``, the same pass also does :meth:`decode`.
 
         Texts are encoded whole, whatever their length. Null counts as empty and gives only the begin and
         end ids asked for; invalid UTF-8 reads as U+FFFD. Every row stays, repeats included, and columns
@@ -154,10 +128,12 @@ class PieceTokenizer:
                 ids, offsets = shared.value.encode(source)
                 all_ids.append(np.concatenate([before, ids, after]))
                 all_offsets.append(np.concatenate([offsets[: len(before)], offsets, offsets[-1:][: len(after)]]))
-            return [_lists(all_ids), _lists(all_offsets)]
+            round_trip = [pa.array(map(shared.value.decode, all_ids), pa.string())] if decoded else []
+            return [_lists(all_ids), _lists(all_offsets), *round_trip]
 
         source_bytes = F.make_valid_utf8(or_empty(text)).cast("binary")
-        return append_columns(rows, source_bytes, compute, "token_ids array<int>, token_offsets array<int>")
+        columns = "token_ids array<int>, token_offsets array<int>" + (", decoded string" if decoded else "")
+        return append_columns(rows, source_bytes, compute, columns)
 
     def decode(self, rows: DataFrame, ids: str = "token_ids") -> DataFrame:
         """Add ``decoded``, the library's text for each list of ids, replacing a column of that name.

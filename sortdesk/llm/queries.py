@@ -51,7 +51,7 @@ def with_token_digests(documents: DataFrame, tokenizer_dir: str | None = None) -
     if not folder:
         raise InputError(f"set TOKENIZER_DIR to the folder that holds {PIECE_MODEL}")
     tokenizer = PieceTokenizer(documents.sparkSession, f"{folder}/{PIECE_MODEL}")
-    return tokenizer.decode(tokenizer.encode(documents)).withColumns(
+    return tokenizer.encode(documents, decoded=True).withColumns(
         {
             "n_tokens": F.size("token_ids").cast("bigint"),
             "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256),
