@@ -165,7 +165,9 @@ def read_archive(spark: SparkSession, folder: str, *, payloads: bool = True) ->
                     yield record if payloads else record._replace(payload=None)
 
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    records = map_tuples(read_manifest(spark, folder).repartition(tasks), read, RECORD_COLUMNS)
+    # Spark would take the records to be as small as the list of files, and broadcast them. This hides its size.
+    files = spark.createDataFrame(read_manifest(spark, folder).rdd, MANIFEST_COLUMNS)
+    records = map_tuples(files.repartition(tasks), read, RECORD_COLUMNS)
     return records if payloads else records.drop("payload")
 
 
