@@ -1,4 +1,4 @@
-"""From raw documents to token ids in training order.
+"""From raw documents to the token ids of a deduplicated, weighted mix.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all of ``docs``. All but the last return rows of
 ``docs`` with their columns unchanged, whatever further columns there are and however they are named.
@@ -46,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, in the order given, with their count and digests. Null text gives the end id alone."""
+    """Each row's token ids, with their count and digests. Null text gives the end id alone."""
     encoded = with_token_digests(docs.select("doc_id", "text"))
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids")
 
