@@ -16,7 +16,7 @@ from sortdesk.functions.phrases import SitePhrases
 from sortdesk.functions.text import strip_mail_artifacts
 from sortdesk.operators.names import HELPER_COLUMNS, NameList, is_listed
 from sortdesk.schema import IDENTITY_COLUMNS, TICKET_COLUMNS, present_columns, require_columns
-from sortdesk.session import spread
+from sortdesk.session import meanwhile, spread
 
 
 @dataclass(frozen=True)
@@ -76,7 +76,10 @@ class Cleaner:
 
         On request, also add the cleaned ``description``, and the ``heads`` of the blocks that a name could remove.
         """
-        described = self._with_body(tickets, names, within).withColumn("_description", self._description)
+        # Building the large expressions takes about as long as the jobs of the name join.
+        with meanwhile(lambda: (self._message, self._description, self._combined_text)):
+            with_body = self._with_body(tickets, names, within)
+        described = with_body.withColumn("_description", self._description)
         kept = {"description": F.col("_description")} if keep_description else {}
         kept |= {"heads": blocks.open_heads(F.col("_blocks"))} if keep_heads else {}
         combined = described.withColumns({**kept, "combined_text": self._combined_text})

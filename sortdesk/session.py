@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -101,6 +102,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def meanwhile[T](work: Callable[[], T]) -> Iterator[Callable[[], T]]:
+    """Run ``work`` beside a ``with`` block, so that two chains of short jobs overlap. Yields a wait for its result."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(work)
+        yield running.result
+        running.result()
+
+
 def spread(rows: DataFrame, bytes_per_core: int = 32 << 20) -> DataFrame:
     """Deal a small input evenly over all cores; a larger one, or one of unknown size, is not shuffled.
 

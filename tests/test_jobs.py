@@ -105,6 +105,7 @@ def test_losing_all_cached_rows_between_passes_changes_nothing(spark, odd_tables
 
     monkeypatch.setattr(passes, "_add", add_and_lose_blocks)
     disturbed = training.train(desk, tickets, "m", QUICK).bundle.to_record()
+    assert all(disturbed.pop(name) == undisturbed.pop(name) for name in ("phrases", "encoder_digest"))
     assert all(np.allclose(disturbed[name], values) for name, values in undisturbed.items())
 
 
