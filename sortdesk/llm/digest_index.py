@@ -57,7 +57,8 @@ class DigestIndex:
     def unseen(self, prints: DataFrame) -> DataFrame:
         """The entries that :meth:`add` would append for these :func:`fingerprints`."""
         preference = F.struct(-F.col("length"), F.isnull("doc_id"), "doc_id")
-        winners = prints.groupBy("digest").agg(F.min(preference)["doc_id"].alias("keep_id"))
+        # Without the checkpoint Spark may join before it aggregates, and send all copies of a text to one task.
+        winners = checkpoint(prints.groupBy("digest").agg(F.min(preference)["doc_id"].alias("keep_id")))
         return winners.repartition(self.buckets, "digest").join(self.entries().hint("merge"), "digest", "left_anti")
 
     def add(self, prints: DataFrame) -> None:
