@@ -3,12 +3,14 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Working memory is many times the input, so Spark's batches are cut down to about this size.
 SLICE_BYTES = 1 << 20
+# What Spark sends to Python at a time. Its default of 64 MB is held several times over on either side.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -21,6 +23,12 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """The setting must outlast the call, as plans run later. A session that has its own value keeps it."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+
+
 def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in slices(batches):
         yield from zip(*(column.to_pylist() for column in batch.columns))
@@ -40,6 +48,7 @@ def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatc
 
 def map_tuples(rows: DataFrame, convert: Callable[[Iterator[tuple]], Iterable[tuple]], columns: str) -> DataFrame:
     """Stream each partition's rows, in order, through ``convert``, which yields rows of the DDL ``columns``."""
+    _prefer_small_batches(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
     return rows.mapInArrow(lambda batches: _batches(convert(_tuples(batches)), arrow_schema), schema)
@@ -49,6 +58,7 @@ def append_columns(
     rows: DataFrame, source: Column, compute: Callable[[pa.Array], Sequence[pa.Array]], columns: str
 ) -> DataFrame:
     """Add the DDL ``columns``, computed from batches of ``source``. They replace columns of their names."""
+    _prefer_small_batches(rows.sparkSession)
     added = StructType.fromDDL(columns)
     given = rows.select("*", source.alias("_source")).drop(*added.names)
     # Positional names carry any column through Python, however it is spelt and even if it comes twice.
