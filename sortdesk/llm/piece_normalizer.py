@@ -1,6 +1,10 @@
 """SentencePiece's text normalisation, with a record of where every output byte came from."""
 
+import heapq
+import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 
@@ -8,15 +12,22 @@ import numpy as np
 SPACE_SYMBOL = "▁".encode()
 _SPACE = ord(" ")
 
+# The start and end of some source bytes, and what takes their place.
+Rewrite = tuple[int, int, bytes]
+
 
 class CharacterMap:
     """A model's compiled rewriting rules: a double-array trie of byte strings, then their replacements.
 
     A trie unit holds its label in bits 0-7, whether a rule ends there in bit 8, and from bit 10 on the
     offset of its children, which bit 9 scales by 256. Bit 31 marks a unit that holds a value instead.
+
+    The ``shielded`` strings, a model's user-defined symbols, go before all rules and stay as they are.
     """
 
-    def __init__(self, compiled: bytes) -> None:
+    def __init__(self, compiled: bytes, shielded: Iterable[bytes] = ()) -> None:
+        longest_first = b"|".join(map(re.escape, sorted(shielded, key=len, reverse=True)))
+        self._shielded = re.compile(b"(?=(%b))" % longest_first) if longest_first else None
         trie_bytes = int.from_bytes(compiled[:4], "little")
         units = np.frombuffer(compiled, "<u4", trie_bytes // 4, 4).astype(np.int64)
         self._labels = units & 0x800000FF
@@ -32,16 +43,20 @@ class CharacterMap:
         updated in place, so that a replacement counts for the first byte of what it replaces.
         """
         parts, done = [], 0
-        for start, end, value in self._longest_rules(source, np.flatnonzero(widths)):
+        symbols, rules = self._longest_symbols(source), self._longest_rules(source, np.flatnonzero(widths))
+        for start, end, replacement in heapq.merge(symbols, rules, key=itemgetter(0)):
             if start >= done:
-                replacement = self._replacements[value : self._replacements.index(0, value)]
                 parts += source[done:start], replacement
                 widths[start], widths[start + 1 : end] = len(replacement), 0
                 done = end
         return b"".join([*parts, source[done:]])
 
-    def _longest_rules(self, source: bytes, starts: np.ndarray) -> list[list[int]]:
-        """Start, end and value of the longest rule at each start that has one. All starts walk the trie together."""
+    def _longest_symbols(self, source: bytes) -> Iterator[Rewrite]:
+        matches = self._shielded.finditer(source) if self._shielded else ()
+        return ((*match.span(1), match[1]) for match in matches)
+
+    def _longest_rules(self, source: bytes, starts: np.ndarray) -> Iterator[Rewrite]:
+        """The longest rule at each start that has one. All starts walk the trie together."""
         data = np.frombuffer(source, np.uint8)
         ends, values = np.zeros_like(starts), np.zeros_like(starts)
         walkers, bases, depth = np.arange(len(starts)), np.full(len(starts), self._children[0]), 0
@@ -54,16 +69,21 @@ class CharacterMap:
             bases, complete = self._children[nodes], self._ends_rule[nodes]
             ends[walkers[complete]] = starts[walkers[complete]] + depth
             values[walkers[complete]] = self._values[bases[complete]]
-        return np.column_stack([starts, ends, values])[ends > 0].tolist()
+        for start, end, value in np.column_stack([starts, ends, values])[ends > 0].tolist():
+            yield start, end, self._replacements[value : self._replacements.index(0, value)]
 
 
 @dataclass(frozen=True)
 class Normalizer:
-    """The normalisation settings of a model. Without a character map, only spaces change."""
+    """The normalisation settings of a model. Without a character map, only spaces change.
+
+    Where pieces carry their space as a suffix, the dummy prefix goes to the end of the text.
+    """
 
     character_map: CharacterMap | None
     add_dummy_prefix: bool
     remove_extra_whitespaces: bool
+    whitespace_as_suffix: bool = False
 
     def normalize(self, source: bytes) -> tuple[bytes, np.ndarray]:
         """The normalised form of valid UTF-8, and the source offset of each of its bytes and of its end."""
@@ -75,7 +95,8 @@ class Normalizer:
         if self.remove_extra_whitespaces:
             first = _end_of_leading_spaces(source, text, widths)
             text, origins = _squeeze_spaces(text, origins)
-        if self.add_dummy_prefix and source:
+        has_dummy = self.add_dummy_prefix and first < len(source)
+        if has_dummy and not self.whitespace_as_suffix:
             text, origins = b" " + text, np.append(np.int32(first), origins)
         is_space = np.frombuffer(text, np.uint8) == _SPACE
         origins = np.append(np.repeat(origins, np.where(is_space, len(SPACE_SYMBOL), 1)), np.int32(len(source)))
@@ -83,6 +104,8 @@ class Normalizer:
         end = len(text)
         while self.remove_extra_whitespaces and text.endswith(SPACE_SYMBOL, 0, end):
             end -= len(SPACE_SYMBOL)
+        if has_dummy and self.whitespace_as_suffix:
+            return text[:end] + SPACE_SYMBOL, np.pad(origins[: end + 1], (0, len(SPACE_SYMBOL)), "edge")
         return text[:end], origins[: end + 1]
 
 

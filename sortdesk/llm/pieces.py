@@ -60,15 +60,15 @@ class PieceModel:
         )
         pieces = [dict(_fields(value)) for number, value in fields if number == _PIECES]
         rules = settings.get(_CHARACTER_MAP)
+        symbols = [piece[1] for piece in pieces if piece.get(_PIECE_TYPE) == _USER_DEFINED]
         self.normalizer = Normalizer(
-            CharacterMap(rules) if rules else None,
+            CharacterMap(rules, symbols) if rules else None,
             bool(settings.get(_DUMMY_PREFIX, True)),
             bool(settings.get(_REMOVE_EXTRA_WHITESPACES, True)),
+            bool(trainer.get(_WHITESPACE_AS_SUFFIX)),
         )
-        if trainer.get(_WHITESPACE_AS_SUFFIX) or not settings.get(_ESCAPE_WHITESPACES, True):
-            raise InputError("only models that mark a space at the start of a piece are supported")
-        if rules and any(piece.get(_PIECE_TYPE) == _USER_DEFINED for piece in pieces):
-            raise InputError("models that shield user-defined symbols from their character map are not supported")
+        if not settings.get(_ESCAPE_WHITESPACES, True):
+            raise InputError("only models whose pieces spell a space as U+2581 are supported")
         library = SentencePieceProcessor(model_proto=content)
         self.begin_id, self.end_id, self._unknown_id = library.bos_id(), library.eos_id(), library.unk_id()
         self._piece_bytes = np.array([1 if library.is_byte(n) else len(piece[1]) for n, piece in enumerate(pieces)])

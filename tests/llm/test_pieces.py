@@ -16,6 +16,7 @@ from sortdesk.schema import InputError
 from tests.llm import plain
 
 AWKWARD = " ▁\t\n\0aeA.1é\u0301\u0323ﬁ㍿Ａ\u3000\u00a0\u00a8\u200bｶﾞ한\u1100\u1161𝔘😀\ufffd<s>"
+SYMBOLS = ("ﬁＡ", "ﬁＡﬁ", "Ａe", "\u200b.")
 TEXTS = st.text(st.sampled_from(AWKWARD) | st.characters(codec="utf-8"), max_size=30)
 
 
@@ -24,9 +25,13 @@ def model_path():
 
 
 @cache
-def models(rules, trims):
+def models(rules, trims, symbols=(), space_as_suffix=False):
     """The sample model, with one of the library's compiled character maps appended in place of its own."""
     content = model_path().read_bytes()
+    for symbol in map(str.encode, symbols):
+        content += bytes([0x0A, len(symbol) + 4, 0x0A, len(symbol)]) + symbol + bytes.fromhex("1804")
+    if space_as_suffix:
+        content += bytes.fromhex("1203 c00101")
     if rules:
         options = {"add_dummy_prefix": True, "escape_whitespaces": True, "remove_extra_whitespaces": trims}
         spec = SentencePieceNormalizer(rule_name=rules, **options).serialized_normalizer_spec()
@@ -34,12 +39,7 @@ def models(rules, trims):
     return PieceModel(content), SentencePieceProcessor(model_proto=content)
 
 
-@pytest.mark.parametrize(("rules", "trims"), [(None, False), ("nmt_nfkc", True), ("nmt_nfkc_cf", False)])
-@settings(max_examples=500, deadline=None, derandomize=True, database=None)
-@given(text=TEXTS)
-@example(text="  two  spaces ▁ " + " " * 40)
-def test_ids_and_spans_equal_the_librarys(rules, trims, text):
-    model, library = models(rules, trims)
+def assert_equals_library(model, library, text):
     ids, offsets = model.encode(text.encode())
     expected = library.encode_as_offset_mapping(text.encode())
     assert ids.tolist() == expected["ids"]
@@ -47,6 +47,23 @@ def test_ids_and_spans_equal_the_librarys(rules, trims, text):
     assert model.decode(ids) == library.decode(expected["ids"] + [library.eos_id()])
 
 
+@pytest.mark.parametrize("space_as_suffix", [False, True])
+@pytest.mark.parametrize(("rules", "trims"), [(None, False), ("nmt_nfkc", True), ("nmt_nfkc_cf", False)])
+@settings(max_examples=500, deadline=None, derandomize=True, database=None)
+@given(text=TEXTS)
+@example(text="  two  spaces ▁ " + " " * 40)
+@example(text=" \x01 ")
+def test_ids_and_spans_equal_the_librarys(rules, trims, space_as_suffix, text):
+    assert_equals_library(*models(rules, trims, space_as_suffix=space_as_suffix), text)
+
+
+@settings(max_examples=500, deadline=None, derandomize=True, database=None)
+@given(parts=st.lists(st.sampled_from(SYMBOLS) | st.sampled_from(AWKWARD), max_size=12))
+@example(parts=["Ａe", "\u0301", "ﬁＡ", "ﬁＡﬁ", "Ａe"])
+def test_user_defined_symbols_are_shielded_from_the_character_map(parts):
+    assert_equals_library(*models("nmt_nfkc", True, SYMBOLS), "".join(parts))
+
+
 def test_spans_point_into_the_text_before_normalisation():
     model, library = models("nmt_nfkc", True)
     source = "ﬁrst   Ｃａｔ".encode()
@@ -55,9 +72,9 @@ def test_spans_point_into_the_text_before_normalisation():
     assert [source[start:end].decode() for start, end in pairwise(offsets)] == ["ﬁrst", "   Ｃａｔ"]
 
 
-def test_a_model_with_spaces_as_suffixes_is_refused():
+def test_a_model_with_unescaped_spaces_is_refused():
     with pytest.raises(InputError):
-        PieceModel(model_path().read_bytes() + bytes.fromhex("1203 c00101"))
+        PieceModel(model_path().read_bytes() + bytes.fromhex("1a02 2800"))
 
 
 def test_odd_rows_round_trip(spark, table):
