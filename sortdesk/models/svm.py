@@ -7,8 +7,12 @@ a hundred times for each; here one scan serves them all and about ten scans suff
 is softened to a softplus whose temperature is halved as Newton steps close in (Lee and
 Mangasarian, "SSVM: A Smooth Support Vector Machine", 2001). The same sums give a feasible
 point of the dual problem, so a fit ends with a proof of how near to the minimum it is.
+
+A curvature matrix grows with the square of the width. With wide features, a scan still sums
+every pair's gradient, but only a few pairs' curvature; the others take quasi-Newton steps.
 """
 
+import math
 from collections.abc import Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -29,7 +33,7 @@ BOARD_COST = 1.0
 LEVEL_COST = 0.06
 
 MAX_PASSES = 300
-# What one task may return per pass. With very wide features the pairs take turns.
+# How much curvature one task may return per pass. Beyond it, the pairs take turns to have theirs measured.
 MAX_SUM_BYTES = 16 << 20
 
 
@@ -63,6 +67,7 @@ class _Probe(NamedTuple):
     row_costs: tuple[float, float]
     point: np.ndarray
     temperature: float
+    wants_curvature: bool = True
 
 
 def _sums_layout(size: int) -> np.dtype:
@@ -75,41 +80,70 @@ def _sums_layout(size: int) -> np.dtype:
             ("smoothing_gap", "f8"),
             ("pull_by_class", "f8", (2, size)),
             ("drift", "f8", size),
-            ("curvature", "f8", (size, size)),
+            ("bend", "f8"),
         ]
     )
 
 
-def _add_class(sums: np.void, probe: _Probe, side: int, x: np.ndarray) -> None:
-    """Add the rows of the pair's lower (``side`` 0) or higher class to its sums."""
+def _add_class(sums: np.void, curvature: np.ndarray | None, probe: _Probe, side: int, x: np.ndarray) -> None:
+    """Add the rows of the pair's lower (``side`` 0) or higher class to its sums and, if given, its curvature."""
     sign, cost, temperature = 1 - 2 * side, probe.row_costs[side], probe.temperature
     slack = 1 - sign * (x @ probe.point)
     hinge = np.maximum(slack, 0).sum()
     decay = np.exp(-np.minimum(np.abs(slack) / temperature, 200))
     slope = np.where(slack > 0, 1, decay) / (1 + decay)
     bend = decay / np.square(1 + decay) / temperature
-    bent = x * np.sqrt(cost * bend)[:, None]
     sums["hinge"] += cost * hinge
     sums["smooth"] += cost * (hinge + temperature * np.log1p(decay).sum())
     sums["smooth_when_cooler"] += cost * (hinge + temperature / 2 * np.log1p(np.square(decay)).sum())
     sums["smoothing_gap"] += cost * (hinge - slope @ slack)
     sums["pull_by_class"][side] += cost * (slope @ x)
     sums["drift"] += sign * cost * ((bend * slack) @ x)
-    sums["curvature"] += bent.T @ bent
+    sums["bend"] += cost * bend.sum()
+    if curvature is not None:
+        bent = x * np.sqrt(cost * bend)[:, None]
+        curvature += bent.T @ bent
+
+
+def _unpack(probes: Sequence[_Probe], flat: np.ndarray) -> list[tuple[np.void, np.ndarray | None]]:
+    """Each probe's sums and curvature, as views of a pass's flat result. The curvatures come last in it."""
+    size = len(probes[0].point)
+    sums = np.frombuffer(flat, _sums_layout(size), len(probes))
+    curvatures = iter(flat[sums.nbytes // flat.itemsize :].reshape(-1, size, size))
+    return [(own, next(curvatures) if probe.wants_curvature else None) for probe, own in zip(probes, sums)]
 
 
 def _measure(probes: Sequence[_Probe], batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     """One partition's sums for all probes."""
-    sums = np.zeros(len(probes), _sums_layout(len(probes[0].point)))
+    size = len(probes[0].point)
+    flat = np.zeros(sum(_sums_layout(size).itemsize // 8 + probe.wants_curvature * size**2 for probe in probes))
+    totals = _unpack(probes, flat)
     for batch in batches:
         labels, ones = to_matrix(batch["labels"], np.int32), np.ones(batch.num_rows)
         inputs = {name: np.column_stack([to_matrix(batch[name]), ones]) for name in {p.features for p in probes}}
-        for (task_no, features), pairs in groupby(zip(probes, sums), lambda item: item[0][:2]):
+        for (task_no, features), pairs in groupby(zip(probes, totals), lambda item: item[0][:2]):
             by_class = [inputs[features][labels[:, task_no] == label] for label in range(3)]
-            for probe, pair_sums in pairs:
+            for probe, (sums, curvature) in pairs:
                 for side, label in enumerate(probe.classes):
-                    _add_class(pair_sums, probe, side, by_class[label])
-    return sums.view(np.float64)
+                    _add_class(sums, curvature, probe, side, by_class[label])
+    return flat
+
+
+class _Shape(NamedTuple):
+    """The smoothed loss around a point: its gradient, its curvature, and the sum of its rows' bends."""
+
+    gradient: np.ndarray
+    curvature: np.ndarray
+    bend: float
+
+    def curvature_at(self, gradient: np.ndarray, bend: float, step: np.ndarray | None) -> np.ndarray:
+        """An estimate for another point: scaled to its ``bend`` and, if a ``step`` led there, updated as in BFGS."""
+        estimate = self.curvature * (bend / self.bend)
+        if step is not None:
+            expected, seen = estimate @ step, gradient - self.gradient
+            if min(expected @ step, seen @ step) > 1e-9 * (step @ step):
+                estimate += np.outer(seen, seen / (seen @ step)) - np.outer(expected, expected / (expected @ step))
+        return estimate
 
 
 @dataclass
@@ -125,13 +159,18 @@ class _PairSearch:
     lower_bound: float = 0.0
     just_cooled: bool = False
     passes: int = 0
+    shape: _Shape | None = None
+    measured_in: int = 0
 
     @property
     def finished(self) -> bool:
         return self.objective <= self.lower_bound * (1 + self.tolerance)
 
-    def advance(self, sums: np.void) -> None:
-        """Take in the sums measured at the current probe and choose the next one."""
+    def advance(self, sums: np.void, curvature: np.ndarray | None, template: _Shape | None) -> None:
+        """Take in the sums measured at the current probe and choose the next one.
+
+        A missing ``curvature`` is estimated from the anchor's or, at the start, from another pair's ``template``.
+        """
         self.passes += 1
         point, temperature = self.probe.point, self.probe.temperature
         penalty = point[:-1] @ point[:-1] / 2
@@ -143,13 +182,24 @@ class _PairSearch:
             self._retreat()
             return
 
+        loss_gradient = -np.subtract(*sums["pull_by_class"])
+        if curvature is None:
+            # Gradients at two temperatures belong to two functions, so their difference says nothing.
+            last_step = point - self.anchor if self.shape and not self.just_cooled else None
+            curvature = (self.shape or template).curvature_at(loss_gradient, sums["bend"], last_step)
+        else:
+            self.measured_in = self.passes
+        self.shape = _Shape(loss_gradient, curvature, sums["bend"])
+
         # The bias bears no penalty; a trace of damping keeps the system solvable all the same.
-        gradient = np.append(point[:-1], 0) - np.subtract(*sums["pull_by_class"])
-        diagonal = np.append(np.ones(len(point) - 1), 1e-9) + 1e-12 * sums["curvature"].diagonal()
-        hessian = sums["curvature"] + np.diag(diagonal)
+        gradient = np.append(point[:-1], 0) + loss_gradient
+        diagonal = np.append(np.ones(len(point) - 1), 1e-9) + 1e-12 * curvature.diagonal()
+        hessian = curvature + np.diag(diagonal)
         step, drift = np.linalg.solve(hessian, np.column_stack([-gradient, sums["drift"]])).T
         # Cool down once the smoothing, not the distance to its minimum, is what keeps the bounds apart.
-        self.just_cooled = sums["smoothing_gap"] > max(-2.5 * gradient @ step, 0.7 * self.tolerance * self.objective)
+        # Estimated curvature can understate that distance by far, and cooling too early slows all later steps.
+        distance = -(2.5 if self.measured_in == self.passes else 200) * gradient @ step
+        self.just_cooled = sums["smoothing_gap"] > max(distance, 0.7 * self.tolerance * self.objective)
         if self.just_cooled:
             step, temperature = step + drift / 2, temperature / 2
         self.anchor = point
@@ -203,17 +253,18 @@ def fit_svms(rows: DataFrame, tasks: Mapping[Hashable, SvmTask], tolerance: floa
         origin = np.zeros(int(value_count // row_count) + 1)
         searches = {key: _start(no, tasks[key], counts[key], origin, tolerance) for no, key in enumerate(tasks)}
 
-        layout = _sums_layout(len(origin))
-        per_pass = max(1, MAX_SUM_BYTES // layout.itemsize)
+        curvatures_per_pass = max(1, MAX_SUM_BYTES // (origin.nbytes * len(origin)))
+        turns = math.ceil(len(tasks) * len(CLASS_PAIRS) / curvatures_per_pass)
         while unfinished := [s for pairs in searches.values() for s in pairs if not s.finished]:
-            if unfinished[0].passes >= MAX_PASSES:
+            if unfinished[0].passes >= MAX_PASSES * turns:
                 raise RuntimeError(f"an SVM fit did not come within {tolerance:.1%} of its minimum")
-            turn = unfinished[:per_pass]
-            sums = run_pass(partial(_measure, [search.probe for search in turn]))
-            if not np.isfinite(sums).all():
+            stalest = np.argsort([search.measured_in for search in unfinished], stable=True)[:curvatures_per_pass]
+            probes = [search.probe._replace(wants_curvature=no in stalest) for no, search in enumerate(unfinished)]
+            flat = run_pass(partial(_measure, probes))
+            if not np.isfinite(flat).all():
                 raise InputError("features must be finite numbers")
-            for search, pair_sums in zip(turn, sums.view(layout)):
-                search.advance(pair_sums)
+            for search, (sums, curvature) in zip(unfinished, _unpack(probes, flat)):
+                search.advance(sums, curvature, template=unfinished[0].shape)
     return {key: _finish(searches[key], counts[key]) for key in tasks}
 
 

@@ -1,5 +1,7 @@
 """The distributed SVM fit, against an exact dual solver and against MLlib."""
 
+from contextlib import contextmanager
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import LinearSVC
@@ -55,6 +57,33 @@ def test_pairs_take_turns_when_their_sums_are_large(frame, monkeypatch):
     assert_near_minimum(fit, features, labels, 1)
 
 
+def test_pairs_without_measured_curvature_advance_in_every_scan(frame, monkeypatch):
+    scans = []
+
+    @contextmanager
+    def counted_passes(rows):
+        batches = rows.toArrow().to_batches()
+
+        def run_pass(summarize):
+            scans.append(summarize(iter(batches)))
+            return scans[-1]
+
+        yield run_pass
+
+    monkeypatch.setattr(svm, "passes_over", counted_passes)
+    features, labels = blobs(200, 3, width=20)
+    rows = frame(as_rows(features, labels))
+    tasks = {cost: SvmTask(F.col("label"), cost) for cost in np.linspace(0.001, 0.01, 10)}
+    fit_svms(rows, tasks)
+    newton_scans, newton_bytes = len(scans), max(sums.nbytes for sums in scans)
+    scans.clear()
+    monkeypatch.setattr(svm, "MAX_SUM_BYTES", 1)
+    for cost, fit in fit_svms(rows, tasks).items():
+        assert_near_minimum(fit, features, labels, cost)
+    # With one curvature per scan, waiting in turn would take the thirty pairs about thirty times as long.
+    assert len(scans) < 10 * newton_scans and max(sums.nbytes for sums in scans) < newton_bytes / 5
+
+
 def test_coefficients_agree_with_mllib(frame):
     features, labels = blobs(400, 1.5)
     features = features[:, :-1]
