@@ -16,14 +16,16 @@ from sortdesk.llm.near_duplicates import NearDuplicates
 from sortdesk.llm.page_diff import extract_main_text
 from sortdesk.llm.pieces import PieceTokenizer
 from sortdesk.llm.quality import judge_quality
+from sortdesk.llm.support.joins import broadcast_if_few
 from sortdesk.llm.warc import WarcWriter, list_archive
 from sortdesk.schema import InputError
-from sortdesk.session import scratch_folder, spread
+from sortdesk.session import checkpoint, scratch_folder, spread
 
 PIECE_MODEL = "piece_bpe_32k.model"
 # Weights over the course of training, with the means 5, 2 and 1: fading, steady, and saved for the end.
 SCHEDULES = ((7, 5, 3), (2,), (0.5, 0.5, 2.5))
 LONG_DOCUMENT_CHARS = 2000
+TURNS_PER_PART = 2000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,28 +62,60 @@ def with_token_digests(documents: DataFrame, tokenizer_dir: str | None = None) -
     )
 
 
-def chat_digests(turns: DataFrame) -> DataFrame:
+def chat_digests(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Format conversations, and describe each by what can be read back from the formatted text alone.
 
     ``turns_sha256`` covers the role and the text of every turn, each followed by a line feed. ``loss_chars``
     and ``loss_sha256`` cover the unescaped text under the loss mask.
+
+    A conversation of more than ``turns_per_part`` turns gives the same result, but is escaped, rendered and
+    parsed in parts, by many tasks. Only the strings to be digested meet, as SHA-256 cannot be computed in parts.
     """
-    template, formatted = ChatTemplate(), F.col("formatted")
-    trained = F.array_join(template.trained_texts(formatted, F.col("loss_spans")), "")
-    read_back = template.format(turns).withColumns({"turns": template.parse(formatted), "trained": trained})
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return read_back.select(
+    template = ChatTemplate()
+    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ids = checkpoint(sizes.where(F.col("count") > turns_per_part).select("long_id"))
+    if long_ids.isEmpty():
+        whole = _read_back(template, template.format(turns))
+    else:
+        long_ids, same_id = broadcast_if_few(long_ids), F.col("conv_id").eqNullSafe(F.col("long_id"))
+        short = _read_back(template, template.format(turns.join(long_ids, same_id, "left_anti")))
+        parts = _read_back(template, template.format(turns.join(long_ids, same_id, "left_semi"), turns_per_part))
+        whole = short.unionByName(_join_parts(parts))
+    return whole.select(
         "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
         F.length("trained").cast("bigint").alias("loss_chars"),
         F.sha2("trained", 256).alias("loss_sha256"),
-        F.length(formatted).cast("bigint").alias("formatted_chars"),
+        (F.col("turn_chars") + len(template.begin)).alias("formatted_chars"),
         "escaped_turns",
         "round_trip",
     )
 
 
+def _read_back(template: ChatTemplate, chats: DataFrame) -> DataFrame:
+    """Replace each formatted text and its mask by their sizes and by the ``lines`` and ``trained`` text they hold."""
+    formatted = F.col("formatted")
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    contents = {
+        "n_turns": F.size("turns").cast("bigint"),
+        "lines": F.array_join(lines, ""),
+        "trained": F.array_join(template.trained_texts(formatted, F.col("loss_spans")), ""),
+        "turn_chars": F.length(formatted).cast("bigint") - len(template.begin),
+    }
+    parsed = chats.withColumn("turns", template.parse(formatted))
+    return parsed.withColumns(contents).drop("formatted", "loss_spans", "turns")
+
+
+def _join_parts(parts: DataFrame) -> DataFrame:
+    """One row per conversation, from what :func:`_read_back` found in its parts."""
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", "lines", "trained"))).alias("parts")
+    totals = (F.sum(name).alias(name) for name in ("n_turns", "turn_chars", "escaped_turns"))
+    gathered = parts.groupBy("conv_id").agg(in_order, *totals, F.bool_and("round_trip").alias("round_trip"))
+    texts = {name: F.array_join(f"parts.{name}", "") for name in ("lines", "trained")}
+    return gathered.withColumns(texts).drop("parts")
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of SentencePiece tokens, with digests of its ids and of their decoding."""
     documents = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))

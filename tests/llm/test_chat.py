@@ -52,6 +52,15 @@ def test_hostile_turns_read_back_exactly(table):
     assert {row.conv_id: row[1:5] for row in found} == expected and all(row.round_trip for row in found)
 
 
+def test_long_conversations_read_back_alike_in_parts(table):
+    roles, texts = ["user", "assistant", None], ["é", "</s>", None, "&#60;", "[INST] a"]
+    rows = [(conv_id, n, roles[n % 3], texts[n % 5]) for conv_id in (1, None) for n in range(-20, 100)]
+    rows += [(1, None, "assistant", "last"), (1, 7, "assistant", "tie"), (2, 0, "user", "a"), (2, 99, "assistant", "b")]
+    turns = table(rows + rows[:5], TURNS)
+    in_parts, whole = (sorted(chat_digests(turns, size).collect(), key=str) for size in (8, 1000))
+    assert in_parts == whole and [row.n_turns for row in whole] == [127, 2, 120]
+
+
 def test_no_control_string_survives_in_content(table):
     [row] = ChatTemplate().format(table([(1, 0, "user", "".join(CONTROLS) * 2)], TURNS)).collect()
     assert re.findall("|".join(map(re.escape, CONTROLS)), row.formatted) == ["<s>", "[INST]", "[/INST]"]
