@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sortdesk.functions.expressions import choose, constant, let
 from sortdesk.llm.support.joins import broadcast_if_few
+from sortdesk.llm.support.ranges import KeyRanges
 from sortdesk.llm.support.text import words
 from sortdesk.schema import InputError
 from sortdesk.session import checkpoint
@@ -78,12 +79,20 @@ class Curriculum:
         """The documents with all their columns, once per occurrence, range-sorted by training position.
 
         The position is added as the column that ``position`` names, if any, and replaces one of that name.
+        Ties go by ``doc_id``. The ranges, as many as the session's shuffle partitions, are cut from the stored
+        positions; ``orderBy`` would read and join all texts a second time just to sample them.
         """
-        places = checkpoint(self._positions(documents).where(F.size("positions") > 0).select("key", "positions"))
+        taken = self._positions(documents).where(F.size("positions") > 0)
+        places = checkpoint(taken.select(_short(F.col("key")), "positions"))
+        times = places.select(F.explode("positions").alias("at"))
+        wanted = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ranges = KeyRanges.sample(times, times.count(), wanted)
         added = [position] if position else []
-        keyed = documents.drop(*added).select(_key(), F.struct("*").alias("document"))
+        keyed = documents.drop(*added).select(_short(_key()), F.struct("*").alias("document"))
         placed = keyed.join(broadcast_if_few(places), "key").withColumn("at", F.explode("positions"))
-        return placed.orderBy("at", "key").select("document.*", *(F.col("at").alias(name) for name in added))
+        dealt = placed.withColumn("range", ranges.number()).repartitionById(len(ranges), "range")
+        ordered = dealt.sortWithinPartitions("at", "key")
+        return ordered.select("document.*", *(F.col("at").alias(name) for name in added))
 
     def _positions(self, documents: DataFrame) -> DataFrame:
         sized = documents.select(_key(), F.size(words("text")).cast("bigint").alias("size"))
@@ -129,6 +138,11 @@ def _key() -> Column:
     return F.struct("doc_id", F.col("source").cast("string").alias("source"), F.xxhash64("text")).alias("key")
 
 
+def _short(key: Column) -> Column:
+    """A key whose width does not depend on the source's name, so that counting rows bounds a broadcast."""
+    return F.struct(key["doc_id"].alias("doc_id"), F.xxhash64(key).alias("hash")).alias("key")
+
+
 def _with_words_before(rows: DataFrame, slices: int) -> DataFrame:
     """Add the running sum of words within source and epoch, by ``draw``, without sorting a source in one task.
 

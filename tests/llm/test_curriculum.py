@@ -8,6 +8,7 @@ import pytest
 from sortdesk.llm import curriculum
 from sortdesk.llm.curriculum import Curriculum, by_name
 from sortdesk.llm.queries import source_mix, standard_curriculum
+from sortdesk.llm.support import joins
 from sortdesk.schema import InputError
 from tests.llm import plain
 
@@ -61,6 +62,21 @@ def test_positions_invert_the_cumulative_demand(table):
         assert [row.position for row in mixed if row.source == source] == pytest.approx(positions)
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 10_000])
+def test_the_mix_follows_the_plan_in_even_ranges(table, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", broadcast_rows)
+    rows = [(n, ["hot", "hot", "", None, "long " * 999][n % 5], "w " * (n % 7)) for n in range(800)]
+    rows += [(None, None, "no id"), (None, "", "no id"), (900, "hot", None), *[(901, "hot", "twice")] * 2]
+    documents = table([(*row, 1, 2) for row in rows], DOCUMENTS + ", at int, range int")
+    planned = standard_curriculum().plan(documents).collect()
+    ranges = standard_curriculum().mix(documents).rdd.glom().collect()
+    mixed = [row for rows_in_range in ranges for row in rows_in_range]
+    expected = Counter((row.doc_id, row.source, 1, 2, at) for row in planned for at in row.positions)
+    assert Counter((row.doc_id, row.source, row.at, row.range, row.position) for row in mixed) == expected
+    assert [row.position for row in mixed] == sorted(row.position for row in mixed)
+    assert len(ranges) > 1 and max(map(len, ranges)) < 1.5 * len(mixed) / len(ranges)
+
+
 def test_a_very_long_document_is_taken_whole_and_no_more_than_allowed(table):
     documents = table([(1, "a", "word " * 300_000)], DOCUMENTS)
     planned = Curriculum(by_name({"a": (1,)}), volume=9, max_epochs=3).plan(documents)
