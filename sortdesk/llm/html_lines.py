@@ -39,6 +39,7 @@ _IMPLIED_ENDS |= {"tr": {"td", "th", "tr"}}
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Python refuses to read a number of thousands of digits. Eight tell as well that it is no character.
 _ENDLESS_REFERENCE = re.compile("&#(?=[0-9]{99})0*([0-9]{1,8})[0-9]*")
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -82,7 +83,10 @@ class Page(HTMLParser):
         self._all_lines: list[Line] = []
         self._runs: list[tuple[str, Element]] = []
         self.feed(_ENDLESS_REFERENCE.sub(r"&#\1", html))
-        self.close()
+        # A tag or comment that never ends takes the rest, as in a browser. ``close`` would show it as text,
+        # and search to the end of the page again from each of its ``<``.
+        if not _MARKUP_START.match(self.rawdata):
+            self.close()
         self._end_line()
         while self._current:
             self._close_current()
@@ -105,7 +109,7 @@ class Page(HTMLParser):
 
     def _article_root(self, lines: list[Line]) -> Element:
         """The marked article or main element. Else the first one around the headline with most of the text."""
-        headlines = {element.first for element in self._elements if element.tag == "h1"}
+        headlines = {found.first for found in self._elements if found.tag == "h1" and found.first < found.end}
         headline = next((line.element for line in lines if line.number in headlines), None)
         articles = Counter()
         for line in lines:
