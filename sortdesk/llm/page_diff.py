@@ -6,6 +6,7 @@ Furniture that differs from page to page, such as adverts and comments, is left
 """
 
 from collections.abc import Hashable, Iterator, Sequence
+from functools import lru_cache
 from itertools import chain, pairwise
 from os.path import commonprefix
 from typing import NamedTuple
@@ -39,7 +40,8 @@ def extract_main_text(pages: DataFrame, partitions: int | None = None) -> DataFr
 
     Whole pages are read. Null or empty html, or a page of furniture only, gives the empty text. A page without
     a host, alone on its host, or between copies of itself is judged by its markup alone. Equal paths are
-    ordered by ``page_id``. Every row stays, repeats included; other columns are ignored.
+    ordered by ``page_id``. A tag or comment that the page never ends is markup up to the page's end. Every row
+    stays, repeats included; other columns are ignored.
     """
     keys = url_host("url").alias("host"), url_path("url").alias("path"), F.col("page_id").cast("bigint")
     keyed = pages.select(*keys, "url", F.make_valid_utf8(or_empty("html")).alias("html"))
@@ -89,7 +91,7 @@ def common_subsequence(own: Sequence[Hashable], other: Sequence[Hashable]) -> li
     """The places in ``own`` of a longest subsequence that it has in common with ``other``."""
     codes = {item: code for code, item in enumerate(set(own) & set(other))}
     places = [at for at, item in enumerate(own) if item in codes]
-    left, right = (np.array([codes[item] for item in items if item in codes], int) for items in (own, other))
+    left, right = (np.array([codes[item] for item in items if item in codes], np.int32) for items in (own, other))
     return [places[at] for at in _align(left, right, 0)]
 
 
@@ -109,8 +111,19 @@ def _align(left: np.ndarray, right: np.ndarray, offset: int) -> list[int]:
 
 
 def _lengths(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The length of the longest common subsequence of ``left`` and each prefix of ``right``."""
-    row = np.zeros(len(right) + 1, np.int32)
-    for item in left:
-        row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (right == item)))
-    return row
+    """The length of the longest common subsequence of ``left`` and each prefix of ``right``.
+
+    A row of the table is one integer, with a zero bit wherever the length grows (Crochemore, Iliopoulos,
+    Pinzon and Reid, "A fast and practical bit-vector algorithm for the longest common subsequence problem", 2001).
+    """
+
+    @lru_cache(maxsize=256)
+    def places_of(item: int) -> int:
+        return int.from_bytes(np.packbits(right == item, bitorder="little").tobytes(), "little")
+
+    row = all_places = (1 << len(right)) - 1
+    for item in left.tolist():
+        matches = row & places_of(item)
+        row = ((row + matches) | (row - matches)) & all_places
+    packed = np.frombuffer((row ^ all_places).to_bytes(len(right) // 8 + 1, "little"), np.uint8)
+    return np.append(0, np.unpackbits(packed, count=len(right), bitorder="little").cumsum(dtype=np.int64))
