@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sortdesk.functions.expressions import choose, let
-from sortdesk.llm.support.text import or_empty
+from sortdesk.llm.support.text import readable
 from sortdesk.schema import InputError
 
 _ROLE_MARKERS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("[REPLY]", "</s>")}
@@ -73,10 +73,11 @@ class ChatTemplate:
         numbers are then cut into runs of that many, each formatted by itself under a ``part`` number.
 
         Turns are ordered by ``turn`` with null last, then by role and text. Repeated rows all stay. A null text
-        or role is empty, and rows without ``conv_id`` form one conversation. Other columns are ignored.
+        or role is empty, invalid UTF-8 reads as U+FFFD, and rows without ``conv_id`` form one conversation. Other
+        columns are ignored.
         """
         part = [F.floor(F.col("turn") / turns_per_part).alias("part")] if turns_per_part else []
-        rows = turns.select("conv_id", *part, "turn", _turn(or_empty("role"), or_empty("text")).alias("source"))
+        rows = turns.select("conv_id", *part, "turn", _turn(readable("role"), readable("text")).alias("source"))
         keys, source, rendered = rows.columns[:-2], F.col("source"), F.col("rendered")
         order = F.isnull("turn").alias("unnumbered"), F.col("turn"), source
         earlier = Window.partitionBy(keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from sortdesk.functions.expressions import constant
 from sortdesk.llm.support.batches import append_columns, slices
-from sortdesk.llm.support.text import or_empty
+from sortdesk.llm.support.text import readable
 from sortdesk.session import checkpoint, collect_small
 
 UNDETERMINED = "und"
@@ -121,7 +121,7 @@ class LanguageModel:
         shared = rows.sparkSession.sparkContext.broadcast(self)
         return append_columns(
             rows,
-            F.make_valid_utf8(or_empty(text)),
+            readable(text),
             lambda texts: shared.value._predict(texts.to_pylist()),
             "lang_pred string, score double",
         )

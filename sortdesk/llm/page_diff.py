@@ -19,7 +19,7 @@ from sortdesk.functions.expressions import constant
 from sortdesk.llm.html_lines import Page
 from sortdesk.llm.support.batches import map_tuples
 from sortdesk.llm.support.ranges import KeyRanges
-from sortdesk.llm.support.text import or_empty, url_host, url_path
+from sortdesk.llm.support.text import readable, url_host, url_path
 
 
 class _Visit(NamedTuple):
@@ -40,11 +40,11 @@ def extract_main_text(pages: DataFrame, partitions: int | None = None) -> DataFr
 
     Whole pages are read. Null or empty html, or a page of furniture only, gives the empty text. A page without
     a host, alone on its host, or between copies of itself is judged by its markup alone. Equal paths are
-    ordered by ``page_id``. A tag or comment that the page never ends is markup up to the page's end. Every row
-    stays, repeats included; other columns are ignored.
+    ordered by ``page_id``. A tag or comment that the page never ends is markup up to the page's end. Invalid
+    UTF-8 reads as U+FFFD. Every row stays, repeats included; other columns are ignored.
     """
     keys = url_host("url").alias("host"), url_path("url").alias("path"), F.col("page_id").cast("bigint")
-    keyed = pages.select(*keys, "url", F.make_valid_utf8(or_empty("html")).alias("html"))
+    keyed = pages.select(*keys, F.make_valid_utf8("url").alias("url"), readable("html").alias("html"))
     wanted = partitions or int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = KeyRanges.sample(keyed.drop("url", "html"), keyed.count(), wanted)
     homed = keyed.withColumn("home", ranges.number())

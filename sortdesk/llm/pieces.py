@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 
 from sortdesk.llm.piece_normalizer import CharacterMap, Normalizer
 from sortdesk.llm.support.batches import append_columns
-from sortdesk.llm.support.text import or_empty
+from sortdesk.llm.support.text import readable
 from sortdesk.schema import InputError
 from sortdesk.sources.storage import qualify, read_bytes
 
@@ -131,7 +131,7 @@ class PieceTokenizer:
             round_trip = [pa.array(map(shared.value.decode, all_ids), pa.string())] if decoded else []
             return [_lists(all_ids), _lists(all_offsets), *round_trip]
 
-        source_bytes = F.make_valid_utf8(or_empty(text)).cast("binary")
+        source_bytes = readable(text).cast("binary")
         columns = "token_ids array<int>, token_offsets array<int>" + (", decoded string" if decoded else "")
         return append_columns(rows, source_bytes, compute, columns)
 

@@ -17,6 +17,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def readable(text: Column | str) -> Column:
+    """The text, with null read as the empty string and invalid UTF-8 as U+FFFD."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def replace_whitespace(text: Column | str, replacement: str) -> Column:
     """Replace each white-space character. Literal replacements work on bytes and beat one pattern."""
     others = (F.lit(space) for space in WHITESPACE if space != replacement)

@@ -64,14 +64,16 @@ class WarcWriter:
         The same rows give the same files byte for byte, however they are partitioned. The html is shuffled
         once and stored whole; null is the empty payload. A null id, and a null or empty URL, read back as null.
         A repeated row is a record of its own, and revisits its first occurrence if it is large enough. Other
-        columns are ignored. No rows give an archive without files.
+        columns are ignored. Invalid UTF-8 stays in a payload, and reads as U+FFFD in a URL. No rows give an
+        archive without files.
         """
         spark, folder = pages.sparkSession, qualify(pages.sparkSession, folder)
         if _is_committed(folder):
             raise InputError(f"{folder} holds an archive already")
         payload = or_empty("html").cast("binary")
         content = F.unhex(F.sha2(payload, 256)).alias("content")
-        given = pages.select("url", F.col("page_id").cast("bigint"), content, payload.alias("payload"))
+        url = F.make_valid_utf8("url").alias("url")
+        given = pages.select(url, F.col("page_id").cast("bigint"), content, payload.alias("payload"))
         summary = checkpoint(given.select(*_KEY, "content", F.length("payload").alias("bytes")))
         row_count, total_bytes = summary.agg(F.count("*"), F.zeroifnull(F.sum("bytes"))).first()
         wanted = max(self.min_shards, math.ceil(total_bytes / self.shard_bytes))
