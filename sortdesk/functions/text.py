@@ -14,9 +14,6 @@ from sortdesk.functions import patterns as P
 from sortdesk.functions.expressions import choose, constant, let
 from sortdesk.functions.phrases import SitePhrases
 
-# Longer lists are folded over at run time; nesting them would overflow the analyzer's stack.
-MAX_NESTED_PHRASES = 16
-
 
 def _fold(text: Column, entries: Sequence[tuple[str, ...]], rule: Callable[..., Column]) -> Column:
     """Apply ``rule(text, *entry)`` for one entry of literals after the other, in a plan of fixed depth."""
@@ -29,11 +26,17 @@ def _fold(text: Column, entries: Sequence[tuple[str, ...]], rule: Callable[...,
     )
 
 
+def _fold_found(text: Column, entries: Sequence[tuple[str, ...]], rule: Callable[..., Column]) -> Column:
+    """Like :func:`_fold`, but skips an entry unless the text holds its first literal.
+
+    ``contains`` scans bytes, which costs far less than the search within ``replace`` or a pattern.
+    """
+    return _fold(text, entries, lambda t, *entry: choose(F.contains(t, entry[0]), rule(t, *entry), t))
+
+
 def _replace_if_holds(text: Column, *rules: tuple[str, str, str]) -> Column:
     """Run costly (clue, pattern, replacement) rules only on texts that hold the clue, a literal part of every match."""
-    return _fold(
-        text, rules, lambda t, clue, pattern, new: choose(F.contains(t, clue), F.regexp_replace(t, pattern, new), t)
-    )
+    return _fold_found(text, rules, lambda t, _, pattern, new: F.regexp_replace(t, pattern, new))
 
 
 def _replace_if_matches(text: Column, clue: str, pattern: str, replacement: str) -> Column:
@@ -43,11 +46,7 @@ def _replace_if_matches(text: Column, clue: str, pattern: str, replacement: str)
 
 def replace_phrases(text: Column, pairs: Sequence[tuple[str, str]]) -> Column:
     """Replace literal phrases one after the other; a later one sees the earlier results."""
-    if len(pairs) > MAX_NESTED_PHRASES:
-        return _fold(text, pairs, F.replace)
-    for phrase, replacement in pairs:
-        text = F.replace(text, F.lit(phrase), F.lit(replacement))
-    return text
+    return _fold_found(text, pairs, F.replace)
 
 
 def blank_out(text: Column, literals: Iterable[str]) -> Column:
@@ -144,9 +143,8 @@ def tidy_residue(text: Column) -> Column:
 
 def cut_at_signoff(text: Column) -> Column:
     """Keep only what precedes the sign-off or legal notice of a lower-case text."""
-    for marker in P.SIGNOFF_MARKERS:
-        text = F.substring_index(text, marker, 1)
-    return text
+    markers = [(marker,) for marker in P.SIGNOFF_MARKERS]
+    return _fold_found(text, markers, lambda t, marker: F.call_function("substring_index", t, marker, F.lit(1)))
 
 
 def strip_postal_codes(text: Column) -> Column:
