@@ -35,7 +35,7 @@ class HotKeys:
         heaviest = heavy.orderBy(F.desc(count)).limit(MAX_HOT_KEYS).collect()
         return cls(key, {hashed: min(math.ceil(size / ROWS_PER_SALT), MAX_SALTS) for hashed, size in heaviest})
 
-    def join(self, rows: DataFrame, table: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, table: DataFrame, spread_by: Column | str, how: str = "inner") -> DataFrame:
         """``rows.join(table, key, how)`` for an inner, left, semi or anti join.
 
         The rows of a hot key are dealt out by the hash of ``spread_by``, and its rows in ``table`` are
