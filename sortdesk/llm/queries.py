@@ -12,8 +12,11 @@ from sortdesk.llm.chat import ChatTemplate
 from sortdesk.llm.curriculum import Curriculum, in_rotation
 from sortdesk.llm.digest_index import DigestIndex, fingerprints
 from sortdesk.llm.language import LanguageModel
+from sortdesk.llm.licenses import LicenseScanner
+from sortdesk.llm.manifest import LEAF_FIELDS, MerkleManifest, fold, leaf_digest
 from sortdesk.llm.near_duplicates import NearDuplicates
 from sortdesk.llm.page_diff import extract_main_text
+from sortdesk.llm.periodic_runs import PeriodicRuns
 from sortdesk.llm.pieces import PieceTokenizer
 from sortdesk.llm.quality import judge_quality
 from sortdesk.llm.support.joins import broadcast_if_few
@@ -26,6 +29,8 @@ PIECE_MODEL = "piece_bpe_32k.model"
 SCHEDULES = ((7, 5, 3), (2,), (0.5, 0.5, 2.5))
 LONG_DOCUMENT_CHARS = 2000
 TURNS_PER_PART = 2000
+# The notices whose places the licence report counts.
+BASE_NOTICES = ("under the mit license", "apache license version 2", "cc by nc")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -116,6 +121,40 @@ def _join_parts(parts: DataFrame) -> DataFrame:
     return gathered.withColumns(texts).drop("parts")
 
 
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Per document: its number of periodic runs, the longest one, and digests of all runs and of the collapsed text.
+
+    Of equally long runs the first counts, then that with the smallest period; without a run its four columns are
+    null. ``runs_sha256`` covers one line of start, length and period per run.
+    """
+    found = PeriodicRuns().find(documents.select("doc_id", "text"))
+    by_length = F.transform("runs", lambda run: F.struct(-run["length"], run.alias("run")))
+    lines = F.transform("runs", lambda run: F.printf(F.lit("%s,%s,%s\n"), run["start"], run["length"], run["period"]))
+    return found.withColumn("longest", F.array_min(by_length)["run"]).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length DIV longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def audit_copies(documents: DataFrame, copy: str = "copy") -> DataFrame:
+    """Write a manifest of the documents, and check a second version of each text, in the column ``copy``, against it.
+
+    Per row: its ``leaf``, ``subroot`` and ``root``, a digest of its proof's siblings from the bottom up, the
+    ``folded_root`` that this proof gives for the copy, and whether that is the root.
+    """
+    copy_leaf = leaf_digest(*(copy if field == "text" else field for field in LEAF_FIELDS))
+    hashed = documents.select(*LEAF_FIELDS, copy_leaf.alias("copy_leaf"))
+    manifest = MerkleManifest.write(hashed, scratch_folder(documents.sparkSession, "manifest"), keep=["copy_leaf"])
+    siblings = F.array_join(F.transform("proof", lambda level: F.concat(level["left"], level["right"])), "")
+    digests = F.sha2(siblings, 256).alias("proof_sha256"), fold("copy_leaf", "proof").alias("folded_root")
+    folded = manifest.proofs().select("doc_id", "leaf", "subroot", "root", *digests)
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of SentencePiece tokens, with digests of its ids and of their decoding."""
     documents = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -175,3 +214,21 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: 80% of their four-word shingles in common, link by link."""
     return NearDuplicates(shingle_words=4).groups(spread(read_table(spark, data_dir, "documents")))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences and their terms, and how often and from which to which word it has ``BASE_NOTICES``."""
+    scanned = LicenseScanner().scan(spread(read_table(spark, data_dir, "documents").select("doc_id", "text")))
+    base_labels = F.array_distinct("base.label")
+    return scanned.withColumn("base", F.filter("notices", lambda notice: notice["phrase"].isin(*BASE_NOTICES))).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("bigint").alias("n_base"),
+        F.array_min("base.word").alias("first_word"),
+        F.array_max("base.word").alias("last_word"),
+        F.array_join(F.sort_array(base_labels), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_union(base_labels, "licenses")), ",").alias("labels"),
+        F.col("license_score").alias("score"),
+        "license_expression",
+        "license_terms",
+    )
