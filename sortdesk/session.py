@@ -21,6 +21,8 @@ SETTINGS = {
     # A checkpoint is released as soon as no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # What Spark sends to Python at a time. Its default of 64 MB is held several times over on either side.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
     # Recording a Python call site for every column operator slows down the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
