@@ -2,14 +2,14 @@
 
 import re
 from collections import Counter
-from collections.abc import Collection
 from dataclasses import dataclass
+from enum import IntEnum
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that hold running text.
-_PROSE = _HEADINGS | frozenset("p li dt dd blockquote pre td th caption figcaption".split())
+_PROSE = HEADINGS | frozenset("p li dt dd blockquote pre td th caption figcaption".split())
 # Elements that start and end a line.
 _BLOCKS = _PROSE | frozenset(
     """address article aside body br center details dialog div dl fieldset figure footer form header hgroup hr
@@ -25,12 +25,18 @@ _UNREAD = frozenset(
 # Elements and ARIA roles for what surrounds an article.
 _FURNITURE = frozenset("aside dialog footer header menu nav".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-# Words in a class or id that hint at the same.
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies disqus foot footer header masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo related replies share sharing side sidebar social sponsor sponsored subscribe topbar
-    widget""".split()
+# Words in a class or id that hint at what readers add, and at all that surrounds an article.
+_COMMENT_WORDS = frozenset("comment comments disqus replies".split())
+_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
+    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs consent cookie cookies foot
+    footer header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
+    share sharing side sidebar social sponsor sponsored subscribe topbar widget""".split()
+)
+# Words that only say where or in what shape something appears.
+_LAYOUT_WORDS = frozenset(
+    """area article articles bar block bottom box buttons col column container form inline inner item items js left
+    links list main outer page panel post posts primary reader right secondary section signup site slot top unit
+    user wrap wrapper""".split()
 )
 # Start tags that end an open element of these kinds.
 _IMPLIED_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -43,6 +49,19 @@ _MARKUP_START = re.compile("<[A-Za-z/!?]")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class Hint(IntEnum):
+    """How clearly an element's own markup calls it furniture."""
+
+    NONE = 0
+    # A class such as ``has-sidebar`` or ``side-effects``, in which other words may change the meaning.
+    MENTIONED = 1
+    # A class such as ``sidebar`` or ``related-posts``, a form, or an article's own header.
+    NAMED = 2
+    COMMENTS = 3
+    # An element or a role whose meaning the HTML standard fixes, such as ``nav``.
+    DECLARED = 4
+
+
 @dataclass(eq=False, slots=True)
 class Element:
     """An element, which holds the page's lines from ``first`` up to ``end``."""
@@ -51,17 +70,17 @@ class Element:
     parent: "Element | None"
     first: int = 0
     end: int = 0
+    hint: Hint = Hint.NONE
     unread: bool = False
     in_link: bool = False
-    in_prose: bool = False
-    # Whether the element declares itself furniture, only hints at it, and is taken for it in the end.
-    declared: bool = False
-    hinted: bool = False
-    furniture: bool = False
-    # The outermost article and the main element that this one lies in.
+    # Of this element and those around it: the outermost article and holder of running text, and the main element.
     article: "Element | None" = None
+    prose: "Element | None" = None
     main: "Element | None" = None
 
+    def holds(self, line: "Line") -> bool:
+        return self.first <= line.number < self.end
+
 
 class Line(NamedTuple):
     """The text between two block boundaries, with references decoded and white space collapsed."""
@@ -71,16 +90,20 @@ class Line(NamedTuple):
     element: Element
     mostly_links: bool
 
+    @property
+    def kind(self) -> str | None:
+        """The tag of the running text that the line is part of, if any."""
+        return self.element.prose and self.element.prose.tag
+
 
 class Page(HTMLParser):
-    """Parses HTML, however broken. ``lines`` are those that the markup does not mark as furniture."""
+    """Parses HTML, however broken, into all its visible ``lines`` and its ``elements`` in the order of their starts."""
 
     def __init__(self, html: str) -> None:
         super().__init__()
-        self.title = ""
-        self._elements = [Element("", None)]
-        self._current, self._open_tags = self._elements[0], Counter()
-        self._all_lines: list[Line] = []
+        self.elements = [Element("", None)]
+        self.lines: list[Line] = []
+        self._current, self._open_tags = self.elements[0], Counter()
         self._runs: list[tuple[str, Element]] = []
         self.feed(_ENDLESS_REFERENCE.sub(r"&#\1", html))
         # A tag or comment that never ends takes the rest, as in a browser. ``close`` would show it as text,
@@ -90,48 +113,6 @@ class Page(HTMLParser):
         self._end_line()
         while self._current:
             self._close_current()
-        self._mark_furniture()
-        self.lines = [line for line in self._all_lines if not line.element.furniture]
-
-    def main_text(self, shared: Collection[int]) -> str:
-        """The article, given the numbers of the lines that a neighbouring page has too.
-
-        Shared lines go, unless the page itself calls them running text of its article: sites do quote
-        themselves. Outside such text, lines that are mostly links go as well.
-        """
-        kept = [
-            line
-            for line in self.lines
-            if (line.element.article and line.element.in_prose) or not (line.number in shared or line.mostly_links)
-        ]
-        root = self._article_root(kept)
-        return " ".join(line.text for line in kept if root.first <= line.number < root.end)
-
-    def _article_root(self, lines: list[Line]) -> Element:
-        """The marked article or main element. Else the first one around the headline with most of the text."""
-        headlines = {found.first for found in self._elements if found.tag == "h1" and found.first < found.end}
-        headline = next((line.element for line in lines if line.number in headlines), None)
-        articles = Counter()
-        for line in lines:
-            articles[line.element.article or line.element.main] += len(line.text)
-        marked = [element for element, _ in articles.most_common() if element]
-        if marked:
-            return headline.article if headline and headline.article else marked[0]
-        sizes = _Sizes(lines, len(self._all_lines))
-        root = headline.parent if headline else self._elements[0]
-        while root.parent and (root.end - root.first < 2 or not sizes.holds_most(root)):
-            root = root.parent
-        return root
-
-    def _mark_furniture(self) -> None:
-        """A mere hint is overruled where it is a wrapper's, such as ``has-sidebar`` or a form around the page."""
-        wrappers, sizes = set(), _Sizes(self._all_lines, len(self._all_lines))
-        for element in reversed(self._elements):
-            if element.tag in ("h1", "main") or element in wrappers:
-                wrappers.add(element.parent)
-        for element in self._elements[1:]:
-            overruled = element in wrappers and (element.article or element.main or sizes.holds_most(element))
-            element.furniture = element.parent.furniture or element.declared or (element.hinted and not overruled)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -141,8 +122,8 @@ class Page(HTMLParser):
         if tag in _VOID:
             return
         element = _describe(tag, {name: value or "" for name, value in attrs}, self._current)
-        element.first = len(self._all_lines)
-        self._elements.append(element)
+        element.first = len(self.lines)
+        self.elements.append(element)
         self._current = element
         self._open_tags[tag] += 1
 
@@ -159,8 +140,6 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._current.unread:
             self._runs.append((data, self._current))
-        elif self._current.tag == "title" and not self.title:
-            self.title = data.strip()
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...>`` as browsers do, where the base class would raise."""
@@ -173,7 +152,7 @@ class Page(HTMLParser):
             self._close_current()
 
     def _close_current(self) -> None:
-        self._current.end = len(self._all_lines)
+        self._current.end = len(self.lines)
         self._open_tags[self._current.tag] -= 1
         self._current = self._current.parent
 
@@ -184,40 +163,43 @@ class Page(HTMLParser):
         if text := " ".join("".join(data for data, _ in runs).split()):
             holder = next(element for data, element in runs if data.strip())
             linked = sum(len(data.strip()) for data, element in runs if element.in_link)
-            self._all_lines.append(Line(len(self._all_lines), text, holder, linked > 0.6 * len(text)))
+            self.lines.append(Line(len(self.lines), text, holder, linked > 0.6 * len(text)))
 
 
-class _Sizes:
-    """Running sums of the lengths of some of a page's lines."""
+def _hint_of_names(names: str) -> Hint:
+    hint = Hint.NONE
+    for name in names.split():
+        words = {word.lower() for word in _NAME_WORD.findall(name)} - _LAYOUT_WORDS
+        if words and words <= _FURNITURE_WORDS:
+            hint = max(hint, Hint.COMMENTS if words & _COMMENT_WORDS else Hint.NAMED)
+        elif words & _FURNITURE_WORDS:
+            hint = max(hint, Hint.MENTIONED)
+    return hint
 
-    def __init__(self, lines: list[Line], line_count: int) -> None:
-        self._before = [0] * (line_count + 1)
-        for line in lines:
-            self._before[line.number + 1] = len(line.text)
-        for number in range(line_count):
-            self._before[number + 1] += self._before[number]
 
-    def holds_most(self, element: Element) -> bool:
-        return 2 * (self._before[element.end] - self._before[element.first]) > self._before[-1]
+def _hint(tag: str, attributes: dict[str, str], parent: Element) -> Hint:
+    # An article's own header may hold its headline, and an article within an article is a comment on it.
+    own_header = tag == "header" and bool(parent.article or parent.main)
+    nested = tag == "article" and bool(parent.article)
+    if (tag in _FURNITURE and not own_header) or nested or attributes.get("role", "").lower() in _FURNITURE_ROLES:
+        return Hint.DECLARED
+    if own_header or tag == "form":
+        return Hint.NAMED
+    if not attributes or tag in ("html", "body", "main") or tag in HEADINGS or parent.prose and parent.prose.tag == "pre":
+        return Hint.NONE
+    # The id of an inline element is the target of a link, and is named after the topic.
+    return _hint_of_names(f"{attributes.get('class', '')} {attributes.get('id', '') if tag in _BLOCKS else ''}")
 
 
 def _describe(tag: str, attributes: dict[str, str], parent: Element) -> Element:
-    element = Element(tag, parent, article=parent.article, main=parent.main)
+    element = Element(tag, parent, hint=_hint(tag, attributes, parent))
     role = attributes.get("role", "").lower()
     hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
     hidden = hidden or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
-    names = _NAME_WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")
-    named = tag not in ("html", "body", "main", "h1") and not _FURNITURE_WORDS.isdisjoint(map(str.lower, names))
-    # An article's own header holds its headline, and an article within an article is a comment on it.
-    own_header = tag == "header" and bool(parent.article or parent.main)
-    nested = tag == "article" and bool(parent.article)
-    element.declared = (tag in _FURNITURE and not own_header) or role in _FURNITURE_ROLES or nested
-    element.hinted = named or own_header or tag == "form"
-    element.unread = parent.unread or hidden or tag in _UNREAD or (named and tag not in _BLOCKS and parent.in_prose)
+    within_a_line = element.hint >= Hint.NAMED and tag not in _BLOCKS and bool(parent.prose)
+    element.unread = parent.unread or hidden or tag in _UNREAD or within_a_line
     element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
-    element.in_prose = parent.in_prose or tag in _PROSE
-    if tag == "article" or role == "article":
-        element.article = parent.article or element
-    if tag == "main" or role == "main":
-        element.main = element
+    element.prose = parent.prose or (element if tag in _PROSE else None)
+    element.article = parent.article or (element if "article" in (tag, role) else None)
+    element.main = element if "main" in (tag, role) else parent.main
     return element

@@ -1,26 +1,33 @@
 """Main-text extraction by differencing each page against the page with the nearest URL on its host.
 
-Pages of one site share their template, and pages with close paths share most of it. So lines that a
-page has in common with its neighbour, in the same order, are boilerplate, even where no markup says so.
-Furniture that differs from page to page, such as adverts and comments, is left to the markup.
+Pages of one site share their template, and pages with close paths share most of it. So all visible lines of a page
+are aligned with those of its neighbour, and the shared ones are deleted, whatever the markup says of them. What
+differs from page to page and yet is no part of the article is left to :mod:`sortdesk.llm.articles`.
 """
 
+from collections import deque
 from collections.abc import Hashable, Iterator, Sequence
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import chain
 from os.path import commonprefix
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sortdesk.functions.expressions import constant
-from sortdesk.llm.html_lines import Page
+from sortdesk.llm.articles import SENTENCE_CHARS, article_lines, content_lines, is_running_text
+from sortdesk.llm.html_lines import Line, Page
 from sortdesk.llm.support.batches import map_tuples
 from sortdesk.llm.support.ranges import KeyRanges
 from sortdesk.llm.support.text import readable, url_host, url_path
 
+# A page looks at this many pages on either side, to tell its site's template from another version of its story.
+REACH = 3
+# A neighbour that has this share of a page's sentences shows the same story.
+VERSION_SHARE = 0.8
+
 
 class _Visit(NamedTuple):
     host: str
@@ -29,62 +36,102 @@ class _Visit(NamedTuple):
     url: str | None
     is_guest: bool
     page: Page
+    content: list[Line]
+    texts: set[str]
+
+    @classmethod
+    def of(cls, row: tuple) -> Self:
+        page = Page(row[-1])
+        return cls(*row[:-1], page, content_lines(page), {line.text for line in page.lines})
+
+    def share_of(self, lines: Sequence[Line]) -> float:
+        """The share of the characters of another page's lines that this page has too; all, if there are none."""
+        total = sum(len(line.text) for line in lines)
+        return sum(len(line.text) for line in lines if line.text in self.texts) / total if total else 1
 
 
 def extract_main_text(pages: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Per row of ``page_id``, ``url`` and ``html``: ``page_id``, ``url`` and the article as one line of ``text``.
+    """Per row of ``page_id``, ``url`` and ``html``: ``page_id``, ``url`` and the article as one line of ``text``,
+    with the ``partner_id`` of the page that it was aligned with and the ``n_shared_lines`` that this deleted.
 
     Pages are sorted by host and path across ``partitions`` ranges (by default the session's number of shuffle
-    partitions), so a large host is spread like any other. Each range also sees the page just outside either
-    end; the result therefore does not depend on their number. A task holds three pages at a time.
-
-    Whole pages are read. Null or empty html, or a page of furniture only, gives the empty text. A page without
-    a host, alone on its host, or between copies of itself is judged by its markup alone. Equal paths are
-    ordered by ``page_id``. A tag or comment that the page never ends is markup up to the page's end. Invalid
-    UTF-8 reads as U+FFFD. Every row stays, repeats included; other columns are ignored.
+    partitions), so a large host is spread like any other. Each range also sees the pages just outside either
+    end; the result therefore does not depend on their number. A task holds seven pages at a time.
+
+    Pages of any length are read whole. Null or empty html, or a page of furniture only, gives the empty text. A
+    page without a host, alone on its host, or among versions of itself has no partner and is judged by its markup
+    alone. Equal paths are ordered by ``page_id``, and of two equally near pages the earlier is the partner. A tag
+    or comment that the page never ends is markup up to the page's end. Invalid UTF-8 reads as U+FFFD. Every row
+    stays, repeats included; no rows give no rows, and other columns are ignored.
     """
     keys = url_host("url").alias("host"), url_path("url").alias("path"), F.col("page_id").cast("bigint")
     keyed = pages.select(*keys, F.make_valid_utf8("url").alias("url"), readable("html").alias("html"))
     wanted = partitions or int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = KeyRanges.sample(keyed.drop("url", "html"), keyed.count(), wanted)
-    homed = keyed.withColumn("home", ranges.number())
+    homed = keyed.withColumns({"home": ranges.number(), "mark": F.xxhash64(*ranges.keys)})
     dealt = homed.withColumn("range", F.explode(_ranges_to_visit(homed, ranges))).repartitionById(len(ranges), "range")
     ordered = dealt.sortWithinPartitions(*ranges.keys, "url", F.xxhash64("html"))
     visits = ordered.select(*ranges.keys, "url", (F.col("range") != F.col("home")).alias("is_guest"), "html")
-    return map_tuples(visits, _extract, "page_id bigint, url string, text string")
+    columns = "page_id bigint, url string, text string, partner_id bigint, n_shared_lines bigint"
+    return map_tuples(visits, _extract, columns)
 
 
 def _ranges_to_visit(homed: DataFrame, ranges: KeyRanges) -> Column:
-    """A row's own range, and the adjoining one if it is the first or last there. One row per range is collected."""
-    key, home = F.struct(*ranges.keys), F.col("home")
-    ends = sorted(homed.groupBy(home).agg(F.array(F.xxhash64(F.min(key)), F.xxhash64(F.max(key)))).collect())
-    first_and_last = F.get(constant([hashes for _, hashes in ends], "array<array<bigint>>"), home)
-    below = F.when((F.xxhash64(key) == first_and_last[0]) & (home > 0), home - 1)
-    above = F.when((F.xxhash64(key) == first_and_last[1]) & (home < len(ranges) - 1), home + 1)
-    return F.array_compact(F.array(below, home, above))
+    """A row's own range, and those that begin or end within its reach. Six keys per range are collected."""
+    orders = [list(map(direction, ranges.keys)) for direction in (F.asc, F.desc)]
+    first, last = (homed.withColumn("n", F.row_number().over(Window.partitionBy("home").orderBy(o))) for o in orders)
+    near_an_end = first.where(f"n <= {REACH}").union(last.where(f"n <= {REACH}")).select(*ranges.keys, "home", "mark")
+    ends = near_an_end.distinct().repartition(1).sortWithinPartitions(ranges.keys).select("home", "mark").collect()
+    guests = [[] for _ in range(len(ranges))]
+    for at, (home, mark) in enumerate(ends):
+        hosts = {other.home for other in ends[max(at - REACH, 0) : at + REACH + 1]} - {home}
+        guests[home] += ({"mark": mark, "range": host} for host in hosts)
+    from_here = F.get(constant(guests, "array<array<struct<mark: bigint, range: int>>>"), "home")
+    return F.array_append(F.filter(from_here, lambda guest: guest["mark"] == F.col("mark"))["range"], F.col("home"))
 
 
 def _extract(rows: Iterator[tuple]) -> Iterator[tuple]:
-    visits = (_Visit(*place, Page(html)) for *place, html in rows)
-    for (before, visit), (_, after) in pairwise(pairwise(chain([None], visits, [None]))):
-        if not visit.is_guest:
-            neighbours = [other for other in (before, after) if other and visit.host and other.host == visit.host]
+    window = deque([None] * 2 * REACH, maxlen=2 * REACH + 1)
+    for arriving in chain(map(_Visit.of, rows), [None] * REACH):
+        window.append(arriving)
+        if (visit := window[REACH]) and not visit.is_guest:
+            around = (window[REACH + side * steps] for steps in range(1, REACH + 1) for side in (-1, 1))
+            neighbours = [other for other in around if other and visit.host and other.host == visit.host]
             neighbours.sort(key=lambda other: -len(commonprefix([other.path, visit.path])))
-            shared = _template_lines(visit.page, [other.page for other in neighbours])
-            yield visit.page_id, visit.url, visit.page.main_text(shared)
-
-
-def _template_lines(page: Page, neighbours: list[Page]) -> set[int]:
-    """The numbers of the lines shared with the first neighbour that does not show the same article."""
-    for other in neighbours:
-        common = common_subsequence([line.text for line in page.lines], [line.text for line in other.lines])
-        shared = {page.lines[at].number for at in common}
-        prose = [line for line in page.lines if not line.mostly_links]
-        own_chars = sum(len(line.text) for line in prose if line.number not in shared)
-        mostly_shared = 2 * own_chars < sum(len(line.text) for line in prose)
-        if own_chars and not (mostly_shared and page.title and page.title == other.title):
-            return shared
-    return set()
+            others = _other_stories(visit, neighbours)
+            deleted = _template_lines(visit, others) if others else set()
+            text = " ".join(line.text for line in article_lines(visit.page, visit.content, deleted))
+            yield visit.page_id, visit.url, text, others[0].page_id if others else None, len(deleted)
+
+
+def _other_stories(visit: _Visit, neighbours: list[_Visit]) -> list[_Visit]:
+    """The neighbours that are neither copies nor versions of a page, such as one for printing.
+
+    Sentences that all of them have are the template's, and so tell nothing. That takes three pages as evidence, or
+    two if the page has other sentences too.
+    """
+    others = [other for other in neighbours if other.share_of(visit.content) < 1]
+    story = [line for line in visit.content if len(line.text) >= SENTENCE_CHARS or is_running_text(line)]
+    uncommon = [line for line in story if not all(line.text in other.texts for other in others)]
+    if len(others) + bool(uncommon) >= 3:
+        story = uncommon
+    return [other for other in others if not story or other.share_of(story) < VERSION_SHARE]
+
+
+def _template_lines(visit: _Visit, others: list[_Visit]) -> set[int]:
+    """The numbers of the lines that a page shares, in order, with the first of the other stories.
+
+    Articles quote each other, and have the same subheadings and list items. So of their running text only
+    paragraphs go, and only those that all the other stories have, on a site whose pages are framed alike.
+    """
+    lines, partner = visit.page.lines, others[0]
+    shared = common_subsequence([line.text for line in lines], [line.text for line in partner.page.lines])
+    is_framed_alike = 3 * partner.share_of([line for line in lines if not line.element.article]) >= 1
+
+    def is_notice(line: Line) -> bool:
+        return is_framed_alike and line.kind == "p" and all(line.text in other.texts for other in others)
+
+    return {number for number in shared if not is_running_text(lines[number]) or is_notice(lines[number])}
 
 
 def common_subsequence(own: Sequence[Hashable], other: Sequence[Hashable]) -> list[int]:

@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import batched, combinations, groupby
+from os.path import commonprefix
 
 
 def words(text):
@@ -149,3 +150,58 @@ def audit_copies(documents):
         for left, right in proof:
             node = sha256(left + node + right)
         yield row[0], leaf, subroot, root, sha256("".join(map("".join, proof))), node, node == root
+
+
+def differenced(pages):
+    """For ``page_id: (host, path, lines)``, the lines that the page with the nearest path on the host lacks.
+
+    Lines must stand in the same order on all pages, and on each only once.
+    """
+    order, own = sorted(pages, key=lambda page_id: (*pages[page_id][:2], page_id)), {}
+    for at, page_id in enumerate(order):
+        host, path, lines = pages[page_id]
+        others = [(place, *pages[other]) for place, other in enumerate(order) if place != at and pages[other][0] == host]
+        nearest = min(others, key=lambda other: (-len(commonprefix([path, other[2]])), abs(other[0] - at), other[0]))
+        own[page_id] = order[nearest[0]], [line for line in lines if line not in nearest[3]]
+    return own
+
+
+def archived_pages(pages):
+    """For pairs of id and html: id, size, SHA-1, record type and the id referred to."""
+    payloads = [(page_id, (html or "").encode()) for page_id, html in pages]
+    for page_id, payload in payloads:
+        last = max(other for other, same in payloads if same == payload)
+        record = ("revisit", last) if len(payload) >= 1000 and page_id != last else ("response", None)
+        yield page_id, len(payload), hashlib.sha1(payload).hexdigest(), *record
+
+
+def exact_duplicates(texts):
+    """For each id: the id that stays, the size of its group, whether it is that id, and its text's digest."""
+    bare = {doc_id: "".join(words(text)) for doc_id, text in texts.items()}
+    for doc_id in texts:
+        group = [other for other in texts if bare[other] == bare[doc_id]]
+        stays = min(group, key=lambda other: (-len(texts[other] or ""), other))
+        yield doc_id, stays, len(group), stays == doc_id, sha256(bare[doc_id])
+
+
+def host_and_path(url):
+    rest = re.split("[?#]", (url or "").partition("://")[2])[0]
+    host, slash, path = rest.partition("/")
+    return lower_ascii(host), slash + path
+
+
+def deciding_rule(url, rules):
+    """The name and verdict of the longest rule that fits, or None."""
+    host, path = host_and_path(url)
+    domains = {".".join(host.split(".")[skipped:]) for skipped in range(host.count(".") + 1)}
+    fitting = [(rule.host + rule.path, rule.verdict) for rule in rules if rule.host in domains and path.startswith(rule.path)]
+    return max(fitting, key=lambda rule: len(rule[0]), default=None)
+
+
+def url_grams(url):
+    """The part and text of each n-gram of three to five characters, over the words between single spaces."""
+    grams = set()
+    for name, part in zip(("host", "path"), host_and_path(url)):
+        spaced = " ".join(["", *re.findall(r"[^\W\d_]+", part.lower()), ""])
+        grams |= {(name, spaced[at : at + size]) for size in (3, 4, 5) for at in range(len(spaced) - size + 1)}
+    return grams

@@ -1,6 +1,7 @@
 """Main-text extraction. All pages here are made up."""
 
 import html
+import random
 import re
 
 import pyarrow.parquet as pq
@@ -8,13 +9,28 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from sortdesk.llm.articles import article_lines, content_lines
 from sortdesk.llm.html_lines import Page
 from sortdesk.llm.page_diff import common_subsequence, extract_main_text
 from sortdesk.llm.queries import page_texts
+from tests.llm import plain
 
 PAGES = "page_id bigint, url string, html string"
 FRAGMENTS = """<p> </p> <b> </b> <div> </div> <li> <td> <tr> </table> <article> </article> <h1> </h1> <main> <nav> <br/>
-<form> <header> <script> </script> <title> <svg> <!-- --> <![x <![CDATA[ < > &#0; &#x110000; &amp text""".split()
+<div/class=ad> <b/class=has-ad> <h2> <form> <header> <script> </script> <title> <svg>
+<!-- --> <![x <![CDATA[ < > &#0; &#x110000; &amp text""".split()
+STORY = "The council voted to rebuild the old bridge."
+SEQUEL = "Work is to start in spring and take two years."
+
+
+def by_markup(markup):
+    page = Page(markup)
+    return " ".join(line.text for line in article_lines(page, content_lines(page)))
+
+
+def texts_of(table, pages):
+    rows = [(number, *page) for number, page in enumerate(pages.items())]
+    return [row.text for row in sorted(extract_main_text(table(rows, PAGES)).collect())]
 
 
 def unmarked_page(body, section="News"):
@@ -37,7 +53,7 @@ def test_common_subsequence_is_a_longest_one(own, other):
 @settings(max_examples=500, deadline=None, derandomize=True, database=None)
 @given(fragments=st.lists(st.sampled_from(FRAGMENTS), max_size=25))
 def test_any_tag_soup_gives_one_trimmed_line(fragments):
-    text = Page(" ".join(fragments)).main_text(())
+    text = by_markup(" ".join(fragments))
     assert text == " ".join(text.split())
 
 
@@ -70,7 +86,31 @@ def test_any_tag_soup_gives_one_trimmed_line(fragments):
     ids=lambda value: value[:30],
 )
 def test_markup_rules(markup, expected):
-    assert Page(markup).main_text(()) == expected
+    assert by_markup(markup) == expected
+
+
+@pytest.mark.parametrize(
+    "markup",
+    [
+        '<h1>Site</h1><article class="post category-social-media"><h2>Title</h2><p>{}<p>{}</article>',
+        '<div class="content has-sidebar"><article><h2>Title</h2><p>{}<p>{}</article></div>',
+        '<div class="content has-sidebar"><h2>Title</h2><p>{}<p>{}<div class="sidebar"><h2>Us</h2><p>{aside}</div></div>',
+        '<div class="sidebar-left"><h2>Title</h2><p>{}<p>{}</div><p><a href="/">Home</a>',
+        '<div class="sponsored"><article class="ad"><h3>Title</h3><p>{}<p>{}</article></div>',
+        '<article><h1>Title</h1><p>{}<section id="side-effects"><p>{}</section></article>',
+        '<article><h1>Title</h1><p>{}<section class="related"><p>{}</section></article>',
+        '<article><p>Title</p><div id="cookies"><h2>{}</h2><p>{}</div><div class="share"><p>Share</div></article>',
+        '<h1>Title</h1><section id="navigation"><h2 id="social">{}</h2><p>{}</section>',
+        '<article><header><h2>Title</h2></header><p>{}<div class="ad-leaderboard">Buy now</div><p>{}</article>',
+        '<article><h1>Title</h1><p>{}<p>{}<section id="comments"><h2>Comments</h2><p>{aside}</section></article>',
+        '<article><h1>Title</h1><p>{}<p>{}<div class="related"><h2>More</h2><p><a href="/">{aside}</a></div></article>',
+        '<div><h1>Title</h1><p>{}<p>{}</div><div id="comments"><article><p>{aside}</article></div>',
+        '<h1>Title</h1><p>{}<pre><span class="comment">{}</span></pre>',
+    ],
+)
+def test_no_class_name_costs_the_article_or_a_part_of_it(markup):
+    aside = "Something that is not part of the story, and longer. " * 3
+    assert by_markup(markup.format(STORY, SEQUEL, aside=aside)) == f"Title {STORY} {SEQUEL}"
 
 
 @pytest.mark.parametrize("partitions", [1, 5, 200])
@@ -80,7 +120,7 @@ def test_lines_shared_with_the_nearest_page_go(table, partitions):
         for host, section in [("big.test", "sport"), ("BIG.test", "travel"), ("small.test", "art")]
         for n in range(12)
     ]
-    found = extract_main_text(table(rows, PAGES).repartition(3), partitions).collect()
+    found = extract_main_text(table(rows, PAGES).repartition(3), partitions).select("page_id", "url", "text").collect()
     assert sorted(found) == sorted((page_id, url, " ".join(url.split("/")[3:])) for page_id, url, _ in rows)
 
 
@@ -94,9 +134,42 @@ def test_copies_and_quotations_are_not_differenced_away(table):
         (4, "http://a.test/zzz", unmarked_page("<p>After.</p>")),
         (5, "http://b.test/1", quoting.format("One.")),
         (6, "http://b.test/2", quoting.format("Two.")),
+        (7, "http://b.test/3", "<article><p>Three.</p></article>"),
     ]
     texts = [row.text for row in sorted(extract_main_text(table(rows, PAGES)).collect())]
-    assert texts == ["The story.", "The story.", "Before.", "After.", "Quoted. One.", "Quoted. Two."]
+    assert texts == ["The story.", "The story.", "Before.", "After.", "Quoted. One.", "Quoted. Two.", "Three."]
+
+
+def test_a_version_for_printing_is_known_by_its_prose_whatever_its_title(table):
+    def version(title, day):
+        return f"<title>{title}</title><p>Updated {day}<p>{STORY}<p>{SEQUEL}"
+
+    pages = {"http://a.test/story": version("News", "Monday"), "http://a.test/story/print": version("Print", "Tuesday")}
+    pages |= {url.replace("a.test", "b.test"): unmarked_page(html) for url, html in pages.items()}
+    pages["http://b.test/other"] = unmarked_page("<p>Something else has happened, too.")
+    versions = [f"Updated {day} {STORY} {SEQUEL}" for day in ("Monday", "Tuesday")]
+    assert texts_of(table, pages) == [*versions, *versions, "Something else has happened, too."]
+
+
+def test_a_notice_in_every_article_goes_and_a_common_subheading_stays(table):
+    page = "<nav>Home</nav><article><h2>Summary</h2><p>Sign up for our weekly letter.<p>{}</article>"
+    pages = {"http://a.test/1": page.format(STORY), "http://a.test/2": page.format(SEQUEL)}
+    assert texts_of(table, pages) == [f"Summary {STORY}", f"Summary {SEQUEL}"]
+
+
+@pytest.mark.parametrize("partitions", [1, 7, 50])
+def test_unmarked_templates_against_plain_pairing_and_deletion(table, fresh_words, partitions):
+    draw, pages = random.Random(4), {}
+    for page_id in range(120):
+        host, section = draw.choice(["a.test", "a.test", "b.test"]), draw.choice(["art", "arts", "tech"])
+        story = [" ".join(fresh_words(4)) for _ in range(draw.randrange(1, 4))]
+        now_and_then = [line for line in ("A notice on some of the pages.", "Sale!") if draw.random() < 0.5]
+        lines = [host, f"All the news about {section}, every day", *story, *now_and_then, "All rights reserved."]
+        pages[page_id] = host, f"/{section}/{draw.randrange(60)}", lines
+    rows = [(key, f"http://{host}{path}", "<div>" + "</div><div>".join(lines)) for key, (host, path, lines) in pages.items()]
+    found = extract_main_text(table(rows, PAGES), partitions).drop("url").collect()
+    expected = plain.differenced(pages).items()
+    assert sorted(found) == sorted((key, " ".join(own), near, len(pages[key][2]) - len(own)) for key, (near, own) in expected)
 
 
 def test_odd_rows(table):
@@ -117,10 +190,11 @@ def test_odd_rows(table):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
-def test_sample_pages_give_their_articles(spark, data_dir):
-    expected = []
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_sample_pages_give_their_articles(spark, samples, size):
+    data_dir, expected = f"{samples}/{size}", []
     for page in pq.read_table(f"{data_dir}/pages.parquet").to_pylist():
         article = re.search("(?s)<article>(.*)</article>", page["html"])[1]
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected.append((page["page_id"], page["url"], text, len(text)))
-    assert sorted(page_texts(spark, data_dir).collect()) == sorted(expected)
+    assert sorted(row[:4] for row in page_texts(spark, data_dir).collect()) == sorted(expected)
