@@ -5,12 +5,18 @@
    which settles a group of near copies of any size with about one comparison per member.
 3. Buckets whose members still lie in different groups, mostly because they share boilerplate, are not
    paired out. An exact prefix filter on their members' rarest shingles finds the pairs that remain possible.
+4. Texts from one template have no rare shingle. Where even the rarest is shared by a crowd, the nodes are
+   banded again, on fresh registers, with bands whose length and number follow the crowd's size. Buckets that
+   are crowded still are split in turn.
 
-A pair from step 2 or 3 is first judged by the joint likelihood of its sketches, and then on its full sets.
+A pair from any step is judged by an exact bound from its parity bits, by the joint likelihood of its sketches,
+and only then on its full sets.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from functools import reduce
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +24,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from sortdesk.llm.long_bands import MAX_SPLITS, LongBands, signature_tolerance
 from sortdesk.llm.setsketch import REGISTER, SetSketch
-from sortdesk.llm.shingles import Shingles
+from sortdesk.llm.shingles import Shingles, least_difference, parity_bits
 from sortdesk.llm.support.batches import map_tuples, slices
 from sortdesk.llm.support.components import connected_components, with_component
 from sortdesk.llm.support.joins import HotKeys, broadcast_if_few
@@ -31,6 +38,11 @@ from sortdesk.session import checkpoint
 # A pair is dismissed unread if its estimate is below the threshold and e^16 times likelier than the
 # threshold. That befalls about one in a hundred million pairs that are exactly similar enough.
 DISMISSAL_LOG_ODDS = 16
+# The nodes at a shingle are a crowd if more than this many lie outside their largest component.
+CROWD = 32
+VALUES_PER_BATCH = 1 << 17
+
+_SUMMARY = ("size", "sketch", "parity")
 
 
 @dataclass(frozen=True)
@@ -38,7 +50,8 @@ class NearDuplicates:
     """Links documents whose sets of ``shingle_words``-word shingles have a Jaccard similarity of ``percent`` or more.
 
     No link is false. With the default 32 bands of 5 registers, a pair of similarity 0.8 shares no bucket
-    three times in a million, and one of 0.9 less than once in a million million.
+    three times in a million, and one of 0.9 less than once in a million million. The bands for a crowd
+    miss no more than that again.
     """
 
     shingle_words: int = 5
@@ -59,8 +72,9 @@ class NearDuplicates:
         """
         texts = documents.select(F.col("doc_id").cast("bigint"), or_empty("text").cast("binary").alias("text"))
         with workspace(documents.sparkSession, "near-duplicates") as store:
-            sketched = store(map_tuples(texts, self._sketch, "doc_id bigint, size bigint, set binary, sketch binary"))
-            first_of_set = F.min("doc_id").alias("node"), F.min("size").alias("size"), F.min("sketch").alias("sketch")
+            described = "doc_id bigint, size bigint, set binary, sketch binary, parity binary"
+            sketched = store(map_tuples(texts, self._sketch, described))
+            first_of_set = F.min("doc_id").alias("node"), *(F.min(name).alias(name) for name in _SUMMARY)
             nodes = store(sketched.where("set IS NOT NULL").groupBy("set").agg(*first_of_set, F.count("*").alias("n")))
             components = self._components(nodes, texts.withColumnRenamed("doc_id", "node"), store)
             labels = with_component(nodes.select("set", "node"), components)
@@ -71,7 +85,7 @@ class NearDuplicates:
             return checkpoint(labelled.select("doc_id", *columns, component.eqNullSafe(F.col("doc_id")).alias("kept")))
 
     def drop_copies(self, documents: DataFrame) -> DataFrame:
-        """The rows that :meth:`groups` keeps, with all their columns."""
+        """The rows that :meth:`groups` keeps, with all their columns, however those are named."""
         dropped = broadcast_if_few(self.groups(documents).where(~F.col("kept")).select("doc_id"))
         keyed = documents.select("doc_id", F.struct("*").alias("row"))
         return keyed.join(dropped, "doc_id", "left_anti").select("row.*")
@@ -92,7 +106,7 @@ class NearDuplicates:
         links = self._confirm(followers.select("node", F.col("leader").alias("partner")), nodes, texts, store)
         components = connected_components(links, store)
         unsettled = texts.join(_unsettled_nodes(with_component(followers, components), store), "node")
-        late_links = self._confirm(self._prefix_pairs(unsettled, store), nodes, texts, store)
+        late_links = self._confirm(self._remaining_pairs(unsettled, store), nodes, texts, store)
         return components if late_links.isEmpty() else connected_components(components.union(late_links), store)
 
     def _sketch(self, rows: Iterator[tuple[int, bytes]]) -> Iterator[tuple]:
@@ -100,9 +114,10 @@ class NearDuplicates:
         for doc_id, text in rows:
             hashes = shingles.hashed(text)
             if doc_id is None or not len(hashes):
-                yield doc_id, len(hashes), None, None
+                yield doc_id, len(hashes), None, None, None
             else:
-                yield doc_id, len(hashes), xxh3_128_digest(hashes.tobytes()), sketcher.of(hashes).tobytes()
+                digest = xxh3_128_digest(hashes.tobytes())
+                yield doc_id, len(hashes), digest, sketcher.of(hashes).tobytes(), parity_bits(hashes)
 
     def _bucket_members(self, nodes: DataFrame, store: Store) -> DataFrame:
         """``bucket``, ``node`` and ``leader`` for the buckets of two or more nodes.
@@ -120,29 +135,71 @@ class NearDuplicates:
         leader = F.min(F.struct(-F.col("company"), "size", "node"))["node"].alias("leader")
         return crowded.join(members.select("bucket", "node"), members.groupBy("bucket").agg(leader), "node")
 
-    def _prefix_pairs(self, texts: DataFrame, store: Store) -> DataFrame:
-        """All pairs of these nodes, from different components, that can be similar enough.
+    def _remaining_pairs(self, texts: DataFrame, store: Store) -> DataFrame:
+        """The pairs of these nodes, from different components, that may be similar enough.
+
+        Crowds are dealt into finer buckets for as long as that halves their meetings. Where it does not, they are
+        too near the threshold for any sketch to tell, and all meet.
+        """
+        threshold, is_crowded = self.percent / 100, F.col("outsiders") > CROWD
+        tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        meetings, settled = _Meetings.of(self._prefixes(texts, store), store), []
+        for depth in range(MAX_SPLITS + 1):
+            parents = [F.collect_list("key")] if depth else []
+            crowd = meetings.members.where(is_crowded).groupBy("node").agg(F.sum("outsiders").alias("met"), *parents)
+            size, load = crowd.agg(F.count("*"), F.sum("met")).first()
+            if not size:
+                break
+            bands = LongBands.for_splitting(threshold) if depth else LongBands.for_crowd(min(size, load / size), threshold)
+            dealt = texts.join(crowd.drop("met"), "node").repartition(tasks, "node")
+            keyed = self._unfold(dealt, bands.buckets, "key", "signature")
+            finer = _Meetings.of(keyed.selectExpr("*", f"size * 100 DIV {self.percent} AS reach"), store)
+            if 2 * finer.members.agg(F.zeroifnull(F.sum("outsiders"))).first()[0] > load:
+                break
+            settled.append(meetings.where(~is_crowded))
+            meetings = finer
+        return reduce(DataFrame.union, (part.pairs(signature_tolerance(threshold)) for part in [*settled, meetings]))
+
+    def _prefixes(self, texts: DataFrame, store: Store) -> DataFrame:
+        """The shingles at which a node can first meet one that is similar enough.
 
         Take each set's shingles from the rarest on. If a pair first meets at some shingle, only the shingles
         from there on can be shared, which caps the partner's size at ``reach``. Boilerplate comes last and so
         reaches nobody. Shingles that occur in one component only cannot bring a new link and are put first.
         """
-        columns = "node bigint, component bigint, size bigint, shingle bigint"
-        held = store(texts.select("node", "component", "text").mapInArrow(self._explode, columns))
-        spanning = store(_spanning_groups(held, "shingle"))
-        counted = HotKeys.from_counts(spanning, "shingle", "count").join(held, spanning, "node")
-        left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle")).cast("bigint")
+        held = store(self._unfold(texts, np.atleast_2d, "key"))
+        spanning = store(_spanning_groups(held, "key"))
+        counted = HotKeys.from_counts(spanning, "key", "count").join(held, spanning, "node")
+        left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "key")).cast("bigint")
         prefixes = counted.withColumn("left", left).where(100 * F.col("left") >= self.percent * F.col("size"))
-        reach = F.expr(f"`left` * {100 + self.percent} DIV {self.percent} - size").alias("reach")
-        return _cross_component_pairs(store(prefixes.select("shingle", "node", "component", "size", reach)), store)
+        reach = f"`left` * {100 + self.percent} DIV {self.percent} - size AS reach"
+        return prefixes.selectExpr(*held.columns, reach, "0L AS signature")
 
-    def _explode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            sets = [self._shingles.hashed(text) for text in batch["text"].to_pylist()]
-            sizes = np.array([len(hashes) for hashes in sets])
-            owners = {"node": batch["node"], "component": batch["component"], "size": sizes}
-            repeated = {name: np.repeat(np.asarray(values), sizes) for name, values in owners.items()}
-            yield pa.record_batch(repeated | {"shingle": np.concatenate(sets).view(np.int64)})
+    def _unfold(self, texts: DataFrame, compute: Callable[..., np.ndarray], *columns: str) -> DataFrame:
+        """Many rows per node: its ``node``, ``component`` and ``size``, and ``columns`` of 64-bit numbers.
+
+        ``compute`` takes the node's hashed shingles and any further columns of ``texts``, and gives an array each.
+        """
+        names = ["node", "component", "size", *columns]
+
+        def to_batch(nodes: list[tuple]) -> pa.RecordBatch:
+            *owners, values = zip(*nodes)
+            repeated = np.repeat(owners, [own.shape[1] for own in values], axis=1)
+            return pa.record_batch([*repeated, *np.hstack(values).view(np.int64)], names)
+
+        def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held, count = [], 0
+            for row in (row for batch in slices(batches) for row in batch.to_pylist()):
+                node, component, hashes = row.pop("node"), row.pop("component"), self._shingles.hashed(row.pop("text"))
+                held.append((node, component, len(hashes), values := compute(hashes, *row.values())))
+                count += values.size
+                if count >= VALUES_PER_BATCH:
+                    yield to_batch(held)
+                    held, count = [], 0
+            if held:
+                yield to_batch(held)
+
+        return texts.mapInArrow(convert, ", ".join(f"{name} bigint" for name in names))
 
     def _confirm(self, candidates: DataFrame, nodes: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
         """The true links among pairs of ``node`` and ``partner``. Only plausible pairs have their texts fetched."""
@@ -155,14 +212,19 @@ class NearDuplicates:
             partners = table.toDF("partner", *(f"partner_{name}" for name in table.columns[1:]))
             return popular.join(rows.join(table, "node"), partners, "node")
 
-        sketched = with_both(pairs, nodes.select("node", "size", "sketch"))
+        sketched = with_both(pairs, nodes.select("node", *_SUMMARY))
         with_texts = with_both(sketched.mapInArrow(self._plausible, pairs.schema), texts)
         in_order = with_texts.select("node", "partner", "text", "partner_text")
         return store(map_tuples(in_order, self._verified, "node bigint, partner bigint"))
 
+    def _within_parity_bound(self, pairs: pa.RecordBatch) -> pa.RecordBatch:
+        parities = (pairs[name].to_pylist() for name in ("parity", "partner_parity"))
+        differing, both = np.fromiter(map(least_difference, *parities), int), np.add(pairs["size"], pairs["partner_size"])
+        return pairs.filter((100 + self.percent) * differing <= (100 - self.percent) * both)
+
     def _plausible(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketcher, threshold = self._sketcher, self.percent / 100
-        for batch in slices(batches):
+        for batch in slices(map(self._within_parity_bound, slices(batches))):
             left, right = (
                 np.frombuffer(b"".join(batch[name].to_pylist()), REGISTER).reshape(len(batch), -1)
                 for name in ("sketch", "partner_sketch")
@@ -204,18 +266,37 @@ def _unsettled_nodes(followers: DataFrame, store: Store) -> DataFrame:
     return unsettled.select("node", "component").distinct()
 
 
-def _cross_component_pairs(prefixes: DataFrame, store: Store) -> DataFrame:
-    """Pairs from different components that meet at a shingle, each within the other's reach.
-
-    One of the two lies outside the shingle's largest component, so that component never meets itself.
-    """
-    parts = prefixes.groupBy("shingle", "component").agg(F.count("*").alias("n"), F.min("size").alias("smallest"))
-    main = F.max(F.struct("n", "component")).alias("main")
-    totals = F.sum("n").alias("count"), main, F.min("smallest").alias("least")
-    contested = store(parts.groupBy("shingle").agg(*totals).where("main.n < count"))
-    crowded = HotKeys.from_counts(contested, "shingle", "count")
-    able = crowded.join(prefixes, contested, "node").where("reach >= least")
-    outsiders = able.where("component != main.component").select("shingle", F.struct(*prefixes.columns).alias("other"))
-    met = crowded.join(able, outsiders, "node").where("size <= other.reach AND other.size <= reach")
-    once = met.where("component = main.component OR component < other.component")
-    return once.select("node", F.col("other.node").alias("partner"))
+@dataclass(frozen=True)
+class _Meetings:
+    """The ``members`` of each key that several components have, with the number of ``outsiders`` of the largest."""
+
+    members: DataFrame
+    hot: HotKeys
+
+    @classmethod
+    def of(cls, keyed: DataFrame, store: Store) -> Self:
+        """From rows of ``key``, ``node``, ``component``, ``size``, ``reach`` and ``signature``."""
+        keyed = store(keyed)
+        parts = keyed.groupBy("key", "component").agg(F.count("*").alias("n"), F.min("size").alias("smallest"))
+        main = F.max(F.struct("n", "component")).alias("main")
+        totals = F.sum("n").alias("count"), main, F.min("smallest").alias("least")
+        contested = store(parts.groupBy("key").agg(*totals).where("main.n < count"))
+        hot = HotKeys.from_counts(contested, "key", "count")
+        roles = "component != main.component AS is_outsider", "count - main.n AS outsiders"
+        able = hot.join(keyed, contested, "node").where("reach >= least")
+        return cls(store(able.selectExpr(*keyed.columns, *roles)), hot)
+
+    def where(self, condition: Column) -> Self:
+        return replace(self, members=self.members.where(condition))
+
+    def pairs(self, tolerance: int) -> DataFrame:
+        """Pairs from different components that meet at a key, each within the other's reach, with close signatures.
+
+        One of the two is an outsider, so a key's largest component never meets itself.
+        """
+        other = F.struct("node", "component", "size", "reach", "signature").alias("other")
+        met = self.hot.join(self.members, self.members.where("is_outsider").select("key", other), "node")
+        within_reach = met.where("size <= other.reach AND other.size <= reach")
+        alike = within_reach.where(f"bit_count(signature ^ other.signature) <= {tolerance}")
+        once = alike.where("NOT is_outsider OR component > other.component")
+        return once.select("node", F.col("other.node").alias("partner"))

@@ -30,3 +30,19 @@ class Shingles:
             hashes = scramble(hashes[:-1]) + words[skipped:]
         hashes = np.sort(hashes)
         return np.append(hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]])
+
+
+def parity_bits(hashes: np.ndarray) -> bytes:
+    """Two to four bits per element of a set, each telling whether an odd number of elements fall on it."""
+    bits = max(1 << (2 * len(hashes) - 1).bit_length(), 64)
+    counts = np.bincount((hashes & np.uint64(bits - 1)).view(np.int64), minlength=bits)
+    return np.packbits(counts & 1).tobytes()
+
+
+def least_difference(one: bytes, other: bytes) -> int:
+    """From two sets' :func:`parity_bits`, a number of elements that at least lie in only one of them.
+
+    A shared element flips the same bit on both sides (Sandes, Teodoro and Melo, "Bitmap Filter", 2020).
+    """
+    folded = np.frombuffer(one + other, np.uint8).reshape(-1, min(len(one), len(other)))
+    return int.from_bytes(np.bitwise_xor.reduce(folded).tobytes()).bit_count()
