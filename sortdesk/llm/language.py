@@ -11,6 +11,7 @@ few landmark passages. Executors sum up the normal equations, whose size depends
 
 import math
 import unicodedata
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sortdesk.functions.expressions import constant
-from sortdesk.llm.support.batches import append_columns, slices
+from sortdesk.llm.support.batches import append_columns, map_tuples, slices
 from sortdesk.llm.support.text import readable
 from sortdesk.session import checkpoint, collect_small
 
@@ -98,17 +99,19 @@ class LanguageModel:
 
         Of each language, at most ``sample_per_language`` distinct texts are drawn by hash, so the model does
         not depend on the order of rows and repeats count once. The ``landmarks`` are shared equally among
-        the languages. Rows without a label, labelled ``und`` or without a letter teach nothing; if no others
-        exist, the model answers ``und`` throughout.
+        the languages; each is a passage drawn by hash from anywhere in one of those texts.
+
+        Rows without a label, labelled ``und`` or without a letter teach nothing; if no others exist, the model
+        answers ``und`` throughout.
         """
         kernel = kernel or SpectrumKernel()
         sample, languages = _draw_sample(labelled, sample_per_language)
         if not languages:
             return cls(kernel, [UNDETERMINED], np.zeros((1 << kernel.hash_bits, 1), np.float32))
         chosen = sample.where(F.col("rank") <= max(1, landmarks // len(languages)))
-        openings = sorted(row[0] for row in chosen.select(F.substring("text", 1, kernel.passage_chars)).collect())
-        basis = kernel.vectors([kernel.passages(opening)[0] for opening in openings])
-        gram, moments = np.hsplit(_normal_equations(sample, languages, kernel, openings), [len(basis)])
+        passages = _draw_passages(chosen, kernel)
+        basis = kernel.vectors(passages)
+        gram, moments = np.hsplit(_normal_equations(sample, languages, kernel, passages), [len(basis)])
         coefficients = np.linalg.lstsq(gram + ridge * (basis @ basis.T), moments, rcond=1e-10)[0]
         return cls(kernel, languages, basis.T @ coefficients.astype(np.float32))
 
@@ -116,7 +119,8 @@ class LanguageModel:
         """Add ``lang_pred`` and ``score``, the winner's share of all positive one-versus-rest outputs.
 
         Whole texts are scored, without a shuffle. Null, or a text without a letter, is ``und`` with score 0.
-        A tie goes to the first language by name. Every row stays, and columns of the two names are replaced.
+        A tie goes to the first language by name. Every row stays, repeats included; no rows give no rows. Columns
+        of the two names are replaced.
         """
         shared = rows.sparkSession.sparkContext.broadcast(self)
         return append_columns(
@@ -154,8 +158,18 @@ def _draw_sample(labelled: DataFrame, size: int) -> tuple[DataFrame, list[str]]:
     return checkpoint(sample), counts["lang"]
 
 
+def _draw_passages(texts: DataFrame, kernel: SpectrumKernel) -> list[np.ndarray]:
+    """Of each text, the passage with the smallest hash."""
+
+    def draw(rows: Iterator[tuple[str]]) -> Iterator[tuple[bytes]]:
+        return ((min(kernel.passages(text), key=zlib.crc32).tobytes(),) for (text,) in rows)
+
+    drawn = sorted(map_tuples(texts.select("text"), draw, "passage binary").collect())
+    return [np.frombuffer(row.passage, np.uint32) for row in drawn]
+
+
 def _normal_equations(
-    sample: DataFrame, languages: list[str], kernel: SpectrumKernel, landmarks: list[str]
+    sample: DataFrame, languages: list[str], kernel: SpectrumKernel, landmarks: list[np.ndarray]
 ) -> np.ndarray:
     """K'[K Y], where K holds the sample's kernels with the landmarks and Y its one-hot labels."""
     shape = len(landmarks), len(landmarks) + len(languages)
@@ -164,7 +178,7 @@ def _normal_equations(
         basis, sums = None, np.zeros(shape)
         for batch in slices(batches):
             if basis is None:
-                basis = kernel.vectors([kernel.passages(landmark)[0] for landmark in landmarks])
+                basis = kernel.vectors(landmarks)
             kernels = kernel.project(batch["text"].to_pylist(), basis.T)
             one_hot = np.array(batch["lang"].to_pylist())[:, None] == np.array(languages)
             sums += kernels.T @ np.hstack([kernels, one_hot])

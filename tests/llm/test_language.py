@@ -56,6 +56,14 @@ def test_odd_rows(model, table):
     assert model.identify(rows.limit(0)).collect() == []
 
 
+def test_landmarks_come_from_anywhere_in_a_text(table):
+    kernel, opening = SpectrumKernel(passage_chars=40), "the same opening words " * 4
+    texts = [(opening + (text + " ") * (20 + number), lang) for number, (text, lang) in enumerate(LABELLED * 4)]
+    model = LanguageModel.fit(table(texts, "text string, lang string"), kernel=kernel)
+    found = model.identify(table(LABELLED, "text string, lang string")).collect()
+    assert all(row.lang_pred == row.lang and row.score > 0.8 for row in found)
+
+
 def test_a_tie_goes_to_the_first_language(model, table):
     undecided = LanguageModel(model.kernel, ["aa", "bb"], np.ones((len(model.weights), 2), np.float32))
     assert undecided.identify(table([("word",)], "text string")).collect() == [("word", "aa", 0.5)]
