@@ -26,6 +26,7 @@ MEASURES = {
     "word_chars": "code points in words",
     "n_symbols": "characters of #*$%&|<>",
     "n_stop_words": "words that are a stop word, as listed or capitalised",
+    "n_covered_words": "words with a letter of some stop word, and so in a script that the list covers",
     "n_letterless_words": "words without a letter",
     "n_repeat_words": "words within a five-word window that occurs more than once",
     "n_lines": "lines with a word",
@@ -39,7 +40,8 @@ MEASURES = {
 class Threshold:
     """A text passes if ``measure``, divided by the measure ``per``, lies from ``least`` to ``most``, both included.
 
-    A ratio is not judged if its divisor is 0, nor in a text of fewer than ``from_words`` words.
+    A count is forgiven for being off by up to ``leeway``, in a text of any length, since one word more or less is
+    chance. A ratio is not judged if its divisor is 0.
     """
 
     name: str
@@ -47,15 +49,16 @@ class Threshold:
     per: str | None = None
     least: float = 0.0
     most: float = float("inf")
-    from_words: int = 0
+    leeway: float = 0
 
     def __post_init__(self) -> None:
         if self.measure not in MEASURES or self.per not in (None, *MEASURES):
             raise InputError(f"the rule {self.name!r} may use only these measures: {', '.join(MEASURES)}")
 
     def broken(self, measures: Column) -> Column:
-        value = F.try_divide(measures[self.measure], measures[self.per]) if self.per else measures[self.measure]
-        return (measures["n_words"] >= self.from_words) & ~value.between(self.least, self.most)
+        count, divisor = measures[self.measure], measures[self.per] if self.per else F.lit(1)
+        at_most, at_least = (F.try_divide(count + leeway, divisor) for leeway in (self.leeway, -self.leeway))
+        return (at_most < self.least) | (at_least > self.most)
 
 
 THRESHOLDS = (
@@ -63,8 +66,8 @@ THRESHOLDS = (
     Threshold("repeated_passages", "n_repeat_words", per="n_words", most=0.2),
     Threshold("word_length", "word_chars", per="n_words", least=2.5, most=12),
     Threshold("symbols", "n_symbols", per="n_words", most=0.1),
-    Threshold("letterless_words", "n_letterless_words", per="n_words", most=0.2, from_words=50),
-    Threshold("no_stop_words", "n_stop_words", per="n_words", least=0.03, from_words=50),
+    Threshold("letterless_words", "n_letterless_words", per="n_words", most=0.2, leeway=3),
+    Threshold("no_stop_words", "n_stop_words", per="n_covered_words", least=0.04, leeway=1.5),
     Threshold("repeated_lines", "n_dup_lines", per="n_lines", most=0.5),
     Threshold("bullet_lines", "n_bullet_lines", per="n_lines", most=0.9),
     Threshold("ellipsis_lines", "n_ellipsis_lines", per="n_lines", most=0.3),
@@ -80,8 +83,8 @@ def judge_quality(
     """Add every measure in ``MEASURES``, ``failed_rules`` (names, in the table's order) and ``kept``.
 
     Whole texts are measured, without a shuffle. Null counts as empty: all its measures are 0. A value
-    exactly on a threshold passes. Every row stays, repeats included, and columns named like the new ones
-    are replaced.
+    exactly on a threshold passes. Stop words are expected only among words of the list's own scripts. Every row
+    stays, repeats included; no rows give no rows, and columns named like the new ones are replaced.
     """
 
     def verdict(measures: Column) -> Column:
@@ -99,6 +102,7 @@ def judge_quality(
 
 def _measures(text: Column, stop_words: Iterable[str]) -> Column:
     spellings = sorted({spelling for word in stop_words for spelling in (word, word.capitalize())})
+    letters = "".join(sorted(set(filter(str.isalpha, "".join(spellings)))))
 
     def measure(tokens: Column, lines: Column) -> Column:
         values = {
@@ -106,6 +110,7 @@ def _measures(text: Column, stop_words: Iterable[str]) -> Column:
             "word_chars": F.length(F.array_join(tokens, "")),
             "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
             "n_stop_words": F.size(F.filter(tokens, lambda word: word.isin(spellings))),
+            "n_covered_words": F.regexp_count(text, F.lit(rf"[{letters}]\S*")) if letters else F.lit(0),
             "n_letterless_words": F.size(F.filter(tokens, _lacks_letter)),
             "n_repeat_words": _repeated_words(tokens),
             "n_lines": F.size(lines),

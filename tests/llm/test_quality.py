@@ -57,6 +57,20 @@ def test_each_rule_fires_alone(table):
     assert [(row.failed_rules, row.kept) for row in judged] == [(rules, not rules) for rules in expected.values()]
 
 
+def test_stop_words_are_expected_only_in_the_scripts_of_the_list(table):
+    texts = table([(" ".join(f"слово{number}" for number in range(count)),) for count in (49, 80, 900)], "text string")
+    assert [row.kept for row in judge_quality(texts).collect()] == [True] * 3
+    russian = judge_quality(texts, stop_words=["и", "в", "не", "на"])
+    assert [row.failed_rules for row in russian.collect()] == [["no_stop_words"]] * 3
+
+
+def test_the_leeway_is_the_same_at_every_length(table):
+    cases = [(count, count // 5 + extra) for count in (20, 45, 50, 55, 500) for extra in (3, 4)]
+    texts = [(" ".join(f"{'' if at < numbers else 'w'}{at}" for at in range(count)),) for count, numbers in cases]
+    judged = judge_quality(table(texts, "text string")).collect()
+    assert ["letterless_words" in row.failed_rules for row in judged] == [False, True] * 5
+
+
 def test_own_thresholds_clashing_columns_and_no_rows(table):
     rows = table([("a b", "mine", 1)] * 2, "body string, kept string, `x.y` int")
     judged = judge_quality(rows, "body", [Threshold("wordy", "n_words", most=1)])
