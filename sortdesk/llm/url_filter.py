@@ -71,6 +71,13 @@ class UrlClassifier:
         )
         return 1 / (1 + F.exp(-margin))
 
+    def precision_and_recall(self, labelled: DataFrame, threshold: float = 0.5) -> tuple[float | None, float | None]:
+        """Of blocking, on URLs labelled as for :meth:`fit`. Use sites that the fit has not seen."""
+        predicted, actual = self.probability(url_host("url"), url_path("url")) > threshold, F.col("blocked")
+        judged = labelled.where(actual.isNotNull()).select(actual, predicted.alias("predicted"))
+        hits = F.count_if(actual & F.col("predicted"))
+        return tuple(judged.agg(*(F.try_divide(hits, F.count_if(name)) for name in ("predicted", "blocked"))).first())
+
 
 def filter_urls(
     rows: DataFrame, rules: Sequence[UrlRule], classifier: UrlClassifier, threshold: float = 0.5
@@ -79,8 +86,8 @@ def filter_urls(
 
     The longest rule that fits decides; on a tie that with the longer host, then one that blocks. Where none
     fits, ``rule`` is null and the URL is blocked if its probability is above ``threshold``. A null URL, or one
-    without ``://``, has an empty host and path and gets the classifier's base rate. Every row stays, repeats
-    included, and columns named like the new ones are replaced.
+    without ``://``, has an empty host and path and gets the classifier's base rate. A URL of any length is scored
+    whole. Every row stays, repeats included; no rows give no rows, and columns named like the new ones are replaced.
     """
     if len(rules) > MAX_RULES:
         raise InputError(f"at most {MAX_RULES:,} rules can be applied at once, not {len(rules):,}")
@@ -97,7 +104,14 @@ def filter_urls(
 
 
 def _grams(host: Column, path: Column) -> Column:
-    """The distinct 64-bit hashes of all n-grams. One in the host differs from the same in the path."""
+    """The distinct 64-bit hashes of all n-grams. One in the host differs from the same in the path.
+
+    Both ends, and all that is no letter, read as one space, so that n-grams tell a word from the same letters
+    inside another.
+    """
+
+    def characters(part: Column) -> Column:
+        return F.split(F.regexp_replace(F.concat(F.lit(" "), F.lower(part), F.lit(" ")), r"\P{L}+", " "), "")
 
     def of_part(name: str, part: Column) -> Column:
         def starting_at(at: Column) -> Column:
@@ -106,6 +120,6 @@ def _grams(host: Column, path: Column) -> Column:
         return F.flatten(F.transform(F.slice(part, min(GRAM_LENGTHS), F.size(part)), lambda _, at: starting_at(at)))
 
     # Slices of an array of characters cost the same anywhere; substrings would rescan a long URL from its start.
-    of_host = let(F.split(host, ""), lambda characters: of_part("host", characters))
-    of_path = let(F.split(F.lower(path), ""), lambda characters: of_part("path", characters))
+    of_host = let(characters(host), lambda part: of_part("host", part))
+    of_path = let(characters(path), lambda part: of_part("path", part))
     return F.array_union(of_host, of_path)
