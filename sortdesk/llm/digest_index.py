@@ -1,6 +1,9 @@
 """Exact deduplication against everything seen so far, with built-in functions only."""
 
-import hashlib
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +12,9 @@ from sortdesk.llm.support.joins import HotKeys, broadcast_if_few
 from sortdesk.llm.support.text import or_empty, replace_whitespace
 from sortdesk.schema import InputError
 from sortdesk.session import checkpoint
-from sortdesk.sources.storage import list_folder, make_folder, qualify
+from sortdesk.sources.storage import draft_folder, list_folder, make_folder, qualify, rename_folder
+
+_GENERATION = re.compile(r"buckets-(\d+)(?:-compacted-(\d+))?")
 
 
 def _digest(text: str) -> Column:
@@ -31,28 +36,22 @@ class DigestIndex:
     The table is bucketed and sorted by digest, so a load is merged against it without shuffling the index.
     ``buckets`` is fixed when the index is made: allow one per ten million texts it will come to hold. The
     folder is all there is to an index; any later session can open it. It takes one writer at a time.
+
+    Each load adds a file to every bucket. Beyond ``files_per_bucket`` of them, the index is compacted.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None) -> None:
-        folder = qualify(spark, folder)
-        made = [int(name[1]) for entry in list_folder(folder) if len(name := entry.name.split("buckets-")) == 2]
-        if made and buckets not in (None, made[0]):
-            raise InputError(f"the index in {folder} has {made[0]} buckets, not {buckets}")
-        self._spark = spark
-        self.buckets = made[0] if made else buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        location = f"{folder}/buckets-{self.buckets}"
-        make_folder(location)
-        self._table = f"digest_index_{hashlib.sha256(location.encode()).hexdigest()[:24]}"
-        quoted = location.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._table} (digest binary, keep_id bigint) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{quoted}'"
-        )
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None, files_per_bucket: int = 16) -> None:
+        self._spark, self._folder, self._files_per_bucket = spark, qualify(spark, folder), files_per_bucket
+        if not self._generations():
+            make_folder(f"{self._folder}/buckets-{buckets or spark.conf.get('spark.sql.shuffle.partitions')}")
+        self.buckets = int(_GENERATION.fullmatch(self._generations()[-1].rpartition("/")[2])[1])
+        if buckets not in (None, self.buckets):
+            raise InputError(f"the index in {folder} has {self.buckets} buckets, not {buckets}")
 
     def entries(self) -> DataFrame:
         """The index as it is now."""
-        self._spark.catalog.refreshTable(self._table)
-        return self._spark.table(self._table)
+        with self._as_table(self._generations()[-1]) as table:
+            return self._spark.table(table)
 
     def unseen(self, prints: DataFrame) -> DataFrame:
         """The entries that :meth:`add` would append for these :func:`fingerprints`."""
@@ -68,7 +67,21 @@ class DigestIndex:
         smallest ``doc_id``, a null one last. Adding a load again, in full or after a failure, adds only what
         is missing.
         """
-        self.unseen(prints).write.insertInto(self._table)
+        self._write(self.unseen(prints), self._generations()[-1])
+        if len(list_folder(self._generations()[-1])) > self._files_per_bucket * self.buckets:
+            self.compact()
+
+    def compact(self) -> None:
+        """Merge each bucket's files into one, in a new generation that appears whole or not at all."""
+        last = int(_GENERATION.fullmatch(self._generations()[-1].rpartition("/")[2])[2] or 0)
+        with draft_folder(self._spark, self._folder) as draft:
+            # Grouping by the bucket key makes Spark read a bucket per task, and needs no shuffle.
+            self._write(self.entries().groupBy("digest").agg(F.min("keep_id")), draft)
+            rename_folder(self._spark, draft, f"{self._folder}/buckets-{self.buckets}-compacted-{last + 1:06}")
+
+    def superseded(self) -> list[str]:
+        """The generations that compaction has left behind, which a retention job may remove."""
+        return self._generations()[:-1]
 
     def resolve(self, prints: DataFrame) -> DataFrame:
         """For each row of added fingerprints: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest``.
@@ -83,9 +96,10 @@ class DigestIndex:
         return joined.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest")
 
     def drop_copies(self, documents: DataFrame) -> DataFrame:
-        """Add a load and return its kept rows, one per text, with all their columns. Null text equals blank text.
+        """Add a load and return its kept rows, one per text, with all their columns, however those are named.
 
-        Rows are found again by id. The few whose id is null or repeated are told apart by their texts instead.
+        Null text equals blank text. Rows are found again by id. The few whose id is null or repeated are told
+        apart by their texts instead.
         """
         prints = fingerprints(documents)
         self.add(prints)
@@ -101,3 +115,23 @@ class DigestIndex:
         winners = shared.join(self.entries(), "digest").where(F.col("id").eqNullSafe(F.col("keep_id")))
         longest = F.max_by("row", F.struct(F.length(or_empty("row.text")), "row.text"))
         return plain.union(winners.groupBy("digest").agg(longest.alias("row")).select("row.*"))
+
+    def _generations(self) -> list[str]:
+        return [entry.path for entry in list_folder(self._folder) if _GENERATION.fullmatch(entry.name)]
+
+    def _write(self, entries: DataFrame, location: str) -> None:
+        with self._as_table(location) as table:
+            entries.write.insertInto(table)
+
+    @contextmanager
+    def _as_table(self, location: str) -> Iterator[str]:
+        """Spark learns of buckets only from its catalog. The entry is external, so dropping it leaves the files."""
+        table, quoted = f"digest_index_{uuid.uuid4().hex}", location.replace("\\", "\\\\").replace("'", "\\'")
+        self._spark.sql(
+            f"CREATE TABLE {table} (digest binary, keep_id bigint) USING parquet "
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{quoted}'"
+        )
+        try:
+            yield table
+        finally:
+            self._spark.sql(f"DROP TABLE {table}")
