@@ -74,7 +74,7 @@ class ChatTemplate:
 
         Turns are ordered by ``turn`` with null last, then by role and text. Repeated rows all stay. A null text
         or role is empty, invalid UTF-8 reads as U+FFFD, and rows without ``conv_id`` form one conversation. Other
-        columns are ignored.
+        columns are ignored, and no rows give no rows.
         """
         part = [F.floor(F.col("turn") / turns_per_part).alias("part")] if turns_per_part else []
         rows = turns.select("conv_id", *part, "turn", _turn(readable("role"), readable("text")).alias("source"))

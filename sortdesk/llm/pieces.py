@@ -114,8 +114,8 @@ class PieceTokenizer:
         tokens, the last of them has its span. With ``decoded``, the same pass also does :meth:`decode`.
 
         Texts are encoded whole, whatever their length. Null counts as empty and gives only the begin and
-        end ids asked for; invalid UTF-8 reads as U+FFFD. Every row stays, repeats included, and columns
-        named like the new ones are replaced.
+        end ids asked for; invalid UTF-8 reads as U+FFFD. Every row stays, repeats included; no rows give no rows,
+        and columns named like the new ones are replaced.
         """
         before, after = np.int32([self._begin_id] * begin), np.int32([self._end_id] * end)
         if -1 in before or -1 in after:

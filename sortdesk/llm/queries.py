@@ -20,6 +20,7 @@ from sortdesk.llm.periodic_runs import PeriodicRuns
 from sortdesk.llm.pieces import PieceTokenizer
 from sortdesk.llm.quality import judge_quality
 from sortdesk.llm.support.joins import broadcast_if_few
+from sortdesk.llm.url_filter import ALLOW, BLOCK, UrlClassifier, UrlRule, filter_urls
 from sortdesk.llm.warc import WarcWriter, list_archive
 from sortdesk.schema import InputError
 from sortdesk.session import checkpoint, scratch_folder, spread
@@ -29,6 +30,12 @@ PIECE_MODEL = "piece_bpe_32k.model"
 SCHEDULES = ((7, 5, 3), (2,), (0.5, 0.5, 2.5))
 LONG_DOCUMENT_CHARS = 2000
 TURNS_PER_PART = 2000
+URL_RULES = (
+    UrlRule(BLOCK, "net", "/"),
+    UrlRule(ALLOW, "example.net", "/en/"),
+    UrlRule(BLOCK, "example.com", "/de/"),
+    UrlRule(ALLOW, "org", "/fr/"),
+)
 # The notices whose places the licence report counts.
 BASE_NOTICES = ("under the mit license", "apache license version 2", "cc by nc")
 
@@ -49,8 +56,8 @@ def is_held_out() -> Column:
 
 
 def with_token_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode and decode ``text``. Beside the tokenizer's columns, add ``n_tokens`` and two SHA-256 digests:
-    ``ids_sha256`` of the decimal ids joined by spaces, and ``decoded_sha256`` of the decoded text.
+    """Encode and decode ``text``. Beside the tokenizer's columns, add ``n_tokens`` and three SHA-256 digests:
+    ``ids_sha256`` and ``offsets_sha256`` of decimal numbers joined by spaces, and ``decoded_sha256`` of the text.
 
     ``tokenizer_dir`` holds ``PIECE_MODEL``, and defaults to the environment variable ``TOKENIZER_DIR``.
     """
@@ -62,6 +69,7 @@ def with_token_digests(documents: DataFrame, tokenizer_dir: str | None = None) -
         {
             "n_tokens": F.size("token_ids").cast("bigint"),
             "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256),
+            "offsets_sha256": F.sha2(F.array_join(F.col("token_offsets").cast("array<string>"), " "), 256),
             "decoded_sha256": F.sha2("decoded", 256),
         }
     )
@@ -121,6 +129,12 @@ def _join_parts(parts: DataFrame) -> DataFrame:
     return gathered.withColumns(texts).drop("parts")
 
 
+def judge_urls(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Each page's host, path and verdict: by ``URL_RULES``, or else by a classifier fitted on the labelled URLs."""
+    judged = filter_urls(pages.select("page_id", "url"), URL_RULES, UrlClassifier.fit(labelled))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
 def run_digests(documents: DataFrame) -> DataFrame:
     """Per document: its number of periodic runs, the longest one, and digests of all runs and of the collapsed text.
 
@@ -156,15 +170,15 @@ def audit_copies(documents: DataFrame, copy: str = "copy") -> DataFrame:
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of SentencePiece tokens, with digests of its ids and of their decoding."""
-    documents = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return with_token_digests(documents).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    """Each document's number of SentencePiece tokens, with digests of its ids, their decoding and their spans."""
+    encoded = with_token_digests(spread(read_table(spark, data_dir, "documents").select("doc_id", "text")))
+    return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "offsets_sha256")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's article as plain text, and its length."""
-    texts = extract_main_text(read_table(spark, data_dir, "pages"))
-    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+    """Each page's article as plain text and its length, and how many lines it shared with which other page."""
+    texts, length = extract_main_text(read_table(spark, data_dir, "pages")), F.length("text").cast("bigint")
+    return texts.select("page_id", "url", "text", length.alias("n_chars"), "partner_id", "n_shared_lines")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

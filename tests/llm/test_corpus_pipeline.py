@@ -69,6 +69,25 @@ def test_every_mixed_row_is_tokenized(stages):
     assert Counter((row.doc_id, *row.token_ids) for row in stages["tokenize"]) == expected
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("language_id", {3: 2, 4: 1, 5: 1, None: 1}),
+        ("exact_dedup", {2: 1, 3: 1, 5: 1, None: 1}),
+        ("near_dedup", {1: 2, 2: 1, 3: 2, 5: 1, None: 1}),
+        ("mix_sources", {3: 4, 4: 2, 5: 1, None: 2}),
+        ("tokenize", {1: 2, 2: 1, 3: 2, 4: 1, 5: 1, None: 1}),
+    ],
+)
+def test_each_stage_takes_odd_rows_directly(spark, table, small_dir, name, expected):
+    rows = [(1, None, None, None), (3, "the same few words", "en", None)] * 2
+    rows += [(2, " ", "en", None), (4, "the same few words", "en", None), (None, "the one without an id", None, None)]
+    rows += [(5, "the very long one " * 50_000, "en", "long")]
+    docs = table([(*row, None, *range(8)) for row in rows], COLUMNS)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, small_dir)
+    assert Counter(row.doc_id for row in result.collect()) == expected
+
+
 def test_no_documents(spark, table, tmp_path):
     table([], COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -100,7 +100,12 @@ def test_decoding_null_and_foreign_ids(spark, table):
 def test_token_digests(spark, data_dir, documents):
     library = models(None, False)[1]
     encoded = {doc_id: library.encode(row["text"], add_eos=True) for doc_id, row in documents.items()}
-    assert sorted(token_digests(spark, data_dir).collect()) == [
+    found = sorted(token_digests(spark, data_dir).collect())
+    assert [row[:4] for row in found] == [
         (doc_id, len(ids), plain.sha256(" ".join(map(str, ids))), plain.sha256(library.decode(ids)))
         for doc_id, ids in sorted(encoded.items())
     ]
+    for row in found:
+        source = documents[row.doc_id]["text"].encode()
+        offsets = [*models(None, False)[0].encode(source)[1], len(source)]
+        assert row.offsets_sha256 == plain.sha256(" ".join(map(str, offsets)))

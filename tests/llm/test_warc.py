@@ -15,6 +15,7 @@ from sortdesk.llm.queries_sql import ARCHIVED_PAGES
 from sortdesk.llm.warc import WarcWriter, list_archive, read_archive
 from sortdesk.llm.warc_format import ArchiveError, page_record, read_records
 from sortdesk.schema import InputError
+from tests.llm import plain
 
 PAGES = "page_id bigint, url string, html string"
 WRITER = WarcWriter(file_bytes=20_000, min_shards=3)
@@ -98,6 +99,7 @@ def test_odd_rows(spark, table, tmp_path):
     assert list_archive(spark, str(tmp_path / "empty")).collect() == []
 
 
-def test_archived_pages_equal_the_sql(spark, table, rows, run_sql, tmp_path):
+def test_archived_pages_equal_the_sql_and_a_plain_listing(spark, table, rows, run_sql, tmp_path):
     table(rows, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
-    assert sorted(archived_pages(spark, str(tmp_path)).collect()) == run_sql(ARCHIVED_PAGES, tmp_path, "pages")
+    found = sorted(archived_pages(spark, str(tmp_path)).collect())
+    assert found == run_sql(ARCHIVED_PAGES, tmp_path, "pages") == list(plain.archived_pages(row[::2] for row in rows))
