@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all of ``docs``. All but the last return rows of
 ``docs`` with their columns unchanged, whatever further columns there are and however they are named.
-No documents give no rows.
+No documents give no rows. Every stage reads texts of any length whole.
 """
 
 from collections.abc import Callable
@@ -23,6 +23,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop texts that are null, have no letter, or give no language ``MIN_LANGUAGE_SCORE`` of the evidence.
 
     The languages are learned from the documents' own labels. Without any label, nothing is recognised.
+    Repeated rows all stay or all go.
     """
     model = LanguageModel.fit(docs.where(~is_held_out()))
     identified = model.identify(spread(docs).select(F.struct("*").alias("document")), "document.text")
@@ -36,17 +37,23 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by 80% of their five-word shingles, keep the smallest id. Blank texts and null ids stay."""
+    """Of texts linked by 80% of their five-word shingles, keep the smallest id.
+
+    Null and blank texts stay, as do null ids. Repeated rows all stay or all go.
+    """
     return NearDuplicates().drop_copies(spread(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in training order, each as often as the mix takes it: twice, once or, if blank, never."""
+    """Put the documents in training order, each as often as the mix takes it: twice, once or, if blank, never.
+
+    Null counts as blank. Each of several repeated rows counts towards its source's size, and all are taken alike.
+    """
     return standard_curriculum().mix(docs, position=None)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, with their count and digests. Null text gives the end id alone."""
+    """Each row's token ids, with their count and digests, repeats included. Null text gives the end id alone."""
     encoded = with_token_digests(docs.select("doc_id", "text"))
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids")
 
