@@ -10,6 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from sortdesk.schema import InputError
+from sortdesk.sources import storage
+
+Store = Callable[[DataFrame], DataFrame]
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
@@ -23,6 +26,8 @@ SETTINGS = {
     "spark.checkpoint.compress": "true",
     # What Spark sends to Python at a time. Its default of 64 MB is held several times over on either side.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+    # A bucketed table with one sorted file per bucket is then merged without being sorted again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Recording a Python call site for every column operator slows down the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -81,17 +86,35 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, **options: object) -> DataFrame:
+    """Compute ``rows`` once into a new Parquet table in the shared folder, which goes when the application ends.
+
+    Unlike a checkpoint it is compact and can be read column by column, but it is not released any earlier.
+    """
+    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "table")
+    rows.write.options(**options).parquet(folder)
+    storage.remove_at_exit(spark, folder)
+    return spark.read.schema(rows.schema).parquet(storage.literally(folder))
+
+
 def partitioned_once(rows: DataFrame, *keys: str) -> DataFrame:
-    """A checkpoint that joins on ``keys`` need neither shuffle nor sort, for the static side of a stream."""
-    settings = rows.sparkSession.conf
-    # Under adaptive execution a checkpoint forgets how it is partitioned.
-    adaptive = settings.get(_ADAPTIVE)
-    settings.set(_ADAPTIVE, "false")
+    """A checkpoint that joins on ``keys`` need neither shuffle nor sort, for the static side of a stream.
+
+    Under adaptive execution a checkpoint forgets how it is partitioned, so it is made in a session of its own.
+    """
+    spark, own = rows.sparkSession, rows.sparkSession.newSession()
+    settings = local_shuffle_settings(spark) | spark.conf.getAll | {_ADAPTIVE: "false"}
+    for key, value in settings.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    return _handed_to(spark, checkpoint(_handed_to(own, rows).repartition(*keys).sortWithinPartitions(*keys)))
+
+
+def _handed_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    rows.createGlobalTempView(name := f"handed_{uuid.uuid4().hex}")
     try:
-        with default_settings(rows.sparkSession, local_shuffle_settings(rows.sparkSession)):
-            return checkpoint(rows.repartition(*keys).sortWithinPartitions(*keys))
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
     finally:
-        settings.set(_ADAPTIVE, adaptive)
+        spark.catalog.dropGlobalTempView(name)
 
 
 @contextmanager

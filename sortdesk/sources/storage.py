@@ -1,12 +1,14 @@
 """Small files on the cluster's shared storage: model weights, histories and the names of folders.
 
-Bulk data always goes through Spark's readers and writers. Nothing is removed here but a writer's own draft.
+Bulk data always goes through Spark's readers and writers. Only a writer's own drafts and working tables are removed.
 """
 
 import re
+import shutil
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from datetime import timedelta
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -20,6 +22,8 @@ from sortdesk.models.arrays import to_lists
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<host>[^/]*))?(?P<path>/.*|)", re.DOTALL)
 _NUMBERED = re.compile(r"\d{10}\.\w+")
 _GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+# A draft that is this much older than another was left by a writer that died.
+_ABANDONED_AFTER = timedelta(minutes=1)
 
 
 class ConcurrentWriteError(OSError):
@@ -85,8 +89,14 @@ def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         system.delete(own_path, True)
 
 
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a working folder that the caller has just made removed when the application ends."""
+    system, path = _hadoop(spark, own_folder)
+    system.deleteOnExit(path)
+
+
 def rename_folder(spark: SparkSession, draft: str, final: str) -> None:
-    """Give a hidden folder a name that nothing has yet."""
+    """Give a folder a name that nothing has yet."""
     (system, source), (_, target) = _hadoop(spark, draft), _hadoop(spark, final)
     # Renaming onto a folder that has appeared since the check moves the draft into it, where it stays hidden.
     _, swallowed = _hadoop(spark, f"{final}/{source.getName()}")
@@ -94,6 +104,18 @@ def rename_folder(spark: SparkSession, draft: str, final: str) -> None:
         raise ConcurrentWriteError(f"another writer has written {final}")
 
 
+def set_aside(spark: SparkSession, folder: str, name: str) -> str:
+    """Hide a replaced subfolder from readers, in one step, and tell where it is kept."""
+    make_folder(f"{folder}/_superseded")
+    rename_folder(spark, f"{folder}/{name}", kept := f"{folder}/_superseded/{name}-{uuid.uuid4().hex[:12]}")
+    return kept
+
+
+def superseded(folder: str) -> list[str]:
+    """All that :func:`set_aside` has kept for a folder."""
+    return [entry.path for entry in list_folder(f"{folder}/_superseded")]
+
+
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system behind a URI from :func:`qualify`, and the path within it."""
     scheme, host, path = _URI.fullmatch(uri).groups()
@@ -113,11 +135,11 @@ def describe(uri: str) -> Entry | None:
     return None if info.type == fs.FileType.NotFound else Entry(info.base_name, uri, info.size)
 
 
-def list_folder(uri: str) -> list[Entry]:
-    """A folder's entries by name, without the hidden ones that Spark also skips."""
+def list_folder(uri: str, *, hidden: bool = False) -> list[Entry]:
+    """A folder's entries by name. The ``hidden`` ones, which Spark also skips, come only on request."""
     system, path = locate(uri)
     infos = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-    visible = (info for info in infos if not info.base_name.startswith(("_", ".")))
+    visible = (info for info in infos if hidden or not info.base_name.startswith(("_", ".")))
     return sorted(Entry(info.base_name, f"{uri}/{info.base_name}", info.size) for info in visible)
 
 
@@ -149,6 +171,34 @@ def write_bytes(folder: str, name: str, content: bytes) -> None:
     system.move(draft, f"{path}/{name}")
 
 
+def replace_bytes(uri: str, expected: bytes, content: bytes) -> None:
+    """Replace a file that still holds what was ``expected``; an absent one counts as empty.
+
+    The hidden draft claims the file. Of two writers, the later one sees either that claim or the changed content.
+    """
+    make_folder(uri.rpartition("/")[0])
+    system, path = locate(uri)
+    folder, _, name = path.rpartition("/")
+    claim = f".{name}.draft-"
+    with system.open_output_stream(draft := f"{folder}/{claim}{uuid.uuid4().hex}") as file:
+        file.write(content)
+    since = system.get_file_info(draft).mtime - _ABANDONED_AFTER
+    claims = [info.mtime for info in system.get_file_info(fs.FileSelector(folder)) if info.base_name.startswith(claim)]
+    if sum(made > since for made in claims) > 1 or (read_bytes(uri) if describe(uri) else b"") != expected:
+        system.delete_file(draft)
+        raise ConcurrentWriteError(f"another writer is changing {uri}")
+    system.move(draft, path)
+
+
+def copy_file(source: str, folder: str, name: str) -> str:
+    """Stream a file into a folder, and return the copy's URI."""
+    make_folder(folder)
+    system, path = locate(folder)
+    with open_file(source) as original, system.open_output_stream(f"{path}/{name}") as copy:
+        shutil.copyfileobj(original, copy)
+    return f"{folder}/{name}"
+
+
 def _numbered_files(folder: str) -> list[Entry]:
     return [entry for entry in list_folder(folder) if _NUMBERED.fullmatch(entry.name)]
 
@@ -188,4 +238,13 @@ def write_record(folder: str, record: Mapping[str, Any]) -> None:
 def read_record(folder: str) -> dict[str, Any] | None:
     """What :func:`write_record` last wrote to a folder, if anything."""
     files = _numbered_files(folder)
-    return pq.ParquetFile(pa.BufferReader(read_bytes(files[-1].path))).read().to_pylist()[0] if files else None
+    return _record_in(files[-1]) if files else None
+
+
+def read_records(folder: str, columns: list[str]) -> list[dict[str, Any]]:
+    """Some columns of all that :func:`write_record` wrote to a folder, in order."""
+    return [_record_in(file, columns) for file in _numbered_files(folder)]
+
+
+def _record_in(file: Entry, columns: list[str] | None = None) -> dict[str, Any]:
+    return pq.ParquetFile(pa.BufferReader(read_bytes(file.path))).read(columns).to_pylist()[0]
