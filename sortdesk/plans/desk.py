@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sortdesk.models.encoder import Encoder
 from sortdesk.operators.cleaning import Cleaner
-from sortdesk.sources.exports import report_rejected
+from sortdesk.sources.exports import report_problems
 from sortdesk.sources.history import RunPredictions
 from sortdesk.sources.model_store import ModelStore
 from sortdesk.sources.tickets import TicketSource, load_tickets
@@ -16,11 +16,14 @@ from sortdesk.sources.outputs import VersionedTable
 
 @dataclass(frozen=True)
 class Desk:
-    """A desk's cleaning rules and text encoder, and the shared folder that its outputs go to."""
+    """A desk's cleaning rules and text encoder, and the shared folder that its outputs go to.
+
+    A desk without an encoder of its own can use the bundles that name their transformer's files.
+    """
 
     spark: SparkSession
     cleaner: Cleaner
-    encoder: Encoder
+    encoder: Encoder | None
     folder: str
 
     def with_rules(self, *, corrected: bool) -> Self:
@@ -48,8 +51,7 @@ class Desk:
         return RunPredictions(self.spark, self.path("dashboard_results"))
 
     def load(self, source: TicketSource, *, for_training: bool) -> DataFrame:
-        """Load tickets, and list the files of a folder that were left out in ``rejected_files``."""
-        tickets, rejected = load_tickets(self.spark, source, for_training=for_training)
-        if rejected is not None:
-            report_rejected(rejected, self.table("rejected_files"))
+        """Load tickets, and list what is wrong with exports in ``rejected_files`` and ``faulty_records``."""
+        tickets, problems = load_tickets(self.spark, source, for_training=for_training)
+        report_problems(problems, self.folder)
         return tickets

@@ -9,23 +9,17 @@ from sortdesk.queries.tables import MODEL_IN_USE, Tables
 from sortdesk.schema import TEST, TRAIN
 from sortdesk.session import scratch_folder
 from sortdesk.sources.export_cells import CSV, WORKBOOK
-from sortdesk.sources.exports import Exports, report_rejected
+from sortdesk.sources.exports import Exports, read_records, report_problems, validate_files
 from sortdesk.sources.tickets import load_tickets
-from sortdesk.sources.outputs import VersionedTable
-
-
-def _rejected_files_table(spark: SparkSession) -> VersionedTable:
-    return VersionedTable(spark, scratch_folder(spark, "rejected-files"))
 
 
 def _records(spark: SparkSession, data_dir: str, extension: str) -> DataFrame:
-    exports = Exports.at(spark, Tables(spark, data_dir).export_folder(), extension).read_once()
-    report_rejected(exports.rejected().where("status = 'unreadable'"), _rejected_files_table(spark))
-    return exports.records()
+    folder = Tables(spark, data_dir).export_folder()
+    return read_records(spark, folder, extension, scratch_folder(spark, "export-problems")).drop("fault")
 
 
 def read_ticket_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed records of every CSV export, their text unaltered. Damaged files are reported and skipped."""
+    """The typed records of every CSV export, their text unaltered. Faulty records are reported one by one."""
     return _records(spark, data_dir, CSV)
 
 
@@ -36,7 +30,7 @@ def read_ticket_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_ticket_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file can be used for training, only for scoring, or not at all."""
-    return Exports.at(spark, Tables(spark, data_dir).export_folder()).report().drop("damage")
+    return validate_files(spark, Tables(spark, data_dir).export_folder()).drop("damage")
 
 
 def fill_scoring_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +41,8 @@ def fill_scoring_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_and_clean_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean training table of all fully labelled files. The other files are reported."""
     tables = Tables(spark, data_dir)
-    tickets, rejected = load_tickets(spark, tables.export_folder(), for_training=True)
-    report_rejected(rejected, _rejected_files_table(spark))
+    tickets, problems = load_tickets(spark, tables.export_folder(), for_training=True)
+    report_problems(problems, scratch_folder(spark, "export-problems"))
     return tables.cleaner.clean(tickets)
 
 

@@ -1,7 +1,5 @@
 """What one task does with an export file: stream its cells into columns, found by header name."""
 
-import csv
-import io
 from collections.abc import Iterator, Sequence
 from itertools import batched, islice, zip_longest
 
@@ -10,10 +8,11 @@ import pyarrow as pa
 
 from sortdesk.schema import TEXT_COLUMNS, TICKET_COLUMNS
 from sortdesk.sources import storage, workbook
+from sortdesk.sources.csv_records import Record, csv_records
 
 CSV, WORKBOOK = ".csv", ".xlsx"
 
-# A row with record_no 0 describes the file; the others are its records, as untyped text.
+# A file's records, as untyped text, are followed by a row with record_no 0 that describes the file.
 CELL_SCHEMA = pa.schema(
     [
         ("file_name", pa.string()),
@@ -21,6 +20,7 @@ CELL_SCHEMA = pa.schema(
         ("absent", pa.list_(pa.string())),
         ("damage", pa.string()),
         ("records", pa.int64()),
+        ("fault", pa.string()),
         *((name, pa.string()) for name in TICKET_COLUMNS),
     ]
 )
@@ -30,14 +30,10 @@ RECORDS_PER_BATCH = 2_000
 Cells = Sequence[str | None]
 
 
-def _rows(path: str) -> Iterator[Cells]:
-    """The header and then the records. Blank lines are no records."""
+def _records(path: str) -> Iterator[Record]:
+    """The header and then the records."""
     with storage.open_file(path) as file:
-        if path.endswith(WORKBOOK):
-            yield from workbook.first_sheet_rows(io.BytesIO(file.read()))
-        else:
-            csv.field_size_limit((1 << 31) - 1)
-            yield from filter(None, csv.reader(io.TextIOWrapper(file, "utf-8-sig", newline=""), strict=True))
+        yield from map(Record, workbook.first_sheet_rows(file)) if path.endswith(WORKBOOK) else csv_records(file)
 
 
 def _batch(count: int, **values: object) -> pa.RecordBatch:
@@ -60,38 +56,35 @@ def _columns(records: Sequence[Cells], places: dict[str, int], is_workbook: bool
 
 
 def _read_file(file_name: str, path: str) -> Iterator[pa.RecordBatch]:
-    """The file's own row, then its records. A storage error is not damage, and fails the task.
+    """The file's records, then its own row. A storage error is not damage, and fails the task.
 
-    Damage anywhere rejects the whole file, so it is read to its end before any record is given out.
-    What did not fit into the first batch is then read a second time.
+    A workbook may turn out to be damaged only at its end. Its row then tells how many records to take back.
     """
 
     def own_row(**values: object) -> pa.RecordBatch:
         return _batch(1, file_name=file_name, record_no=0, **values)
 
     if not file_name.endswith((CSV, WORKBOOK)) or storage.is_hidden(file_name):
-        yield own_row(damage="the name marks the file as hidden" if storage.is_hidden(file_name) else None)
+        yield own_row(damage="the name marks it as hidden" if storage.is_hidden(file_name) else None)
         return
+    records, count = _records(path), 0
     try:
-        rows = _rows(path)
-        header, first = next(rows, None), list(islice(rows, RECORDS_PER_BATCH))
-        count = len(first) + sum(1 for _ in rows)
-    except (csv.Error, *workbook.DAMAGE) as error:
-        yield own_row(damage=f"{type(error).__name__}: {error}")
-        return
-    if header is None:
-        yield own_row(damage="the file is empty or has no header")
-        return
-
-    titles = [(title or "").lower() for title in header]
-    places = {name: titles.index(name) for name in TICKET_COLUMNS if name in titles}
-    absent = sorted(TICKET_COLUMNS.keys() - places.keys())
-    yield own_row(absent=absent, records=count)
-    records = first if count == len(first) else islice(_rows(path), 1, None)
-    for number, chunk in enumerate(batched(records, RECORDS_PER_BATCH)):
-        record_no = pa.array(np.arange(1, len(chunk) + 1) + number * RECORDS_PER_BATCH)
-        columns = _columns(chunk, places, file_name.endswith(WORKBOOK))
-        yield _batch(len(chunk), file_name=file_name, record_no=record_no, absent=absent, **columns)
+        titles = [(title or "").lower() for title in next(records, Record([])).cells]
+        if not titles:
+            yield own_row(damage="the file is empty or has no header")
+            return
+        places = {name: titles.index(name) for name in TICKET_COLUMNS if name in titles}
+        absent = sorted(TICKET_COLUMNS.keys() - places.keys())
+        for chunk in batched(records, RECORDS_PER_BATCH):
+            cells, faults = zip(*chunk)
+            marks = {"record_no": pa.array(np.arange(len(chunk)) + count + 1), "fault": pa.array(faults, pa.string())}
+            columns = _columns(cells, places, file_name.endswith(WORKBOOK))
+            yield _batch(len(chunk), file_name=file_name, absent=absent, **marks, **columns)
+            count += len(chunk)
+    except workbook.DAMAGE as error:
+        yield own_row(damage=f"{type(error).__name__}: {error}", records=count)
+    else:
+        yield own_row(absent=absent, records=count)
 
 
 def read_cells(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,18 +2,18 @@
 
 Spark's own CSV reader matches columns by position, not by each file's header, and rewrites line
 ends inside quotes. So Spark's file source lists the files and deals them out, tasks stream the cells
-out of them, and Spark expressions type those and judge the headers. A file is read by one task in
-the same way whatever its size; quoted line ends leave no safe place to split it.
+out of them, and Spark expressions type those and judge the headers. A file is read once, by one task,
+in the same way whatever its size; quoted line ends leave no safe place to split it.
 """
 
 import logging
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from typing import Self
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -21,12 +21,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from sortdesk.schema import TEXT_COLUMNS, TICKET_COLUMNS, InputError
 from sortdesk.session import checkpoint, spread
 from sortdesk.sources import storage
+from sortdesk.sources.csv_records import BEYOND_REPAIR
 from sortdesk.sources.export_cells import CELL_SCHEMA, CSV, WORKBOOK, read_cells
+from sortdesk.sources.listing import list_files
 from sortdesk.sources.outputs import VersionedTable
 
 log = logging.getLogger(__name__)
 
 TRAINABLE, SCORABLE = "trainable", "scorable"
+REJECTED_FILES, FAULTY_RECORDS = "rejected_files", "faulty_records"
 RECORD_KEY = ("file_name", "record_no")
 
 # The texts that stand for a missing value.
@@ -42,6 +45,8 @@ PLACEHOLDERS = {
 
 # The records of a dominant file are dealt out again, in parts of about this size.
 PART_BYTES = 32 << 20
+# Up to this many names of damaged workbooks are broadcast, to take their records back without a shuffle.
+MAX_BROADCAST_NAMES = 20_000
 
 # Workbooks count days from 1899-12-30. These are 1970-01-01, and the years 1 and 9999.
 _EPOCH_DAY, _FIRST_DAY, _LAST_DAY = 25_569, -693_593, 2_958_465.999_99
@@ -76,82 +81,72 @@ def _status() -> Column:
     )
 
 
-def with_file_name(files: DataFrame, folder: str) -> DataFrame:
-    """``file_name``, which is the path below ``folder``, beside the ``path`` and ``length`` of files."""
-    below = F.substr("path", F.lit(len(folder.rstrip("/")) + 2))
-    return files.select(below.alias("file_name"), "path", "length")
+def _parsed(files: DataFrame) -> DataFrame:
+    cells = files.select("file_name", "path").mapInArrow(read_cells, from_arrow_schema(CELL_SCHEMA))
+    typed = {name: _typed(name, kind) for name, kind in TICKET_COLUMNS.items()}
+    return cells.withColumns({"status": _status(), **typed})
 
 
-def overlooked_files(spark: SparkSession, folder: str, *, hidden: bool) -> DataFrame:
-    """``path`` and ``length`` of what Spark's file sources pass over: empty files and, if asked for, hidden ones."""
+def _report(rows: DataFrame) -> DataFrame:
+    details = "array_join(absent, ',') AS absent_columns", "if(damage IS NULL, records, NULL) AS records", "damage"
+    return rows.where("record_no = 0").selectExpr("file_name", "status", *details)
 
-    def search(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = storage.locate(folder)
-        for info in system.get_file_info(fs.FileSelector(root, recursive=True)):
-            below = info.path[len(root) :].lstrip("/")
-            if info.is_file and (hidden if storage.is_hidden(below) else info.size == 0):
-                yield pa.record_batch({"path": [f"{folder.rstrip('/')}/{below}"], "length": [info.size]})
 
-    return spark.range(1, numPartitions=1).mapInArrow(search, "path string, length bigint")
+def validate_files(spark: SparkSession, path: str) -> DataFrame:
+    """The :meth:`Exports.report` of a file or folder, hidden entries included. No record is stored."""
+    return _report(_parsed(list_files(spark, path, hidden=True)))
 
 
 @dataclass(frozen=True)
 class Exports:
-    """Some export ``files`` and their content. Every method reads them anew unless :meth:`read_once` came first."""
+    """The parsed ``rows`` of some export files and, apart from the text, the ``notes`` on files and faulty records."""
 
-    files: DataFrame
     rows: DataFrame
+    notes: DataFrame
 
     @classmethod
     def at(cls, spark: SparkSession, path: str, extension: str = "") -> Self:
-        """One file, or all files in a folder and its subfolders whose names end in ``extension``."""
-        found = storage.describe(storage.qualify(spark, path))
-        if found is None:
-            raise InputError(f"there is no file or folder {path}")
-        source = spark.read.load(storage.literally(found.path), "binaryFile", recursiveFileLookup=True)
-        files, folder = source.select("path", "length"), found.path
-        if found.size is None:
-            files = files.union(overlooked_files(spark, folder, hidden=True))
-        else:
-            folder = folder.rpartition("/")[0]
-            if found.size == 0 or storage.is_hidden(found.name):
-                files = spark.range(1).select(F.lit(found.path).alias("path"), F.lit(found.size).alias("length"))
-        return cls.of(with_file_name(files, folder).where(F.col("file_name").endswith(extension)))
+        """Read one file, or all files in a folder and its subfolders whose names end in ``extension``."""
+        return cls.of(list_files(spark, path).where(F.col("file_name").endswith(extension)))
 
     @classmethod
     def of(cls, files: DataFrame) -> Self:
-        """The files of a table from :func:`with_file_name`."""
-        cells = files.select("file_name", "path").mapInArrow(read_cells, from_arrow_schema(CELL_SCHEMA))
-        typed = {name: _typed(name, kind) for name, kind in TICKET_COLUMNS.items()}
-        return cls(files, cells.withColumns({"status": _status(), **typed}))
-
-    def read_once(self) -> Self:
-        """Parse the files now and keep the result in the shared folder.
+        """Parse rows of ``file_name``, ``path`` and ``length`` now, and keep the result in the shared folder.
 
         If one file holds so large a share that all later work would wait for its task, the rows are evened out.
         """
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        largest, total = self.files.agg(F.zeroifnull(F.max("length")), F.zeroifnull(F.sum("length"))).first()
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        sizes = F.zeroifnull(F.max("length")), F.zeroifnull(F.sum("length"))
+        (largest, total), rows = files.where("length > 0").agg(*sizes).first(), _parsed(files)
         is_lopsided = largest > total / cores / 2
-        rows = self.rows.repartition(max(cores, math.ceil(total / PART_BYTES))) if is_lopsided else self.rows
-        return replace(self, rows=checkpoint(rows))
+        rows = checkpoint(rows.repartition(max(cores, math.ceil(total / PART_BYTES))) if is_lopsided else rows)
+        notes = checkpoint(rows.where("record_no = 0 OR fault IS NOT NULL").drop(*TICKET_COLUMNS))
+        damaged_late = notes.where("damage IS NOT NULL AND records > 0").select("file_name")
+        if count := damaged_late.count():
+            strategy = "broadcast" if count <= MAX_BROADCAST_NAMES else "merge"
+            rows = rows.join(damaged_late.hint(strategy), "file_name", "left_anti")
+        return cls(rows, notes)
 
     def report(self) -> DataFrame:
         """One row per file: ``status``, ``absent_columns``, number of ``records`` and any ``damage``."""
-        files = self.rows.where("record_no = 0")
-        return files.selectExpr("file_name", "status", "array_join(absent, ',') AS absent_columns", "records", "damage")
+        return _report(self.notes)
 
     def rejected(self, *, for_training: bool = False) -> DataFrame:
         """The files that :meth:`tickets` leaves out, with ``status`` and ``reason``."""
         reason = f"coalesce(damage, 'the header lacks ' || absent_columns, 'neither {CSV} nor {WORKBOOK}') AS reason"
         return self.report().where(~_is_accepted(for_training)).selectExpr("file_name", "status", reason)
 
-    def records(self) -> DataFrame:
-        """The records of every readable file, as they are; absent columns are null."""
-        return self.rows.where("record_no > 0").select(*RECORD_KEY, *TICKET_COLUMNS)
+    def faults(self) -> DataFrame:
+        """Every faulty record's file, number and ``fault``; see :mod:`sortdesk.sources.csv_records`."""
+        return self.notes.where("fault IS NOT NULL").select(*RECORD_KEY, "fault")
+
+    def records(self, *, with_faults: bool = False) -> DataFrame:
+        """The records of every readable file. Absent columns are null, as are all of a record beyond repair."""
+        records = self.rows.where("record_no > 0").select(*RECORD_KEY, "fault", *TICKET_COLUMNS)
+        return records if with_faults else records.drop("fault")
 
     def tickets(self, *, for_training: bool = False) -> DataFrame:
-        """The records of the usable files, with placeholders where a file lacks a column.
+        """The sound and repaired records of the usable files, with placeholders where a file lacks a column.
 
         ``trainable`` is false for the records whose labels may be such placeholders.
         """
@@ -159,19 +154,41 @@ class Exports:
             name: F.expr(f"if(array_contains(absent, '{name}'), {placeholder}, {name})")
             for name, placeholder in PLACEHOLDERS.items()
         }
-        usable = self.rows.where("record_no > 0").where(_is_accepted(for_training)).withColumns(filled)
+        readable = self.rows.where(f"record_no > 0 AND (fault IS NULL OR fault NOT IN {BEYOND_REPAIR})")
+        usable = readable.where(_is_accepted(for_training)).withColumns(filled)
         return usable.selectExpr(*RECORD_KEY, *TICKET_COLUMNS, f"status = '{TRAINABLE}' AS trainable")
 
+    def problems(self, *, for_training: bool = False) -> dict[str, DataFrame]:
+        """The rejected files and the faulty records, for :func:`report_problems`."""
+        return {REJECTED_FILES: self.rejected(for_training=for_training), FAULTY_RECORDS: self.faults()}
+
 
 def _is_accepted(for_training: bool) -> Column:
     return F.col("status").isin([TRAINABLE] if for_training else [TRAINABLE, SCORABLE])
 
 
-def report_rejected(rejected: DataFrame, table: VersionedTable) -> None:
-    """Store the files that a job left out, with the reasons, and warn if there are any."""
-    table.replace(rejected)
-    if not table.read().isEmpty():
-        log.warning("some export files were left out; see %s", table.folder)
+def report_problems(problems: Mapping[str, DataFrame], folder: str) -> None:
+    """Replace the tables of these names in ``folder``, side by side, and warn of each that has rows."""
+
+    def report(name: str) -> None:
+        table = VersionedTable(problems[name].sparkSession, f"{folder}/{name}")
+        table.replace(problems[name])
+        if not table.read().isEmpty():
+            log.warning("the exports have %s; see %s", name.replace("_", " "), table.folder)
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(report, problems))
+
+
+def read_records(spark: SparkSession, path: str, extension: str, report_folder: str) -> DataFrame:
+    """Every record of the exports of one kind, with its ``fault``, whatever columns their files have.
+
+    Unreadable files and faulty records are listed in ``report_folder``, and never stop the job.
+    """
+    exports = Exports.at(spark, path, extension)
+    unreadable = exports.rejected().where("status = 'unreadable'")
+    report_problems(exports.problems() | {REJECTED_FILES: unreadable}, report_folder)
+    return exports.records(with_faults=True)
 
 
 def unpack_files(archive: DataFrame, folder: str) -> int:

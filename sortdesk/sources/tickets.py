@@ -11,7 +11,7 @@ from sortdesk.schema import TARGETS, TEXT_COLUMNS, TICKET_COLUMNS, InputError, r
 from sortdesk.sources import storage
 from sortdesk.sources.export_cells import CSV, WORKBOOK
 from sortdesk.sources.exports import PLACEHOLDERS, RECORD_KEY, Exports
-from sortdesk.sources.outputs import VersionedTable
+from sortdesk.sources.outputs import BatchTable, VersionedTable
 
 PARQUET = ".parquet"
 
@@ -19,10 +19,10 @@ TicketSource = DataFrame | str
 
 
 class Loaded(NamedTuple):
-    """Tickets with the ten columns in lower case and, for a folder of exports, the files left out."""
+    """Tickets with the ten columns in lower case and, for exports, their :meth:`Exports.problems`."""
 
     tickets: DataFrame
-    rejected_files: DataFrame | None = None
+    problems: dict[str, DataFrame]
 
 
 def load_tickets(spark: SparkSession, source: TicketSource, *, for_training: bool) -> Loaded:
@@ -30,26 +30,24 @@ def load_tickets(spark: SparkSession, source: TicketSource, *, for_training: boo
 
     Training needs all ten columns. Scoring needs the five text columns; the others get
     placeholders. An unusable file is an error if it was named, and is left out if it only lay
-    in the named folder.
+    in the named folder. A faulty record costs no more than itself.
     """
     if isinstance(source, DataFrame):
-        return Loaded(_conform(source, for_training))
+        return Loaded(_conform(source, for_training), {})
     found = storage.describe(storage.qualify(spark, source))
     is_folder = found is not None and found.size is None
-    if is_folder and (stored := VersionedTable(spark, source)).exists():
-        return Loaded(_conform(stored.read(), for_training))
+    for table in (VersionedTable(spark, source), BatchTable(spark, source)) if is_folder else ():
+        if table.exists() and _holds_table(spark, found.path):
+            return Loaded(_conform(table.read(), for_training), {})
     if source.endswith(PARQUET) or is_folder and _holds_table(spark, found.path):
-        return Loaded(_conform(spark.read.parquet(source), for_training))
+        return Loaded(_conform(spark.read.parquet(source), for_training), {})
     if not is_folder and not source.endswith((CSV, WORKBOOK)):
         raise InputError(f"{source} is neither a folder nor a {CSV}, {WORKBOOK} or {PARQUET} file")
 
-    exports = Exports.at(spark, source).read_once()
-    tickets, rejected = exports.tickets(for_training=for_training), exports.rejected(for_training=for_training)
-    if is_folder:
-        return Loaded(tickets, rejected)
-    if failure := rejected.first():
+    exports = Exports.at(spark, source)
+    if not is_folder and (failure := exports.rejected(for_training=for_training).first()):
         raise InputError(f"cannot use {source}: {failure.reason}")
-    return Loaded(tickets)
+    return Loaded(exports.tickets(for_training=for_training), exports.problems(for_training=for_training))
 
 
 def _holds_table(spark: SparkSession, folder: str) -> bool:

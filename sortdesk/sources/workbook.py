@@ -19,8 +19,14 @@ class Number(str):
 
 
 def first_sheet_rows(file: BinaryIO) -> Iterator[list[str | None]]:
-    """Every row that has a cell, one at a time, as its values from the first column on."""
+    """Every row that has a cell, one at a time, as its values from the first column on.
+
+    Only the parts that are needed are fetched from the seekable ``file``, and only its shared strings are held.
+    """
     with zipfile.ZipFile(file) as book:
+        if not all(0 <= part.header_offset < book.start_dir for part in book.infolist()):
+            # Seeking there would fail like the storage itself.
+            raise zipfile.BadZipFile("a part lies outside the file")
         links = list(ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels")))
         parts = {link.get("Id"): posixpath.normpath(posixpath.join("/xl", link.attrib["Target"]))[1:] for link in links}
         shared = [
@@ -46,10 +52,13 @@ def first_sheet_rows(file: BinaryIO) -> Iterator[list[str | None]]:
 def _elements(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element]:
     """Stream a part's elements of one kind, freeing each after use."""
     with book.open(part) as xml:
-        for _, element in ElementTree.iterparse(xml):
-            if element.tag.rpartition("}")[2] == tag:
+        open_elements = [Element("document")]
+        for event, element in ElementTree.iterparse(xml, ("start", "end")):
+            if event == "start":
+                open_elements.append(element)
+            elif open_elements.pop().tag.rpartition("}")[2] == tag:
                 yield element
-                element.clear()
+                open_elements[-1].clear()
 
 
 def _column_index(cell_name: str) -> int:

@@ -5,7 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sortdesk.session import cached, default_settings
 from sortdesk.sources import storage
-from sortdesk.sources.exports import Exports, overlooked_files, with_file_name
+from sortdesk.sources.exports import FAULTY_RECORDS, REJECTED_FILES, Exports
+from sortdesk.sources.listing import list_files, with_file_name
 from sortdesk.sources.outputs import BatchTable
 from sortdesk.streaming import runner
 
@@ -13,7 +14,8 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 
 
 class ExportIngest:
-    """Appends the tickets of arriving files to :attr:`table`, and unusable files to :attr:`rejected`.
+    """Appends the tickets of arriving files to :attr:`table`, unusable files to :attr:`rejected`, and the
+    numbers of faulty records to :attr:`faults`.
 
     Files must appear in the inbox, or a subfolder, whole: for instance by being written under a name
     that starts with a dot, and then renamed.
@@ -22,7 +24,8 @@ class ExportIngest:
     def __init__(self, spark: SparkSession, inbox: str, folder: str) -> None:
         self._spark, self._inbox, self._progress = spark, storage.qualify(spark, inbox), f"{folder}/progress"
         self.table = BatchTable(spark, f"{folder}/tickets")
-        self.rejected = BatchTable(spark, f"{folder}/rejected_files")
+        self.rejected = BatchTable(spark, f"{folder}/{REJECTED_FILES}")
+        self.faults = BatchTable(spark, f"{folder}/{FAULTY_RECORDS}")
 
     def start(self, every: str | None = None, files_per_batch: int = runner.FILES_PER_BATCH) -> StreamingQuery:
         """Start, or resume, watching. The stream carries names only; tasks read the content.
@@ -34,7 +37,7 @@ class ExportIngest:
         return runner.start(with_file_name(files, self._inbox), self.store_batch, self._progress, every)
 
     def catch_up(self, files_per_batch: int = runner.FILES_PER_BATCH) -> None:
-        """Load the files that have arrived, and return. Both tables then exist, be they empty."""
+        """Load the files that have arrived, and return. All tables then exist, be they empty."""
         # Otherwise every file of a batch gets a task of its own just to look up its size.
         cores = str(self._spark.sparkContext.defaultParallelism)
         with default_settings(self._spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
@@ -45,12 +48,12 @@ class ExportIngest:
     def store_batch(self, files: DataFrame, label: str) -> None:
         """Load a batch of files, unless it was loaded under this label before."""
         exports = Exports.of(files)
-        with cached(exports.rows):
-            self.table.append(exports.tickets(), label)
-            self.rejected.append(exports.rejected(), label)
+        self.table.append(exports.tickets(), label)
+        self.rejected.append(exports.rejected(), label)
+        self.faults.append(exports.faults(), label)
 
     def _empty_files(self) -> DataFrame:
-        return with_file_name(overlooked_files(self._spark, self._inbox, hidden=False), self._inbox)
+        return list_files(self._spark, self._inbox).where("length = 0")
 
     def _reject_empty_files(self) -> None:
         empty = self._empty_files()
