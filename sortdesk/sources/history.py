@@ -6,7 +6,6 @@ A history is either one CSV file, which a run extends by a line, or a folder, to
 import csv
 import io
 import json
-import re
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +31,6 @@ EXACT_CSV = {
 # Null is written as nothing and empty text as "". Spark tells them apart only if its null
 # marker is some other text, here a character that Unicode never assigns.
 _READ_EXACTLY = {"multiLine": "true", "nullValue": "\uffff"}
-_PART_NAME = re.compile(r"part-\d{6,}\.csv")
 _NUMBER = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
@@ -66,15 +64,19 @@ class RunPredictions:
     def write(self, results: DataFrame) -> None:
         """Replace the rows of every ``model_name`` in ``results``; other runs stay as they are.
 
-        Spark writes a draft, whose files then overwrite the run's numbered parts. A part that is no longer
-        needed keeps only its header, and files of other names are left alone. After a failure, write again.
+        Spark writes and commits a hidden draft. Each run's old folder is then set aside and the new one takes its
+        name, so whenever a write stops, a reader finds all old rows of a run, all new ones or none.
         """
         with storage.draft_folder(self.spark, self.folder) as draft:
             by_run = results.withColumn("run", F.col("model_name")).write.partitionBy("run")
             by_run.csv(draft, header=True, **EXACT_CSV)
             storage.write_bytes(self.folder, "_schema.json", results.schema.json().encode())
             for run in storage.list_folder(draft):
-                self._overwrite_parts(f"{self.folder}/{run.name}", run.path, _header_line(results.columns))
+                # Should a second writer get there first, a hidden name keeps this folder out of its rows.
+                storage.rename_folder(self.spark, run.path, waiting := f"{draft}/_waiting")
+                if storage.describe(final := f"{self.folder}/{run.name}"):
+                    storage.set_aside(self.spark, self.folder, run.name)
+                storage.rename_folder(self.spark, waiting, final)
 
     def read(self) -> DataFrame:
         """The rows of all runs, with the types that they were written with."""
@@ -84,22 +86,16 @@ class RunPredictions:
         options = {"header": True, "recursiveFileLookup": True, "pathGlobFilter": "part-*.csv"}
         return self.spark.read.csv(storage.literally(self.folder), schema, **options, **EXACT_CSV, **_READ_EXACTLY)
 
-    @staticmethod
-    def _overwrite_parts(folder: str, draft: str, header: bytes) -> None:
-        storage.make_folder(folder)
-        system, path = storage.locate(folder)
-        new_parts = {f"part-{number:06}.csv": part for number, part in enumerate(storage.list_folder(draft))}
-        for old in storage.list_folder(folder):
-            if _PART_NAME.fullmatch(old.name) and old.name not in new_parts:
-                storage.write_bytes(folder, old.name, header)
-        for name, part in new_parts.items():
-            system.move(storage.locate(part.path)[1], f"{path}/{name}")
+    def superseded(self) -> list[str]:
+        """The folders of replaced runs, which a retention job may remove."""
+        return storage.superseded(self.folder)
 
 
 class _History:
     """``path`` is taken for one file if it is one, or does not exist and ends in ``.csv``; else for a folder.
 
-    A folder takes several writers at once, and a file one at a time.
+    A folder takes several writers at once. Of two that extend a file at once, the second fails with a
+    :class:`~sortdesk.sources.storage.ConcurrentWriteError` and changes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -110,11 +106,9 @@ class _History:
     def _content(self) -> bytes:
         return storage.read_bytes(self.path) if storage.describe(self.path) else b""
 
-    def _extend_file(self, content: bytes, lines: bytes) -> None:
-        folder, _, name = self.path.rpartition("/")
-        storage.make_folder(folder)
-        line_end = b"\n" if content and not content.endswith(b"\n") else b""
-        storage.write_bytes(folder, name, content + line_end + lines)
+    def _extend_file(self, as_read: bytes, start: bytes, lines: bytes) -> None:
+        line_end = b"\n" if start and not start.endswith(b"\n") else b""
+        storage.replace_bytes(self.path, as_read, start + line_end + lines)
 
     @staticmethod
     def _fetch(rows: DataFrame) -> Iterable[tuple]:
@@ -137,12 +131,13 @@ class RunHistory(_History):
         if not self._is_file:
             aligned.write.csv(self.path, mode="append", header=True, **EXACT_CSV)
             return
-        first_line, line_end, old_rows = (self._content() or _header_line(rows.columns)).partition(b"\n")
+        content = self._content()
+        first_line, line_end, old_rows = (content or _header_line(rows.columns)).partition(b"\n")
         header = _header_names(first_line.decode())
         if added := [name for name in RUN_HISTORY_COLUMNS if name not in header]:
             first_line, line_end = first_line.rstrip(b"\r"), b"," + _header_line(added)
         by_header = aligned.select(*(name if name in RUN_HISTORY_COLUMNS else F.lit(None) for name in header + added))
-        self._extend_file(first_line + line_end + old_rows, _csv_lines(self._fetch(by_header)))
+        self._extend_file(content, first_line + line_end + old_rows, _csv_lines(self._fetch(by_header)))
 
     def read(self) -> DataFrame:
         """All rows. Each file is read by its own header, so older layouts can be dropped into a folder."""
@@ -170,7 +165,8 @@ class DashboardHistory(_History):
     def append_lines(self, lines: DataFrame) -> None:
         """Add the single string column of ``lines`` as it is, such as an older history file."""
         if self._is_file:
-            self._extend_file(self._content(), "".join(f"{line}\n" for (line,) in self._fetch(lines)).encode())
+            added, content = "".join(f"{line}\n" for (line,) in self._fetch(lines)), self._content()
+            self._extend_file(content, content, added.encode())
         else:
             lines.write.mode("append").text(self.path)
 

@@ -5,8 +5,11 @@ Spark writes to a hidden folder, which then takes its final name in one step. Th
 folders are the table. Of two writers that want the same name, the second fails.
 """
 
+import json
+import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +18,18 @@ from pyspark.sql import functions as F
 from sortdesk.schema import InputError
 from sortdesk.sources import storage
 
+MERGED_FILE_BYTES = 128 << 20
 
-def _publish(rows: DataFrame, folder: str, name: str, label: str | None = None) -> None:
+# No label gives such a name, as its plus sign would be escaped.
+_MERGED = "batch=merged+"
+_CONTENTS = "_contents.json"
+
+
+def _publish(rows: DataFrame, folder: str, name: str, notes: Mapping[str, bytes] | None = None) -> None:
     with storage.draft_folder(rows.sparkSession, folder) as draft:
         rows.write.parquet(draft)
-        if label is not None:
-            storage.write_bytes(draft, _marker(label), b"")
+        for note in (notes or {}).items():
+            storage.write_bytes(draft, *note)
         storage.rename_folder(rows.sparkSession, draft, f"{folder}/{name}")
 
 
@@ -32,30 +41,91 @@ def _subfolders(folder: str, kind: str) -> list[str]:
     return [entry.path for entry in storage.list_folder(folder) if entry.name.startswith(f"{kind}=")]
 
 
+class _Contents(NamedTuple):
+    """How often a folder's rows have been merged, the batches that they came as, and the folders that it replaces."""
+
+    level: int
+    batches: Sequence[str]
+    replaces: Sequence[str] = ()
+
+
 class BatchTable:
-    """A table that grows by one ``batch=<label>`` folder per write. Any Parquet reader can read it."""
+    """A table that grows by one ``batch=<label>`` folder per write.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark, self.folder = spark, storage.qualify(spark, folder)
+    Whenever ``fan_in`` folders have been merged equally often, they are merged into one, which remembers their
+    labels. So the number of folders, and of rewrites of a row, grows only with the logarithm of the number of
+    batches. Any Parquet reader can read the table, except in the moment between a merged folder's appearing and
+    its parts' being set aside; :meth:`read` is right even then.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, fan_in: int | None = 16) -> None:
+        if fan_in is not None and fan_in < 2:
+            raise InputError("a merge takes at least two folders")
+        self.spark, self.folder, self._fan_in = spark, storage.qualify(spark, folder), fan_in
+        self._merged: dict[str, _Contents] = {}
 
     def exists(self) -> bool:
         return storage.has_match(self.spark, self.folder, "batch=*")
 
     def has(self, label: str) -> bool:
         """Whether a batch with this label was written."""
-        return storage.describe(f"{self.folder}/batch={quote(label, safe='')}") is not None
+        return any(f"batch={quote(label, safe='')}" in contents.batches for contents in self._folders().values())
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``, unless their ``label`` was written before, which makes replays harmless."""
         label = label or uuid.uuid4().hex
         if not self.has(label):
             _publish(rows, self.folder, f"batch={quote(label, safe='')}")
+        if self._fan_in:
+            self._compact()
 
     def read(self) -> DataFrame:
-        """The batches written so far; later ones do not affect the result."""
-        if not self.exists():
+        """The batches written so far. Later ones do not affect the result, but after a merge it must be read anew."""
+        if not (current := self._current()):
             raise InputError(f"nothing has been written to {self.folder}")
-        return self.spark.read.parquet(storage.literally(self.folder), recursiveFileLookup=True)
+        return self._read(list(current))
+
+    def superseded(self) -> list[str]:
+        """The folders that have been merged into others, which a retention job may remove."""
+        return storage.superseded(self.folder)
+
+    def _read(self, names: Sequence[str]) -> DataFrame:
+        folders = (storage.literally(f"{self.folder}/{name}") for name in names)
+        return self.spark.read.parquet(*folders, recursiveFileLookup=True)
+
+    def _folders(self) -> dict[str, _Contents]:
+        """A merged folder never changes, so its contents are read once."""
+
+        def contents(name: str) -> _Contents:
+            return _Contents(**json.loads(storage.read_bytes(f"{self.folder}/{name}/{_CONTENTS}")))
+
+        names = [path.rpartition("/")[2] for path in _subfolders(self.folder, "batch")]
+        self._merged = {name: self._merged.get(name) or contents(name) for name in names if name.startswith(_MERGED)}
+        return {name: _Contents(0, [name]) for name in names} | self._merged
+
+    def _current(self) -> dict[str, _Contents]:
+        folders = self._folders()
+        replaced = {name for contents in folders.values() for name in contents.replaces}
+        return {name: contents for name, contents in folders.items() if name not in replaced}
+
+    def _compact(self) -> None:
+        """Each round first finishes the merge before it, be that one that a failure has cut short."""
+        while True:
+            listed, current = self._folders(), self._current()
+            for name in sorted(listed.keys() - current.keys()):
+                storage.set_aside(self.spark, self.folder, name)
+            levels = [contents.level for contents in current.values()]
+            fullest = max(levels, key=levels.count)
+            if levels.count(fullest) < self._fan_in:
+                return
+            self._merge({name: part for name, part in current.items() if part.level == fullest}, fullest + 1)
+
+    def _merge(self, parts: dict[str, _Contents], level: int) -> None:
+        number = max((int(name.removeprefix(_MERGED)) for name in self._merged), default=0) + 1
+        size = sum(file.size for name in parts for file in storage.list_folder(f"{self.folder}/{name}"))
+        rows = self._read(list(parts)).coalesce(math.ceil(size / MERGED_FILE_BYTES))
+        contents = _Contents(level, [batch for part in parts.values() for batch in part.batches], list(parts))
+        _publish(rows, self.folder, f"{_MERGED}{number:010}", {_CONTENTS: json.dumps(contents._asdict()).encode()})
 
 
 class VersionedTable:
@@ -75,7 +145,7 @@ class VersionedTable:
         """Make ``rows`` the table, unless the current version was written under the same ``label``."""
         current = self.version()
         if label is None or not storage.describe(f"{self.folder}/version={current:010}/{_marker(label)}"):
-            _publish(rows, self.folder, f"version={current + 1:010}", label)
+            _publish(rows, self.folder, f"version={current + 1:010}", None if label is None else {_marker(label): b""})
 
     def read(self) -> DataFrame:
         """The current version; later ones do not affect the result."""
@@ -134,7 +204,7 @@ class KeyedTable:
         return self._base.superseded() + [path for path in _subfolders(self.folder, "after") if path != current]
 
     def _changes(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/after={self._base.version()}")
+        return BatchTable(self.spark, f"{self.folder}/after={self._base.version()}", fan_in=None)
 
 
 def newest_per_key(rows: DataFrame, key: str, newest_by: Sequence[str]) -> DataFrame:

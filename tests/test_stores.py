@@ -1,7 +1,10 @@
 """Output tables, the model store and the CSV outputs."""
 
+import os
 import random
+from contextlib import suppress
 from dataclasses import replace
+from itertools import count
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -22,6 +25,24 @@ from tests.support import made_up
 from tests.support.compare import assert_same_rows
 
 
+@pytest.fixture
+def fail_at_rename(monkeypatch):
+    """Makes one of the folder renames from now on fail, counted from 0."""
+    rename = storage.rename_folder
+
+    def arrange(fatal):
+        steps = count()
+
+        def maybe_failing(*arguments):
+            if next(steps) == fatal:
+                raise OSError("lost")
+            rename(*arguments)
+
+        monkeypatch.setattr(storage, "rename_folder", maybe_failing)
+
+    return arrange
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     with pytest.raises(InputError, match="nothing has been written"):
@@ -54,6 +75,36 @@ def test_a_labelled_write_happens_once(spark, tmp_path):
     assert versions.read().count() == 2
 
 
+def test_two_hundred_batches_lie_in_few_folders_and_stay_written_once(spark, tmp_path):
+    def batch(number):
+        return spark.range(number, number + 1, numPartitions=1)
+
+    table = BatchTable(spark, str(tmp_path))
+    for number in range(200):
+        table.append(batch(number), f"stream/{number}")
+        assert len(list(tmp_path.glob("batch=*"))) <= 30
+    reopened, before = BatchTable(spark, str(tmp_path)), sorted(tmp_path.iterdir())
+    for number in range(200):
+        reopened.append(batch(-1), f"stream/{number}")
+    assert sorted(tmp_path.iterdir()) == before and len(reopened.read().inputFiles()) == 20
+    assert_same_rows(reopened.read(), spark.range(200))
+    assert_same_rows(spark.read.parquet(str(tmp_path)).select("id"), spark.range(200))
+    assert len(reopened.superseded()) == 192
+
+
+@pytest.mark.parametrize("step", range(7))
+def test_a_merge_that_stops_anywhere_loses_and_doubles_nothing(spark, tmp_path, fail_at_rename, step):
+    table, rows = BatchTable(spark, str(tmp_path), fan_in=2), spark.range(1, numPartitions=1)
+    for label in "abc":
+        table.append(rows, label)
+    fail_at_rename(step)
+    with pytest.raises(OSError, match="lost"):
+        table.append(rows, "d")
+    assert table.read().count() == 3 + table.has("d")
+    table.append(rows, "d")
+    assert table.read().count() == 4 and len(list(tmp_path.glob("batch=*"))) == 1
+
+
 def test_merging_keeps_the_newest_row_across_compactions(spark, frame, tmp_path):
     def rows(*triples):
         return frame([dict(zip(("key", "at", "value"), triple)) for triple in triples])
@@ -128,6 +179,45 @@ def test_any_csv_reader_sees_each_prediction_once_after_a_rewrite(spark, tmp_pat
     plainly_read = spark.read.csv(str(tmp_path), header=True).select("model_name", "id")
     assert_same_rows(plainly_read, [("other", "0"), ("other", "1"), ("redone", "0"), ("redone", "1"), ("redone", "2")])
     assert others == {file: file.stat().st_mtime_ns for file in (tmp_path / "run=other").iterdir()}
+    assert len(list(tmp_path.glob("run=redone/*.csv"))) == 1
+    assert [spark.read.csv(folder, header=True).count() for folder in output.superseded()] == [9]
+
+
+def test_a_rewrite_that_stops_anywhere_never_shows_a_mix(spark, tmp_path, fail_at_rename):
+    def runs(version, files):
+        rows = spark.range(200, numPartitions=files)
+        return rows.selectExpr("string(id % 2) AS model_name", f"'{version}' AS version")
+
+    outcomes = []
+    for step in range(7):
+        output = RunPredictions(spark, f"{tmp_path}/{step}")
+        output.write(runs("old", files=4))
+        fail_at_rename(step)
+        with suppress(OSError):
+            output.write(runs("new", files=3))
+        plainly_read = spark.read.csv(output.folder, header=True).groupBy("model_name", "version").count().collect()
+        assert all(row["count"] == 100 for row in plainly_read)
+        outcomes.append(" ".join(row.version for row in sorted(plainly_read)))
+    assert outcomes == ["old old", "old old", "old", "new old", "new old", "new", "new new"]
+
+
+def test_the_second_of_two_writers_to_a_history_file_fails(spark, frame, tmp_path, monkeypatch):
+    first, second = (RunHistory(spark, f"{tmp_path}/metrics.csv") for _ in range(2))
+    first.append(frame([{"model_name": "old"}]))
+    fetch = second._fetch
+    monkeypatch.setattr(second, "_fetch", lambda rows: first.append(frame([{"model_name": "first"}])) or fetch(rows))
+    with pytest.raises(storage.ConcurrentWriteError):
+        second.append(frame([{"model_name": "second"}]))
+    assert_same_rows(first.read().select("model_name"), [("old",), ("first",)])
+
+
+def test_a_draft_claims_a_file_until_it_is_abandoned(tmp_path):
+    (rival := tmp_path / ".history.csv.draft-of-another-writer").touch()
+    with pytest.raises(storage.ConcurrentWriteError):
+        storage.replace_bytes(f"file:{tmp_path}/history.csv", b"", b"mine")
+    os.utime(rival, (10**9, 10**9))
+    storage.replace_bytes(f"file:{tmp_path}/history.csv", b"", b"mine")
+    assert (tmp_path / "history.csv").read_bytes() == b"mine" and rival.exists()
 
 
 def test_metrics_history_goes_by_column_name(spark, frame, tmp_path):
