@@ -15,9 +15,11 @@ from sortdesk.functions import blocks, labels, stages
 from sortdesk.functions.phrases import SitePhrases
 from sortdesk.functions.text import strip_mail_artifacts
 from sortdesk.operators.names import HELPER_COLUMNS, NameList, is_listed
-from sortdesk.schema import IDENTITY_COLUMNS, TICKET_COLUMNS, present_columns, require_columns
+from sortdesk.schema import IDENTITY_COLUMNS, TARGETS, TEXT_COLUMNS, TICKET_COLUMNS, present_columns, require_columns
 from sortdesk.session import meanwhile, spread
 
+RAW_BODY = "initial_description"
+
 
 @dataclass(frozen=True)
 class Cleaner:
@@ -46,13 +48,13 @@ class Cleaner:
     @cached_property
     def body_blocks(self) -> Column:
         """A ticket's pre-cleaned description as blocks of lines."""
-        description = F.col("initial_description")
+        description = F.col(RAW_BODY)
         if self.corrected:
             description = strip_mail_artifacts(description, self.phrases)
         return blocks.split_blocks(stages.preclean_body(description, corrected=self.corrected))
 
     def with_body(self, tickets: DataFrame, names: NameList | None = None, within: Sequence[str] = ()) -> DataFrame:
-        """Add ``body``: the description without its greeting, header and signature blocks.
+        """Replace the description by ``body``: the same without its greeting, header and signature blocks.
 
         ``names`` is a fixed name list. Without it the tickets' own contacts are the list,
         separately for each value of the non-null ``within`` columns.
@@ -60,7 +62,7 @@ class Cleaner:
         return self._with_body(tickets, names, within).withColumnRenamed("_body", "body").drop(*HELPER_COLUMNS)
 
     def with_description(self, tickets: DataFrame) -> DataFrame:
-        """Add ``description``: the fully cleaned body."""
+        """Replace the raw body by ``description``, the fully cleaned one."""
         return self._with_body(tickets).withColumn("description", self._description).drop("_body", *HELPER_COLUMNS)
 
     def with_text(
@@ -69,16 +71,18 @@ class Cleaner:
         names: NameList | None = None,
         within: Sequence[str] = (),
         *,
+        keep_raw: bool = False,
         keep_description: bool = False,
         keep_heads: bool = False,
     ) -> DataFrame:
         """Add ``combined_text``, which the models read. See :meth:`with_body` for the name list.
 
-        On request, also add the cleaned ``description``, and the ``heads`` of the blocks that a name could remove.
+        The raw body is most of a ticket and would have to be stored beside its blocks, so it stays only with
+        ``keep_raw``. On request, also add the cleaned ``description``, and the ``heads`` that a name could remove.
         """
         # Building the large expressions takes about as long as the jobs of the name join.
         with meanwhile(lambda: (self._message, self._description, self._combined_text)):
-            with_body = self._with_body(tickets, names, within)
+            with_body = self._with_body(tickets, names, within, keep_raw)
         described = with_body.withColumn("_description", self._description)
         kept = {"description": F.col("_description")} if keep_description else {}
         kept |= {"heads": blocks.open_heads(F.col("_blocks"))} if keep_heads else {}
@@ -89,12 +93,15 @@ class Cleaner:
         """The model-ready table: identity, text, shifted labels and flags; one row per ticket."""
         require_columns(tickets, TICKET_COLUMNS)
         identity = present_columns(tickets, IDENTITY_COLUMNS)
-        return self.with_text(tickets).select(*identity, "combined_text", *label_columns(corrected=self.corrected))
+        needed = tickets.select(*identity, *TEXT_COLUMNS, *map(labels.raw_label, TARGETS))
+        return self.with_text(needed).select(*identity, "combined_text", *label_columns(corrected=self.corrected))
 
-    def _with_body(self, tickets: DataFrame, names: NameList | None = None, within: Sequence[str] = ()) -> DataFrame:
+    def _with_body(
+        self, tickets: DataFrame, names: NameList | None = None, within: Sequence[str] = (), keep_raw: bool = False
+    ) -> DataFrame:
         own_name = self.own_name() if names is None else None
         names = names or NameList(self.contact_names(tickets, within), tuple(within))
-        matched = names.match(tickets, self.body_blocks, blocks.open_heads, own_name)
+        matched = names.match(tickets, self.body_blocks, blocks.open_heads, own_name, [] if keep_raw else [RAW_BODY])
         return matched.withColumn("_body", self._message)
 
     @cached_property
@@ -147,7 +154,7 @@ def named_blocks(tickets: DataFrame) -> DataFrame:
         return F.transform(body_blocks, blocks.block_head)
 
     contacts = NameList(cleaner.contact_names(tickets))
-    matched = contacts.match(tickets, cleaner.body_blocks, all_heads, cleaner.own_name())
+    matched = contacts.match(tickets, cleaner.body_blocks, all_heads, cleaner.own_name(), [RAW_BODY])
     names = F.transform(all_heads(F.col("_blocks")), lambda head: F.when(is_listed(head), head))
     return (
         matched.select(*identity, cleaner.own_name().alias("own_name"), F.posexplode(names).alias("block_no", "name"))

@@ -1,13 +1,14 @@
 """Find the block heads that are on a list of contact names, by the same joins for a list of any length."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sortdesk.session import checkpoint, partitioned_once, spread
+from sortdesk.functions.expressions import let
+from sortdesk.session import Store, checkpoint, partitioned_once, spread, stored
 
 # Matches go back to their tickets by broadcast if there are no more than this, and by shuffle otherwise.
 MAX_BROADCAST_BYTES = 32 << 20
@@ -27,36 +28,54 @@ def is_listed(head: Column) -> Column:
 
 @dataclass(frozen=True)
 class NameList:
-    """Distinct rows of ``name``: one list, or one for each value of the non-null ``within`` columns."""
+    """Distinct rows of ``name``: one list, or one for each value of the non-null ``within`` columns.
+
+    A name is found by a head equal to it or, if the rows have a column ``_head``, by a head of that hash.
+    """
 
     rows: DataFrame
     within: tuple[str, ...] = ()
+    store: Store = stored
 
     def prepared(self) -> Self:
-        """The same list, hashed and partitioned once for the many batches of a stream."""
-        return replace(self, rows=partitioned_once(self._hashed, *self.within, "_head"))
+        """The same list, hashed and partitioned once for the many batches of a stream.
+
+        A stream never ends, so its batches are kept as checkpoints, which Spark releases one by one.
+        """
+        return replace(self, rows=partitioned_once(self._hashed, *self.within, "_head"), store=checkpoint)
 
     def match(
-        self, tickets: DataFrame, blocks: Column, heads_of: Callable[[Column], Column], own_name: Column | None
+        self,
+        tickets: DataFrame,
+        blocks: Column,
+        heads_of: Callable[[Column], Column],
+        own_name: Column | None = None,
+        used_up: Sequence[str] = (),
     ) -> DataFrame:
         """Add ``_blocks``, computed once, and ``_names``: listed names that include all of its ``heads_of``.
 
+        The tickets are stored with their blocks and without the ``used_up`` columns, and the join reads only the
+        hashes of their heads. Each meets the list at most once per partition of the tickets. They go back by head
+        and partition, so a head that a third of all tickets have is spread as evenly as the tickets are.
         ``own_name`` is known to be on the list. Most signatures carry it, so that few heads find a match here.
-        Only hashes of heads meet the list, and each at most once per partition of the tickets. They go back by
-        head and partition, so a head that a third of all tickets have is spread as evenly as the tickets are.
         """
         known = F.array() if own_name is None else F.array(own_name)
+        unknown_heads = F.array_except(heads_of(F.col("_blocks")), known)
         marks = {
-            "_heads": head_hashes(F.array_except(heads_of(F.col("_blocks")), known)),
+            "_heads": let(unknown_heads, lambda h: F.struct(head_hashes(h).alias("hashes"), _bytes(h).alias("bytes"))),
             "_ticket": F.monotonically_increasing_id(),
             "_part": F.spark_partition_id(),
         }
-        split = checkpoint(spread(tickets).withColumn("_blocks", blocks).withColumns(marks))
+        split = self.store(spread(tickets).withColumn("_blocks", blocks).withColumns(marks).drop(*used_up))
         key = [*self.within, "_head"]
-        heads = split.select("_ticket", "_part", *self.within, F.explode("_heads").alias("_head"))
+        heads = split.select("_ticket", "_part", *self.within, F.explode("_heads.hashes").alias("_head"))
         listed = heads.drop("_ticket").distinct().join(self._hashed, key)
         found = heads.join(listed, [*key, "_part"]).groupBy("_ticket").agg(F.collect_set("name").alias("_names"))
-        matched = split.join(_broadcast_if_small(checkpoint(found)), "_ticket", "left")
+        # If even all heads would fit into a broadcast, the matches need not be stored to be measured.
+        if not (is_small := _fits_broadcast(split, F.col("_heads.bytes"))):
+            found = self.store(found)
+            is_small = _fits_broadcast(found, _bytes(F.col("_names")))
+        matched = split.join(found.hint("broadcast" if is_small else "merge"), "_ticket", "left")
         return matched.withColumn("_names", F.concat(F.coalesce("_names", F.array()), known)).drop(*marks)
 
     @property
@@ -64,6 +83,10 @@ class NameList:
         return self.rows if "_head" in self.rows.columns else self.rows.withColumn("_head", F.xxhash64("name"))
 
 
-def _broadcast_if_small(matches: DataFrame) -> DataFrame:
-    size = matches.agg(F.sum(F.octet_length(F.array_join("_names", "")) + 16 * F.size("_names") + 48)).first()[0]
-    return F.broadcast(matches) if (size or 0) <= MAX_BROADCAST_BYTES else matches
+def _bytes(names: Column) -> Column:
+    """What a ticket's names take in a broadcast."""
+    return F.octet_length(F.array_join(names, "")) + 16 * F.size(names) + 48
+
+
+def _fits_broadcast(rows: DataFrame, row_bytes: Column) -> bool:
+    return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= MAX_BROADCAST_BYTES

@@ -36,9 +36,10 @@ def text_profile(clean_tickets: DataFrame) -> DataFrame:
 def cleaning_loss(tickets: DataFrame, phrases: SitePhrases) -> DataFrame:
     """Per source: how much text cleaning removes, and how often the corrected rules differ."""
     standard = Cleaner(phrases)
-    corrected = Cleaner(phrases, corrected=True).with_text(tickets).withColumnRenamed("combined_text", "corrected_text")
+    corrected = Cleaner(phrases, corrected=True).with_text(tickets, keep_raw=True)
+    corrected = corrected.withColumnRenamed("combined_text", "corrected_text")
     names = NameList(standard.contact_names(tickets))
-    measured = standard.with_text(corrected, names, keep_description=True).selectExpr(
+    measured = standard.with_text(corrected, names, keep_raw=True, keep_description=True).selectExpr(
         "source",
         "nvl(length(summary), 0) + nvl(length(initial_description), 0) AS raw_chars",
         "length(combined_text) AS clean_chars",

@@ -45,7 +45,7 @@ class CleanTicketTable:
         due = load.withColumn("first_digest", F.lit(None).cast("string"))
         if self._tickets.exists():
             due = due.unionByName(self._affected_by(new_names).join(load.select("row_id"), "row_id", "left_anti"))
-        cleaned = self._cleaner.with_text(due, names, keep_heads=True)
+        cleaned = self._cleaner.with_text(due, names, keep_raw=True, keep_heads=True)
         bookkeeping = {
             "head_hashes": head_hashes(F.col("heads")),
             "first_digest": F.coalesce("first_digest", F.sha2("combined_text", 256)),

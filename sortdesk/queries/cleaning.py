@@ -8,6 +8,7 @@ from sortdesk.functions.labels import class_index
 from sortdesk.functions.text import first_words, words
 from sortdesk.operators import cleaning, text_audits
 from sortdesk.operators.cleaning import Cleaner
+from sortdesk.operators.name_leaks import surviving_names
 from sortdesk.operators.names import NameList
 from sortdesk.plans.incremental import CleanTicketTable
 from sortdesk.plans.quarantine import quarantine
@@ -64,7 +65,7 @@ def preview_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     tickets = tables.read("tickets")
     names = NameList(tables.cleaner.contact_names(tickets))
-    cleaned = tables.cleaner.with_text(tickets.orderBy("row_id").limit(PREVIEW_ROWS), names)
+    cleaned = tables.cleaner.with_text(tickets.orderBy("row_id").limit(PREVIEW_ROWS), names, keep_raw=True)
     return cleaned.select("row_id", "summary", "initial_description", "source", "combined_text")
 
 
@@ -114,6 +115,12 @@ def cleaning_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_audits.cleaning_loss(tables.read("tickets"), tables.phrases)
 
 
+def find_surviving_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contact and company names that are still in the cleaned texts, where models and prediction files see them."""
+    tables = Tables(spark, data_dir)
+    return surviving_names(tables.read("tickets"), tables.cleaner)
+
+
 def site_phrase_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each configured phrase occurs, so that dead ones can be retired."""
     tables = Tables(spark, data_dir)

@@ -124,6 +124,25 @@ SELECT row_id, coalesce(array_to_string(words[:512], ' '), '') AS text, len(word
 FROM (SELECT *, regexp_extract_all(combined_text, '{rules.NON_SPACE}+') AS words FROM {_STANDARD})
 """
 
+
+def _spaced_words(text: str) -> str:
+    letters = rf"regexp_replace({lowered(text)}, '[^\x00-\x7F]', '', 'g')"
+    return f"trim(regexp_replace({letters}, '[^a-z]+', ' ', 'g'))"
+
+
+SURVIVING_NAMES = f"""
+WITH texts AS MATERIALIZED (
+    SELECT row_id, ' ' || {_spaced_words("combined_text")} || ' ' AS text,
+           {_spaced_words("contact_name")} AS contact, {_spaced_words("company_name")} AS company
+    FROM {_STANDARD}
+), names AS (SELECT 'contact' AS kind, contact AS name FROM texts UNION SELECT 'company', company FROM texts)
+SELECT row_id, kind, name,
+       len([place FOR place IN range(length(text)) IF text[place + 1:place + length(name) + 2] = ' ' || name || ' '])
+           AS n_occurrences,
+       name IS NOT DISTINCT FROM if(kind = 'contact', contact, company) AS own_name
+FROM texts JOIN names ON name != '' AND contains(text, ' ' || name || ' ')
+"""
+
 LABEL_FAULTS = """
 SELECT row_id, ticketnbr, target, label, if(label IS NULL, 'missing', 'out_of_domain') AS reason
 FROM (
