@@ -3,10 +3,11 @@
 Each class pair minimises ``|w|^2 / 2 + C * sum(weight * max(0, 1 - y * (w.x + b)))``.
 
 Cross-validating two targets takes dozens of such fits. ``LinearSVC`` would scan the data about
-a hundred times for each; here one scan serves them all and about ten scans suffice. The hinge
+a hundred times for each; here one scan serves them all and a handful suffice. The hinge
 is softened to a softplus whose temperature is halved as Newton steps close in (Lee and
 Mangasarian, "SSVM: A Smooth Support Vector Machine", 2001). The same sums give a feasible
 point of the dual problem, so a fit ends with a proof of how near to the minimum it is.
+It starts from the features' moments; see :mod:`sortdesk.models.warm_start`.
 
 A curvature matrix grows with the square of the width. With wide features, a scan still sums
 every pair's gradient, but only a few pairs' curvature; the others take quasi-Newton steps.
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from sortdesk.models.arrays import to_matrix
 from sortdesk.models.passes import passes_over
+from sortdesk.models.warm_start import Census, sum_moments, with_ones
 from sortdesk.models.weights import CLASS_PAIRS, PairwiseSvm
 from sortdesk.schema import InputError
 
@@ -33,6 +35,8 @@ BOARD_COST = 1.0
 LEVEL_COST = 0.06
 
 MAX_PASSES = 300
+# A fit that starts near its minimum can skip the first cooling.
+WARM_TEMPERATURE = 0.5
 # How much curvature one task may return per pass. Beyond it, the pairs take turns to have theirs measured.
 MAX_SUM_BYTES = 16 << 20
 
@@ -46,11 +50,12 @@ class SvmTask(NamedTuple):
 
 
 class SvmFit(NamedTuple):
-    """A fitted model with, for each class pair, its row count and the objective it reached."""
+    """A fitted model with, for each class pair, its row count and the objective it reached, after so many scans."""
 
     model: PairwiseSvm
     pair_rows: tuple[int, ...]
     objectives: tuple[float, ...]
+    scans: int
 
     @property
     def rows(self) -> int:
@@ -119,8 +124,8 @@ def _measure(probes: Sequence[_Probe], batches: Iterator[pa.RecordBatch]) -> np.
     flat = np.zeros(sum(_sums_layout(size).itemsize // 8 + probe.wants_curvature * size**2 for probe in probes))
     totals = _unpack(probes, flat)
     for batch in batches:
-        labels, ones = to_matrix(batch["labels"], np.int32), np.ones(batch.num_rows)
-        inputs = {name: np.column_stack([to_matrix(batch[name]), ones]) for name in {p.features for p in probes}}
+        labels = to_matrix(batch["labels"], np.int32)
+        inputs = {name: with_ones(batch[name]) for name in {probe.features for probe in probes}}
         for (task_no, features), pairs in groupby(zip(probes, totals), lambda item: item[0][:2]):
             by_class = [inputs[features][labels[:, task_no] == label] for label in range(3)]
             for probe, (sums, curvature) in pairs:
@@ -225,55 +230,55 @@ def _dual_value(low_pull: np.ndarray, high_pull: np.ndarray) -> float:
     return 2 * total - total**2 * squared_length / 2
 
 
-def _count_classes(task_count: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    """Per task and class the number of rows, then the number of rows and of feature values."""
-    counts, sizes = np.zeros((task_count, 3)), np.zeros(2)
-    for batch in batches:
-        counts += (to_matrix(batch["labels"], np.int32)[:, :, None] == np.arange(3)).sum(axis=0)
-        sizes += batch.num_rows, len(batch.column(1).flatten())
-    return np.append(counts, sizes)
-
-
-def fit_svms(rows: DataFrame, tasks: Mapping[Hashable, SvmTask], tolerance: float = 0.01) -> dict[Hashable, SvmFit]:
+def fit_svms(
+    rows: DataFrame, tasks: Mapping[Hashable, SvmTask], tolerance: float = 0.01, *, warm_start: bool = True
+) -> dict[Hashable, SvmFit]:
     """Fit every task, each class pair to within ``tolerance`` of its minimal objective.
 
     A row weighs ``n / (3 * its class's count)``, counted over the task's own rows. All feature
     columns must have the same width. Raises :class:`InputError` if a task lacks a class.
+    Without ``warm_start`` the fits begin at zero, which takes more scans to the same bound.
     """
     if not all(task.cost > 0 for task in tasks.values()):
         raise InputError("the cost of an SVM must be positive")
     labels = F.array(*(F.coalesce(task.label, F.lit(-1)) for task in tasks.values()))
-    inputs = rows.select(labels.alias("labels"), *sorted({task.features for task in tasks.values()}))
-    with passes_over(inputs) as run_pass:
-        *flat_counts, row_count, value_count = run_pass(partial(_count_classes, len(tasks)))
-        counts = dict(zip(tasks, np.reshape(flat_counts, (-1, 3)).astype(np.int64)))
-        for key, class_counts in counts.items():
-            if not class_counts.all():
-                raise InputError(f"cannot fit {key}: a class has no ticket (class sizes {class_counts.tolist()})")
-        origin = np.zeros(int(value_count // row_count) + 1)
-        searches = {key: _start(no, tasks[key], counts[key], origin, tolerance) for no, key in enumerate(tasks)}
-
-        curvatures_per_pass = max(1, MAX_SUM_BYTES // (origin.nbytes * len(origin)))
+    features = [task.features for task in tasks.values()]
+    with passes_over(rows.select(labels.alias("labels"), *sorted(set(features)))) as run_pass:
+        censuses = dict(zip(tasks, Census.per_task(features, _finite(run_pass(partial(sum_moments, features))))))
+        for key, census in censuses.items():
+            if not census.counts.all():
+                raise InputError(f"cannot fit {key}: a class has no ticket (class sizes {census.counts.tolist()})")
+        searches = {key: _start(no, tasks[key], censuses[key], tolerance, warm_start) for no, key in enumerate(tasks)}
+
+        curvatures_per_pass = max(1, MAX_SUM_BYTES // (8 * census.size**2))
         turns = math.ceil(len(tasks) * len(CLASS_PAIRS) / curvatures_per_pass)
         while unfinished := [s for pairs in searches.values() for s in pairs if not s.finished]:
             if unfinished[0].passes >= MAX_PASSES * turns:
                 raise RuntimeError(f"an SVM fit did not come within {tolerance:.1%} of its minimum")
             stalest = np.argsort([search.measured_in for search in unfinished], stable=True)[:curvatures_per_pass]
             probes = [search.probe._replace(wants_curvature=no in stalest) for no, search in enumerate(unfinished)]
-            flat = run_pass(partial(_measure, probes))
-            if not np.isfinite(flat).all():
-                raise InputError("features must be finite numbers")
+            flat = _finite(run_pass(partial(_measure, probes)))
             for search, (sums, curvature) in zip(unfinished, _unpack(probes, flat)):
                 search.advance(sums, curvature, template=unfinished[0].shape)
-    return {key: _finish(searches[key], counts[key]) for key in tasks}
+    return {key: _finish(searches[key], censuses[key].counts) for key in tasks}
+
+
+def _finite(sums: np.ndarray) -> np.ndarray:
+    if not np.isfinite(sums).all():
+        raise InputError("features must be finite numbers")
+    return sums
+
+
+def _start(task_no: int, task: SvmTask, census: Census, tolerance: float, warm: bool) -> list[_PairSearch]:
+    costs = task.cost * census.counts.sum() / (3 * census.counts)
 
+    def search(pair: tuple[int, int]) -> _PairSearch:
+        point = census.starting_point(pair, task.cost, WARM_TEMPERATURE) if warm else np.zeros(census.size)
+        probe = _Probe(task_no, task.features, pair, tuple(costs[list(pair)]), point, WARM_TEMPERATURE if warm else 1.0)
+        guess = _Shape(np.zeros(census.size), census.curvature(pair), bend=1.0) if warm else None
+        return _PairSearch(probe, tolerance, best_point=point, anchor=point, shape=guess)
 
-def _start(
-    task_no: int, task: SvmTask, class_counts: np.ndarray, origin: np.ndarray, tolerance: float
-) -> list[_PairSearch]:
-    costs = task.cost * class_counts.sum() / (3 * class_counts)
-    probes = (_Probe(task_no, task.features, (i, j), (costs[i], costs[j]), origin, 1.0) for i, j in CLASS_PAIRS)
-    return [_PairSearch(probe, tolerance, best_point=origin, anchor=origin) for probe in probes]
+    return list(map(search, CLASS_PAIRS))
 
 
 def _finish(searches: Sequence[_PairSearch], class_counts: np.ndarray) -> SvmFit:
@@ -282,4 +287,5 @@ def _finish(searches: Sequence[_PairSearch], class_counts: np.ndarray) -> SvmFit
         PairwiseSvm(points[:, :-1], points[:, -1]),
         pair_rows=tuple(int(class_counts[i] + class_counts[j]) for i, j in CLASS_PAIRS),
         objectives=tuple(search.objective for search in searches),
+        scans=1 + max(search.passes for search in searches),
     )

@@ -84,6 +84,24 @@ def test_pairs_without_measured_curvature_advance_in_every_scan(frame, monkeypat
     assert len(scans) < 10 * newton_scans and max(sums.nbytes for sums in scans) < newton_bytes / 5
 
 
+def test_warm_starts_reach_the_same_bound_in_fewer_scans(frame, monkeypatch):
+    monkeypatch.setattr(svm, "MAX_SUM_BYTES", 12_000)
+    features, labels = blobs(400, 3, width=20)
+    features = features / 5 + 2
+    rows, tasks = frame(as_rows(features, labels)), {cost: SvmTask(F.col("label"), cost) for cost in (0.02, 0.06)}
+    cold, warm = (fit_svms(rows.coalesce(1), tasks, warm_start=is_warm) for is_warm in (False, True))
+    for cost in tasks:
+        assert warm[cost].scans < cold[cost].scans
+        assert_near_minimum(warm[cost], features, labels, cost)
+
+
+def test_classes_that_nothing_tells_apart(frame):
+    rows = frame([{"features": [1.0, 2.0], "label": label} for label in (0, 0, 1, 2)])
+    assert np.allclose(fit_svms(rows, {0: SvmTask(F.col("label"), 1)})[0].model.weights, 0)
+    with pytest.raises(InputError, match="a class has no ticket"):
+        fit_svms(rows.limit(0), {0: SvmTask(F.col("label"), 1)})
+
+
 def test_coefficients_agree_with_mllib(frame):
     features, labels = blobs(400, 1.5)
     features = features[:, :-1]
