@@ -4,6 +4,7 @@ import argparse
 import json
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,17 +12,19 @@ from sortdesk.functions.phrases import SitePhrases
 from sortdesk.models.board import Schedule
 from sortdesk.models.encoder import Encoder, MeanEncoder
 from sortdesk.operators.cleaning import Cleaner
+from sortdesk.operators.encoding import load_transformer
+from sortdesk.operators.name_leaks import surviving_names
 from sortdesk.operators.sampling import TRAIN_SHARE
 from sortdesk.plans import linear, training
 from sortdesk.plans.cascade import Settings
 from sortdesk.plans.desk import Desk
 from sortdesk.plans.prediction import Predictor, predict
+from sortdesk.plans.pretrained import TRANSFORMER_SCHEDULE
 from sortdesk.schema import MESSAGE_SCHEMA, InputError
 from sortdesk.session import build_session
-from sortdesk.sources.exports import Exports, report_rejected
+from sortdesk.sources.exports import report_problems, validate_files
 from sortdesk.sources.history import EXACT_CSV
-from sortdesk.sources.tickets import load_tickets
-from sortdesk.sources.outputs import VersionedTable
+from sortdesk.sources.tickets import load_tickets, with_row_id
 from sortdesk.streaming.ingest import ExportIngest
 from sortdesk.streaming.runner import parquet_stream
 from sortdesk.streaming.tickets import BoardWorkload, CurrentPredictions, PredictionLog
@@ -29,13 +32,12 @@ from sortdesk.streaming.tickets import BoardWorkload, CurrentPredictions, Predic
 STREAMS = {"log": PredictionLog, "current": CurrentPredictions, "workload": BoardWorkload}
 
 
-def _encoder(spark: SparkSession, args: argparse.Namespace) -> Encoder:
+def _encoder(spark: SparkSession, args: argparse.Namespace) -> Encoder | None:
     if args.vocabulary:
         return MeanEncoder.from_table(spark.read.parquet(args.vocabulary))
-    # ONNX Runtime is an optional dependency.
-    from sortdesk.models.transformer import TransformerEncoder
-
-    return TransformerEncoder.from_files(spark, *args.transformer)
+    if not args.transformer and args.run not in (_predict, _watch):
+        raise InputError("training needs --vocabulary or --transformer")
+    return args.transformer and load_transformer(spark, *args.transformer)
 
 
 def _cleaner(spark: SparkSession, args: argparse.Namespace) -> Cleaner:
@@ -48,7 +50,10 @@ def _desk(spark: SparkSession, args: argparse.Namespace) -> Desk:
 
 
 def _settings(args: argparse.Namespace) -> Settings:
-    return Settings(Schedule(args.epochs, args.tuned_epochs), args.token_limit, args.cost, args.resume_folder)
+    given = {"frozen_epochs": args.epochs, "dropout": args.dropout, "rate": args.rate}
+    usual = replace(TRANSFORMER_SCHEDULE if args.transformer else Schedule(), tuned_epochs=args.tuned_epochs)
+    schedule = replace(usual, **{name: value for name, value in given.items() if value is not None})
+    return Settings(schedule, args.token_limit, args.cost, args.resume_folder)
 
 
 def _print_row(summary: DataFrame) -> None:
@@ -57,15 +62,24 @@ def _print_row(summary: DataFrame) -> None:
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Tell for each export file whether it can be used for training, for scoring or not at all."""
-    Exports.at(spark, args.exports).report().write.csv(args.output, header=True, **EXACT_CSV)
+    validate_files(spark, args.exports).write.csv(args.output, header=True, **EXACT_CSV)
+
+
+def _write_beside_problems(result: DataFrame, problems: dict[str, DataFrame], output: str) -> None:
+    result.write.parquet(output)
+    report_problems({f"_{name}": rows for name, rows in problems.items()}, output)
 
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn labelled tickets into the model-ready table."""
-    tickets, rejected = load_tickets(spark, args.tickets, for_training=True)
-    _cleaner(spark, args).clean(tickets).write.parquet(args.output)
-    if rejected is not None:
-        report_rejected(rejected, VersionedTable(spark, f"{args.output}/_rejected_files"))
+    tickets, problems = load_tickets(spark, args.tickets, for_training=True)
+    _write_beside_problems(_cleaner(spark, args).clean(tickets), problems, args.output)
+
+
+def _leaks(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the contact and company names that cleaning leaves in the tickets' text."""
+    tickets, problems = load_tickets(spark, args.tickets, for_training=False)
+    _write_beside_problems(surviving_names(with_row_id(tickets), _cleaner(spark, args)), problems, args.output)
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -115,12 +129,14 @@ def _parser() -> argparse.ArgumentParser:
     on_desk = argparse.ArgumentParser(add_help=False, parents=[reading])
     on_desk.add_argument("--name", required=True, help="the name of the model or run")
     on_desk.add_argument("--desk", required=True, help="the shared folder for models, histories and predictions")
-    encoders = on_desk.add_mutually_exclusive_group(required=True)
+    encoders = on_desk.add_mutually_exclusive_group()
     encoders.add_argument("--vocabulary", help="a Parquet table of token vectors")
     encoders.add_argument("--transformer", nargs=2, metavar=("MODEL", "TOKENIZER"), help="an ONNX encoder's files")
     rules.add_argument("--corrected", action="store_true", help="use the corrected cleaning rules")
-    fitting.add_argument("--epochs", type=int, default=Schedule.frozen_epochs, help="epochs on the frozen encoder")
+    fitting.add_argument("--epochs", type=int, help="epochs on the frozen encoder")
     fitting.add_argument("--tuned-epochs", type=int, default=0, help="further epochs that train the token vectors too")
+    fitting.add_argument("--dropout", type=float, help="the chance that the board network drops a value while fitting")
+    fitting.add_argument("--rate", type=float, help="the board network's highest learning rate")
     fitting.add_argument("--token-limit", type=int, default=Settings.token_limit)
     fitting.add_argument("--cost", type=float, default=Settings.cost, help="C of the severity and impact models")
     fitting.add_argument("--resume-folder", help="keep the epochs here, and go on from them after a stop")
@@ -139,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_validate, writing).add_argument("exports")
     command(_clean, reading, rules, writing)
+    command(_leaks, reading, rules, writing)
     command(_train, on_desk, rules, fitting).add_argument("--no-save", action="store_true")
     command(_evaluate, on_desk, rules, fitting, splitting).add_argument(
         "--held-out-scores", action="store_true", help="score the saved models on the test set, not refits inside it"

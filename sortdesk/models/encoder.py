@@ -49,6 +49,9 @@ BOARD_WINDOW = TokenWindow(256, keep_end=False)
 class Encoder(Protocol):
     """Turns a batch of texts into one vector each. Instances are sent to the executors."""
 
+    # The files that it can be loaded from again, if any.
+    files: tuple[str, ...]
+
     @property
     def digest(self) -> str:
         """A hash of everything that the vectors depend on."""
@@ -96,6 +99,7 @@ class MeanEncoder:
     row_of: dict[str, int]
     token_ids: np.ndarray
     vectors: np.ndarray
+    files = ()
 
     @classmethod
     def from_table(cls, vocabulary: DataFrame) -> Self:

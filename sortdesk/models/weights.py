@@ -76,7 +76,8 @@ class Bundle:
     """The three models of the cascade, with the settings that scoring has to repeat.
 
     A bundle that was trained here also has the ``phrases`` that its texts were cleaned with, the
-    ``encoder_digest``, and a ``loss_curve``: step, training loss and validation loss per epoch.
+    ``encoder_digest``, and a ``loss_curve``: step, training loss and validation loss per epoch. It names
+    the ``encoder_files`` of a transformer, and was fitted on text vectors of ``single_precision``.
     """
 
     board: BoardHead
@@ -88,6 +89,8 @@ class Bundle:
     loss_curve: np.ndarray | None = None
     phrases: SitePhrases | None = None
     encoder_digest: str | None = None
+    encoder_files: tuple[str, ...] = ()
+    single_precision: bool = False
 
     @classmethod
     def from_record(cls, record: Record) -> Self:
@@ -101,6 +104,8 @@ class Bundle:
             loss_curve=np.array(record["loss_curve"]) if "loss_curve" in record else None,
             phrases=SitePhrases.from_json(record["phrases"]) if record.get("phrases") else None,
             encoder_digest=record.get("encoder_digest"),
+            encoder_files=tuple(record.get("encoder_files") or ()),
+            single_precision=bool(record.get("single_precision", False)),
         )
 
     def to_record(self) -> Record:
@@ -111,11 +116,17 @@ class Bundle:
             "token_limit": self.token_limit,
             "corrected_rules": self.corrected_rules,
             "trained_rows": self.trained_rows,
+            "single_precision": self.single_precision,
+            **({"encoder_files": self.encoder_files} if self.encoder_files else {}),
             **({} if self.loss_curve is None else {"loss_curve": self.loss_curve}),
             **({} if self.phrases is None else {"phrases": self.phrases.to_json()}),
             **({} if self.encoder_digest is None else {"encoder_digest": self.encoder_digest}),
         }
 
+    def as_in_training(self, vectors: np.ndarray) -> np.ndarray:
+        """Text vectors with the precision that the fit saw, so that a ticket scores as it did then."""
+        return vectors.astype(np.float32).astype(np.float64) if self.single_precision else vectors
+
     def check_encoder(self, encoder: Encoder) -> None:
         """Refuse an encoder other than the one in training, whose vectors would silently mean something else."""
         if self.encoder_digest is not None and self.encoder_digest != encoder.digest:

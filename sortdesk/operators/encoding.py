@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortdesk.models.arrays import to_lists
@@ -26,11 +26,16 @@ def map_batches(function: Callable[..., pa.Array], result_type: str, *columns: C
     return per_batch.asNondeterministic()(*columns)
 
 
-def embeddings(text: Column | str, encoder: Encoder, windows: Sequence[TokenWindow]) -> Column:
+def embeddings(
+    text: Column | str, encoder: Encoder, windows: Sequence[TokenWindow], *, single_precision: bool = False
+) -> Column:
     """A text's vector for each window, from one reading of the text."""
-    return map_batches(
-        lambda texts: to_lists(np.stack(encoder.embed(texts, windows), axis=1)), "array<array<double>>", text
-    )
+    dtype, number_type = (np.float32, "float") if single_precision else (np.float64, "double")
+
+    def embed(texts: pa.Array) -> pa.Array:
+        return to_lists(np.stack(encoder.embed(texts, windows), axis=1, dtype=dtype))
+
+    return map_batches(embed, f"array<array<{number_type}>>", text)
 
 
 def embedding(text: Column | str, encoder: Encoder, window: TokenWindow = TokenWindow()) -> Column:
@@ -38,6 +43,14 @@ def embedding(text: Column | str, encoder: Encoder, window: TokenWindow = TokenW
     return F.get(embeddings(text, encoder, [window]), 0)
 
 
+def load_transformer(spark: SparkSession, model_path: str, tokenizer_path: str) -> Encoder:
+    """The encoder of an ONNX model and its tokenizer."""
+    # ONNX Runtime is an optional dependency.
+    from sortdesk.models.transformer import TransformerEncoder
+
+    return TransformerEncoder.from_files(spark, model_path, tokenizer_path)
+
+
 def with_transformer_embedding(
     tickets: DataFrame, model_path: str, tokenizer_path: str, token_limit: int = DEFAULT_TOKEN_LIMIT
 ) -> DataFrame:
@@ -45,10 +58,7 @@ def with_transformer_embedding(
 
     A text is cut to ``token_limit`` tokens, or 512 if that is less, the opening and closing ones included.
     """
-    # ONNX Runtime is an optional dependency.
-    from sortdesk.models.transformer import TransformerEncoder
-
-    encoder = TransformerEncoder.from_files(tickets.sparkSession, model_path, tokenizer_path)
+    encoder = load_transformer(tickets.sparkSession, model_path, tokenizer_path)
     vector = embedding("combined_text", encoder, TokenWindow(token_limit))
     return tickets.withColumn("embedding", vector.cast("array<float>"))
 

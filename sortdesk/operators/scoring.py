@@ -25,7 +25,7 @@ PREDICTION_COLUMNS = tuple(f"{target}_{part}" for target in TARGETS for part in
 def _encode(
     texts: pa.Array, encoder: Encoder, heads: Sequence[BoardHead], token_limits: Sequence[int] = ()
 ) -> tuple[list[np.ndarray], dict[int, np.ndarray]]:
-    """Each head's board scores, and the text vectors by token limit, with no embedding made twice."""
+    """Each head's inputs, and the text vectors by token limit, with no embedding made twice."""
     limits = sorted(set(token_limits))
     frozen, *vectors = encoder.embed(texts, [BOARD_WINDOW, *map(TokenWindow, limits)])
     if any(head.hidden_weights.shape[1] != frozen.shape[1] for head in heads):
@@ -35,16 +35,16 @@ def _encode(
         tuned = head.token_vectors
         return frozen if tuned is None else encoder.with_vectors(tuned).embed(texts, [BOARD_WINDOW])[0]
 
-    return [head.scores(inputs(head)) for head in heads], dict(zip(limits, vectors))
+    return list(map(inputs, heads)), dict(zip(limits, vectors))
 
 
 def board_scores(encoder: Encoder, heads: Sequence[BoardHead]) -> Column:
     """For each head, the three boards' scores of ``combined_text``."""
-    return map_batches(
-        lambda texts: to_lists(np.stack(_encode(texts, encoder, heads)[0], axis=1)),
-        "array<array<double>>",
-        "combined_text",
-    )
+
+    def run(texts: pa.Array) -> pa.Array:
+        return to_lists(np.stack(list(map(BoardHead.scores, heads, _encode(texts, encoder, heads)[0])), axis=1))
+
+    return map_batches(run, "array<array<double>>", "combined_text")
 
 
 def board_scores_of_input(head: BoardHead) -> Column:
@@ -98,15 +98,15 @@ def with_levels(rows: DataFrame, models: Mapping[str, PairwiseSvm]) -> DataFrame
 def level_features(text_vector: Column | str) -> Column:
     """What severity and impact are judged on: the text vector, source flags and predicted board."""
     flags = [*labels.source_flags().values(), *labels.board_flags("board_predicted").values()]
-    return F.concat(text_vector, F.array(*flags).cast("array<double>"))
+    return F.concat(text_vector, F.array(*flags).cast("array<float>"))
 
 
 def with_features(tickets: DataFrame, encoder: Encoder, head: BoardHead, **token_limits: int) -> DataFrame:
     """Add the board columns to cleaned tickets, and :func:`level_features` for each named token limit."""
 
     def encode(texts: pa.Array) -> pa.Array:
-        (board,), vectors = _encode(texts, encoder, [head], list(token_limits.values()))
-        columns = [board, np.stack([vectors[limit] for limit in token_limits.values()], axis=1)]
+        (inputs,), vectors = _encode(texts, encoder, [head], list(token_limits.values()))
+        columns = [head.scores(inputs), np.stack([vectors[limit] for limit in token_limits.values()], axis=1)]
         return pa.StructArray.from_arrays(list(map(to_lists, columns)), ["board", "vectors"])
 
     encoded = map_batches(encode, "struct<board: array<double>, vectors: array<array<double>>>", "combined_text")
@@ -121,11 +121,13 @@ def _cascade_outputs(encoder: Encoder, bundles: Sequence[Bundle]) -> Column:
         bundle.check_encoder(encoder)
 
     def run(texts: pa.Array, source_flags: pa.Array) -> pa.Array:
-        boards, vectors = _encode(texts, encoder, [b.board for b in bundles], [b.token_limit for b in bundles])
+        inputs, vectors = _encode(texts, encoder, [b.board for b in bundles], [b.token_limit for b in bundles])
         outputs = np.empty((len(texts), len(bundles), len(TARGETS), 3))
-        for number, (bundle, board) in enumerate(zip(bundles, boards)):
+        for number, bundle in enumerate(bundles):
+            board = bundle.board.scores(bundle.as_in_training(inputs[number]))
+            text_vectors = bundle.as_in_training(vectors[bundle.token_limit])
             board_flags = np.eye(3)[board.argmax(axis=1)]
-            features = np.hstack([vectors[bundle.token_limit], to_matrix(source_flags), board_flags])
+            features = np.hstack([text_vectors, to_matrix(source_flags), board_flags])
             per_target = [board, bundle.severity.margins(features), bundle.impact.margins(features)]
             outputs[:, number] = np.stack(per_target, axis=1)
         return to_lists(outputs)
@@ -143,6 +145,13 @@ def score(tickets: DataFrame, encoder: Encoder, bundle: Bundle) -> DataFrame:
     return _interpret_outputs(tickets.withColumn("_outputs", F.get(_cascade_outputs(encoder, [bundle]), 0)))
 
 
+def score_encoded(encoded: DataFrame, bundle: Bundle) -> DataFrame:
+    """Like :func:`score`, for tickets that have their ``board_input`` and ``text_vector`` already."""
+    routed = with_board(encoded, board_scores_of_input(bundle.board))
+    models = {target: getattr(bundle, target) for target in LEVEL_TARGETS}
+    return with_levels(routed.withColumn("features", level_features("text_vector")), models).drop("features")
+
+
 def score_with_each(tickets: DataFrame, encoder: Encoder, bundles: Mapping[str, Bundle]) -> DataFrame:
     """Like :func:`score`, with one row per ticket and ``model_name``. Each text is encoded once."""
     if len({bundle.corrected_rules for bundle in bundles.values()}) != 1:

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 
 from sortdesk.models.encoder import Encoder
 from sortdesk.models.weights import Bundle
-from sortdesk.operators.cleaning import Cleaner
+from sortdesk.operators.cleaning import RAW_BODY, Cleaner
+from sortdesk.operators.encoding import load_transformer
 from sortdesk.operators.names import NameList
 from sortdesk.operators.ranking import with_row_number
 from sortdesk.operators.scoring import PREDICTION_COLUMNS, score
 from sortdesk.plans.desk import Desk
-from sortdesk.schema import IDENTITY_COLUMNS, TEXT_COLUMNS, present_columns, require_columns
+from sortdesk.schema import IDENTITY_COLUMNS, TEXT_COLUMNS, InputError, present_columns, require_columns
 from sortdesk.sources.tickets import TicketSource
 
 
@@ -30,9 +31,12 @@ class Predictor:
     def load(cls, desk: Desk, model_name: str) -> Self:
         """A bundle that has its own phrases is applied with those, and one from elsewhere with the desk's."""
         bundle = desk.models.load(model_name)
-        bundle.check_encoder(desk.encoder)
+        if desk.encoder is None and not bundle.encoder_files:
+            raise InputError(f"the model {model_name!r} needs the encoder that it was trained with")
+        encoder = desk.encoder or load_transformer(desk.spark, *bundle.encoder_files)
+        bundle.check_encoder(encoder)
         cleaner = Cleaner(bundle.phrases or desk.cleaner.phrases, bundle.corrected_rules)
-        return cls(desk.cleaner if cleaner == desk.cleaner else cleaner, desk.encoder, bundle)
+        return cls(desk.cleaner if cleaner == desk.cleaner else cleaner, encoder, bundle)
 
     def with_contacts_of(self, tickets: DataFrame) -> Self:
         """Fix the name list, so that a ticket's prediction no longer depends on its batch."""
@@ -40,7 +44,8 @@ class Predictor:
 
     def __call__(self, tickets: DataFrame, *keep: str) -> DataFrame:
         """The ``keep`` columns of every ticket, and its three labels with their probabilities."""
-        cleaned = self.cleaner.with_text(tickets, self.names)
+        needed = tickets.select(*dict.fromkeys([*keep, *TEXT_COLUMNS]))
+        cleaned = self.cleaner.with_text(needed, self.names, keep_raw=RAW_BODY in keep)
         return score(cleaned, self.encoder, self.bundle).select(*keep, *PREDICTION_COLUMNS)
 
 

@@ -56,6 +56,12 @@ class Tables:
         unpack_files(self.read("ticket_files"), folder)
         return folder
 
+    def transformer_files(self) -> tuple[str, str]:
+        """Lay ``transformer_files`` out as a fresh folder and return the paths of the model and the tokenizer."""
+        folder = scratch_folder(self.spark, "transformer")
+        unpack_files(self.read("transformer_files"), folder)
+        return f"{folder}/model.onnx", f"{folder}/tokenizer.json"
+
     @cached_property
     def phrases(self) -> SitePhrases:
         return SitePhrases.from_table(self.read("site_phrases"))

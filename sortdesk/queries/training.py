@@ -17,6 +17,7 @@ from sortdesk.plans import cascade, linear, training
 from sortdesk.plans.backtest import backtest
 from sortdesk.plans.desk import Desk
 from sortdesk.plans.prediction import predict
+from sortdesk.plans.pretrained import train_on_transformer
 from sortdesk.queries.history import started_dashboard_history, started_run_history
 from sortdesk.queries.tables import Tables
 from sortdesk.schema import BOARDS, TRAIN, VALID
@@ -128,6 +129,13 @@ def train_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train(tables.new_desk(), tables.path("tickets"), "mod1").predictions
 
 
+def train_transformer_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the cascade on the transformer in ``transformer_files`` and four fifths of the tickets; predict all."""
+    tables = Tables(spark, data_dir)
+    desk = Desk(spark, tables.cleaner, None, scratch_folder(spark, "desk"))
+    return train_on_transformer(desk, tables.path("tickets"), *tables.transformer_files(), "transformer")
+
+
 def _desk_with_run_history(tables: Tables) -> Desk:
     desk = tables.new_desk()
     started_run_history(tables, desk.path("run_history"))

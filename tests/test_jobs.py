@@ -14,6 +14,7 @@ from sortdesk.models import passes
 from sortdesk.models.board import Schedule
 from sortdesk.operators.cleaning import Cleaner
 from sortdesk.operators.run_summary import RUN_TIME_FORMAT
+from sortdesk.plans import backtest as backtesting
 from sortdesk.plans import linear, training
 from sortdesk.plans.backtest import backtest
 from sortdesk.plans.cascade import Settings
@@ -84,6 +85,31 @@ def test_a_backtest_scores_each_period_with_every_earlier_model(odd_tables, odd_
         backtest(desk, odd_tables.read("tickets"), [date(2020, 1, 1)], QUICK)
 
 
+def test_tickets_from_a_cutoff_on_never_affect_its_models(odd_tables, monkeypatch):
+    fits, fit = [], backtesting.fit_cascade
+    monkeypatch.setattr(backtesting, "fit_cascade", lambda *arguments: fits.append(fit(*arguments)) or fits[-1])
+    tickets, is_later = odd_tables.read("tickets"), F.expr("date_entered >= TIMESTAMP '2024-07-01 00:00:00Z'")
+    # As a contact, a body's first line would turn that block of earlier tickets into a signature.
+    changes = {
+        "contact_name": F.regexp_extract("initial_description", r"\A[^,\r\n]*", 0),
+        "summary": F.lit("all changed"),
+        "sr_severity_recid": 4 - F.col("sr_severity_recid"),
+    }
+    changed = tickets.withColumns({name: F.when(is_later, new).otherwise(F.col(name)) for name, new in changes.items()})
+    for rows in (tickets, changed):
+        backtest(odd_tables.new_desk(), rows, [date(2024, 7, 1)], QUICK)
+    one, other = (bundle.to_record() for bundle, *_ in fits)
+    assert all(np.allclose(values, other[name]) for name, values in one.items() if isinstance(values, np.ndarray))
+
+
+def test_quarterly_retraining_on_the_sample(spark, data_dir):
+    rows = training_queries.backtest_retraining(spark, data_dir).collect()
+    days = [f"2024-{month:02}-01" for month in (1, 4, 7, 10)]
+    periods = [(cutoff, start) for cutoff in days for start in days if cutoff <= start]
+    assert_same_rows([row[:3] for row in rows], [(*period, target) for period in periods for target in TARGETS])
+    assert all(min(row.accuracy, row.f1_weighted) >= (0.8 if row.target == "board" else 0.7) for row in rows)
+
+
 def test_both_history_files_are_continued(spark, odd_tables, odd_dir):
     both = training_queries.continue_history_files(spark, odd_dir)
     earlier, is_new = odd_tables.read("run_history"), F.col("model_name").startswith("Train_Test")
@@ -227,7 +253,7 @@ def test_command_line_from_evaluation_to_a_stream(spark, odd_tables, tmp_path, c
 
 def test_command_line_from_export_files_to_a_model(spark, odd_tables, tmp_path, capsys):
     exports = odd_tables.export_folder()
-    for command in ("validate", "clean", "ingest"):
+    for command in ("validate", "clean", "leaks", "ingest"):
         assert cli.main([command, exports, "--output", f"{tmp_path}/{command}"]) == 0
     assert spark.read.csv(f"{tmp_path}/validate", header=True).where("status = 'trainable'").count() == 4
     assert spark.read.parquet(f"{tmp_path}/clean").count() == 160

@@ -1,8 +1,11 @@
 """The sample transformer, run through ONNX Runtime, against the same network worked out from its plain weights."""
 
+import os
+import uuid
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -10,11 +13,15 @@ from sortdesk.models.board import Schedule
 from sortdesk.models.encoder import TokenWindow
 from sortdesk.models.transformer import TransformerEncoder
 from sortdesk.operators.encoding import embedding, with_transformer_embedding
+from sortdesk.operators.scoring import PREDICTION_COLUMNS
 from sortdesk.plans.cascade import Settings
 from sortdesk.plans.prediction import predict
+from sortdesk.plans.pretrained import train_on_transformer
 from sortdesk.plans.training import train
 from sortdesk.queries.scoring import embed_with_transformer
+from sortdesk.queries.training import train_transformer_cascade
 from sortdesk.schema import PREDICTED, TARGETS, InputError
+from tests.support import plain_models
 from tests.support.compare import assert_same_rows, read_rows
 from tests.support.plain_desk import plain_desk
 
@@ -97,6 +104,40 @@ def test_the_cascade_trains_and_predicts_on_a_transformer(spark, odd_tables, fil
         train(desk, tickets, "deep", Settings(Schedule(tuned_epochs=1)))
 
 
+def test_each_worker_loads_the_model_once(spark, files):
+    encoder = TransformerEncoder.from_files(spark, *files)
+
+    def worker_and_load(batches):
+        for batch in batches:
+            encoder.embed(batch["text"], [TokenWindow()])
+            load = vars(encoder.runtime.value.model).setdefault("mark", uuid.uuid4().hex)
+            yield pa.record_batch({"worker": [os.getpid()], "load": [load]})
+
+    texts = spark.range(40, numPartitions=40).selectExpr("string(id) AS text")
+    seen = set(texts.mapInArrow(worker_and_load, "worker bigint, load string").collect())
+    assert len(seen) == len({row.worker for row in seen}) < 40
+
+
+def test_a_bundle_names_its_transformer_and_scores_as_in_training(odd_tables, files):
+    desk, tickets = replace(odd_tables.new_desk(), encoder=None), odd_tables.read("tickets")
+    result = train_on_transformer(desk, tickets, *files, "deep", epochs=2, token_limit=20)
+    bundle = desk.models.load("deep")
+    assert (bundle.token_limit, bundle.loss_curve.shape, bundle.trained_rows) == (20, (2, 3), 240)
+    tested = result.where("subset = 'Test'").select("row_id", *PREDICTION_COLUMNS)
+    assert_same_rows(predict(desk, tickets.join(tested, "row_id", "left_semi"), "deep").drop("ticketnbr"), tested)
+
+
+def test_the_cascade_on_the_sample_transformer_learns_all_three_labels(spark, data_dir):
+    rows = train_transformer_cascade(spark, data_dir).collect()
+    assert sum(row.subset == "Train" for row in rows) == len(rows) * 4 // 5
+    for subset in ("Train", "Test"):
+        board, *levels = ([(row[t], row[f"{t}_predicted"]) for row in rows if row.subset == subset] for t in TARGETS)
+        assert plain_models.accuracy(board) > 0.85 and min(map(plain_models.mean_recall, levels)) > 0.65
+    for row in rows:
+        label, shares = plain_models.vote(row.severity_margins)
+        assert (row.severity_predicted, row.severity_probability) == (label, pytest.approx(max(shares)))
+
+
 def test_a_missing_model_file_is_reported_at_once(spark, tmp_path):
     with pytest.raises(InputError, match="absent.onnx"):
         TransformerEncoder.from_files(spark, f"{tmp_path}/absent.onnx", f"{tmp_path}/absent.json")
