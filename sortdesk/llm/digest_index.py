@@ -40,7 +40,9 @@ class DigestIndex:
     Each load adds a file to every bucket. Beyond ``files_per_bucket`` of them, the index is compacted.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None, files_per_bucket: int = 16) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, buckets: int | None = None, files_per_bucket: int = 16
+    ) -> None:
         self._spark, self._folder, self._files_per_bucket = spark, qualify(spark, folder), files_per_bucket
         if not self._generations():
             make_folder(f"{self._folder}/buckets-{buckets or spark.conf.get('spark.sql.shuffle.partitions')}")

@@ -185,7 +185,8 @@ def _hint(tag: str, attributes: dict[str, str], parent: Element) -> Hint:
         return Hint.DECLARED
     if own_header or tag == "form":
         return Hint.NAMED
-    if not attributes or tag in ("html", "body", "main") or tag in HEADINGS or parent.prose and parent.prose.tag == "pre":
+    is_code = bool(parent.prose) and parent.prose.tag == "pre"
+    if not attributes or tag in ("html", "body", "main") or tag in HEADINGS or is_code:
         return Hint.NONE
     # The id of an inline element is the target of a link, and is named after the topic.
     return _hint_of_names(f"{attributes.get('class', '')} {attributes.get('id', '') if tag in _BLOCKS else ''}")

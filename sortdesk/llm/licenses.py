@@ -37,7 +37,11 @@ NOTICES = {
     "bsd-2-clause": ("bsd 2 clause license", "2 clause bsd license"),
     "bsd-3-clause": ("bsd 3 clause license", "3 clause bsd license"),
     "cc-by": ("cc by 2 0", "cc by 3 0", "cc by 4 0", "creative commons attribution"),
-    "cc-by-nc": ("cc by nc", "creative commons attribution noncommercial", "creative commons attribution non commercial"),
+    "cc-by-nc": (
+        "cc by nc",
+        "creative commons attribution noncommercial",
+        "creative commons attribution non commercial",
+    ),
     "cc-by-nc-nd": ("cc by nc nd",),
     "cc-by-nc-sa": ("cc by nc sa",),
     "cc-by-nd": ("cc by nd", "creative commons attribution noderivatives", "creative commons attribution noderivs"),

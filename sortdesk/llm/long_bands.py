@@ -67,7 +67,7 @@ class LongBands:
         return cls((np.arange(count + 1) * width).astype(np.int64))
 
     def buckets(self, elements: np.ndarray, parents: Sequence[int] = (0,)) -> np.ndarray:
-        """A set's bucket in each band within each of the buckets that it is in already, and below them its signatures."""
+        """Two rows: a set's bucket in each band, within each bucket that it is in already, and its signature there."""
         pool = scramble(POOL.of(elements) + (np.arange(POOL.registers, dtype=np.uint64) << 16))
         seeds = scramble(np.array(parents, np.int64).view(np.uint64))[:, None]
         drawn = scramble(seeds + np.arange(self.bounds[-1], dtype=np.uint64)) % POOL.registers

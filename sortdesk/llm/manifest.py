@@ -93,7 +93,7 @@ class MerkleManifest:
         return self._table("entries")
 
     def proofs(self, condition: Column | str = "true") -> DataFrame:
-        """The :meth:`entries` that meet ``condition``, with ``subroot``, ``root`` and the ``proof`` for :func:`fold`."""
+        """The :meth:`entries` that meet ``condition``, with ``subroot``, ``root`` and a ``proof`` to :func:`fold`."""
         return self._with_proofs(self.entries().where(condition))
 
     def verify(self, documents: DataFrame, root: str | None = None) -> DataFrame:

@@ -150,7 +150,8 @@ class NearDuplicates:
             size, load = crowd.agg(F.count("*"), F.sum("met")).first()
             if not size:
                 break
-            bands = LongBands.for_splitting(threshold) if depth else LongBands.for_crowd(min(size, load / size), threshold)
+            partners = min(size, load / size)
+            bands = LongBands.for_splitting(threshold) if depth else LongBands.for_crowd(partners, threshold)
             dealt = texts.join(crowd.drop("met"), "node").repartition(tasks, "node")
             keyed = self._unfold(dealt, bands.buckets, "key", "signature")
             finer = _Meetings.of(keyed.selectExpr("*", f"size * 100 DIV {self.percent} AS reach"), store)
@@ -219,7 +220,8 @@ class NearDuplicates:
 
     def _within_parity_bound(self, pairs: pa.RecordBatch) -> pa.RecordBatch:
         parities = (pairs[name].to_pylist() for name in ("parity", "partner_parity"))
-        differing, both = np.fromiter(map(least_difference, *parities), int), np.add(pairs["size"], pairs["partner_size"])
+        differing = np.fromiter(map(least_difference, *parities), int)
+        both = np.add(pairs["size"], pairs["partner_size"])
         return pairs.filter((100 + self.percent) * differing <= (100 - self.percent) * both)
 
     def _plausible(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -160,7 +160,7 @@ def differenced(pages):
     order, own = sorted(pages, key=lambda page_id: (*pages[page_id][:2], page_id)), {}
     for at, page_id in enumerate(order):
         host, path, lines = pages[page_id]
-        others = [(place, *pages[other]) for place, other in enumerate(order) if place != at and pages[other][0] == host]
+        others = [(place, *pages[key]) for place, key in enumerate(order) if place != at and pages[key][0] == host]
         nearest = min(others, key=lambda other: (-len(commonprefix([path, other[2]])), abs(other[0] - at), other[0]))
         own[page_id] = order[nearest[0]], [line for line in lines if line not in nearest[3]]
     return own
@@ -194,8 +194,8 @@ def deciding_rule(url, rules):
     """The name and verdict of the longest rule that fits, or None."""
     host, path = host_and_path(url)
     domains = {".".join(host.split(".")[skipped:]) for skipped in range(host.count(".") + 1)}
-    fitting = [(rule.host + rule.path, rule.verdict) for rule in rules if rule.host in domains and path.startswith(rule.path)]
-    return max(fitting, key=lambda rule: len(rule[0]), default=None)
+    fitting = [rule for rule in rules if rule.host in domains and path.startswith(rule.path)]
+    return max(((rule.host + rule.path, rule.verdict) for rule in fitting), key=lambda one: len(one[0]), default=None)
 
 
 def url_grams(url):

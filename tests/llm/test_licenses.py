@@ -65,7 +65,8 @@ def test_expressions(text, expression, terms):
 
 
 @pytest.mark.parametrize(
-    "text", ["", "+", "()", "OR MIT", "MIT AND", "(MIT", "(MIT ISC)", "(a OR b) WITH c", "a WITH (b)", "a WITH b WITH c"]
+    "text",
+    ["", "+", "()", "OR MIT", "MIT AND", "(MIT", "(MIT ISC)", "(a OR b) WITH c", "a WITH (b)", "a WITH b WITH c"],
 )
 def test_malformed_expressions(text):
     assert parse(tokenize(text)) is None
@@ -75,7 +76,8 @@ def test_statements_make_one_expression(table):
     cases = {
         "Nothing is said. The commit license is not it.": (None, [], None),
         "// SPDX-License-Identifier: GPL-3.0 OR MIT\nOR ISC": ("gpl-3 OR mit", ["mit"], "permissive"),
-        "SPDX-License-Identifier: (MIT\nAll rights reserved": ("all-rights-reserved", ["all-rights-reserved"], "reserved"),
+        "SPDX-License-Identifier: (MIT\nCC0 1.0": ("cc0", ["cc0"], "public_domain"),
+        "All rights reserved": ("all-rights-reserved", ["all-rights-reserved"], "reserved"),
         "CC BY-NC-SA 4.0": ("cc-by-nc-sa", ["cc-by-nc-sa"], "restricted"),
         "The GNU General Public License or, if you like, the MIT licence": ("gpl OR mit", ["mit"], "permissive"),
         "GNU General Public License v2 or later. MIT License": ("gpl-2 AND mit", ["gpl-2", "mit"], "copyleft"),
@@ -99,7 +101,8 @@ def test_every_place_of_every_phrase_is_found_with_its_bytes(table):
     texts = [soup.title().replace(" ", draw.choice([" ", ",\n", "-"])) for soup in soups]
     for row in scan(table, texts):
         n_words, places = plain.notice_places(row.text, phrases)
-        assert (row.n_words, sorted((notice.word, notice.phrase) for notice in row.notices)) == (n_words, sorted(places))
+        assert row.n_words == n_words
+        assert sorted((notice.word, notice.phrase) for notice in row.notices) == sorted(places)
         for notice in row.notices:
             quoted = row.text.encode()[notice.begin : notice.end].decode()
             assert plain.notice_places(quoted, [notice.phrase])[1] == [(0, notice.phrase)] and quoted[-1].isalnum()
@@ -109,7 +112,8 @@ def test_every_place_of_every_phrase_is_found_with_its_bytes(table):
 def test_odd_rows(table):
     tag = "SPDX-License-Identifier: "
     deep, wide = "(" * 50_000 + "MIT" + ")" * 50_000, " AND ".join(f"own{number}" for number in range(50_000))
-    found = scan(table, [None, "", "word " * 500_000 + "cc by nc", tag + deep, tag + wide, (tag + "MIT ") * 20_000, tag])
+    texts = [None, "", "word " * 500_000 + "cc by nc", tag + deep, tag + wide, (tag + "MIT ") * 20_000, tag]
+    found = scan(table, texts)
     assert [(row.n_words, row.licenses, row.license_score) for row in found[:2]] == [(0, [], 0)] * 2
     assert (found[2].notices[0].word, found[2].license_score) == (500_000, 0.875)
     assert [(len(row.tags), len(row.licenses)) for row in found[3:]] == [(1, 1), (1, 50_000), (20_000, 1), (1, 0)]
@@ -120,7 +124,8 @@ def test_odd_rows(table):
 
 def test_own_notices(table):
     scanner = LicenseScanner({"in-house": ["For staff ONLY!"]}, {"in-house": Terms.RESTRICTED})
-    assert [row.license_terms for row in scan(table, ["for staff, only", "MIT license"], scanner)] == ["restricted", None]
+    found = scan(table, ["for staff, only", "MIT license"], scanner)
+    assert [row.license_terms for row in found] == ["restricted", None]
     for notices in {"two words": ["a"]}, {"or": ["a"]}, {"own": ["..."]}:
         with pytest.raises(InputError):
             LicenseScanner(notices)
@@ -132,5 +137,6 @@ def test_sample_documents(spark, data_dir, documents):
     for row in found:
         n_words, places = plain.notice_places(documents[row.doc_id]["text"], BASE)
         starts, labels = [at for at, _ in places], sorted({BASE[phrase] for _, phrase in places})
-        assert row[1:6] == (n_words, len(places), min(starts, default=None), max(starts, default=None), ",".join(labels))
+        assert row[1:5] == (n_words, len(places), min(starts, default=None), max(starts, default=None))
+        assert row.base_labels == ",".join(labels)
         assert set(labels) <= set(row.labels.split(",")) and (0 < row.score <= 1 if row.labels else row.score == 0)

@@ -94,7 +94,7 @@ def test_markup_rules(markup, expected):
     [
         '<h1>Site</h1><article class="post category-social-media"><h2>Title</h2><p>{}<p>{}</article>',
         '<div class="content has-sidebar"><article><h2>Title</h2><p>{}<p>{}</article></div>',
-        '<div class="content has-sidebar"><h2>Title</h2><p>{}<p>{}<div class="sidebar"><h2>Us</h2><p>{aside}</div></div>',
+        '<div class="content has-sidebar"><h2>Title</h2><p>{}<p>{}<div class="sidebar"><h2>Us</h2><p>{aside}',
         '<div class="sidebar-left"><h2>Title</h2><p>{}<p>{}</div><p><a href="/">Home</a>',
         '<div class="sponsored"><article class="ad"><h3>Title</h3><p>{}<p>{}</article></div>',
         '<article><h1>Title</h1><p>{}<section id="side-effects"><p>{}</section></article>',
@@ -166,10 +166,12 @@ def test_unmarked_templates_against_plain_pairing_and_deletion(table, fresh_word
         now_and_then = [line for line in ("A notice on some of the pages.", "Sale!") if draw.random() < 0.5]
         lines = [host, f"All the news about {section}, every day", *story, *now_and_then, "All rights reserved."]
         pages[page_id] = host, f"/{section}/{draw.randrange(60)}", lines
-    rows = [(key, f"http://{host}{path}", "<div>" + "</div><div>".join(lines)) for key, (host, path, lines) in pages.items()]
+    rows = [(key, f"http://{host}{path}", "<br>".join(lines)) for key, (host, path, lines) in pages.items()]
     found = extract_main_text(table(rows, PAGES), partitions).drop("url").collect()
-    expected = plain.differenced(pages).items()
-    assert sorted(found) == sorted((key, " ".join(own), near, len(pages[key][2]) - len(own)) for key, (near, own) in expected)
+    assert sorted(found) == [
+        (key, " ".join(own), partner, len(pages[key][2]) - len(own))
+        for key, (partner, own) in sorted(plain.differenced(pages).items())
+    ]
 
 
 def test_odd_rows(table):
