@@ -17,7 +17,7 @@ from sortdesk.models.descent import input_vectors
 from sortdesk.models.encoder import BOARD_WINDOW, Encoder, TokenWindow
 from sortdesk.models.weights import CLASS_PAIRS, BoardHead, Bundle, PairwiseSvm
 from sortdesk.operators.encoding import map_batches
-from sortdesk.schema import LEVEL_TARGETS, TARGETS, InputError
+from sortdesk.schema import LEVEL_TARGETS, PREDICTED, TARGETS, InputError
 
 PREDICTION_COLUMNS = tuple(f"{target}_{part}" for target in TARGETS for part in ("predicted", "probability"))
 
@@ -115,24 +115,41 @@ def with_features(tickets: DataFrame, encoder: Encoder, head: BoardHead, **token
     return routed.withColumns(features).drop("_encoded")
 
 
+def _apply(bundle: Bundle, board_inputs: np.ndarray, text_vectors: np.ndarray, source_flags: pa.Array) -> np.ndarray:
+    """For each ticket: the board scores, the severity margins and the impact margins."""
+    board = bundle.board.scores(board_inputs)
+    features = np.hstack([text_vectors, to_matrix(source_flags), np.eye(3)[board.argmax(axis=1)]])
+    return np.stack([board, bundle.severity.margins(features), bundle.impact.margins(features)], axis=1)
+
+
+def _source_flags() -> Column:
+    return F.array(*labels.source_flags().values())
+
+
 def _cascade_outputs(encoder: Encoder, bundles: Sequence[Bundle]) -> Column:
-    """For each bundle: the board scores, the severity margins and the impact margins."""
+    """What :func:`_apply` gives for ``combined_text``, for each bundle."""
     for bundle in bundles:
         bundle.check_encoder(encoder)
 
     def run(texts: pa.Array, source_flags: pa.Array) -> pa.Array:
         inputs, vectors = _encode(texts, encoder, [b.board for b in bundles], [b.token_limit for b in bundles])
-        outputs = np.empty((len(texts), len(bundles), len(TARGETS), 3))
-        for number, bundle in enumerate(bundles):
-            board = bundle.board.scores(bundle.as_in_training(inputs[number]))
-            text_vectors = bundle.as_in_training(vectors[bundle.token_limit])
-            board_flags = np.eye(3)[board.argmax(axis=1)]
-            features = np.hstack([text_vectors, to_matrix(source_flags), board_flags])
-            per_target = [board, bundle.severity.margins(features), bundle.impact.margins(features)]
-            outputs[:, number] = np.stack(per_target, axis=1)
-        return to_lists(outputs)
+        outputs = [
+            _apply(bundle, bundle.as_in_training(own), bundle.as_in_training(vectors[bundle.token_limit]), source_flags)
+            for bundle, own in zip(bundles, inputs)
+        ]
+        return to_lists(np.stack(outputs, axis=1))
+
+    return map_batches(run, "array<array<array<double>>>", "combined_text", _source_flags())
 
-    return map_batches(run, "array<array<array<double>>>", "combined_text", F.array(*labels.source_flags().values()))
+
+def _encoded_outputs(bundle: Bundle) -> Column:
+    """The same for one bundle, from a ticket's ``board_input`` and ``text_vector``."""
+
+    def run(inputs: pa.Array, vectors: pa.Array, source_flags: pa.Array) -> pa.Array:
+        board_inputs = bundle.as_in_training(input_vectors(bundle.board, inputs))
+        return to_lists(_apply(bundle, board_inputs, to_matrix(vectors), source_flags))
+
+    return map_batches(run, "array<array<double>>", "board_input", "text_vector", _source_flags())
 
 
 def _interpret_outputs(rows: DataFrame) -> DataFrame:
@@ -147,9 +164,14 @@ def score(tickets: DataFrame, encoder: Encoder, bundle: Bundle) -> DataFrame:
 
 def score_encoded(encoded: DataFrame, bundle: Bundle) -> DataFrame:
     """Like :func:`score`, for tickets that have their ``board_input`` and ``text_vector`` already."""
-    routed = with_board(encoded, board_scores_of_input(bundle.board))
-    models = {target: getattr(bundle, target) for target in LEVEL_TARGETS}
-    return with_levels(routed.withColumn("features", level_features("text_vector")), models).drop("features")
+    return _interpret_outputs(encoded.withColumn("_outputs", _encoded_outputs(bundle)))
+
+
+def label_encoded(encoded: DataFrame, bundle: Bundle, *keep: str) -> DataFrame:
+    """The ``keep`` columns of such tickets, and only their three ``predicted_<target>`` labels."""
+    board, *levels = (f"_outputs[{number}]" for number in range(len(TARGETS)))
+    predicted = [labels.board_at(scores.first_max(board)), *map(scores.voted_class, levels)]
+    return encoded.withColumn("_outputs", _encoded_outputs(bundle)).select(*keep, *predicted).toDF(*keep, *PREDICTED)
 
 
 def score_with_each(tickets: DataFrame, encoder: Encoder, bundles: Mapping[str, Bundle]) -> DataFrame:
