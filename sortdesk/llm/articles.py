@@ -32,9 +32,12 @@ def content_lines(page: Page) -> list[Line]:
     """The lines that could be the article's, before the article is located.
 
     Links count only in an article's running text. An element with a name for furniture is given the benefit of
-    the doubt if it is or holds a heading, an article, a section of one, or the main element.
+    the doubt if it is or holds a heading, an article, a section of one or the main element, or if it lies outside
+    any article and has paragraphs.
     """
-    wrappers = set()
+    paragraphs = (line for line in page.lines if line.kind == "p" and is_sentence(line) and not line.element.article)
+    per_block = Counter(line.element.prose.parent for line in paragraphs)
+    wrappers = {block for block, count in per_block.items() if count > 1}
     for element in reversed(page.elements):
         is_marked = element in (element.article, element.main) or (element.tag == "section" and element.article)
         if is_marked or element.tag in HEADINGS or element in wrappers:
@@ -50,6 +53,11 @@ def is_running_text(line: Line) -> bool:
     return bool(line.element.article and line.element.prose)
 
 
+def is_sentence(line: Line) -> bool:
+    """Whether a line is neither a heading nor, by its length and its end, a mere label."""
+    return line.kind not in HEADINGS and (len(line.text) >= SENTENCE_CHARS or line.text.endswith("."))
+
+
 def article_lines(page: Page, content: list[Line], deleted: Collection[int] = ()) -> list[Line]:
     """The article, from the page's :func:`content_lines` less the numbers that differencing has ``deleted``."""
     own = [line for line in content if line.number not in deleted]
@@ -66,7 +74,7 @@ def article_lines(page: Page, content: list[Line], deleted: Collection[int] = ()
 
     root = core.article or core.main
     if not root:
-        needed = [line.number for line in kept if line in anchors or line.kind or len(line.text) >= SENTENCE_CHARS]
+        needed = [line.number for line in kept if line in anchors or line.kind or is_sentence(line)]
         root, first, last = core if headline else page.elements[0], min(needed, default=0), max(needed, default=0)
         while root.first > first or root.end <= last:
             root = root.parent
@@ -98,8 +106,8 @@ def _core(page: Page, lines: list[Line]) -> Element:
 
 
 def _headline(lines: list[Line], core: Element) -> Line | None:
-    """A marked article's first heading of the highest rank. Elsewhere, the last ``h1`` in or before the core."""
-    if core.article:
+    """The core's highest heading, if it is an article or opens with one. Else the last ``h1`` in or before it."""
+    if core.article or next(filter(core.holds, lines)).kind in HEADINGS:
         headings = (line for line in lines if line.kind in HEADINGS and core.holds(line))
         return min(headings, key=lambda line: line.kind, default=None)
     return next((line for line in reversed(lines) if line.kind == "h1" and line.number < core.end), None)
@@ -112,5 +120,5 @@ def _may_be_section(element: Element) -> bool:
 
 
 def _reads_as_story(line: Line) -> bool:
-    """Running text, or bare text of several sentences' length, but neither a heading nor links."""
-    return not line.mostly_links and (line.kind not in HEADINGS if line.kind else len(line.text) >= 4 * SENTENCE_CHARS)
+    """Running text or a bare sentence, but neither a heading nor links."""
+    return not line.mostly_links and (line.kind not in HEADINGS if line.kind else is_sentence(line))

@@ -25,12 +25,12 @@ _UNREAD = frozenset(
 # Elements and ARIA roles for what surrounds an article.
 _FURNITURE = frozenset("aside dialog footer header menu nav".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-# Words in a class or id that hint at what readers add, and at all that surrounds an article.
-_COMMENT_WORDS = frozenset("comment comments disqus replies".split())
-_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs consent cookie cookies foot
-    footer header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
-    share sharing side sidebar social sponsor sponsored subscribe topbar widget""".split()
+# Words in a class or id that hint at what advertisers and readers add, and at all that surrounds an article.
+_FOREIGN_WORDS = frozenset("ad ads advert adverts advertisement comment comments disqus replies".split())
+_FURNITURE_WORDS = _FOREIGN_WORDS | frozenset(
+    """advertising banner breadcrumb breadcrumbs consent cookie cookies foot footer header masthead menu modal nav
+    navbar navigation newsletter notice pager pagination popup promo related share sharing side sidebar social
+    sponsor sponsored subscribe topbar widget""".split()
 )
 # Words that only say where or in what shape something appears.
 _LAYOUT_WORDS = frozenset(
@@ -57,7 +57,8 @@ class Hint(IntEnum):
     MENTIONED = 1
     # A class such as ``sidebar`` or ``related-posts``, a form, or an article's own header.
     NAMED = 2
-    COMMENTS = 3
+    # A class such as ``ad`` or ``comments``, which is hardly ever the topic of a section.
+    FOREIGN = 3
     # An element or a role whose meaning the HTML standard fixes, such as ``nav``.
     DECLARED = 4
 
@@ -171,7 +172,7 @@ def _hint_of_names(names: str) -> Hint:
     for name in names.split():
         words = {word.lower() for word in _NAME_WORD.findall(name)} - _LAYOUT_WORDS
         if words and words <= _FURNITURE_WORDS:
-            hint = max(hint, Hint.COMMENTS if words & _COMMENT_WORDS else Hint.NAMED)
+            hint = max(hint, Hint.FOREIGN if words & _FOREIGN_WORDS else Hint.NAMED)
         elif words & _FURNITURE_WORDS:
             hint = max(hint, Hint.MENTIONED)
     return hint
@@ -197,7 +198,7 @@ def _describe(tag: str, attributes: dict[str, str], parent: Element) -> Element:
     role = attributes.get("role", "").lower()
     hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
     hidden = hidden or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
-    within_a_line = element.hint >= Hint.NAMED and tag not in _BLOCKS and bool(parent.prose)
+    within_a_line = element.hint >= Hint.FOREIGN and tag not in _BLOCKS and bool(parent.prose)
     element.unread = parent.unread or hidden or tag in _UNREAD or within_a_line
     element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
     element.prose = parent.prose or (element if tag in _PROSE else None)

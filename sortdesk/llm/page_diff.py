@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sortdesk.functions.expressions import constant
-from sortdesk.llm.articles import SENTENCE_CHARS, article_lines, content_lines, is_running_text
+from sortdesk.llm.articles import article_lines, content_lines, is_running_text, is_sentence
 from sortdesk.llm.html_lines import Line, Page
 from sortdesk.llm.support.batches import map_tuples
 from sortdesk.llm.support.ranges import KeyRanges
@@ -107,13 +107,15 @@ def _extract(rows: Iterator[tuple]) -> Iterator[tuple]:
 def _other_stories(visit: _Visit, neighbours: list[_Visit]) -> list[_Visit]:
     """The neighbours that are neither copies nor versions of a page, such as one for printing.
 
-    Sentences that all of them have are the template's, and so tell nothing. That takes three pages as evidence, or
-    two if the page has other sentences too.
+    Sentences that all of them have are the template's, and so tell nothing. That takes two pages as evidence, and
+    other sentences on this one; or three pages, if they do not have its headline too.
     """
     others = [other for other in neighbours if other.share_of(visit.content) < 1]
-    story = [line for line in visit.content if len(line.text) >= SENTENCE_CHARS or is_running_text(line)]
-    uncommon = [line for line in story if not all(line.text in other.texts for other in others)]
-    if len(others) + bool(uncommon) >= 3:
+    common = visit.texts.intersection(*(other.texts for other in others))
+    story = list(filter(is_sentence, visit.content))
+    uncommon = [line for line in story if line.text not in common]
+    has_common_headline = any(line.kind == "h1" and line.text in common for line in visit.content)
+    if (len(others) >= 2 and uncommon) or (len(others) >= 3 and not has_common_headline):
         story = uncommon
     return [other for other in others if not story or other.share_of(story) < VERSION_SHARE]
 

@@ -105,6 +105,11 @@ def test_markup_rules(markup, expected):
         '<article><h1>Title</h1><p>{}<p>{}<section id="comments"><h2>Comments</h2><p>{aside}</section></article>',
         '<article><h1>Title</h1><p>{}<p>{}<div class="related"><h2>More</h2><p><a href="/">{aside}</a></div></article>',
         '<div><h1>Title</h1><p>{}<p>{}</div><div id="comments"><article><p>{aside}</article></div>',
+        '<article><h1>Title</h1><div>{}</div><div class="side-effects">{}</div></article>',
+        '<article><h1>Title</h1><p>{} <span class="social">{}</span></article>',
+        '<div class="header"><h1>Site</h1></div><div><h2>Title</h2><p>{}<p>{}</div>',
+        '<form><div class="sidebar-right"><p>Title<p>{}<p>{}</div></form>',
+        '<h1>Title</h1><p>{}<p>{}<div class="cookie-notice"><p>We use biscuits.<p>{aside}</div>',
         '<h1>Title</h1><p>{}<pre><span class="comment">{}</span></pre>',
     ],
 )
@@ -151,6 +156,11 @@ def test_a_version_for_printing_is_known_by_its_prose_whatever_its_title(table):
     assert texts_of(table, pages) == [*versions, *versions, "Something else has happened, too."]
 
 
+def test_a_host_with_nothing_but_versions_of_one_story_keeps_them(table):
+    pages = {f"http://a.test/{day}": f"<h1>Title</h1><p>Day {day}<p>{STORY}" for day in range(5)}
+    assert texts_of(table, pages) == [f"Title Day {day} {STORY}" for day in range(5)]
+
+
 def test_a_notice_in_every_article_goes_and_a_common_subheading_stays(table):
     page = "<nav>Home</nav><article><h2>Summary</h2><p>Sign up for our weekly letter.<p>{}</article>"
     pages = {"http://a.test/1": page.format(STORY), "http://a.test/2": page.format(SEQUEL)}
