@@ -75,7 +75,8 @@ class MerkleManifest:
         spark = documents.sparkSession
         with workspace(spark, "manifest") as store:
             entry = F.struct("doc_id", F.col("source").cast("string").alias("source"), *keep).alias("entry")
-            leaves = store(documents.select(_tree(), leaf_digest(*fields).alias("leaf"), entry))
+            serial = F.monotonically_increasing_id().alias("serial")
+            leaves = store(documents.select(_tree(), leaf_digest(*fields).alias("leaf"), entry, serial))
             numbered, source_count, largest = _number_by_source(leaves, store)
             numbered.select("entry.*", "position", "leaf").write.parquet(f"{folder}/entries")
             trees = Forest(spark, f"{folder}/source-trees", arity, block_height, largest)
@@ -132,9 +133,10 @@ def _hex(digest: str) -> Column:
 def _number_by_source(leaves: DataFrame, store: Store) -> tuple[DataFrame, int, int]:
     """Add each leaf's ``position`` and its tree's ``size``; also gives the number of trees and the largest size.
 
-    One range sort numbers all leaves, and each tree's first number is then taken off.
+    One range sort numbers all leaves, and each tree's first number is then taken off. The stored ``serial`` lets
+    the sort split a flood of equal rows, whose order changes no digest.
     """
-    ranked = with_position(leaves, "tree", "entry.doc_id", "leaf")
+    ranked = with_position(leaves, "tree", "entry.doc_id", "leaf", "serial").drop("serial")
     trees = store(ranked.groupBy("tree").agg(F.min("position").alias("first"), F.count("*").alias("size")))
     joined = HotKeys.from_counts(trees, "tree", "size").join(ranked, trees, "position")
     numbered = store(joined.withColumn("position", F.col("position") - F.col("first")))

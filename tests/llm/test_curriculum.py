@@ -62,6 +62,12 @@ def test_positions_invert_the_cumulative_demand(table):
         assert [row.position for row in mixed if row.source == source] == pytest.approx(positions)
 
 
+def test_equal_positions_are_ordered_by_id(table):
+    documents = table([(doc_id, source, "word") for doc_id, source in zip([3, 1, 2], "abc")], DOCUMENTS)
+    mixed = Curriculum(by_name(dict.fromkeys("abc", (1,))), volume=2, max_epochs=2).mix(documents).collect()
+    assert [row.doc_id for row in mixed] == [1, 2, 3] * 2 and len({row.position for row in mixed}) == 2
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 10_000])
 def test_the_mix_follows_the_plan_in_even_ranges(table, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", broadcast_rows)

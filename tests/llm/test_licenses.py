@@ -90,8 +90,8 @@ def test_statements_make_one_expression(table):
     found = [(row.license_expression, row.chosen_licenses, row.license_terms) for row in scan(table, cases)]
     assert found == list(cases.values())
     scanned = LicenseScanner().scan(table(enumerate(cases), DOCUMENTS))
-    assert {row.doc_id for row in scanned.where(may_reuse()).collect()} == {1, 4, 6}
-    assert {row.doc_id for row in scanned.where(may_reuse(Terms.COPYLEFT, unstated=True)).collect()} == {0, 1, 4, 5, 6}
+    assert {row.doc_id for row in scanned.where(may_reuse()).collect()} == {1, 2, 5, 7}
+    assert {row.doc_id for row in scanned.where(~may_reuse(Terms.COPYLEFT, unstated=True)).collect()} == {3, 4}
 
 
 def test_every_place_of_every_phrase_is_found_with_its_bytes(table):
