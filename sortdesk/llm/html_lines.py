@@ -198,8 +198,10 @@ def _describe(tag: str, attributes: dict[str, str], parent: Element) -> Element:
     role = attributes.get("role", "").lower()
     hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
     hidden = hidden or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
-    within_a_line = element.hint >= Hint.FOREIGN and tag not in _BLOCKS and bool(parent.prose)
-    element.unread = parent.unread or hidden or tag in _UNREAD or within_a_line
+    if tag not in _BLOCKS and parent.prose:
+        # Within running text an advert is cut out, and no other name says anything about the whole line.
+        hidden, element.hint = hidden or element.hint >= Hint.FOREIGN, Hint.NONE
+    element.unread = parent.unread or hidden or tag in _UNREAD
     element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
     element.prose = parent.prose or (element if tag in _PROSE else None)
     element.article = parent.article or (element if "article" in (tag, role) else None)

@@ -106,7 +106,7 @@ def test_markup_rules(markup, expected):
         '<article><h1>Title</h1><p>{}<p>{}<div class="related"><h2>More</h2><p><a href="/">{aside}</a></div></article>',
         '<div><h1>Title</h1><p>{}<p>{}</div><div id="comments"><article><p>{aside}</article></div>',
         '<article><h1>Title</h1><div>{}</div><div class="side-effects">{}</div></article>',
-        '<article><h1>Title</h1><p>{} <span class="social">{}</span></article>',
+        '<article><h1>Title</h1><p><b class="notice">{}</b> <span class="social">{}</span></article>',
         '<div class="header"><h1>Site</h1></div><div><h2>Title</h2><p>{}<p>{}</div>',
         '<form><div class="sidebar-right"><p>Title<p>{}<p>{}</div></form>',
         '<h1>Title</h1><p>{}<p>{}<div class="cookie-notice"><p>We use biscuits.<p>{aside}</div>',
