@@ -1,9 +1,11 @@
 """The records of a CSV file, read in one pass inside a task. A fault costs at most the record that it lies in."""
 
 import csv
-import io
+import math
 import re
+from codecs import BOM_UTF8
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from typing import BinaryIO, NamedTuple
 
 # Faults that are repaired: text after a closing quote joins the value, a quote within an unquoted field stays,
@@ -13,6 +15,8 @@ STRAY_QUOTE, BAD_BYTE = "stray_quote", "bad_byte"
 EXTRA_FIELDS, UNCLOSED_QUOTE = BEYOND_REPAIR = ("extra_fields", "unclosed_quote")
 
 READ_CHARS = 1 << 20
+# How far the start of a record is looked for, from a place in the middle of a file.
+LOOK_AHEAD = 1 << 18
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _SOUND_FIELD = rf'(?:{_QUOTED}|[^",\r\n]*+)'
@@ -23,6 +27,7 @@ _ONE_LINE_FIELD = r'(?:"(?:[^"\r\n]++|"")*+"|(?!"))[^,\r\n]*+'
 # The text within the quotes of a record's first field that is neither sound nor over on its own line.
 _RUNAWAY = re.compile(rf'(?:{_SOUND_FIELD},|{_ONE_LINE_FIELD},)*+"((?:[^"]++|"")*+)(?!"[\r\n])')
 _LINE_END = re.compile(r"[\r\n]+")
+_BLANK_LINES = re.compile(r"[\r\n]*")
 # Decoding turns each invalid byte into one of these, which no valid text holds.
 _ESCAPED_BYTE = re.compile(r"[\udc80-\udcff]")
 
@@ -34,41 +39,92 @@ class Record(NamedTuple):
     fault: str | None = None
 
 
-def csv_records(file: BinaryIO) -> Iterator[Record]:
-    """The header and then every record. Blank lines are no records."""
-    csv.field_size_limit((1 << 31) - 1)
-    window, width = _Window(file), None
-    while window.has_more():
-        text, fault = window.take_record(width)
-        if fault == UNCLOSED_QUOTE:
-            yield Record([], fault)
-            continue
-        text, bad_bytes = (text, 0) if text.isascii() else _ESCAPED_BYTE.subn("\ufffd", text)
-        if cells := next(csv.reader([text])):
-            width = width or len(cells)
-            fault = fault or (BAD_BYTE if bad_bytes else None)
-            yield Record(cells, fault) if len(cells) <= width else Record([], EXTRA_FIELDS)
+@dataclass
+class CsvPart:
+    """The records from about byte ``begin`` of a file to about byte ``end``; by default, all of them.
+
+    The first one is at ``start``, which is guessed unless given. Once they are read, ``stop`` is where the next
+    one starts. Neighbouring parts make the same guess at their border, so they fit unless that guess was wrong.
+    """
+
+    begin: int = 0
+    end: int | None = None
+    start: int | None = None
+    stop: int | None = None
+
+    def records(self, file: BinaryIO) -> Iterator[Record]:
+        """The file's header and then the part's records. Blank lines are no records."""
+        csv.field_size_limit((1 << 31) - 1)
+        window = _Window(file, len(BOM_UTF8) if file.read(len(BOM_UTF8)) == BOM_UTF8 else 0)
+        if not window.has_more():
+            return
+        yield (header := window.take_record(None))
+        if not (width := len(header.cells)):
+            return
+        if self.begin:
+            self.start = self.start or _likely_start(file, self.begin, width)
+            window = _Window(file, self.start)
+        limit = math.inf if self.end is None else _likely_start(file, self.end, width)
+        while window.has_more() and window.position < limit:
+            yield window.take_record(width)
+        self.stop = window.position
+
+
+def _read(file: BinaryIO, start: int, length: int) -> str:
+    """Bytes as one character each, so that a place in the text is a place in the file."""
+    file.seek(start)
+    return file.read(length).decode("latin-1")
+
+
+def _likely_start(file: BinaryIO, place: int, width: int) -> int:
+    """The first line after ``place`` that starts two sound, full records. Failing that, any line, or the place."""
+    text, full_record = _read(file, place, LOOK_AHEAD), rf"(?:{_SOUND_FIELD},){{{width - 1}}}{_SOUND_FIELD}[\r\n]++"
+    found = re.search(rf"[\r\n](?![\r\n])(?={full_record * 2})", text) or _LINE_END.search(text)
+    return place + found.end() if found else place
+
+
+def _record_of(raw: str, fault: str | None, width: int | None) -> Record:
+    if fault == UNCLOSED_QUOTE:
+        return Record([], fault)
+    text, bad_bytes = raw, 0
+    if not raw.isascii():
+        text, bad_bytes = _ESCAPED_BYTE.subn("\ufffd", raw.encode("latin-1").decode(errors="surrogateescape"))
+    cells = next(csv.reader([text]))
+    if width and len(cells) > width:
+        return Record([], EXTRA_FIELDS)
+    return Record(cells, fault or (BAD_BYTE if bad_bytes else None))
 
 
 class _Window:
-    """The part of a file that is being read. It grows only while a quote is open."""
+    """The stretch of a file that is being read. It grows only while a quote is open."""
 
-    def __init__(self, file: BinaryIO) -> None:
-        self._file = io.TextIOWrapper(file, "utf-8-sig", "surrogateescape", newline="")
+    def __init__(self, file: BinaryIO, start: int) -> None:
+        self._file, self._offset = file, start
         self._text, self._at, self._is_complete = "", 0, False
 
+    @property
+    def position(self) -> int:
+        """How many bytes of the file lie behind; the line end that it is given does not count."""
+        return self._offset + min(self._at, len(self._text) - self._is_complete)
+
     def has_more(self) -> bool:
-        if self._at >= max(READ_CHARS, len(self._text) // 2):
-            self._text, self._at = self._text[self._at :], 0
-        return self._at < len(self._text) or self._read_on()
+        """Move on to the next record's first byte, if there is one."""
+        while True:
+            if self._at >= max(READ_CHARS, len(self._text) // 2):
+                self._offset, self._text, self._at = self._offset + self._at, self._text[self._at :], 0
+            self._at = _BLANK_LINES.match(self._text, self._at).end()
+            if self._at < len(self._text):
+                return True
+            if not self._read_on():
+                return False
 
-    def take_record(self, width: int | None) -> tuple[str, str | None]:
-        """The next record's text, and what is wrong with its quotes."""
+    def take_record(self, width: int | None) -> Record:
+        """The next record, which depends only on the header's ``width`` and on the bytes from here on."""
         start, (end, fault) = self._at, self._record_at(self._at)
         if fault and width and (swallowed := self._swallowed_record(start, width)):
             end, fault = swallowed, UNCLOSED_QUOTE
         self._at = end
-        return self._text[start:end], fault
+        return _record_of(self._text[start:end], fault, width)
 
     def _record_at(self, start: int) -> tuple[int, str | None]:
         while True:
@@ -94,6 +150,6 @@ class _Window:
         """Add to the text, unless all is there. The file is given a last line end."""
         if self._is_complete:
             return False
-        more = self._file.read(max(READ_CHARS, len(self._text) - self._at))
+        more = _read(self._file, self._offset + len(self._text), max(READ_CHARS, len(self._text) - self._at))
         self._text, self._is_complete = self._text + (more or "\n"), not more
         return True

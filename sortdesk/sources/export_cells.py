@@ -1,4 +1,4 @@
-"""What one task does with an export file: stream its cells into columns, found by header name."""
+"""What one task does with an export file, or a part of one: stream its cells into columns, found by header name."""
 
 from collections.abc import Iterator, Sequence
 from itertools import batched, islice, zip_longest
@@ -8,11 +8,12 @@ import pyarrow as pa
 
 from sortdesk.schema import TEXT_COLUMNS, TICKET_COLUMNS
 from sortdesk.sources import storage, workbook
-from sortdesk.sources.csv_records import Record, csv_records
+from sortdesk.sources.csv_records import CsvPart, Record
 
 CSV, WORKBOOK = ".csv", ".xlsx"
 
 # A file's records, as untyped text, are followed by a row with record_no 0 that describes the file.
+# A part of a file counts its own records. Its rows are known by its begin, and the last has its start and stop.
 CELL_SCHEMA = pa.schema(
     [
         ("file_name", pa.string()),
@@ -21,6 +22,7 @@ CELL_SCHEMA = pa.schema(
         ("damage", pa.string()),
         ("records", pa.int64()),
         ("fault", pa.string()),
+        *((name, pa.int64()) for name in ("begin", "start", "stop")),
         *((name, pa.string()) for name in TICKET_COLUMNS),
     ]
 )
@@ -30,10 +32,10 @@ RECORDS_PER_BATCH = 2_000
 Cells = Sequence[str | None]
 
 
-def _records(path: str) -> Iterator[Record]:
+def _records(path: str, part: CsvPart) -> Iterator[Record]:
     """The header and then the records."""
     with storage.open_file(path) as file:
-        yield from map(Record, workbook.first_sheet_rows(file)) if path.endswith(WORKBOOK) else csv_records(file)
+        yield from map(Record, workbook.first_sheet_rows(file)) if path.endswith(WORKBOOK) else part.records(file)
 
 
 def _batch(count: int, **values: object) -> pa.RecordBatch:
@@ -55,19 +57,20 @@ def _columns(records: Sequence[Cells], places: dict[str, int], is_workbook: bool
     return {name: pa.array(cells, pa.string()) for name, cells in columns.items()}
 
 
-def _read_file(file_name: str, path: str) -> Iterator[pa.RecordBatch]:
+def _read_file(file_name: str, path: str, **bounds: int | None) -> Iterator[pa.RecordBatch]:
     """The file's records, then its own row. A storage error is not damage, and fails the task.
 
     A workbook may turn out to be damaged only at its end. Its row then tells how many records to take back.
     """
+    part = CsvPart(**bounds)
 
     def own_row(**values: object) -> pa.RecordBatch:
-        return _batch(1, file_name=file_name, record_no=0, **values)
+        return _batch(1, file_name=file_name, record_no=0, begin=part.begin, start=part.start, stop=part.stop, **values)
 
     if not file_name.endswith((CSV, WORKBOOK)) or storage.is_hidden(file_name):
         yield own_row(damage="the name marks it as hidden" if storage.is_hidden(file_name) else None)
         return
-    records, count = _records(path), 0
+    records, count = _records(path, part), 0
     try:
         titles = [(title or "").lower() for title in next(records, Record([])).cells]
         if not titles:
@@ -79,7 +82,7 @@ def _read_file(file_name: str, path: str) -> Iterator[pa.RecordBatch]:
             cells, faults = zip(*chunk)
             marks = {"record_no": pa.array(np.arange(len(chunk)) + count + 1), "fault": pa.array(faults, pa.string())}
             columns = _columns(cells, places, file_name.endswith(WORKBOOK))
-            yield _batch(len(chunk), file_name=file_name, absent=absent, **marks, **columns)
+            yield _batch(len(chunk), file_name=file_name, begin=part.begin, absent=absent, **marks, **columns)
             count += len(chunk)
     except workbook.DAMAGE as error:
         yield own_row(damage=f"{type(error).__name__}: {error}", records=count)
@@ -88,7 +91,10 @@ def _read_file(file_name: str, path: str) -> Iterator[pa.RecordBatch]:
 
 
 def read_cells(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn batches of ``file_name`` and ``path`` into batches of :data:`CELL_SCHEMA`. Small files share a batch."""
+    """Turn batches of ``file_name`` and ``path`` into batches of :data:`CELL_SCHEMA`. Small files share a batch.
+
+    Any further columns are the bounds of a :class:`CsvPart`.
+    """
     held, count = [], 0
     for file in (file for batch in files for file in batch.to_pylist()):
         for cells in _read_file(**file):

@@ -2,8 +2,8 @@
 
 Spark's own CSV reader matches columns by position, not by each file's header, and rewrites line
 ends inside quotes. So Spark's file source lists the files and deals them out, tasks stream the cells
-out of them, and Spark expressions type those and judge the headers. A file is read once, by one task,
-in the same way whatever its size; quoted line ends leave no safe place to split it.
+out of them, and Spark expressions type those and judge the headers. A large CSV file is shared among
+tasks; see :mod:`sortdesk.sources.csv_parts`. A sheet is one compressed stream, so one task reads it.
 """
 
 import logging
@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from sortdesk.schema import TEXT_COLUMNS, TICKET_COLUMNS, InputError
+from sortdesk.schema import TEXT_COLUMNS, TICKET_COLUMNS, InputError, present_columns
 from sortdesk.session import checkpoint, spread
 from sortdesk.sources import storage
+from sortdesk.sources.csv_parts import PART_BYTES, is_large, read_in_parts
 from sortdesk.sources.csv_records import BEYOND_REPAIR
 from sortdesk.sources.export_cells import CELL_SCHEMA, CSV, WORKBOOK, read_cells
 from sortdesk.sources.listing import list_files
@@ -43,8 +44,6 @@ PLACEHOLDERS = {
     "date_entered": "timestamp_seconds(0)",
 }
 
-# The records of a dominant file are dealt out again, in parts of about this size.
-PART_BYTES = 32 << 20
 # Up to this many names of damaged workbooks are broadcast, to take their records back without a shuffle.
 MAX_BROADCAST_NAMES = 20_000
 
@@ -82,7 +81,8 @@ def _status() -> Column:
 
 
 def _parsed(files: DataFrame) -> DataFrame:
-    cells = files.select("file_name", "path").mapInArrow(read_cells, from_arrow_schema(CELL_SCHEMA))
+    wanted = files.select("file_name", "path", *present_columns(files, ["begin", "end", "start"]))
+    cells = wanted.mapInArrow(read_cells, from_arrow_schema(CELL_SCHEMA))
     typed = {name: _typed(name, kind) for name, kind in TICKET_COLUMNS.items()}
     return cells.withColumns({"status": _status(), **typed})
 
@@ -94,7 +94,11 @@ def _report(rows: DataFrame) -> DataFrame:
 
 def validate_files(spark: SparkSession, path: str) -> DataFrame:
     """The :meth:`Exports.report` of a file or folder, hidden entries included. No record is stored."""
-    return _report(_parsed(list_files(spark, path, hidden=True)))
+    files = list_files(spark, path, hidden=True)
+    rows, large = _parsed(files.where(~is_large())), files.where(is_large())
+    if large.count():
+        rows = rows.unionByName(read_in_parts(large, lambda parts: _parsed(parts).where("record_no = 0")))
+    return _report(rows)
 
 
 @dataclass(frozen=True)
@@ -113,13 +117,18 @@ class Exports:
     def of(cls, files: DataFrame) -> Self:
         """Parse rows of ``file_name``, ``path`` and ``length`` now, and keep the result in the shared folder.
 
-        If one file holds so large a share that all later work would wait for its task, the rows are evened out.
+        If one task reads so large a share that all later work would wait for it, its rows are evened out.
         """
         cores = files.sparkSession.sparkContext.defaultParallelism
-        sizes = F.zeroifnull(F.max("length")), F.zeroifnull(F.sum("length"))
-        (largest, total), rows = files.where("length > 0").agg(*sizes).first(), _parsed(files)
-        is_lopsided = largest > total / cores / 2
-        rows = checkpoint(rows.repartition(max(cores, math.ceil(total / PART_BYTES))) if is_lopsided else rows)
+        unsplit = F.when(~is_large(), F.col("length"))
+        sizes = map(F.zeroifnull, [F.max(unsplit), F.sum(unsplit), F.sum("length")])
+        largest, unsplit_total, total = files.where("length > 0").agg(*sizes).first()
+        rows = _parsed(files.where(~is_large()))
+        if largest > total / cores / 2:
+            rows = rows.repartition(max(cores, math.ceil(unsplit_total / PART_BYTES)))
+        rows = checkpoint(rows)
+        if total > unsplit_total:
+            rows = rows.unionByName(read_in_parts(files.where(is_large()), _parsed))
         notes = checkpoint(rows.where("record_no = 0 OR fault IS NOT NULL").drop(*TICKET_COLUMNS))
         damaged_late = notes.where("damage IS NOT NULL AND records > 0").select("file_name")
         if count := damaged_late.count():

@@ -16,7 +16,7 @@ JUNK = st.lists(st.sampled_from([b'"', b",", b"x", b" ", b"\xff", b"\xc3"]), min
 
 def read(content, chars_at_a_time=5):
     with mock.patch.object(csv_records, "READ_CHARS", chars_at_a_time):
-        return list(csv_records.csv_records(io.BytesIO(content)))
+        return list(csv_records.CsvPart().records(io.BytesIO(content)))
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
