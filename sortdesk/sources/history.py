@@ -6,7 +6,9 @@ A history is either one CSV file, which a run extends by a line, or a folder, to
 import csv
 import io
 import json
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,7 @@ EXACT_CSV = {
 # Null is written as nothing and empty text as "". Spark tells them apart only if its null
 # marker is some other text, here a character that Unicode never assigns.
 _READ_EXACTLY = {"multiLine": "true", "nullValue": "\uffff"}
+_SCHEMA_FILE = "_schema.json"
 _NUMBER = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
@@ -55,7 +58,7 @@ def _header_names(line: str) -> list[str]:
 class RunPredictions:
     """Per-ticket results as CSV with a header, in one ``run=<model_name>`` folder per run.
 
-    The folders hold the current rows and nothing else, so any CSV reader can use them.
+    The folders hold the current rows and a hidden note of their types, so any CSV reader can use them.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -67,11 +70,14 @@ class RunPredictions:
         Spark writes and commits a hidden draft. Each run's old folder is then set aside and the new one takes its
         name, so whenever a write stops, a reader finds all old rows of a run, all new ones or none.
         """
+        schema = results.schema.json().encode()
         with storage.draft_folder(self.spark, self.folder) as draft:
             by_run = results.withColumn("run", F.col("model_name")).write.partitionBy("run")
             by_run.csv(draft, header=True, **EXACT_CSV)
-            storage.write_bytes(self.folder, "_schema.json", results.schema.json().encode())
+            if not storage.describe(f"{self.folder}/{_SCHEMA_FILE}"):
+                storage.write_bytes(self.folder, _SCHEMA_FILE, schema)
             for run in storage.list_folder(draft):
+                storage.write_bytes(run.path, _SCHEMA_FILE, schema)
                 # Should a second writer get there first, a hidden name keeps this folder out of its rows.
                 storage.rename_folder(self.spark, run.path, waiting := f"{draft}/_waiting")
                 if storage.describe(final := f"{self.folder}/{run.name}"):
@@ -79,12 +85,24 @@ class RunPredictions:
                 storage.rename_folder(self.spark, waiting, final)
 
     def read(self) -> DataFrame:
-        """The rows of all runs, with the types that they were written with."""
-        if not (described := storage.describe(f"{self.folder}/_schema.json")):
+        """The rows of all runs, each with the types that it was written with. Columns that a run lacks are null.
+
+        Runs differ in their columns if, say, one was trained on a table and another on export files.
+        """
+        if not (first := storage.describe(f"{self.folder}/{_SCHEMA_FILE}")):
             raise InputError(f"nothing has been written to {self.folder}")
-        schema = StructType.fromJson(json.loads(storage.read_bytes(described.path)))
+        by_schema = defaultdict(list)
+        for run in storage.list_folder(self.folder):
+            if run.name.startswith("run="):
+                described = storage.describe(f"{run.path}/{_SCHEMA_FILE}") or first
+                by_schema[storage.read_bytes(described.path)].append(run.path)
+        layouts = (self._read(*alike) for alike in by_schema.items() or [(storage.read_bytes(first.path), [])])
+        return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), layouts)
+
+    def _read(self, schema: bytes, runs: Sequence[str]) -> DataFrame:
         options = {"header": True, "recursiveFileLookup": True, "pathGlobFilter": "part-*.csv"}
-        return self.spark.read.csv(storage.literally(self.folder), schema, **options, **EXACT_CSV, **_READ_EXACTLY)
+        reader = self.spark.read.schema(StructType.fromJson(json.loads(schema)))
+        return reader.csv(list(map(storage.literally, runs)), **options, **EXACT_CSV, **_READ_EXACTLY)
 
     def superseded(self) -> list[str]:
         """The folders of replaced runs, which a retention job may remove."""
