@@ -6,8 +6,9 @@ then put together into one expression for the document, and that is evaluated.
 """
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import chain, pairwise
+from itertools import chain
 from typing import NamedTuple
 
 import ahocorasick
@@ -18,15 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from sortdesk.llm.license_expressions import AND, OR, TERMS, Expression, Terms, evaluate, parse, tokenize
+from sortdesk.llm.license_expressions import AND, OR, TERMS, WITH, Expression, Terms, evaluate, parse, tokenize
 from sortdesk.llm.support.batches import append_columns
 from sortdesk.llm.support.text import or_empty
 from sortdesk.schema import InputError
 
+RESERVED = "all-rights-reserved"
 # The wordings by which texts name their licence, by label.
 NOTICES = {
     "agpl": ("gnu affero general public license",),
-    "all-rights-reserved": (
+    RESERVED: (
         "all rights reserved",
         "alle rechte vorbehalten",
         "todos los derechos reservados",
@@ -50,18 +52,36 @@ NOTICES = {
     "epl": ("eclipse public license",),
     "gfdl": ("gnu free documentation license",),
     "gpl": ("gnu general public license",),
-    "gpl-2": ("gnu general public license version 2", "gnu general public license v2"),
-    "gpl-3": ("gnu general public license version 3", "gnu general public license v3"),
+    "gpl-2": (
+        "gnu general public license version 2",
+        "gnu general public license v2",
+        "gnu general public license as published by the free software foundation either version 2",
+    ),
+    "gpl-3": (
+        "gnu general public license version 3",
+        "gnu general public license v3",
+        "gnu general public license as published by the free software foundation either version 3",
+    ),
     "isc": ("under the isc license",),
     "lgpl": ("gnu lesser general public license", "gnu library general public license"),
     "mit": ("under the mit license", "mit license", "mit licence", "permission is hereby granted free of charge"),
     "mpl": ("mozilla public license",),
     "public-domain": ("released into the public domain", "dedicated to the public domain"),
 }
+# The wordings of the exceptions that a licence may come with, by label.
+EXCEPTIONS = {
+    "classpath-exception-2": ("classpath exception",),
+    "font-exception-2": ("font exception",),
+    "gcc-exception-3.1": ("gcc runtime library exception",),
+    "linux-syscall-note": ("linux syscall note",),
+    "llvm-exception": ("llvm exception", "llvm exceptions"),
+}
 # The tags that a licence expression follows, after a colon.
 TAGS = ("spdx license identifier", "spdx licence identifier")
-# Two notices are alternatives if "or" is one of at most this many words between them.
-ALTERNATIVE_WITHIN = 6
+# "Or" joins two notices, and "with" a notice and an exception, as one of at most this many words between them.
+JOINED_WITHIN = 6
+# A copyright line and a grant that start at most this many words apart belong to one header.
+HEADER_WORDS = 20
 
 SCAN_COLUMNS = """
     n_words bigint,
@@ -76,11 +96,14 @@ SCAN_COLUMNS = """
 
 # Lower-cases A-Z, and turns every ASCII character but letters and digits into a space.
 _FOLD = bytes(code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256)).lower()
+_COPYRIGHT = re.compile("copyright|©".encode())
+_COPYRIGHT_LINE_BYTES = 160
+_VERSION = re.compile(r"-\d.*")
 _TAG_VALUE = re.compile(rb"""["']?[ \t]*[:=][ \t"']*([^\r\n]*)""")
 
 
 class _Match(NamedTuple):
-    """A notice or, without a label, a tag: its first word's number, and its bytes from ``begin`` up to ``end``."""
+    """A notice, an exception or, without a label, a tag: its first word's number, and its bytes up to ``end``."""
 
     label: str | None
     phrase: str
@@ -94,7 +117,7 @@ class LicenseScanner:
 
     def __init__(self, notices: Mapping[str, Sequence[str]] = NOTICES, terms: Mapping[str, Terms] = TERMS) -> None:
         self._terms, self._automaton = dict(terms), ahocorasick.Automaton()
-        for label, phrases in [*notices.items(), (None, TAGS)]:
+        for label, phrases in [*EXCEPTIONS.items(), *notices.items(), (None, TAGS)]:
             if label is not None and parse(tokenize(label)) != Expression([label], [label]):
                 raise InputError(f"{label!r} is not a licence label, such as 'apache-2'")
             for phrase in phrases:
@@ -114,8 +137,9 @@ class LicenseScanner:
         ``licenses``
             The sorted labels that the text states. A notice within a longer one states nothing of its own.
         ``license_expression``
-            All statements joined by AND, where "or" between two notices makes them alternatives, and a notice
-            adds nothing if a tag names its licence. Null if there is no statement.
+            All statements joined by AND; null if there is none. "Or" between two notices makes them alternatives,
+            and "with" gives one an exception. A notice adds nothing if a tag names its licence, or if it lacks the
+            version that another statement gives. Nor does "all rights reserved" in the copyright line of a grant.
         ``chosen_licenses``, ``license_terms``
             The least demanding licences that satisfy it, and the name of their :class:`Terms`; or none and null.
         ``license_score``
@@ -135,7 +159,8 @@ class LicenseScanner:
         folded = text.translate(_FOLD)
         words = folded.split()
         matches = sorted(self._matches(folded, words), key=lambda match: (match.begin, -match.end))
-        notices, tags = [match for match in matches if match.label], [match for match in matches if not match.label]
+        notices = [match for match in matches if match.label and match.label not in EXCEPTIONS]
+        tags = [match for match in matches if not match.label]
         ends = [*(tag.begin for tag in tags[1:]), len(text)]
         tagged = [_tag_value(text, tag.end, end) for tag, end in zip(tags, ends)]
         found = len(words), notices, [(value and str(value), tag.word, tag.begin) for tag, value in zip(tags, tagged)]
@@ -143,10 +168,13 @@ class LicenseScanner:
         declared, worded = list(filter(None, tagged)), list(_outermost(notices))
         if not declared and not worded:
             return *found, [], None, [], None, 0.0
-        whole = _combine(declared, _alternatives(worded, folded))
+        binding = _without_formalities(worded, [tag for tag, value in zip(tags, tagged) if value], folded)
+        exceptions = [match for match in matches if match.label in EXCEPTIONS]
+        labels = {match.label for match in worded}.union(*(expression.licenses() for expression in declared))
+        whole = _combine(declared, _alternatives(binding + exceptions, folded), labels)
         choice = evaluate(whole, self._terms)
         doubt = 0 if declared else 0.5 ** sum(len(phrase.split(" ")) for phrase in {match.phrase for match in worded})
-        return *found, sorted(whole.licenses()), str(whole), sorted(choice.labels), choice.terms.name.lower(), 1 - doubt
+        return *found, sorted(labels), str(whole), sorted(choice.labels), choice.terms.name.lower(), 1 - doubt
 
     def _matches(self, folded: bytes, words: list[bytes]) -> Iterator[_Match]:
         spaced = _spaced(words)
@@ -185,21 +213,42 @@ def _outermost(notices: list[_Match]) -> Iterator[_Match]:
             yield notice
 
 
-def _alternatives(notices: list[_Match], folded: bytes) -> list[list[str]]:
-    """The notices' labels, in groups of which any one may be chosen."""
-    groups = [[notice.label] for notice in notices[:1]]
-    for before, notice in pairwise(notices):
-        between = folded[before.end : notice.begin].split(None, ALTERNATIVE_WITHIN)
-        # "Or later" offers another version, not another licence.
-        if len(between) > ALTERNATIVE_WITHIN or b"or" not in between or b"later" in between:
-            groups.append([])
-        groups[-1].append(notice.label)
+def _without_formalities(notices: list[_Match], tags: list[_Match], folded: bytes) -> list[_Match]:
+    """Most BSD and many MIT and Apache headers reserve all rights in the copyright line, and then grant them."""
+    grants = sorted(match.word for match in notices + tags if match.label != RESERVED)
+
+    def is_formality(notice: _Match) -> bool:
+        has_grant = bisect_left(grants, notice.word - HEADER_WORDS) < bisect_right(grants, notice.word + HEADER_WORDS)
+        return has_grant and bool(_COPYRIGHT.search(folded, max(notice.begin - _COPYRIGHT_LINE_BYTES, 0), notice.begin))
+
+    return [notice for notice in notices if notice.label != RESERVED or not is_formality(notice)]
+
+
+def _alternatives(matches: list[_Match], folded: bytes) -> list[list[str]]:
+    """The notices' labels, each with any exception, in groups of which any one may be chosen."""
+    groups, before = [], None
+    for match in sorted(matches, key=lambda match: match.begin):
+        between = folded[before.end : match.begin].split(None, JOINED_WITHIN) if before else []
+        joiners = between if len(between) <= JOINED_WITHIN else []
+        if match.label not in EXCEPTIONS:
+            # "Or later" offers another version, not another licence.
+            if b"or" not in joiners or b"later" in joiners:
+                groups.append([])
+            groups[-1].append(match.label)
+            before = match
+        elif b"with" in joiners and before.label not in EXCEPTIONS:
+            groups[-1][-1] += f" {WITH} {match.label}"
+            before = match
+        else:
+            before = None
     return groups
 
 
-def _combine(declared: list[Expression], worded: list[list[str]]) -> Expression:
+def _combine(declared: list[Expression], worded: list[list[str]], labels: set[str]) -> Expression:
     named = set(chain.from_iterable(expression.licenses() for expression in declared))
-    unnamed = (f" {OR} ".join(dict.fromkeys(group)) for group in worded if not named.issuperset(group))
+    named |= {_VERSION.sub("", label) for label in labels if _VERSION.search(label)}
+    adding = (group for group in worded if not named.issuperset(choice.partition(" ")[0] for choice in group))
+    unnamed = (f" {OR} ".join(dict.fromkeys(group)) for group in adding)
     parts = dict.fromkeys([*map(str, declared), *unnamed])
     bracketed = (f"({part})" if f" {OR} " in part and len(parts) > 1 else part for part in parts)
     return parse(tokenize(f" {AND} ".join(bracketed)))

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sortdesk.llm.license_expressions import TERMS, Terms, evaluate, parse, tokenize
-from sortdesk.llm.licenses import NOTICES, LicenseScanner, may_reuse
+from sortdesk.llm.licenses import EXCEPTIONS, NOTICES, LicenseScanner, may_reuse
 from sortdesk.llm.queries import license_labels
 from sortdesk.schema import InputError
 from tests.llm import plain
@@ -94,6 +94,34 @@ def test_statements_make_one_expression(table):
     assert {row.doc_id for row in scanned.where(~may_reuse(Terms.COPYLEFT, unstated=True)).collect()} == {3, 4}
 
 
+def test_file_headers(table):
+    reserved, gpl = "Copyright (c) 2020 Acme. All rights reserved.\n", "GNU General Public License"
+    cases = {
+        reserved + "Redistribution and use in source and binary forms, with or without": ("bsd", "permissive"),
+        "SPDX-License-Identifier: Apache-2.0\n© Acme\nAll Rights Reserved": ("apache-2", "permissive"),
+        reserved + "word " * 30 + "MIT License": ("all-rights-reserved AND mit", "reserved"),
+        "Text: CC BY 4.0. Photos: all rights reserved": ("cc-by AND all-rights-reserved", "reserved"),
+        reserved + "SPDX-License-Identifier: (MIT": ("all-rights-reserved", "reserved"),
+        f"{gpl} as published by the Free Software Foundation; either version 3. See the {gpl}": ("gpl-3", "copyleft"),
+        f"SPDX-License-Identifier: GPL-2.0 OR MIT\nSee the {gpl}": ("gpl-2 OR mit", "permissive"),
+        f"{gpl} v2 or later, with the Classpath Exception": ("gpl-2 WITH classpath-exception-2", "weak_copyleft"),
+        f"{gpl} v2, without the Classpath Exception": ("gpl-2", "copyleft"),
+        "Apache License 2.0 with LLVM Exceptions, or CC0 1.0": ("apache-2 WITH llvm-exception OR cc0", "public_domain"),
+        "It stopped with a classpath exception": (None, None),
+    }
+    found = scan(table, cases)
+    assert [(row.license_expression, row.license_terms) for row in found] == list(cases.values())
+    assert found[0].licenses == ["all-rights-reserved", "bsd"]
+
+
+def test_any_jumble_of_statements_makes_an_expression(table):
+    draw, phrases = random.Random(5), [listed[0] for listed in (NOTICES | EXCEPTIONS).values()]
+    pieces = phrases + ["or", "with", "copyright", "all rights reserved", "SPDX-License-Identifier:", "(", "\n"] * 5
+    for row in scan(table, [" ".join(draw.choices(pieces, k=draw.randrange(9))) for _ in range(3000)]):
+        assert bool(row.licenses) == bool(row.license_expression) == bool(row.chosen_licenses)
+        assert set(row.chosen_licenses) <= set(row.licenses)
+
+
 def test_every_place_of_every_phrase_is_found_with_its_bytes(table):
     draw, phrases = random.Random(3), [phrase for listed in NOTICES.values() for phrase in listed]
     pieces = [*phrases, *BASE, "cc by", "CC", "mit", "É", "ſ", "\u00a0", "20", "_", "\x7f", "\x00"]
