@@ -3,12 +3,14 @@
 import os
 import uuid
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from sortdesk.models import passes
 from sortdesk.models.board import Schedule
 from sortdesk.models.encoder import TokenWindow
 from sortdesk.models.transformer import TransformerEncoder
@@ -21,6 +23,8 @@ from sortdesk.plans.training import train
 from sortdesk.queries.scoring import embed_with_transformer
 from sortdesk.queries.training import train_transformer_cascade
 from sortdesk.schema import PREDICTED, TARGETS, InputError
+from sortdesk.session import cached, shared_folder
+from sortdesk.sources import storage
 from tests.support import plain_models
 from tests.support.compare import assert_same_rows, read_rows
 from tests.support.plain_desk import plain_desk
@@ -141,3 +145,24 @@ def test_the_cascade_on_the_sample_transformer_learns_all_three_labels(spark, da
 def test_a_missing_model_file_is_reported_at_once(spark, tmp_path):
     with pytest.raises(InputError, match="absent.onnx"):
         TransformerEncoder.from_files(spark, f"{tmp_path}/absent.onnx", f"{tmp_path}/absent.json")
+
+
+def test_training_keeps_one_vector_per_ticket_on_disk(spark, odd_tables, files, monkeypatch, capsys):
+    folder, spills = Path(storage.locate(storage.qualify(spark, shared_folder(spark)))[1]), []
+
+    def stored_files():
+        return {*folder.glob("table-*/part-*"), *folder.glob("**/rdd-*/part-*")}
+
+    def recorded(rows, spill=True):
+        rows.explain()
+        spills.append(spill)
+        return cached(rows, spill=spill)
+
+    monkeypatch.setattr(passes, "cached", recorded)
+    tickets = odd_tables.read("tickets")
+    tickets = tickets.withColumn("initial_description", tickets.initial_description.substr(1, 80))
+    before = stored_files()
+    result = train_on_transformer(odd_tables.new_desk(), tickets, *files, "deep", epochs=1)
+    written = sum(file.stat().st_size for file in stored_files() - before)
+    assert 0.7 < written / (result.count() * 768 * 4) < 1.2
+    assert spills == [False, False] and "Exchange" not in capsys.readouterr().out
