@@ -1,21 +1,27 @@
 """Find the names of customers and companies that cleaning has left in the text.
 
 The list of names grows with the tickets and a name can have any number of words, so neither the list nor all of a
-text's word sequences are sent anywhere. A first join tells each ticket which of its words open a name, and how long
-those names are. A second one looks up just the sequences of those lengths.
+text's word sequences need be sent anywhere. Two summaries of bounded size are broadcast instead. One tells how long
+the names are that a word may open; the other is a Bloom filter of whole names. Neither ever rules out a name, and
+only the sequences that pass both are joined with the list itself.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sortdesk.functions.expressions import let
 from sortdesk.functions.text import ascii_lower
 from sortdesk.operators.cleaning import Cleaner
-from sortdesk.operators.names import NameList
 from sortdesk.schema import IDENTITY_COLUMNS, TEXT_COLUMNS, present_columns
+from sortdesk.session import meanwhile, stored
 
 NAME_COLUMNS = {"contact": "contact_name", "company": "company_name"}
 
+# A summary has at most this many rows. Names that share one only let more sequences through to the join.
+SUMMARY_SLOTS = 1 << 19
+
 
 def surviving_names(tickets: DataFrame, cleaner: Cleaner) -> DataFrame:
     """One row per raw ticket, ``kind`` and ``name`` of any ticket that occurs in its cleaned text.
@@ -24,60 +30,58 @@ def surviving_names(tickets: DataFrame, cleaner: Cleaner) -> DataFrame:
     where the name starts, even within another; ``own_name`` tells whether it is the ticket's own of that kind.
     """
     identity = present_columns(tickets, IDENTITY_COLUMNS)
-    names = _names(tickets)
-    cleaned = cleaner.with_text(tickets.select(*identity, *TEXT_COLUMNS))
-    texts = cleaned.select(*identity, _own_names().alias("own_names"), "combined_text")
-
-    first_word = F.substring_index("name", " ", 1)
-    openings = _tagged_list(names, first_word, F.size(F.split("name", " ")))
-    opened = openings.match(texts, _words(F.col("combined_text")), lambda words: words, used_up=["combined_text"])
-    suspects = opened.where(F.size("_names") > 0).withColumnsRenamed({"_blocks": "words", "_names": "openings"})
-
-    whole = _tagged_list(names, F.col("name"), F.col("kind"))
-    matched = whole.match(suspects, _sequences(), lambda sequences: sequences, used_up=["words", "openings"])
-    found = matched.select(*identity, F.inline(F.transform("_names", _occurrences)))
-    return found.where("n_occurrences > 0")
+    with meanwhile(lambda: stored(_names(tickets))) as names:
+        cleaned = cleaner.with_text(tickets.select(*identity, *TEXT_COLUMNS))
+    texts = cleaned.withColumn("_ticket", F.monotonically_increasing_id())
+    ticket = ["_ticket", *identity, *NAME_COLUMNS.values()]
+    found = _possible_names(texts, ticket, names()).join(names(), "name")
+    counted = found.groupBy(*ticket, "kind", "name").agg(F.count("*").alias("n_occurrences"))
+    is_own = F.col("name").eqNullSafe(_as_name(_own_names()[F.col("kind")]))
+    return counted.select(*identity, "kind", "name", "n_occurrences", is_own.alias("own_name"))
 
 
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(ascii_lower(text), F.lit("[a-z]+"), 0)
 
 
-def _own_names() -> Column:
-    names = (F.array_join(_words(F.col(column)), " ") for column in NAME_COLUMNS.values())
-    return F.map_from_arrays(F.lit(list(NAME_COLUMNS)), F.array(*names))
-
-
-def _names(tickets: DataFrame) -> DataFrame:
-    return tickets.select(F.explode(_own_names()).alias("kind", "name")).where("name != ''")
-
+def _as_name(text: Column) -> Column:
+    return F.array_join(_words(text), " ")
 
-def _tagged_list(names: DataFrame, text: Column, tag: Column) -> NameList:
-    """A list that answers each ``text`` with an entry ``<text>:<tag>`` for every tag that it has."""
-    return NameList(names.select(F.xxhash64(text).alias("_head"), F.concat_ws(":", text, tag).alias("name")).distinct())
 
+def _own_names() -> Column:
+    written = (F.col(column).cast("string") for column in NAME_COLUMNS.values())
+    return F.map_from_arrays(F.lit(list(NAME_COLUMNS)), F.array(*written))
 
-def _sequences() -> Column:
-    """For each place of a word that opens a name, the words from there on that the name would take."""
-
-    def starting_with(entry: Column) -> Column:
-        def sequence(word: Column, at: Column) -> Column:
-            length = entry[1].cast("int")
-            fits = (word == entry[0]) & (at + length <= F.size("words"))
-            return F.when(fits, F.array_join(F.slice("words", at + 1, length), " "))
-
-        return F.array_compact(F.transform("words", sequence))
-
-    return F.flatten(F.transform("openings", lambda opening: let(F.split(opening, ":"), starting_with)))
-
-
-def _occurrences(listed: Column) -> Column:
-    """The list was searched by hash; this count compares the words themselves."""
-
-    def describe(entry: Column) -> Column:
-        name, kind = entry[0], entry[1]
-        count = F.size(F.filter("_blocks", lambda sequence: sequence == name)).cast("bigint")
-        is_own = name.eqNullSafe(F.col("own_names")[kind])
-        return F.struct(kind.alias("kind"), name.alias("name"), count.alias("n_occurrences"), is_own.alias("own_name"))
 
-    return let(F.split(listed, ":"), describe)
+def _names(tickets: DataFrame) -> DataFrame:
+    written = tickets.select(F.explode(_own_names()).alias("kind", "name")).distinct()
+    return written.withColumn("name", _as_name(F.col("name"))).where("name != ''").distinct()
+
+
+def _slot(text: Column | str) -> Column:
+    return F.pmod(F.xxhash64(text), F.lit(SUMMARY_SLOTS))
+
+
+def _filter_bits(text: str) -> Column:
+    """Three of the 64 bits of a text's slot, chosen by other parts of its hash than the slot is."""
+    bits = (F.expr(f"shiftleft(1L, int(shiftright(xxhash64({text}), {shift}) & 63))") for shift in (46, 52, 58))
+    return reduce(lambda one, other: one.bitwiseOR(other), bits)
+
+
+def _possible_names(texts: DataFrame, keep: Sequence[str], names: DataFrame) -> DataFrame:
+    """The ``keep`` columns and ``name``, for each place of a text and each sequence from there that may be a name."""
+    by_opening = names.groupBy(_slot(F.substring_index("name", " ", 1)).alias("opening"))
+    lengths = by_opening.agg(F.collect_set(F.size(F.split("name", " "))).alias("lengths"))
+    bits = _filter_bits("name")
+    bloom_filter = names.groupBy(_slot("name").alias("slot")).agg(F.bit_or(bits).alias("bits"))
+    # From an inner explode the optimizer would derive a filter, and clean every text again for it.
+    return (
+        texts.select(*keep, _words(F.col("combined_text")).alias("words"))
+        .select("*", F.posexplode_outer("words").alias("at", "word"))
+        .join(F.broadcast(lengths), _slot("word") == F.col("opening"))
+        .withColumn("length", F.explode("lengths"))
+        .where("at + length <= size(words)")
+        .selectExpr(*keep, "concat_ws(' ', slice(words, at + 1, length)) AS name")
+        .join(F.broadcast(bloom_filter), (_slot("name") == F.col("slot")) & (bits.bitwiseAND(F.col("bits")) == bits))
+        .select(*keep, "name")
+    )
