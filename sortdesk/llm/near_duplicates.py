@@ -5,9 +5,9 @@
    which settles a group of near copies of any size with about one comparison per member.
 3. Buckets whose members still lie in different groups, mostly because they share boilerplate, are not
    paired out. An exact prefix filter on their members' rarest shingles finds the pairs that remain possible.
-4. Texts from one template have no rare shingle. Where even the rarest is shared by a crowd, the nodes are
-   banded again, on fresh registers, with bands whose length and number follow the crowd's size. Buckets that
-   are crowded still are split in turn.
+4. Texts from one template have no rare shingle. Where even the rarest is shared by a crowd whose sizes allow
+   links, the nodes are banded again, on fresh registers, with bands whose length and number follow the crowd's
+   size. Buckets that are crowded still are split in turn.
 
 A pair from any step is judged by an exact bound from its parity bits, by the joint likelihood of its sketches,
 and only then on its full sets.
@@ -143,7 +143,7 @@ class NearDuplicates:
         """
         threshold, is_crowded = self.percent / 100, F.col("outsiders") > CROWD
         tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        meetings, settled = _Meetings.of(self._prefixes(texts, store), store), []
+        meetings, settled = _Meetings.of(self._prefixes(texts, store), store).within_reach(store), []
         for depth in range(MAX_SPLITS + 1):
             parents = [F.collect_list("key")] if depth else []
             crowd = meetings.members.where(is_crowded).groupBy("node").agg(F.sum("outsiders").alias("met"), *parents)
@@ -288,6 +288,18 @@ class _Meetings:
         able = hot.join(keyed, contested, "node").where("reach >= least")
         return cls(store(able.selectExpr(*keyed.columns, *roles)), hot)
 
+    def within_reach(self, store: Store) -> Self:
+        """The same pairs from fewer members: of the largest component, only those whose size and reach fit an outsider.
+
+        A large group of near copies has a fringe of texts that just miss it. They share its shingles but reach hardly
+        anyone, so ``outsiders`` now counts only those that are still members.
+        """
+        bounds = F.count("*").alias("outsiders"), F.min("size").alias("least"), F.max("reach").alias("widest")
+        outside = store(self.members.where("is_outsider").groupBy("key").agg(*bounds))
+        facing = self.hot.join(self.members.drop("outsiders"), outside, "node")
+        able = facing.where("is_outsider OR size <= widest AND reach >= least")
+        return replace(self, members=store(able.select(self.members.columns)))
+
     def where(self, condition: Column) -> Self:
         return replace(self, members=self.members.where(condition))
 
