@@ -66,6 +66,10 @@ class LongBands:
             count = math.ceil(1.02 * count)
         return cls((np.arange(count + 1) * width).astype(np.int64))
 
+    @property
+    def count(self) -> int:
+        return len(self.bounds) - 1
+
     def buckets(self, elements: np.ndarray, parents: Sequence[int] = (0,)) -> np.ndarray:
         """Two rows: a set's bucket in each band, within each bucket that it is in already, and its signature there."""
         pool = scramble(POOL.of(elements) + (np.arange(POOL.registers, dtype=np.uint64) << 16))

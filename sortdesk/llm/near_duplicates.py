@@ -139,7 +139,8 @@ class NearDuplicates:
         """The pairs of these nodes, from different components, that may be similar enough.
 
         Crowds are dealt into finer buckets for as long as that halves their meetings. Where it does not, they are
-        too near the threshold for any sketch to tell, and all meet.
+        too near the threshold for any sketch to tell, and all meet. So does a crowd with fewer meetings than its first
+        bands would have rows, which is a few hundred per node at most.
         """
         threshold, is_crowded = self.percent / 100, F.col("outsiders") > CROWD
         tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -152,6 +153,8 @@ class NearDuplicates:
                 break
             partners = min(size, load / size)
             bands = LongBands.for_splitting(threshold) if depth else LongBands.for_crowd(partners, threshold)
+            if not depth and load <= size * bands.count:
+                break
             dealt = texts.join(crowd.drop("met"), "node").repartition(tasks, "node")
             keyed = self._unfold(dealt, bands.buckets, "key", "signature")
             finer = _Meetings.of(keyed.selectExpr("*", f"size * 100 DIV {self.percent} AS reach"), store)
