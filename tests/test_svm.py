@@ -8,6 +8,7 @@ from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from sortdesk import session
 from sortdesk.models import svm
 from sortdesk.models.passes import passes_over
 from sortdesk.models.svm import SvmTask, fit_svms
@@ -189,3 +190,16 @@ def test_tuning_shows_that_five_tokens_are_too_few(spark, data_dir):
     assert [(row.train_rows, row.test_rows) for row in rows] == [(len(labels) - held_out, held_out)] * 6
     assert all(row.f1_weighted < 0.65 if row.token_limit == 5 else row.f1_weighted > 0.75 for row in rows)
     assert [row for row in rows if row.is_best] == [min(rows, key=lambda r: (-r.f1_weighted, r.token_limit, r.cost))]
+
+
+def test_tuning_gives_no_task_more_than_its_share_of_features(spark, odd_dir, monkeypatch):
+    expected, sizes = training.tune_svm_settings(spark, odd_dir).collect(), []
+
+    def measured_passes(rows):
+        sizes.extend(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+        return passes_over(rows)
+
+    monkeypatch.setattr(session, "ROWS_PER_PART", 40)
+    monkeypatch.setattr(svm, "passes_over", measured_passes)
+    assert_same_rows(training.tune_svm_settings(spark, odd_dir), expected)
+    assert max(sizes) < 45
