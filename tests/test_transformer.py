@@ -94,6 +94,11 @@ def test_the_token_limit_stops_at_512(frame, data_dir, files, first_token_vector
     assert np.allclose(row.embedding, first_token_vector(plain_desk(data_dir).encoder.truncated(text, 512)), atol=1e-3)
 
 
+def test_vectors_leave_python_as_32_bit_numbers(frame, files, capsys):
+    with_transformer_embedding(frame([{"combined_text": "printer"}]), *files).explain()
+    assert "cast(" not in capsys.readouterr().out
+
+
 def test_the_cascade_trains_and_predicts_on_a_transformer(spark, odd_tables, files):
     desk = replace(odd_tables.new_desk(), encoder=TransformerEncoder.from_files(spark, *files))
     tickets = odd_tables.read("tickets")
