@@ -1,9 +1,11 @@
 """Literal replacements, on texts and phrases that are made up for these tests."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from sortdesk.functions.text import replace_phrases
+from sortdesk.functions.text import collapse_whitespace, replace_phrases
 
 
 @pytest.mark.parametrize(
@@ -21,3 +23,14 @@ from sortdesk.functions.text import replace_phrases
 def test_each_phrase_is_literal_and_sees_what_the_earlier_ones_left(frame, text, pairs, expected):
     rows = frame([{"row_id": 1, "summary": text}, {"row_id": 2, "summary": ""}]).where("row_id = 1")
     assert rows.select(replace_phrases(F.col("summary"), pairs)).first()[0] == expected
+
+
+def test_phrases_are_looked_for_as_bytes(spark, capsys):
+    spark.range(1).select(replace_phrases(F.col("id").cast("string"), [("0", "none")])).explain()
+    assert "as binary" in capsys.readouterr().out
+
+
+def test_white_space_collapses_alike_in_ascii_and_other_texts(frame):
+    texts = [f"{start}{2 * chr(code)}b" for start in "aé" for code in [*range(256), 0x2003, 0x3000]]
+    rows = frame([{"summary": text} for text in texts]).select("summary", collapse_whitespace(F.col("summary")))
+    assert dict(rows.collect()) == {text: re.sub(r"\s{2,}", " ", text) for text in texts}
