@@ -139,8 +139,8 @@ class NearDuplicates:
         """The pairs of these nodes, from different components, that may be similar enough.
 
         Crowds are dealt into finer buckets for as long as that halves their meetings. Where it does not, they are
-        too near the threshold for any sketch to tell, and all meet. So does a crowd with fewer meetings than its first
-        bands would have rows, which is a few hundred per node at most.
+        too near the threshold for any sketch to tell, and all meet. So does a crowd of a few dozen nodes, which
+        would have far more bands than partners.
         """
         threshold, is_crowded = self.percent / 100, F.col("outsiders") > CROWD
         tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -153,7 +153,7 @@ class NearDuplicates:
                 break
             partners = min(size, load / size)
             bands = LongBands.for_splitting(threshold) if depth else LongBands.for_crowd(partners, threshold)
-            if not depth and load <= size * bands.count:
+            if not depth and 2 * size <= bands.count:
                 break
             dealt = texts.join(crowd.drop("met"), "node").repartition(tasks, "node")
             keyed = self._unfold(dealt, bands.buckets, "key", "signature")
@@ -295,10 +295,16 @@ class _Meetings:
         """The same pairs from fewer members: of the largest component, only those whose size and reach fit an outsider.
 
         A large group of near copies has a fringe of texts that just miss it. They share its shingles but reach hardly
-        anyone, so ``outsiders`` now counts only those that are still members.
+        anyone, so at a key that such a group dominates, ``outsiders`` counts only those that are still members.
+        Elsewhere the full count stays: texts from one template meet at many keys, and bands spare most of those pairs.
         """
-        bounds = F.count("*").alias("outsiders"), F.min("size").alias("least"), F.max("reach").alias("widest")
-        outside = store(self.members.where("is_outsider").groupBy("key").agg(*bounds))
+        is_outsider, fringe = F.col("is_outsider"), F.count_if("is_outsider")
+        bounds = self.members.groupBy("key").agg(
+            F.when(2 * fringe < F.count("*"), fringe).otherwise(F.max("outsiders")).alias("outsiders"),
+            F.min(F.when(is_outsider, F.col("size"))).alias("least"),
+            F.max(F.when(is_outsider, F.col("reach"))).alias("widest"),
+        )
+        outside = store(bounds.where("outsiders > 0"))
         facing = self.hot.join(self.members.drop("outsiders"), outside, "node")
         able = facing.where("is_outsider OR size <= widest AND reach >= least")
         return replace(self, members=store(able.select(self.members.columns)))
