@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from sortdesk.models.board import Schedule
 from sortdesk.operators import names
 from sortdesk.operators.cleaning import Cleaner
-from sortdesk.plans import cascade
+from sortdesk.plans import cascade, training
 from sortdesk.plans.backtest import backtest
 from sortdesk.queries.tables import Tables
+from sortdesk.schema import TRAIN, InputError
 from tests.support.compare import assert_same_rows
 
 ONE_EPOCH = cascade.Settings(Schedule(frozen_epochs=1))
@@ -48,3 +49,27 @@ def test_a_backtest_cleans_once_for_all_cutoffs(spark, data_dir, cleanings):
     tables, cutoffs = Tables(spark, data_dir), [date(2024, 1, 1), date(2024, 7, 1)]
     assert backtest(tables.new_desk(), tables.path("tickets"), cutoffs, ONE_EPOCH).count() == 9
     assert len(cleanings) == 1
+
+
+def test_a_shared_split_holds_the_features_that_each_run_would_make(odd_tables):
+    desk, source = odd_tables.new_desk(), odd_tables.path("tickets")
+    shared = cascade.SharedSplit(desk, source)
+
+    def features(encoded):
+        return encoded.select("row_id", "subset", "held_out", "combined_text", F.xxhash64("board_input", "text_vector"))
+
+    for settings in ONE_EPOCH, cascade.Settings(token_limit=5):
+        alone = training.split_and_encode(desk, source, 0.8, settings)
+        assert_same_rows(features(shared.by_subset(desk, 0.8).encoded(settings)), features(alone))
+    with cascade.labelled_tickets(desk, source) as tickets:
+        cleaned = cascade.usable(desk.cleaner.with_text(tickets)).withColumn("subset", F.lit(TRAIN))
+    alone = cascade.encode(cleaned, desk.encoder, ONE_EPOCH)
+    assert_same_rows(features(shared.as_one_batch(desk).all_for_training().encoded(ONE_EPOCH)), features(alone))
+    for other in (desk, 0.5), (desk.with_rules(corrected=True), 0.8):
+        with pytest.raises(InputError, match="another desk or training share"):
+            shared.by_subset(*other)
+
+
+def test_a_release_cleans_once_for_both_fits(odd_tables, cleanings):
+    summary = training.release(odd_tables.new_desk(), odd_tables.path("tickets"), "model", ONE_EPOCH)
+    assert (summary.first().data_set, len(cleanings)) == ("tickets", 1)
