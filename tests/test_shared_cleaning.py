@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sortdesk.models.board import Schedule
 from sortdesk.operators import names
 from sortdesk.operators.cleaning import Cleaner
-from sortdesk.plans import cascade, training
+from sortdesk.plans import cascade, linear, training
 from sortdesk.plans.backtest import backtest
 from sortdesk.queries.tables import Tables
 from sortdesk.schema import TRAIN, InputError
@@ -73,3 +73,10 @@ def test_a_shared_split_holds_the_features_that_each_run_would_make(odd_tables):
 def test_a_release_cleans_once_for_both_fits(odd_tables, cleanings):
     summary = training.release(odd_tables.new_desk(), odd_tables.path("tickets"), "model", ONE_EPOCH)
     assert (summary.first().data_set, len(cleanings)) == ("tickets", 1)
+
+
+def test_a_dashboard_run_on_a_shared_split_cleans_nothing_and_scores_alike(odd_tables, cleanings):
+    desk, source = odd_tables.new_desk(), odd_tables.path("tickets")
+    line = linear.dashboard_run(desk, cascade.SharedSplit(desk, source), "run")
+    assert len(cleanings) == 1
+    assert_same_rows(line.drop("date_entered"), linear.dashboard_run(desk, source, "run").drop("date_entered"))
