@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sortdesk.operators.cleaning import Cleaner
 from sortdesk.operators.names import NameList, head_hashes
-from sortdesk.session import checkpoint
+from sortdesk.session import checkpoint, in_bounded_parts
 from sortdesk.sources.outputs import BatchTable, KeyedTable
 
 
@@ -45,7 +45,8 @@ class CleanTicketTable:
         due = load.withColumn("first_digest", F.lit(None).cast("string"))
         if self._tickets.exists():
             due = due.unionByName(self._affected_by(new_names).join(load.select("row_id"), "row_id", "left_anti"))
-        cleaned = self._cleaner.with_text(due, names, keep_raw=True, keep_heads=True)
+        # A load that is one period of a larger table lies in few of its files, and would keep few cores busy.
+        cleaned = self._cleaner.with_text(in_bounded_parts(due), names, keep_raw=True, keep_heads=True)
         bookkeeping = {
             "head_hashes": head_hashes(F.col("heads")),
             "first_digest": F.coalesce("first_digest", F.sha2("combined_text", 256)),
