@@ -5,14 +5,16 @@ size depends on the model, never on the data, come back.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StructField, StructType
 
+from sortdesk.models.arrays import bytes_as_lists, lists_as_bytes
 from sortdesk.session import cached
 
 # No task, and not the application either, adds up more partial sums than this.
@@ -22,6 +24,7 @@ Summarize = Callable[[Iterator[pa.RecordBatch]], np.ndarray]
 RunPass = Callable[[Summarize], np.ndarray]
 Passes = AbstractContextManager[RunPass]
 _PARTIAL_SUM = "slot bigint, total binary"
+_NUMBER_TYPES = {"array<int>": np.int32, "array<float>": np.float32, "array<double>": np.float64}
 
 
 def _partial_sum(slot: int, total: np.ndarray) -> pa.Table:
@@ -33,6 +36,26 @@ def _add(partial_sums: pa.Table) -> np.ndarray:
     return sum(np.frombuffer(total.as_buffer()) for total in partial_sums.sort_by("slot")["total"])
 
 
+def _packed(rows: DataFrame, vectors: Mapping[str, type]) -> DataFrame:
+    """The rows with their ``vectors`` as bytes. Spark hands those to Python whole, but arrays number by number."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _with_columns(batch, {name: lists_as_bytes(batch[name]) for name in vectors})
+
+    fields = [StructField(f.name, BinaryType() if f.name in vectors else f.dataType) for f in rows.schema]
+    return rows.mapInArrow(pack, StructType(fields)) if vectors else rows
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch], vectors: Mapping[str, type]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield _with_columns(batch, {name: bytes_as_lists(batch[name], dtype) for name, dtype in vectors.items()})
+
+
+def _with_columns(batch: pa.RecordBatch, columns: dict[str, pa.Array]) -> pa.RecordBatch:
+    return pa.record_batch(dict(zip(batch.schema.names, batch.columns)) | columns)
+
+
 @contextmanager
 def passes_over(rows: DataFrame, fan_in: int = FAN_IN, *, spill: bool = True) -> Iterator[RunPass]:
     """Cache ``rows`` and yield a function that sums ``summarize`` over their partitions.
@@ -40,12 +63,15 @@ def passes_over(rows: DataFrame, fan_in: int = FAN_IN, *, spill: bool = True) ->
     ``summarize`` maps a partition's batches, of which there may be none, to a flat array of
     doubles. Checkpoint ``rows`` first so that a lost executor costs only a re-read.
     """
-    with cached(rows, spill=spill):
+    # Rows that cannot spill may be computed again in every pass, so packing them might not pay.
+    vectors = {name: _NUMBER_TYPES[kind] for name, kind in rows.dtypes if spill and kind in _NUMBER_TYPES}
+    with cached(_packed(rows, vectors), spill=spill) as rows:
         partitions = max(rows.rdd.getNumPartitions(), 1)
 
         def run_pass(summarize: Summarize) -> np.ndarray:
             def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                yield from _partial_sum(TaskContext.get().partitionId(), summarize(batches)).to_batches()
+                total = summarize(_unpacked(batches, vectors))
+                yield from _partial_sum(TaskContext.get().partitionId(), total).to_batches()
 
             def per_branch(group: pa.Table) -> pa.Table:
                 return _partial_sum(group["branch"][0].as_py(), _add(group))

@@ -39,6 +39,8 @@ MAX_PASSES = 300
 WARM_TEMPERATURE = 0.5
 # How much curvature one task may return per pass. Beyond it, the pairs take turns to have theirs measured.
 MAX_SUM_BYTES = 16 << 20
+# A pair's sums go over the same rows five times, so they take few enough at once to keep them in the processor's cache.
+ROWS_AT_ONCE = 1024
 
 
 class SvmTask(NamedTuple):
@@ -127,13 +129,21 @@ def _measure(probes: Sequence[_Probe], batches: Iterator[pa.RecordBatch]) -> np.
         labels = to_matrix(batch["labels"], np.int32)
         inputs = {name: with_ones(batch[name]) for name in {probe.features for probe in probes}}
         for (task_no, features), pairs in groupby(zip(probes, totals), lambda item: item[0][:2]):
-            by_class = [inputs[features][labels[:, task_no] == label] for label in range(3)]
-            for probe, (sums, curvature) in pairs:
-                for side, label in enumerate(probe.classes):
-                    _add_class(sums, curvature, probe, side, by_class[label])
+            pairs = list(pairs)
+            for label, x in _by_class(inputs[features], labels[:, task_no]):
+                for probe, (sums, curvature) in pairs:
+                    if label in probe.classes:
+                        _add_class(sums, curvature, probe, probe.classes.index(label), x)
     return flat
 
 
+def _by_class(inputs: np.ndarray, labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    for label in range(3):
+        members = np.flatnonzero(labels == label)
+        for first in range(0, len(members), ROWS_AT_ONCE):
+            yield label, inputs.take(members[first : first + ROWS_AT_ONCE], axis=0)
+
+
 class _Shape(NamedTuple):
     """The smoothed loss around a point: its gradient, its curvature, and the sum of its rows' bends."""
 
